@@ -16,12 +16,12 @@ def total(value: Column | str) -> Column:
 
 def sums(*columns: str) -> list[Column]:
     """The ``total`` of each column, under the column's own name."""
-    return [total(column).alias(column) for column in columns]
+    return [F.expr(f"coalesce(sum(`{column}`), 0) AS `{column}`") for column in columns]
 
 
 def exact_product(left: str, right: str) -> Column:
     """The product of two BIGINT columns as DECIMAL(38,0)."""
-    return F.col(left).cast("decimal(19,0)") * F.col(right).cast("decimal(19,0)")
+    return F.expr(f"CAST(`{left}` AS DECIMAL(19,0)) * CAST(`{right}` AS DECIMAL(19,0))")
 
 
 def exact_square(column: str) -> Column:

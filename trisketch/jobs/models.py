@@ -9,9 +9,8 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,12 +68,12 @@ def train_and_score(
             F.col(label).cast("double").alias("label"),
             *(feature.cast("double").alias(name) for name, feature in features.items()),
         ),
-        positives=F.expr("count_if(subset = 'train' AND label = 1)"),
-        negatives=F.expr("count_if(subset = 'train' AND label = 0)"),
+        positives="count_if(subset = 'train' AND label = 1)",
+        negatives="count_if(subset = 'train' AND label = 0)",
     )
     model_path = f"{path}/models/{uuid.uuid4().hex}"
     _fit(examples, list(features)).save(model_path)
-    scored = _score(PipelineModel.load(model_path), examples.rows)
+    scored = PipelineModel.load(model_path).transform(examples.rows)
     results = TableStore(rows.sparkSession, path)
     with results.commit() as tables:
         tables.replace("scores", scored.select(id_column, "subset", F.col("score").alias(score)))
@@ -105,15 +104,11 @@ def _fit(examples: Stored, features: list[str]) -> PipelineModel:
     if positives and negatives:
         stages = [
             VectorAssembler(inputCols=features, outputCol="features"),
-            LogisticRegression(regParam=REGULARIZATION, tol=1e-4),
+            # With so few features, Newton steps need far fewer passes over the data than gradient steps.
+            GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-3, predictionCol="score"),
         ]
     else:
         # With a class missing there is nothing to separate, and every row gets the smoothed share of positives.
         share = (positives + 1) / (positives + negatives + 2)
         stages = [SQLTransformer(statement=f"SELECT *, {share}D AS score FROM __THIS__")]
     return Pipeline(stages=stages).fit(examples.rows.where("subset = 'train'"))
-
-
-def _score(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    scored = model.transform(examples)
-    return scored if "score" in scored.columns else scored.withColumn("score", vector_to_array("probability")[1])

@@ -18,7 +18,8 @@ def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str] = ()) -> DataF
     This is a full outer join of all of them in one shuffle. Without keys it combines one-row summaries.
     """
     stacked = stack(frames)
-    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
+    figures = (F.expr(f"max(`{name}`) AS `{name}`") for name in stacked.columns if name not in keys)
+    return stacked.groupBy(*keys).agg(*figures)
 
 
 def with_overall(rows: DataFrame, **figures: Column) -> DataFrame:

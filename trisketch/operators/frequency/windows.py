@@ -16,6 +16,7 @@ from trisketch.operators.frequency.reports import moment_summary
 from trisketch.operators.frequency.sketch import SketchSpec, sketch_frequencies
 from trisketch.operators.ranking import top_k_with_ties
 from trisketch.validation import require_positive
+from trisketch.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def sliding_top_items(freqs: DataFrame, window_hours: int, k: int) -> DataFrame:
     # With an item's hours in one place, they are copied into their windows after the shuffle and not before.
     by_item = freqs.repartition("item")
     spread = by_item.withColumn("window_start", shifted_hours("hour_start", range(1 - window_hours, 1)))
-    top = top_k_with_ties(merge_frequencies(spread, keys=["window_start"]), k, ["window_start"])
+    top = top_k_with_ties(materialize(merge_frequencies(spread, keys=["window_start"])), k, ["window_start"])
     return top.select("window_start", "item", "freq_rank", "freq")
 
 

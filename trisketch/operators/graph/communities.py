@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.graph.components import connected_components
-from trisketch.operators.graph.edges import EDGE, both_ways
+from trisketch.operators.graph.edges import both_ways
+from trisketch.operators.graph.mesh import build_mesh
 from trisketch.operators.graph.triangles import list_triangles
 from trisketch.operators.graph.truss import k_truss
 from trisketch.operators.skew import Lookup
@@ -17,19 +18,13 @@ def triangle_communities(edges: DataFrame) -> DataFrame:
     The columns are ``first_src, first_dst, vertices, num_edges, triangles``. Communities are the components
     of a graph whose nodes are the edges. Each triangle links its own three, so triangles are never paired.
     """
-    triangles = materialize(list_triangles(edges))
-    supported = triangles.selectExpr("stack(3, v1, v2, v1, v3, v2, v3) AS (src, dst)").groupBy(*EDGE).count()
-    # Sorting first makes a task that runs again hand out the same numbers.
-    numbered = supported.sortWithinPartitions(*EDGE).withColumn("node", F.monotonically_increasing_id())
-    nodes = Lookup(numbered, EDGE, "count")
-    for side, corners in {"first": ("v1", "v2"), "second": ("v1", "v3"), "third": ("v2", "v3")}.items():
-        triangles = nodes.attach(triangles, corners, **{side: "node"})
-    links = materialize(triangles.selectExpr("first AS src", "explode(array(second, third)) AS dst"))
-    labeled = nodes.rows.join(connected_components(links).withColumnRenamed("vertex", "node"), "node")
+    mesh = build_mesh(list_triangles(edges))
+    links = mesh.triangles.selectExpr("a AS src", "explode(array(b, c)) AS dst")
+    labeled = mesh.edges.join(connected_components(links).withColumnRenamed("vertex", "edge"), "edge")
     return (
         both_ways(labeled)
         .groupBy("component", "vertex")
-        .agg(F.min("neighbor").alias("neighbor"), F.count("*").alias("degree"), F.sum("count").alias("support"))
+        .agg(F.min("neighbor").alias("neighbor"), F.count("*").alias("degree"), F.sum("support").alias("support"))
         .groupBy("component")
         .agg(
             F.min("vertex").alias("first_src"),
@@ -44,7 +39,7 @@ def triangle_communities(edges: DataFrame) -> DataFrame:
 
 def truss_communities(edges: DataFrame, k: int) -> DataFrame:
     """``vertex, community, size`` for the components of the k-truss, each named after its smallest vertex."""
-    members = materialize(connected_components(materialize(k_truss(edges, k))))
+    members = materialize(connected_components(k_truss(edges, k)))
     summary = members.groupBy("component").agg(F.min("vertex").alias("smallest"), F.count("*").alias("size"))
     named = Lookup(summary, ["component"], "size").attach(members, ["component"], community="smallest", size="size")
     return named.select("vertex", "community", "size")

@@ -1,51 +1,43 @@
 """Connected components by randomized contraction (Boegeholz, Brand and Todor, 2020)."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.operators.graph.edges import EDGE, both_ways, simple_edges
-from trisketch.operators.skew import Lookup, salted_join
-from trisketch.workspace import store
+from trisketch.operators.graph.edges import EDGE, simple_edges
+from trisketch.operators.graph.kernels import contract_blocks
+from trisketch.operators.skew import hot_keys, salted_join
+from trisketch.session import block_rows
+from trisketch.workspace import Stored, store, store_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex, component`` for each end of an edge. A component is named after an arbitrary one of its vertices.
 
-    In each pass every vertex joins whichever of itself and its neighbors has the smallest hash. The graph
-    shrinks by a constant factor, so even a long chain takes a logarithmic number of ever cheaper passes.
+    In each pass every vertex joins a leader: the vertex of lowest random priority that it reaches within any
+    one block of edges. The graph of leaders is smaller by a constant factor at the least, so even a long chain
+    takes a logarithmic number of ever cheaper passes.
     """
-    passes: list[Lookup] = []
-    contracted = None
-    while contracted is None or contracted.size:
-        leaders = _choose_leaders(edges, seed=len(passes))
-        passes.append(leaders)
-        between = leaders.attach_to_ends(edges, "leader").selectExpr("src_leader AS src", "dst_leader AS dst")
-        previous, contracted = contracted, store(simple_edges(between))
-        edges = contracted.rows
-        if previous:
-            previous.discard()
-    return _final_leaders(passes)
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
-    closest = f"if(xxhash64({seed}, vertex) < xxhash64({seed}, neighbor), vertex, neighbor)"
-    leaders = (
-        both_ways(edges.select(*EDGE))
-        .selectExpr("vertex", f"{closest} AS leader")
-        .groupBy("vertex")
-        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"), F.count("*").alias("degree"))
-    )
-    return Lookup(leaders, ["vertex"], "degree")
-
-
-def _final_leaders(passes: list[Lookup]) -> DataFrame:
-    """Follow each vertex's leaders to the last pass, starting from the smallest tables."""
-    first, *later = passes
-    if not later:
-        return first.rows.selectExpr("vertex", "leader AS component")
-    onward = _final_leaders(later).withColumnRenamed("vertex", "leader")
-    if later[0].stored.fits_broadcast:
-        followed = first.rows.join(F.broadcast(onward), "leader", "left")
+    return _contract(edges.select(*EDGE).dropna(), seed=0)[0]
+
+
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, Stored]:
+    """The components, and a stored table that has at least as many rows as they do."""
+    contract = partial(contract_blocks, block_rows=block_rows(edges.sparkSession), seed=seed)
+    # A vertex has one row for each block that it occurs in, so not even a hub is a hot key here.
+    stars = store(edges.mapInArrow(contract, "vertex BIGINT, leader BIGINT, priority BIGINT"))
+    chosen = stars.rows.groupBy("vertex").agg(F.min_by("leader", "priority").alias("chosen"))
+    passed_over = stars.rows.join(chosen, "vertex").where("leader != chosen").selectExpr("chosen AS src", "leader AS vertex")
+    followers = stars.rows.where("vertex = leader").selectExpr("vertex AS src", "vertex")
+    links = passed_over.union(followers).distinct().join(chosen.withColumnRenamed("chosen", "dst"), "vertex")
+    between = store_as_table(simple_edges(links))
+    if not between.size:
+        return chosen.withColumnRenamed("chosen", "component"), stars
+    onward, onward_stars = _contract(between.rows, seed + 1)
+    onward = onward.withColumnRenamed("vertex", "chosen")
+    if onward_stars.fits_broadcast:
+        followed = chosen.join(F.broadcast(onward), "chosen", "left")
     else:
-        followed = salted_join(first.rows, onward, ["leader"], "left", hot_left=first.hot_keys("leader"))
-    return followed.selectExpr("vertex", "coalesce(component, leader) AS component")
+        followed = salted_join(chosen, onward, ["chosen"], "left", hot_left=hot_keys(chosen, ["chosen"]))
+    return followed.selectExpr("vertex", "coalesce(component, chosen) AS component"), stars

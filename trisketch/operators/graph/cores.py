@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trisketch.operators.graph.components import connected_components
 from trisketch.operators.graph.edges import EDGE, both_ways, degrees, simple_edges, undirected
 from trisketch.operators.skew import Lookup
-from trisketch.workspace import Stored, materialize, store
+from trisketch.workspace import Stored, materialize, store, store_as_table
 
 LAYERS_PER_JOB = 4
 # Whatever still dangles after this many jobs of stripping is taken for long chains, which are cut off whole.
@@ -26,7 +26,7 @@ def two_core(edges: DataFrame) -> DataFrame:
         edges = edges.join(stripped.for_join(), list(EDGE), "left_anti")
         if not vertices.figures["leaves"]:
             return edges
-        edges = materialize(_cut_chains(materialize(edges)))
+        edges = store_as_table(_cut_chains(materialize(edges))).rows
 
 
 def _strip_leaves(edges: DataFrame) -> Stored:
@@ -44,7 +44,7 @@ def _strip_leaves(edges: DataFrame) -> Stored:
     for _ in range(JOBS_BEFORE_CUTTING):
         for _ in range(LAYERS_PER_JOB):
             vertices = _strip_layer(vertices)
-        stored = store(vertices, leaves=F.count_if(F.col("degree") == 1))
+        stored = store(vertices, leaves="count_if(degree = 1)")
         vertices = stored.rows
         if not stored.figures["leaves"]:
             break

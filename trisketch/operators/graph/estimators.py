@@ -185,7 +185,7 @@ def adaptive_color_estimate(
     for color_counts in batched((start_colors >> n for n in range(start_colors.bit_length())), TRIALS_PER_PASS):
         trials = store(
             color_sweep(edges, color_counts, hashes).withColumn("settled", settled),
-            settled_at=F.max(F.when(F.col("settled"), F.col("colors"))),
+            settled_at="max(if(settled, colors, NULL))",
         )
         tried.append(trials.rows)
         if trials.figures["settled_at"]:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.numeric import pair_count, sums, total
+from trisketch.functions.numeric import sums, total
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, degrees, undirected
 from trisketch.operators.skew import Lookup, salted_join
@@ -97,8 +97,8 @@ def orient(edges: DataFrame, keys: Sequence[str] = ()) -> OrientedGraph:
     in_rank_order = F.sort_array(F.collect_set(F.struct("rank", "neighbor")))["neighbor"]
     adjacency = store(
         arcs.groupBy(*keys, "vertex").agg(in_rank_order.alias("ahead")),
-        edges=total(F.size("ahead")),
-        candidates=total(pair_count(F.size("ahead"))),
+        edges="coalesce(sum(size(ahead)), 0)",
+        candidates="coalesce(sum(size(ahead) * (size(ahead) - 1L) DIV 2), 0)",
     )
     return OrientedGraph(adjacency.rows, tuple(keys), ranks, adjacency.figures["edges"], adjacency.figures["candidates"])
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import sums
-from trisketch.operators.skew import hot_keys, salted_join
+from trisketch.operators.skew import Lookup
+from trisketch.session import shard_rows
 from trisketch.validation import require_positive
 from trisketch.workspace import materialize
 
@@ -17,24 +18,23 @@ def top_k_with_ties(freqs: DataFrame, k: int, keys: Sequence[str] = ()) -> DataF
     Adds ``freq_rank``, which is 1 plus the number of more frequent rows, and ``freq_share`` of the group's total.
 
     What gets sorted is the distinct frequencies, of which a group of N occurrences has at most sqrt(2N).
-    The rows are then joined to their rank, so even a group in which everything ties stays spread out.
+    The rows are then read again and joined to their rank, so even a group in which all tie stays spread out.
     """
     require_positive(k=k)
     level = [*keys, "freq"]
-    group = Window.partitionBy(*keys).orderBy(F.desc("freq"))
+    ties, group = F.col("count"), Window.partitionBy(*keys).orderBy(F.desc("freq"))
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tied = F.col("count")
-    levels = freqs.groupBy(*level).count()
-    top_levels = levels.select(
-        *level,
-        (F.sum(tied).over(group) - tied + 1).alias("freq_rank"),
-        (F.col("freq") / F.sum(tied * F.col("freq")).over(whole_group)).alias("freq_share"),
-    ).where(F.col("freq_rank") <= k)
-    if keys:
-        top = salted_join(freqs, top_levels, level, hot_left=hot_keys(levels, level, "count"))
-    else:
-        top = freqs.join(F.broadcast(top_levels), level)
-    return top.select(*freqs.columns, "freq_rank", "freq_share")
+    figures = {
+        "freq_rank": F.sum(ties).over(group) - ties + 1,
+        "freq_share": F.col("freq") / F.sum(ties * F.col("freq")).over(whole_group),
+    }
+    levels, is_top = freqs.groupBy(*level).count().withColumns(figures), F.col("freq_rank") <= k
+    if not keys:
+        return freqs.join(F.broadcast(levels.where(is_top)), "freq").select(*freqs.columns, *figures)
+    # A crowded level stays in the table even if it is not wanted, so that the join knows to spread its rows.
+    ranks = Lookup(levels.where(is_top | (ties > shard_rows(freqs.sparkSession))), level, "count")
+    ranked = ranks.attach(freqs, level, "inner", **{name: name for name in figures})
+    return ranked.where(is_top).select(*freqs.columns, *figures)
 
 
 def running_totals(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:

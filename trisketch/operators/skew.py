@@ -69,9 +69,9 @@ class Lookup:
     def __init__(self, table: DataFrame, key: Sequence[str], weight: str):
         self.key = list(key)
         self.weight = weight
-        self.stored = store(table, heaviest=F.max(weight))
+        self.stored = store(table, heaviest=f"coalesce(max({weight}), 0)")
         self.rows = self.stored.rows
-        self.is_skewed = (self.stored.figures["heaviest"] or 0) > shard_rows(table.sparkSession)
+        self.is_skewed = self.stored.figures["heaviest"] > shard_rows(table.sparkSession)
 
     def hot_keys(self, *names: str) -> DataFrame | None:
         """The hot keys under the given column names, or None if there are none."""

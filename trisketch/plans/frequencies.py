@@ -8,6 +8,7 @@ from trisketch.operators.frequency import histogram
 from trisketch.operators.frequency.ranges import range_statistics
 from trisketch.plans.standard import ITEM_RANGE
 from trisketch.sources.tables import read_table
+from trisketch.workspace import materialize
 
 
 def filter_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def top_k_with_ties(spark: SparkSession, data_dir: str, k: int = 100) -> DataFra
 def top_items_by_source(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The dominant items of each source with their share of its traffic, which exposes sensors stuck on one value."""
     sourced = read_table(spark, data_dir, "stream_items").dropna(subset="source_id")
-    top = ranking.top_k_with_ties(histogram.item_frequencies(sourced, ["source_id"]), k, ["source_id"])
+    top = ranking.top_k_with_ties(materialize(histogram.item_frequencies(sourced, ["source_id"])), k, ["source_id"])
     return top.select("source_id", "item", "freq_rank", "freq", "freq_share")
 
 

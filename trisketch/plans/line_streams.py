@@ -50,7 +50,7 @@ def stream_stop_at_budget(spark: SparkSession, data_dir: str, output_dir: str |
     """Each port's statistics up to the whole batch that reaches its budget, here three fifths of its lines."""
     folder = output_folder(spark, output_dir)
     lines = read_table(spark, data_dir, "stream_lines")
-    budgets = lines.groupBy("port").agg(F.expr("(3 * count(*) + 4) DIV 5 AS budget"))
+    budgets = {port: (3 * length + 4) // 5 for port, length in _stream_lengths(lines).items()}
     counted = _stats(spark, folder).follow_to_budget(_replay(lines, folder), budgets)
     return counted.moments().drop("f2_norm", "f2_est_norm")
 
@@ -95,7 +95,12 @@ def histogram_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _report(spark: SparkSession, data_dir: str, folder: str) -> StreamReport:
     lines = read_table(spark, data_dir, "stream_lines")
-    return report_stream(_replay(lines, folder), lines.select("port"), _REPORT, f"{folder}/state")
+    return report_stream(_replay(lines, folder), _stream_lengths(lines), _REPORT, f"{folder}/state")
+
+
+def _stream_lengths(lines: DataFrame) -> dict[int, int]:
+    """The number of lines per port. There is one entry for each stream, however long the streams are."""
+    return dict(lines.groupBy("port").count().collect())
 
 
 def _stats(spark: SparkSession, folder: str) -> LineStats:

@@ -1,4 +1,4 @@
-"""Session defaults, and the two Spark settings with which the library is tuned."""
+"""Session defaults, and the Spark settings with which the library is tuned. None of them changes a result."""
 
 from collections.abc import Mapping
 
@@ -6,12 +6,21 @@ from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.trisketch.broadcastRows"
 SHARD_ROWS = "spark.trisketch.shardRows"
+BLOCK_ROWS = "spark.trisketch.blockRows"
+
+DEFAULT_SETTINGS = {
+    "spark.app.name": "trisketch",
+    "spark.ui.enabled": "false",
+    # Without this, the checkpoints of a long-running stream pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master, memory and partition count are left to the deployment."""
-    defaults = {"spark.app.name": "trisketch", "spark.ui.enabled": "false"}
-    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -22,3 +31,13 @@ def broadcast_rows(spark: SparkSession) -> int:
 def shard_rows(spark: SparkSession) -> int:
     """The most rows that one join key may hold before it is spread over several tasks."""
     return int(spark.conf.get(SHARD_ROWS, "50000"))
+
+
+def block_rows(spark: SparkSession) -> int:
+    """About the most rows that a task holds in NumPy at one time."""
+    return int(spark.conf.get(BLOCK_ROWS, "2000000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the deployment has chosen for a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

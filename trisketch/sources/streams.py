@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from trisketch.session import shuffle_partitions
 from trisketch.sources.location import Location
 from trisketch.validation import require_positive
 
@@ -46,7 +47,7 @@ def replay_in_order(rows: DataFrame, order: Sequence[str], path: str, batches: i
     folder = Location(spark, path)
     recorded = folder / "_RECORDED"
     if not recorded.exists():
-        files = batches * math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / batches)
+        files = batches * math.ceil(shuffle_partitions(spark) / batches)
         rows.repartitionByRange(files, *order).write.parquet(path)
         names = sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1]))
         for second, name in enumerate(names, start=int(time.time()) - len(names)):

@@ -7,10 +7,12 @@ intact, and a reader keeps a consistent view for as long as it needs one. There
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -92,6 +94,16 @@ class Draft(Snapshot):
         """Add ``rows`` to a table, and return them as written."""
         return self._write(name, rows, keep=self._tables[name]["folders"] if self.has_table(name) else [])
 
+    def in_parallel(self, write: Callable[[str, DataFrame], object], **tables: DataFrame) -> None:
+        """Apply ``append`` or ``replace`` to several tables at once, so that their Spark jobs overlap."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(rows.sparkSession)(write), name, rows)
+                for name, rows in tables.items()
+            ]
+        for finished in writes:
+            finished.result()
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or update ``rows``, one per key. Only they are written; reading lays them over the rest."""
         self.append(name, rows)

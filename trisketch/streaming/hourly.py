@@ -88,7 +88,7 @@ class _HourlyReport:
         hour, period = [*self.keys, "hour_start"], [*self.keys, self.period]
         read_by = range(-self.reads[-1], 1 - self.reads[0])
         stale = store(self._shift(arrived.select(*hour).distinct(), "hour_start", read_by).toDF(*period))
-        needed = store(self._shift(stale.rows, self.period, self.reads).toDF(*hour), since=F.min("hour_start").cast("string"))
+        needed = store(self._shift(stale.rows, self.period, self.reads).toDF(*hour), since="string(min(hour_start))")
         # A plain lower bound lets the scan skip the files of older micro-batches.
         recent = tables.read("histograms").where(F.col("hour_start") >= F.lit(needed.figures["since"]).cast("timestamp_ntz"))
         fresh = self.compute(recent.join(needed.for_join(), hour, "left_semi")).join(stale.for_join(), period, "left_semi")

@@ -1,8 +1,9 @@
 """The length, histogram and sketch of line streams, saved per port and batch and reported up to an item budget."""
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import exact_square, numbers_below, sums, total
@@ -17,19 +18,15 @@ from trisketch.operators.frequency.histogram import (
     second_moment,
 )
 from trisketch.operators.frequency.reports import frequency_summary, moment_summary, top_k_estimates
-from trisketch.operators.frequency.sketch import (
-    CountSketch,
-    SketchSpec,
-    merge_sketches,
-    row_moments,
-    sketch_frequencies,
-)
+from trisketch.operators.frequency.sketch import CountSketch, SketchSpec, build_sketch, merge_sketches, row_moments
 from trisketch.operators.skew import Lookup
 from trisketch.sources.table_store import Draft, Snapshot, TableStore
 from trisketch.streaming.lines import BATCH, batch_sizes, with_batch_no
 from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
 from trisketch.validation import require_positive
-from trisketch.workspace import materialize, temporary_scope
+from trisketch.workspace import materialize
+
+_COUNTED_TOTALS = {"last_batch_no": "max(batch_no)", "total_items": "sum(batch_size)", "range_items": "sum(range_items)"}
 
 
 @dataclass(frozen=True)
@@ -77,21 +74,20 @@ class LineStats:
         """Record a stream of lines, going on where an earlier call stopped."""
         run_stream(lines, self.store, self._record, schedule)
 
-    def follow_to_budget(self, lines: DataFrame, budgets: DataFrame, interval: str | None = None) -> PortStats:
-        """Record a stream until each port in ``port, budget`` has that many lines, and return ``within(budgets)``.
+    def follow_to_budget(self, lines: DataFrame, budgets: Mapping[int, int], interval: str | None = None) -> PortStats:
+        """Record a stream until every port has as many lines as its budget, and return ``within(budgets)``.
 
         Lines that name their own batch must come in order of ``batch_no``. A micro-batch may end in the middle
         of such a batch, so that batch is taken for whole only once a later one has begun.
         """
-        budgets = materialize(budgets)
-        may_be_cut = "batch_no" in lines.columns
+        may_be_cut, budget = "batch_no" in lines.columns, _budget_of_port(budgets)
 
         def all_reached(tables: Snapshot) -> bool:
             counts = tables.read("counts")
             if may_be_cut:
                 counts = counts.where(F.col("batch_no") < counts.agg(F.max("batch_no")).scalar())
             received = counts.groupBy("port").agg(*sums("batch_size"))
-            return budgets.join(received, "port", "left").where("coalesce(batch_size, 0) < budget").isEmpty()
+            return received.where(F.col("batch_size") >= budget).count() == len(budgets)
 
         self.follow(lines, Schedule(interval, all_reached))
         return self.within(budgets)
@@ -99,7 +95,7 @@ class LineStats:
     def add(self, lines: DataFrame, load: str) -> None:
         """Record a table of lines that name their batch, unless a load of this name has been added before."""
         if not self.store.snapshot().has_load(load):
-            with self.store.commit(load) as tables, temporary_scope():
+            with self.store.commit(load) as tables:
                 self._record(lines, tables)
 
     def batch_sizes(self) -> DataFrame:
@@ -120,28 +116,32 @@ class LineStats:
         counts, freqs, sketch = self._merged(self._tables(self.store.snapshot()), ("port",))
         return PortStats(counts.withColumnRenamed("batch_size", "total_items"), freqs, sketch)
 
-    def within(self, budgets: DataFrame) -> PortStats:
-        """The statistics of each port in ``port, budget``, up to the whole batch that reaches its budget.
+    def within(self, budgets: Mapping[int, int]) -> PortStats:
+        """The statistics of each port that has a budget, up to the whole batch that reaches it.
 
         Later batches are ignored, so the result does not depend on how soon the stream came to a halt.
         The totals also give the ``budget`` and the ``last_batch_no``.
         """
         tables = self._tables(self.store.snapshot())
-        is_counted = F.col("running_total") - F.col("batch_size") < F.col("budget")
-        ends = (
-            batch_sizes(tables["counts"])
-            .join(budgets, "port")
+        totals = (
+            batch_sizes(tables["counts"], "range_items")
+            .withColumn("budget", _budget_of_port(budgets))
             .groupBy("port", "budget")
-            .agg(F.max(F.when(is_counted, F.col("batch_no"))).alias("last_batch_no"), *sums("batch_size"))
+            .agg(
+                *(
+                    F.expr(f"{figure} FILTER (WHERE running_total - batch_size < budget) AS {name}")
+                    for name, figure in _COUNTED_TOTALS.items()
+                ),
+                *sums("batch_size"),
+            )
         )
-        cuts = Lookup(ends, ["port"], "batch_size")
+        cuts = Lookup(totals, ["port"], "batch_size")
         counted = {
             name: cuts.attach(rows, ["port"], last="last_batch_no").where("batch_no <= last")
             for name, rows in tables.items()
         }
-        counts, freqs, sketch = self._merged(counted, ("port",))
-        totals = cuts.rows.drop("batch_size").join(counts.withColumnRenamed("batch_size", "total_items"), "port")
-        return PortStats(totals, freqs, sketch)
+        _, freqs, sketch = self._merged(counted, ("port",))
+        return PortStats(cuts.rows.where("budget IS NOT NULL").drop("batch_size"), freqs, sketch)
 
     def compact(self, keep: int) -> None:
         """Fold all but each port's last ``keep`` batches into one that carries the highest of their numbers.
@@ -150,7 +150,7 @@ class LineStats:
         the folded batches.
         """
         require_positive(keep=keep)
-        with self.store.commit() as draft, temporary_scope():
+        with self.store.commit() as draft:
             tables = self._tables(draft)
             age = F.row_number().over(Window.partitionBy("port").orderBy(F.desc("batch_no")))
             folds = (
@@ -165,17 +165,18 @@ class LineStats:
                 for name, rows in tables.items()
             }
             counts, freqs, sketch = self._merged(renumbered, BATCH)
-            draft.replace("counts", counts)
-            draft.replace("histogram", freqs)
-            draft.replace("sketch", sketch.cells.drop("sketches"))
+            draft.in_parallel(draft.replace, counts=counts, histogram=freqs, sketch=sketch.cells.drop("sketches"))
 
     def _record(self, lines: DataFrame, tables: Draft) -> None:
         parsed = materialize(without_parsed_text(parse_item_lines(with_batch_no(lines, tables))))
         items = filter_range(well_formed(parsed, self._strict), self._range)
-        freqs = tables.append("histogram", item_frequencies(items, BATCH))
-        tables.append("sketch", sketch_frequencies(freqs, self._spec, BATCH).cells)
-        tables.append("counts", item_counts(parsed, self._range, BATCH).withColumnRenamed("total_items", "batch_size"))
-        tables.append("quarantine", malformed(parsed))
+        tables.in_parallel(
+            tables.append,
+            counts=item_counts(parsed, self._range, BATCH).withColumnRenamed("total_items", "batch_size"),
+            histogram=item_frequencies(items, BATCH),
+            sketch=build_sketch(items, self._spec, BATCH).cells,
+            quarantine=malformed(parsed),
+        )
 
     @staticmethod
     def _tables(snapshot: Snapshot) -> dict[str, DataFrame]:
@@ -187,3 +188,9 @@ class LineStats:
             merge_frequencies(tables["histogram"], keys=keys),
             merge_sketches(CountSketch(tables["sketch"], self._spec), keys=keys),
         )
+
+
+def _budget_of_port(budgets: Mapping[int, int]) -> Column:
+    require_positive(budget=min(budgets.values(), default=1))
+    entries = ", ".join(f"{port:d}, {budget:d}" for port, budget in budgets.items())
+    return F.expr(f"CAST(map({entries}) AS MAP<INT, BIGINT>)[port]")

@@ -24,8 +24,7 @@ def ingest_lines(lines: DataFrame, path: str, strict: bool = False, schedule: Sc
 
     def apply_batch(batch: DataFrame, tables: Draft) -> None:
         parsed = materialize(without_parsed_text(parse_item_lines(batch)))
-        tables.append("items", well_formed(parsed, strict))
-        tables.append("quarantine", malformed(parsed))
+        tables.in_parallel(tables.append, items=well_formed(parsed, strict), quarantine=malformed(parsed))
 
     return run_stream(lines, TableStore(lines.sparkSession, path), apply_batch, schedule)
 
@@ -40,9 +39,9 @@ def log_batch_sizes(lines: DataFrame, path: str, schedule: Schedule = CATCH_UP)
     return batch_sizes(run_stream(labels, TableStore(lines.sparkSession, path), apply_batch, schedule).read("counts"))
 
 
-def batch_sizes(counts: DataFrame) -> DataFrame:
+def batch_sizes(counts: DataFrame, *other_counts: str) -> DataFrame:
     """``port, batch_no, batch_size, running_total``, from saved counts in which a batch may have several rows."""
-    sizes = counts.groupBy(*BATCH).agg(*sums("batch_size"))
+    sizes = counts.groupBy(*BATCH).agg(*sums("batch_size", *other_counts))
     return sizes.withColumn("running_total", F.sum("batch_size").over(Window.partitionBy("port").orderBy("batch_no")))
 
 

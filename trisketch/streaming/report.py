@@ -1,10 +1,9 @@
 """The stream report: follow streams of integers up to an item budget, then compare sketch and exact figures."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PRIME, AffineHashes
 from trisketch.operators.frequency.histogram import ItemRange
@@ -68,17 +67,14 @@ class StreamReport:
 
 
 def report_stream(
-    lines: DataFrame, ports: DataFrame | Sequence[int], settings: ReportSettings, path: str, interval: str | None = None
+    lines: DataFrame, ports: Iterable[int], settings: ReportSettings, path: str, interval: str | None = None
 ) -> StreamReport:
     """Follow a line stream until each of the ``ports`` has reached the budget, keeping its state at ``path``.
 
     Without an ``interval`` the job also ends with the input. With one, it waits for more.
     """
-    spark = lines.sparkSession
-    if not isinstance(ports, DataFrame):
-        ports = spark.range(1).select(F.explode(F.lit(list(ports))).alias("port"))
-    state = LineStats(spark, path, settings.spec, settings.item_range, settings.strict)
-    budgets = ports.select("port", F.lit(settings.budget).cast("bigint").alias("budget")).distinct()
+    state = LineStats(lines.sparkSession, path, settings.spec, settings.item_range, settings.strict)
+    budgets = dict.fromkeys(ports, settings.budget)
     return StreamReport(state, state.follow_to_budget(lines, budgets, interval), settings.k)
 
 

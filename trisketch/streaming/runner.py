@@ -1,6 +1,7 @@
 """Running a stream into a table store, so that every micro-batch takes effect exactly once."""
 
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.sources.table_store import Draft, Snapshot, TableStore
-from trisketch.workspace import temporary_scope
 
 _LOAD = "micro_batch"
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 0.05
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,16 +48,20 @@ def run_stream(
     Spark keeps its aggregation state in RocksDB unless the session names a state store.
     """
     finished = threading.Event()
+    query = None
 
     def handle(batch: DataFrame, number: int) -> None:
         if state.snapshot().has_load(_LOAD, number):
             # Spark's own state moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            with state.commit(_LOAD, number) as tables, temporary_scope():
+            with state.commit(_LOAD, number) as tables:
                 apply_batch(batch, tables)
         if schedule.until and schedule.until(state.snapshot()):
             finished.set()
+            # Hold this batch open until the stop has been asked for, so that no other begins.
+            while query is None or query.isActive:
+                time.sleep(_POLL_SECONDS)
 
     writer = (
         stream.writeStream.outputMode(output_mode)

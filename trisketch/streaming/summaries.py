@@ -41,8 +41,8 @@ def heavy_hitters(items: DataFrame, share: float, error: float, path: str, sched
         leading = merge_frequencies(tables.with_saved("counters", arrived)).orderBy(F.desc("freq")).limit(capacity + 1)
         excess = F.when(F.count("*") > capacity, F.min("freq")).otherwise(0)
         kept = with_overall(leading, excess=excess).where("freq > excess")
-        tables.replace("counters", kept.selectExpr("item", "freq - excess AS freq"))
-        tables.replace("length", tables.with_saved("length", arrived.select("freq")).agg(*sums("freq")))
+        length = tables.with_saved("length", arrived.select("freq")).agg(*sums("freq"))
+        tables.in_parallel(tables.replace, counters=kept.selectExpr("item", "freq - excess AS freq"), length=length)
 
     final = run_stream(items.select("item"), TableStore(items.sparkSession, path, {"error": error}), apply_batch, schedule)
     return (
@@ -61,10 +61,9 @@ def sketched_moments(
         sketch = build_sketch(batch, spec, keys)
         if tables.has_table("cells"):
             sketch = merge_sketches(sketch, CountSketch(tables.read("cells"), spec), keys=keys)
-        tables.replace("cells", sketch.cells.drop("sketches"))
         seen = batch.groupBy(*keys).agg(F.hll_sketch_agg("item", DISTINCT_REGISTER_BITS).alias("registers"))
         merged = tables.with_saved("distinct", seen).groupBy(*keys).agg(F.hll_union_agg("registers").alias("registers"))
-        tables.replace("distinct", merged)
+        tables.in_parallel(tables.replace, cells=sketch.cells.drop("sketches"), distinct=merged)
 
     state = TableStore(items.sparkSession, path, {"sketch": spec.as_settings(), "keys": keys})
     final = run_stream(items.where(F.isnotnull("item")).select(*keys, "item"), state, apply_batch, schedule)

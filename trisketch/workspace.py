@@ -1,72 +1,32 @@
 """Intermediate results on storage that outlives any executor.
 
-Whatever is read more than once, or feeds the next pass of a loop, is written as Parquet under
-``spark.checkpoint.dir``. That cuts the lineage, and it gives the planner the true size of the data.
+Whatever is read more than once, or feeds the next pass of a loop, is kept under ``spark.checkpoint.dir``. Its
+rows are counted on the way, and that count decides whether it may be broadcast.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from contextvars import ContextVar
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.session import broadcast_rows
 from trisketch.sources.location import TemporaryFolder
 
-_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("temporary_scope", default=None)
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The library's folder under ``spark.checkpoint.dir``, which only a local session may leave unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="trisketch-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/trisketch"
-
-
-def output_folder(spark: SparkSession, path: str | None = None) -> str:
-    """``path`` if one is given, otherwise a new folder under the shared root. It is never cleaned up."""
-    return str(path) if path else f"{shared_root(spark)}/output-{uuid.uuid4().hex}"
-
-
-def temporary_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new folder under the shared root that lasts until the application or the enclosing scope ends."""
-    folder = TemporaryFolder(spark, shared_root(spark))
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    return folder
-
-
-@contextmanager
-def temporary_scope() -> Iterator[None]:
-    """Discard the intermediate results of a ``with`` block at its end, so that they do not pile up in a long job."""
-    made: list[TemporaryFolder] = []
-    token = _scope.set(made)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-    for folder in made:
-        folder.discard()
-
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows written to the workspace, with their number and any other figures taken on the way."""
+    """Rows that have been computed once, with their number and any other figures taken on the way."""
 
     rows: DataFrame
-    size: int
     figures: Mapping[str, Any]
-    folder: TemporaryFolder
+
+    @property
+    def size(self) -> int:
+        return self.figures["size"]
 
     @property
     def fits_broadcast(self) -> bool:
@@ -76,22 +36,67 @@ class Stored:
         """The rows, marked for broadcast if they are few enough."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
+
+@dataclass(frozen=True)
+class StoredTable(Stored):
+    """Stored rows that lie in a temporary folder of their own."""
+
+    folder: TemporaryFolder
+
     def discard(self) -> None:
         """Free the storage early. No DataFrame built on the rows may run afterwards."""
         self.folder.discard()
 
 
-def store(rows: DataFrame, **figures: Column) -> Stored:
-    """Compute ``rows`` once, evaluating the aggregates in ``figures`` during the same pass."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a reliable checkpoint."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def store(rows: DataFrame, **figures: str) -> Stored:
+    """Checkpoint ``rows``, evaluating the SQL aggregates in ``figures`` during the same pass."""
+    observed, observation = _observe(rows, figures)
+    kept = materialize(observed)
+    return Stored(kept, observation.get)
+
+
+def store_as_table(rows: DataFrame, **figures: str) -> StoredTable:
+    """Like ``store``, for the state of a loop.
+
+    A checkpoint inherits the size estimate of its plan, which joins multiply in every pass until planning
+    grinds to a halt. A written table starts from its true size.
+    """
     spark = rows.sparkSession
     folder = temporary_folder(spark)
-    observation = Observation()
-    aggregates = [figure.alias(name) for name, figure in {**figures, "size": F.count("*")}.items()]
-    rows.observe(observation, *aggregates).write.mode("append").parquet(folder.path)
-    observed = observation.get
-    return Stored(spark.read.schema(rows.schema).parquet(folder.path), observed["size"], observed, folder)
+    observed, observation = _observe(rows, figures)
+    observed.write.mode("append").parquet(folder.path)
+    return StoredTable(spark.read.schema(rows.schema).parquet(folder.path), observation.get, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return a DataFrame that reads the result back."""
-    return store(rows).rows
+def shared_root(spark: SparkSession) -> str:
+    """The library's folder under ``spark.checkpoint.dir``, which only a local session may leave unset."""
+    context = spark.sparkContext
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if not current:
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="trisketch-"))
+        current = context.getCheckpointDir()
+    return f"{(named or current).rstrip('/')}/trisketch"
+
+
+def output_folder(spark: SparkSession, path: str | None = None) -> str:
+    """``path`` if one is given, otherwise a new folder under the shared root. It is never cleaned up."""
+    return str(path) if path else f"{shared_root(spark)}/output-{uuid.uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder under the shared root that lasts until the application ends."""
+    return TemporaryFolder(spark, shared_root(spark))
+
+
+def _observe(rows: DataFrame, figures: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    aggregates = (F.expr(f"{figure} AS {name}") for name, figure in {**figures, "size": "count(*)"}.items())
+    return rows.observe(observation, *aggregates), observation
