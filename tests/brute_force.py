@@ -30,7 +30,8 @@ def mixed_graph(seed):
     dense = [edge for edge in clique(range(-8, 8)) if source.random() < 0.7]
     loose = [edge for edge in clique(range(5, 35)) if source.random() < 0.25]
     edges = dense + loose + book((0, 1000), range(20, 65)) + path(range(64, 70)) + clique([LONG_MIN, -1, LONG_MAX])
-    dirt = [(dst, src) for src, dst in edges[::7]] + edges[::11] + [(3, 3), (99, 99), (None, 4), (98, None), (None, None)]
+    dirt = [(dst, src) for src, dst in edges[::7]] + edges[::11]
+    dirt += [(3, 3), (99, 99), (None, 4), (98, None), (None, None)]
     return source.sample(edges + dirt, len(edges) + len(dirt))
 
 

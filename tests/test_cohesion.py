@@ -129,5 +129,6 @@ def test_one_block_settles_all_truss_levels(edges):
         for sides in map(clique, brute_force.triangles(edges))
         for turn in range(3)
     ]
-    settled = {numbered[row["edge"]]: row["settled"] + 2 for row in settle_levels(pa.Table.from_pylist(rows)).to_pylist()}
+    levels = settle_levels(pa.Table.from_pylist(rows)).to_pylist()
+    settled = {numbered[row["edge"]]: row["settled"] + 2 for row in levels}
     assert settled == {edge: k for edge, k in brute_force.truss_numbers(edges).items() if k > 2}

@@ -1,38 +1,37 @@
-"""Periods of TIMESTAMP_NTZ columns.
+"""Periods of TIMESTAMP_NTZ columns, as numbers that are cheap to group by and to shift.
 
-``date_trunc`` would pass through the session's time zone and shift the hours that daylight saving skips.
+``date_trunc`` would pass through the session's time zone and move the hours that daylight saving skips.
 These expressions give the same answer in every zone.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOURS_IN = {"hour": 1, "day": 24, "week": 168}
+# 1970-01-05, the first Monday after the epoch.
+_MONDAY_HOUR = 96
 
-def hours(count: Column | int) -> Column:
-    """An interval of ``count`` hours."""
-    return F.make_dt_interval(F.lit(0), F.lit(count))
 
+def day_number(timestamp: str) -> Column:
+    """The number of days from 1970-01-01 to the day of a timestamp."""
+    return F.expr(f"unix_date(date(`{timestamp}`))")
 
-def hour_start(column: str) -> Column:
-    """The first instant of the clock hour."""
-    return day_start(column) + hours(F.hour(column))
 
+def hour_number(timestamp: str) -> Column:
+    """The number of hours from 1970-01-01 to the clock hour of a timestamp."""
+    return F.expr(f"unix_date(date(`{timestamp}`)) * 24 + hour(`{timestamp}`)")
 
-def day_start(column: str) -> Column:
-    """Midnight at the start of the day."""
-    return F.col(column).cast("date").cast("timestamp_ntz")
 
+def hour_start(hour: str, plus_minutes: int = 0) -> Column:
+    """The first instant of an ``hour_number``."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, `{hour}`, {plus_minutes:d})")
 
-def week_start(column: str) -> Column:
-    """Midnight at the start of the week's Monday."""
-    return F.trunc(F.col(column).cast("date"), "week").cast("timestamp_ntz")
 
+def first_hour_of(grain: str, hour: str) -> Column:
+    """The ``hour_number`` at which the hour, the day or the week around an hour begins. Weeks begin on Monday."""
+    return F.expr(f"`{hour}` - pmod(`{hour}` - {_MONDAY_HOUR}, {HOURS_IN[grain]})")
 
-def day_number(column: str) -> Column:
-    """The number of days from 1970-01-01 to the day."""
-    return F.unix_date(F.col(column).cast("date"))
 
-
-def shifted_hours(column: str, offsets: range) -> Column:
-    """A generator that repeats each row with the timestamp moved by each number of hours in ``offsets``."""
-    return F.explode(F.expr(f"array({', '.join(f'timestampadd(HOUR, {n}, `{column}`)' for n in offsets)})"))
+def shifted(hour: str, offsets: range) -> Column:
+    """A generator that repeats each row with the hour moved by each of the offsets."""
+    return F.expr(f"explode(sequence(`{hour}` + {offsets[0]}, `{hour}` + {offsets[-1]}))")

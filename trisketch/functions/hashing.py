@@ -52,7 +52,7 @@ class AffineHashes:
         return AffineHashes(self.pairs[:count], self.prime)
 
     def bucket(self, value: str, buckets: int | str, member: int | str = 0) -> Column:
-        """The bucket of column ``value``. ``buckets`` and ``member`` are numbers or column names."""
+        """The bucket of column ``value``, or null. ``buckets`` and ``member`` are numbers or column names."""
         a, b = (f"array({', '.join(f'{n}L' for n in side)})[{_term(member)}]" for side in zip(*self.pairs))
         residue = f"({a} * pmod({_term(value)}, {self.prime}) + {b}) % {self.prime}"
         return F.expr(f"int({residue} % {_term(buckets)})")
@@ -72,9 +72,9 @@ class MixingHashes:
         return self.count
 
     def bucket(self, value: str, buckets: int | str, member: int | str = 0) -> Column:
-        """The bucket of column ``value``. ``buckets`` and ``member`` are numbers or column names."""
+        """The bucket of column ``value``, or null. ``buckets`` and ``member`` are numbers or column names."""
         mixed = f"xxhash64({self.seed}L, int({_term(member)}), bigint({_term(value)}))"
-        return F.expr(f"int(pmod({mixed}, {_term(buckets)}))")
+        return F.expr(f"nvl2({_term(value)}, int(pmod({mixed}, {_term(buckets)})), NULL)")
 
 
 HashFamily = AffineHashes | MixingHashes

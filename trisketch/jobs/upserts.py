@@ -89,7 +89,8 @@ class VertexTriangleTable:
         """
         with self._store.commit() as tables:
             if not tables.has_table("edges"):
-                counts = tables.replace("vertex_triangles", vertex_triangles(tables.replace("edges", simple_edges(edges))))
+                graph = tables.replace("edges", simple_edges(edges))
+                counts = tables.replace("vertex_triangles", vertex_triangles(graph))
                 return counts.selectExpr("vertex", "0L AS triangles_before", "triangles AS triangles_after")
             arrived = store(simple_edges(edges))
             known = edges_near(tables.read("edges"), arrived).withColumn("known", F.lit(True))

@@ -1,9 +1,11 @@
 """What the linearity of sketches allows: adding them over time, subtracting them and multiplying them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.clock import day_start, week_start
+from trisketch.functions.clock import HOURS_IN, first_hour_of, hour_start
 from trisketch.functions.numeric import exact_product, sums, total
 from trisketch.operators.combine import side_by_side, stack
 from trisketch.operators.frequency.sketch import (
@@ -11,6 +13,7 @@ from trisketch.operators.frequency.sketch import (
     CountSketch,
     SketchSpec,
     estimate_frequencies,
+    estimate_second_moment,
     merge_sketches,
     sketch_frequencies,
 )
@@ -18,13 +21,17 @@ from trisketch.operators.ranking import top_k_with_ties
 from trisketch.workspace import materialize
 
 
-def roll_up(hourly: CountSketch) -> CountSketch:
-    """Turn sketches keyed by ``hour_start`` into sketches per ``grain`` (hour, day, week) and ``period_start``."""
-    starts = {"hour": F.col("hour_start"), "day": day_start("hour_start"), "week": week_start("hour_start")}
-    periods = (F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items())
-    keys = [key for key in hourly.keys if key != "hour_start"]
-    labeled = CountSketch(hourly.cells.select("*", F.inline(F.array(*periods))), hourly.spec)
-    return merge_sketches(labeled, keys=[*keys, "grain", "period_start"])
+def roll_up_moments(hourly: CountSketch) -> DataFrame:
+    """The estimated second moment per ``grain`` (hour, day, week) and ``period_start``, from sketches by ``hour``."""
+    keys = [key for key in hourly.keys if key != "hour"]
+    sketch, reports = hourly, []
+    for grain in HOURS_IN:
+        if grain != "hour":
+            coarser = replace(sketch, cells=sketch.cells.withColumn("hour", first_hour_of(grain, "hour")))
+            sketch = merge_sketches(coarser, keys=hourly.keys)
+        reports.append(estimate_second_moment(sketch).withColumn("grain", F.lit(grain)))
+    period = ["grain", hour_start("hour").alias("period_start")]
+    return stack(reports).select(*keys, *period, "occurrences", "f2_est", "f2_est_norm")
 
 
 def heavy_changers(daily_freqs: DataFrame, spec: SketchSpec, k: int) -> DataFrame:
@@ -33,11 +40,9 @@ def heavy_changers(daily_freqs: DataFrame, spec: SketchSpec, k: int) -> DataFram
     Takes histograms keyed by ``item_date``. A day is reported only if it and the day before have occurrences.
     The difference of two days' sketches is the sketch of their difference, which is the one that is built.
     """
-    changes = materialize(
-        daily_freqs.selectExpr("item", "stack(2, item_date, freq, 0L, item_date + 1, 0L, freq) AS (item_date, now, was)")
-        .groupBy("item_date", "item")
-        .agg(*sums("now", "was"))
-    )
+    on_both_days = "stack(2, item_date, freq, 0L, item_date + 1, 0L, freq) AS (item_date, now, was)"
+    counts = daily_freqs.selectExpr("item", on_both_days)
+    changes = materialize(counts.groupBy("item_date", "item").agg(*sums("now", "was")))
     comparable = changes.groupBy("item_date").agg(*sums("now", "was")).where("now > 0 AND was > 0").select("item_date")
     moved = changes.where("now != was").selectExpr("item_date", "item", "now - was AS freq_change")
     largest = (

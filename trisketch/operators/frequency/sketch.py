@@ -150,7 +150,9 @@ def estimate_frequencies(sketch: CountSketch, probes: DataFrame) -> DataFrame:
     if sketch.keys or spec.depth * spec.width > broadcast_rows(probes.sparkSession):
         counters = sketch.cells.select(*sketch.keys, *CELL, "counter")
         votes = sketch_updates(probes, spec).join(counters, [*sketch.keys, *CELL], "left")
-        return votes.groupBy(*probes.columns).agg(F.expr("median(sign * coalesce(counter, 0)) AS est_freq"))
+        # One plain aggregate per row stays in generated code, which the built-in median does not.
+        by_row = [F.expr(f"max(if(sketch_row = {n}, sign * coalesce(counter, 0), NULL))") for n in range(spec.depth)]
+        return votes.groupBy(*probes.columns).agg(median_of(by_row).alias("est_freq"))
     counters = F.broadcast(sketch.cells.select(F.col("sketch_row") * spec.width + F.col("bucket"), "counter"))
     answered = probes
     for row in range(spec.depth):

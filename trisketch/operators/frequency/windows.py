@@ -1,4 +1,4 @@
-"""Statistics over event time, from hourly histograms ``keys, hour_start, item, freq``.
+"""Statistics over event time, from hourly histograms ``keys, hour, item, freq`` by ``hour_number``.
 
 An item may have several rows for one hour, as it does when the histograms were saved batch by batch.
 """
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trisketch.functions.clock import hours, shifted_hours
+from trisketch.functions.clock import hour_start, shifted
 from trisketch.functions.numeric import exact_square, normalized_moment, product_order, sums, total
 from trisketch.operators.frequency.histogram import merge_frequencies
 from trisketch.operators.frequency.reports import moment_summary
@@ -35,26 +35,25 @@ class SkewRule:
 
 
 def hourly_moments(freqs: DataFrame, spec: SketchSpec, keys: Sequence[str] = ()) -> DataFrame:
-    """Per hour: ``occurrences, late_items, distinct_items, f2_norm, f2_est_norm``.
+    """``keys, hour_start, occurrences, late_items, distinct_items, f2_norm, f2_est_norm``.
 
     The histograms carry a flag ``late``. Such rows count toward ``late_items`` and nothing else.
     """
-    hour = [*keys, "hour_start"]
+    hour = [*keys, "hour"]
     totals = freqs.groupBy(*hour).agg(
         total(F.expr("if(late, 0, freq)")).alias("occurrences"), total(F.expr("if(late, freq, 0)")).alias("late_items")
     )
     on_time = freqs.where("NOT late")
     summary = moment_summary(totals, merge_frequencies(on_time, keys=hour), sketch_frequencies(on_time, spec, hour))
-    return summary.drop("f2", "f2_est")
+    return summary.withColumn("hour", hour_start("hour")).withColumnRenamed("hour", "hour_start").drop("f2", "f2_est")
 
 
 def sliding_top_items(freqs: DataFrame, window_hours: int, k: int) -> DataFrame:
     """``window_start, item, freq_rank, freq`` for the top ``k`` items of a window that starts at every hour."""
     # With an item's hours in one place, they are copied into their windows after the shuffle and not before.
-    by_item = freqs.repartition("item")
-    spread = by_item.withColumn("window_start", shifted_hours("hour_start", range(1 - window_hours, 1)))
-    top = top_k_with_ties(materialize(merge_frequencies(spread, keys=["window_start"])), k, ["window_start"])
-    return top.select("window_start", "item", "freq_rank", "freq")
+    spread = freqs.repartition("item").withColumn("window", shifted("hour", range(1 - window_hours, 1)))
+    top = top_k_with_ties(materialize(merge_frequencies(spread, keys=["window"])), k, ["window"])
+    return top.select(hour_start("window").alias("window_start"), "item", "freq_rank", "freq")
 
 
 def skew_alerts(freqs: DataFrame, rule: SkewRule, keys: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +66,7 @@ def skew_alerts(freqs: DataFrame, rule: SkewRule, keys: Sequence[str] = ()) -> D
         .where((F.least("occurrences", "baseline_occurrences") >= rule.min_occurrences) & exceeds)
         .select(
             *keys,
-            "hour_start",
+            hour_start("hour").alias("hour_start"),
             "occurrences",
             normalized_moment("f2", "occurrences").alias("f2_norm"),
             normalized_moment("baseline_f2", "baseline_occurrences").alias("baseline_norm"),
@@ -82,25 +81,29 @@ def _moments_with_baseline(freqs: DataFrame, baseline_hours: int, keys: Sequence
     An hour's count enters the baseline an hour later and leaves it at the end. Following these two events per
     item gives the change in the pooled moment, so the work does not grow with the length of the baseline.
     """
-    freq, nothing = F.col("freq"), F.lit(0).cast("bigint")
-    events = (
-        F.struct((F.col("hour_start") + hours(delay)).alias("hour_start"), own.alias("freq"), shift.alias("shift"))
-        for delay, own, shift in ((0, freq, nothing), (1, nothing, freq), (baseline_hours + 1, nothing, -freq))
-    )
+    own, enters, leaves = "hour, freq, 0L", "hour + 1, 0L, freq", f"hour + {baseline_hours + 1}, 0L, -freq"
     per_item = (
         freqs.repartition(*keys, "item")
-        .select(*keys, "item", F.inline(F.array(*events)))
-        .groupBy(*keys, "item", "hour_start")
+        .selectExpr(*keys, "item", f"stack(3, {own}, {enters}, {leaves}) AS (hour, freq, shift)")
+        .groupBy(*keys, "item", "hour")
         .agg(*sums("freq", "shift"))
-        .withColumn("pooled", F.sum("shift").over(Window.partitionBy(*keys, "item").orderBy("hour_start")))
-        .withColumn("pooled_before", F.col("pooled") - F.col("shift"))
+        .withColumn("pooled", F.sum("shift").over(Window.partitionBy(*keys, "item").orderBy("hour")))
+    )
+    # Most items have the same few small counts, so the slow exact squares are taken once for all of them.
+    alike = per_item.groupBy(*keys, "hour", "freq", "shift", "pooled").agg(
+        F.count("*").alias("items"), F.min("item").alias("item")
     )
-    per_hour = per_item.groupBy(*keys, "hour_start").agg(
-        F.sum("freq").alias("occurrences"),
-        F.sum(exact_square("freq")).alias("f2"),
-        F.min(F.struct(-freq, "item"))["item"].alias("top_item"),
-        F.sum("shift").alias("baseline_occurrences"),
-        F.sum(exact_square("pooled") - exact_square("pooled_before")).alias("baseline_f2"),
+    items = F.col("items")
+    per_hour = (
+        alike.selectExpr("*", "pooled - shift AS pooled_before")
+        .groupBy(*keys, "hour")
+        .agg(
+            F.expr("sum(items * freq) AS occurrences"),
+            F.sum(items * exact_square("freq")).alias("f2"),
+            F.expr("min(struct(-freq, item)).item AS top_item"),
+            F.expr("sum(items * shift) AS baseline_occurrences"),
+            F.sum(items * (exact_square("pooled") - exact_square("pooled_before"))).alias("baseline_f2"),
+        )
     )
-    so_far = Window.partitionBy(*keys).orderBy("hour_start")
+    so_far = Window.partitionBy(*keys).orderBy("hour")
     return per_hour.withColumns({name: F.sum(name).over(so_far) for name in ("baseline_occurrences", "baseline_f2")})

@@ -1,29 +1,34 @@
 """Exact triangle counts per vertex and per edge, and the clustering measures made from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import pair_count, ratio, ratio_or_zero, sums, total
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, degrees, ends, undirected
-from trisketch.operators.graph.triangles import OrientedGraph, orient
+from trisketch.operators.graph.triangles import list_triangles, orient
 from trisketch.operators.skew import Lookup
 
 
-def corners(graph: OrientedGraph) -> DataFrame:
+def corners(triangles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``keys, vertex`` once for each corner of each triangle."""
-    return graph.triangles().select(*graph.keys, F.explode(F.array("v1", "v2", "v3")).alias("vertex"))
+    return triangles.select(*keys, F.explode(F.array("v1", "v2", "v3")).alias("vertex"))
 
 
 def vertex_triangles(edges: DataFrame) -> DataFrame:
     """``vertex, triangles`` for the vertices that lie in a triangle."""
-    return corners(orient(edges)).groupBy("vertex").agg(F.count("*").alias("triangles"))
+    return corners(list_triangles(edges)).groupBy("vertex").agg(F.count("*").alias("triangles"))
 
 
 def vertex_clustering(edges: DataFrame) -> DataFrame:
     """``vertex, degree, triangles, clustering``, the last being the share of its pairs of neighbors that are joined."""
     graph = orient(edges)
-    tallies = [ends(graph.edges()).withColumn("degree", F.lit(1)), corners(graph).withColumn("triangles", F.lit(1))]
+    tallies = [
+        ends(graph.edges()).withColumn("degree", F.lit(1)),
+        corners(graph.triangles()).withColumn("triangles", F.lit(1)),
+    ]
     return (
         stack(tallies)
         .groupBy("vertex")

@@ -44,8 +44,9 @@ def color_triple_edges(edges: DataFrame, colors: int, hashes: HashFamily) -> Dat
     All three edges of a triangle meet under the triple of its own colors, so triples can be searched apart.
     """
     require_positive(colors=colors)
-    triple = _sorted_triple(hashes.bucket("src", colors), hashes.bucket("dst", colors), F.col("_third"))
-    return edges.dropna(subset=EDGE).withColumn("_third", numbers_below(colors)).select(*triple, *edges.columns)
+    colored = edges.dropna(subset=EDGE).withColumns({f"_{end}": hashes.bucket(end, colors) for end in EDGE})
+    spread = colored.withColumn("_third", numbers_below(colors))
+    return spread.select(*_sorted_triple("_src", "_dst", "_third"), *edges.columns)
 
 
 def triangles_by_color_triple(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
@@ -55,15 +56,13 @@ def triangles_by_color_triple(edges: DataFrame, colors: int, hashes: HashFamily)
     """
     require_positive(colors=colors)
     graph = orient(edges)
-    edge_counts = (
-        graph.edges()
-        .groupBy(*(hashes.bucket(end, colors).alias(end) for end in EDGE))
-        .agg(F.count("*").alias("num_edges"))
-        .withColumn("third", numbers_below(colors))
-        .select(*_sorted_triple(F.col("src"), F.col("dst"), F.col("third")), "num_edges")
-    )
-    corners = (hashes.bucket(corner, colors) for corner in ("v1", "v2", "v3"))
-    triangles = graph.triangles().select(*_sorted_triple(*corners), F.lit(1).alias("triangles"))
+
+    def by_colors(rows: DataFrame, tally: str) -> DataFrame:
+        return rows.groupBy(*(hashes.bucket(v, colors).alias(v) for v in rows.columns)).agg(F.count("*").alias(tally))
+
+    spread = by_colors(graph.edges(), "num_edges").withColumn("third", numbers_below(colors))
+    edge_counts = spread.select(*_sorted_triple(*EDGE, "third"), "num_edges")
+    triangles = by_colors(graph.triangles(), "triangles").select(*_sorted_triple("v1", "v2", "v3"), "triangles")
     return stack([edge_counts, triangles]).groupBy(*TRIPLE).agg(*sums("num_edges", "triangles"))
 
 
@@ -73,6 +72,6 @@ def split_edges(edges: DataFrame, groups: int, seed: int) -> DataFrame:
     return simple_edges(edges).withColumn("edge_group", edge_group(groups, seed))
 
 
-def _sorted_triple(first: Column, second: Column, third: Column) -> list[Column]:
-    low, high = F.least(first, second, third), F.greatest(first, second, third)
-    return [low.alias("c1"), (first + second + third - low - high).alias("c2"), high.alias("c3")]
+def _sorted_triple(*colors: str) -> list[Column]:
+    low, high = F.least(*colors), F.greatest(*colors)
+    return [low.alias("c1"), (F.expr(" + ".join(colors)) - low - high).alias("c2"), high.alias("c3")]

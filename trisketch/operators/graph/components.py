@@ -9,7 +9,7 @@ from trisketch.operators.graph.edges import EDGE, simple_edges
 from trisketch.operators.graph.kernels import contract_blocks
 from trisketch.operators.skew import hot_keys, salted_join
 from trisketch.session import block_rows
-from trisketch.workspace import Stored, store, store_as_table
+from trisketch.workspace import store, store_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,22 +22,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _contract(edges.select(*EDGE).dropna(), seed=0)[0]
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, Stored]:
-    """The components, and a stored table that has at least as many rows as they do."""
-    contract = partial(contract_blocks, block_rows=block_rows(edges.sparkSession), seed=seed)
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """The components, and an upper bound on their number of rows."""
+    find_leaders = partial(contract_blocks, block_rows=block_rows(edges.sparkSession), seed=seed)
     # A vertex has one row for each block that it occurs in, so not even a hub is a hot key here.
-    stars = store(edges.mapInArrow(contract, "vertex BIGINT, leader BIGINT, priority BIGINT"))
+    stars = store(edges.mapInArrow(find_leaders, "vertex BIGINT, leader BIGINT, priority BIGINT"))
     chosen = stars.rows.groupBy("vertex").agg(F.min_by("leader", "priority").alias("chosen"))
-    passed_over = stars.rows.join(chosen, "vertex").where("leader != chosen").selectExpr("chosen AS src", "leader AS vertex")
-    followers = stars.rows.where("vertex = leader").selectExpr("vertex AS src", "vertex")
-    links = passed_over.union(followers).distinct().join(chosen.withColumnRenamed("chosen", "dst"), "vertex")
+    # Vertices that chose one leader become one, which is linked to whatever their leaders in other blocks became.
+    ties = stars.rows.join(chosen, "vertex").selectExpr("chosen AS src", "leader AS vertex").distinct()
+    links = ties.join(chosen.withColumnRenamed("chosen", "dst"), "vertex")
     between = store_as_table(simple_edges(links))
     if not between.size:
-        return chosen.withColumnRenamed("chosen", "component"), stars
-    onward, onward_stars = _contract(between.rows, seed + 1)
-    onward = onward.withColumnRenamed("vertex", "chosen")
-    if onward_stars.fits_broadcast:
-        followed = chosen.join(F.broadcast(onward), "chosen", "left")
-    else:
-        followed = salted_join(chosen, onward, ["chosen"], "left", hot_left=hot_keys(chosen, ["chosen"]))
-    return followed.selectExpr("vertex", "coalesce(component, chosen) AS component"), stars
+        return chosen.withColumnRenamed("chosen", "component"), stars.size
+    onward, onward_size = _contract(between.rows, seed + 1)
+    followed = salted_join(
+        chosen,
+        onward.withColumnRenamed("vertex", "chosen"),
+        ["chosen"],
+        "left",
+        hot_left=hot_keys(chosen, ["chosen"]),
+        right_size=onward_size,
+    )
+    return followed.selectExpr("vertex", "coalesce(component, chosen) AS component"), stars.size

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.functions.numeric import sums
 from trisketch.operators.graph.components import connected_components
 from trisketch.operators.graph.edges import EDGE, both_ways, degrees, simple_edges, undirected
 from trisketch.operators.skew import Lookup
@@ -58,7 +59,7 @@ def _strip_layer(vertices: DataFrame) -> DataFrame:
     return (
         vertices.selectExpr(f"inline(if(degree = 1, array({stripped_leaf}, {loss_to_parent}), array({unchanged})))")
         .groupBy("vertex")
-        .agg(F.sum("degree").alias("degree"), F.bit_xor("neighbors").alias("neighbors"), F.max("parent").alias("parent"))
+        .agg(*sums("degree"), F.bit_xor("neighbors").alias("neighbors"), F.max("parent").alias("parent"))
     )
 
 

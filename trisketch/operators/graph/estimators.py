@@ -137,10 +137,15 @@ def color_sweep(edges: DataFrame, color_counts: Sequence[int], hashes: HashFamil
     every_count = F.explode(F.lit(sorted(set(color_counts))))
 
     def survivors(rows: DataFrame, vertices: Sequence[str], tally: str) -> DataFrame:
-        alike = rows.withColumn("colors", every_count).where(same_color(vertices, "colors", hashes, "subgraph"))
-        return alike.select("colors", "subgraph", F.lit(1).alias(tally))
-
-    trials = edges.sparkSession.range(1, numPartitions=1).select(every_run.alias("subgraph"), every_count.alias("colors"))
+        # Vertices share one of C colors if C divides the gaps between their finest colors, so only gaps are counted.
+        first, *others = (hashes.bucket(vertex, math.lcm(*color_counts), "subgraph") for vertex in vertices)
+        gaps = {f"gap{n}": other - first for n, other in enumerate(others)}
+        counts = rows.withColumns(gaps).groupBy("subgraph", *gaps).agg(F.count("*").alias(tally))
+        alike = counts.withColumn("colors", every_count).where(" AND ".join(f"{gap} % colors = 0" for gap in gaps))
+        return alike.select("colors", "subgraph", tally)
+
+    one_row = edges.sparkSession.range(1, numPartitions=1)
+    trials = one_row.select(every_run.alias("subgraph"), every_count.alias("colors"))
     estimate = F.col("triangles") * F.col("colors") * F.col("colors")
     return (
         stack([trials, survivors(kept, EDGE, "kept_edges"), survivors(found, ("v1", "v2", "v3"), "triangles")])

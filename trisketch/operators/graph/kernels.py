@@ -44,7 +44,8 @@ def local_leaders(edges: pa.Table, seed: int) -> pa.RecordBatch:
         ends = parent[ends]
         ends = ends[:, ends[0] != ends[1]]
     leaders = by_priority[parent]
-    return pa.record_batch({"vertex": vertices[by_priority], "leader": vertices[leaders], "priority": priority[leaders]})
+    columns = {"vertex": vertices[by_priority], "leader": vertices[leaders], "priority": priority[leaders]}
+    return pa.record_batch(columns)
 
 
 def settle_levels(sides: pa.Table) -> pa.Table:

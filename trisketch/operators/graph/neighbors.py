@@ -60,16 +60,21 @@ def common_neighbors(
         F.expr("if(src_degree <= dst_degree, src, dst) AS light"),
         F.expr("if(src_degree <= dst_degree, dst, src) AS heavy"),
     )
+    size = degrees.stored.figures["total"]
     paths = salted_join(
         sided,
         arcs_from("light"),
         [*keys, "light"],
         hot_left=hot(sided, "light"),
         hot_right=hot(arcs_from("light"), "light"),
+        right_size=size,
     )
-    closed = salted_join(paths, arcs_from("heavy"), [*keys, "heavy", "neighbor"], hot_left=hot(paths, "heavy", "neighbor"))
+    closing = ["heavy", "neighbor"]
+    closed = salted_join(paths, arcs_from("heavy"), [*keys, *closing], hot_left=hot(paths, *closing), right_size=size)
     by_end = (
-        F.expr(f"if({end} = light, light_{column}, heavy_{column}) AS {end}_{column}") for end in EDGE for column in carried
+        F.expr(f"if({end} = light, light_{column}, heavy_{column}) AS {end}_{column}")
+        for end in EDGE
+        for column in carried
     )
     return closed.select(*pairs.columns, "neighbor", *by_end)
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import draw_below
-from trisketch.functions.numeric import power_of_two_band, ratio_or_zero, sums, total
+from trisketch.functions.numeric import pair_count, power_of_two_band, ratio_or_zero, sums, total
 from trisketch.operators.combine import stack
+from trisketch.operators.graph.clustering import corners
 from trisketch.operators.graph.edges import EDGE, both_ways, degrees, edge_count, simple_edges
 from trisketch.operators.graph.triangles import OrientedGraph, orient
 from trisketch.operators.skew import Lookup
@@ -49,11 +50,7 @@ def approximate_vertex_triangles(
     # With n vertices whose counts add up to S, the expected sum of errors is at most sqrt((stride - 1) * n * S).
     tolerable = 1 + int(accuracy**2 * 3 * triangles / max(vertices.size, 1))
     stride = max(1, min(tolerable, triangles // _triangles_needed(total_accuracy)))
-    found = (
-        _sampled_fans(graph, stride, seed)
-        .select(*EDGE, F.explode("apexes").alias("apex"))
-        .select(F.explode(F.array(*EDGE, "apex")).alias("vertex"), F.lit(float(stride)).alias("est_triangles"))
-    )
+    found = corners(_sampled_triangles(graph, stride, seed)).withColumn("est_triangles", F.lit(float(stride)))
     return stack([vertices.rows, found]).groupBy("vertex").agg(*sums("degree", "est_triangles"))
 
 
@@ -114,21 +111,26 @@ def _estimate_total(graph: OrientedGraph, accuracy: float, seed: int) -> int:
     needed = _triangles_needed(accuracy)
     stride = max(1, graph.num_candidates // (needed * _EXPECTED_CANDIDATES_PER_TRIANGLE))
     while True:
-        found = _sampled_fans(graph, stride, seed).agg(total(F.size("apexes"))).first()[0]
+        found = _sampled_triangles(graph, stride, seed).count()
         if found >= needed or stride == 1:
             return found * stride
         stride = max(1, stride * found // (2 * needed), stride // _MAX_SAMPLE_GROWTH)
 
 
-def _sampled_fans(graph: OrientedGraph, stride: int, seed: int) -> DataFrame:
-    """The triangles that turn up when one candidate is drawn from every stretch of ``stride``."""
-
-    def thin(candidates: Column) -> Column:
-        def draw_from(start: Column) -> Column:
-            position = start + draw_below(stride, seed, *EDGE, start)
-            return F.when(position < F.size(candidates), candidates[position])
-
-        starts = F.sequence(F.lit(0), F.size(candidates).cast("bigint"), F.lit(stride))
-        return F.array_compact(F.transform(starts, draw_from))
+def _sampled_triangles(graph: OrientedGraph, stride: int, seed: int) -> DataFrame:
+    """The triangles ``v1, v2, v3`` that turn up when one candidate is drawn from every stretch of ``stride``.
 
-    return graph.fans(thin if stride > 1 else None)
+    A candidate is a pair from one vertex's neighbor list. Pairs are numbered, so only the drawn ones are formed.
+    """
+    if stride == 1:
+        return graph.triangles()
+    drawn = (
+        graph.adjacency.withColumn("pairs", pair_count(F.size("ahead")))
+        .selectExpr("*", f"explode(sequence(0L, pairs, {stride}L)) AS start")
+        .withColumn("pair", F.col("start") + draw_below(stride, seed, "vertex", "start"))
+        .where("pair < pairs")
+        .selectExpr("*", "floor((1 + sqrt(1 + 8 * pair)) / 2) AS later")
+        .selectExpr("vertex AS src", "ahead[pair - later * (later - 1) DIV 2] AS dst", "ahead[later] AS apex")
+    )
+    closed = graph.with_ahead_of_dst(drawn).where("array_contains(ahead, apex)")
+    return closed.selectExpr("src AS v1", "dst AS v2", "apex AS v3")

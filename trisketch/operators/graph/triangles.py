@@ -5,21 +5,22 @@ sqrt(2m) neighbors at most, however large the hubs of a graph of m edges are (Su
 A triangle is found once: as a common neighbor ahead of its two lower-ranked vertices.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import sums, total
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, degrees, undirected
 from trisketch.operators.skew import Lookup, salted_join
-from trisketch.session import broadcast_rows
 from trisketch.workspace import store
 
 # Vertices up to this degree rank lowest and are ordered by id alone, which keeps the table of ranks small.
 UNRANKED_DEGREE = 32
+# This many entries of a neighbor list take the memory of one narrow row.
+_ENTRIES_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,7 @@ class OrientedGraph:
     adjacency: DataFrame
     keys: tuple[str, ...]
     ranks: Lookup
+    num_lists: int
     num_edges: int
     num_candidates: int
 
@@ -37,39 +39,36 @@ class OrientedGraph:
         arcs = self.adjacency.select(*self.keys, F.col("vertex").alias("src"), F.explode("ahead").alias("dst"))
         return undirected(arcs)
 
-    def fans(self, thin: Callable[[Column], Column] | None = None) -> DataFrame:
+    def fans(self) -> DataFrame:
         """Every triangle once, packed as ``keys, src, dst, apexes``: each apex closes one with the edge.
 
         The candidates for an edge's apexes are the neighbors that follow ``dst`` in the list of ``src``.
-        ``thin`` may reduce that array to a sample before it is shuffled.
         """
-        candidates = F.expr("slice(ahead, position + 2, size(ahead))")
         probes = (
-            self.adjacency.withColumnRenamed("vertex", "src")
-            .select("*", F.posexplode("ahead").alias("position", "dst"))
+            self.adjacency.selectExpr("*", "posexplode(ahead) AS (position, dst)")
             .where("position + 1 < size(ahead)")
-            .select(*self.keys, *EDGE, candidates.alias("candidates"))
+            .selectExpr(*self.keys, "vertex AS src", "dst", "slice(ahead, position + 2, size(ahead)) AS candidates")
+        )
+        matched = self.with_ahead_of_dst(probes)
+        return matched.selectExpr(*self.keys, *EDGE, "array_intersect(ahead, candidates) AS apexes")
+
+    def with_ahead_of_dst(self, rows: DataFrame) -> DataFrame:
+        """Join rows to the list ``ahead`` of their vertex ``dst``, dropping those for which it is empty."""
+        return salted_join(
+            rows,
+            self.adjacency.withColumnRenamed("vertex", "dst"),
+            [*self.keys, "dst"],
+            hot_left=self.ranks.hot_keys("dst"),
+            right_size=self.num_lists + self.num_edges // _ENTRIES_PER_ROW,
         )
-        if thin:
-            probes = probes.withColumn("candidates", thin(F.col("candidates"))).where("size(candidates) > 0")
-        lists, on = self.adjacency.withColumnRenamed("vertex", "dst"), [*self.keys, "dst"]
-        if self.num_edges <= broadcast_rows(lists.sparkSession):
-            matched = probes.join(F.broadcast(lists), on)
-        else:
-            matched = salted_join(probes, lists, on, hot_left=self.ranks.hot_keys("dst"))
-        return matched.select(*self.keys, *EDGE, F.array_intersect("ahead", "candidates").alias("apexes"))
 
     def triangles(self) -> DataFrame:
         """Every triangle once, as ``keys, v1, v2, v3`` with ``v1 < v2 < v3``."""
-        return (
-            self.fans()
-            .select(*self.keys, *EDGE, F.explode("apexes").alias("apex"))
-            .select(
-                *self.keys,
-                F.expr("least(src, dst, apex) AS v1"),
-                F.expr("greatest(least(src, dst), least(greatest(src, dst), apex)) AS v2"),
-                F.expr("greatest(src, dst, apex) AS v3"),
-            )
+        return self.fans().selectExpr("*", "explode(apexes) AS apex").selectExpr(
+            *self.keys,
+            "least(src, dst, apex) AS v1",
+            "greatest(least(src, dst), least(greatest(src, dst), apex)) AS v2",
+            "greatest(src, dst, apex) AS v3",
         )
 
 
@@ -84,15 +83,12 @@ def orient(edges: DataFrame, keys: Sequence[str] = ()) -> OrientedGraph:
     if not ranks.stored.fits_broadcast:
         # Salting cannot separate equal rows.
         edges = edges.distinct()
-    arcs = (
-        ranks.attach_to_ends(edges, "degree")
-        .fillna(0, ["src_degree", "dst_degree"])
-        .select(
-            *keys,
-            F.expr("if(src_degree <= dst_degree, src, dst) AS vertex"),
-            F.expr("if(src_degree <= dst_degree, dst, src) AS neighbor"),
-            F.expr("greatest(src_degree, dst_degree) AS rank"),
-        )
+    src_is_lower = "coalesce(src_degree, 0) <= coalesce(dst_degree, 0)"
+    arcs = ranks.attach_to_ends(edges, "degree").selectExpr(
+        *keys,
+        f"if({src_is_lower}, src, dst) AS vertex",
+        f"if({src_is_lower}, dst, src) AS neighbor",
+        "greatest(src_degree, dst_degree, 0) AS rank",
     )
     in_rank_order = F.sort_array(F.collect_set(F.struct("rank", "neighbor")))["neighbor"]
     adjacency = store(
@@ -100,7 +96,8 @@ def orient(edges: DataFrame, keys: Sequence[str] = ()) -> OrientedGraph:
         edges="coalesce(sum(size(ahead)), 0)",
         candidates="coalesce(sum(size(ahead) * (size(ahead) - 1L) DIV 2), 0)",
     )
-    return OrientedGraph(adjacency.rows, tuple(keys), ranks, adjacency.figures["edges"], adjacency.figures["candidates"])
+    sizes = (adjacency.figures[name] for name in ("size", "edges", "candidates"))
+    return OrientedGraph(adjacency.rows, tuple(keys), ranks, *sizes)
 
 
 def list_triangles(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

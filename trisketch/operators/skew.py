@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.session import shard_rows
-from trisketch.workspace import store
+from trisketch.session import broadcast_rows, shard_rows
+from trisketch.workspace import join_side, store
 
 # These bound the broadcast list of hot keys and the copies made for one of them. A key that misses the list
 # holds at most 1 / MAX_HOT_KEYS of the rows and is joined like any other.
@@ -42,13 +42,17 @@ def salted_join(
     *,
     hot_left: DataFrame | None = None,
     hot_right: DataFrame | None = None,
+    right_size: int | None = None,
 ) -> DataFrame:
     """An equi-join that spreads the ``hot_keys`` of either side, or of both, over many tasks.
 
     The hot keys may use any subset of the join columns. Only an inner join can spread its right side.
+    If ``right_size`` shows that the right side can be broadcast, nothing is shuffled and nothing needs spreading.
     """
     if hot_right is not None and how != "inner":
         raise ValueError(f"a {how} join cannot spread its right side")
+    if right_size is not None and right_size <= broadcast_rows(right.sparkSession):
+        hot_left = hot_right = None
     salts = []
     if hot_left is not None:
         left, right = _deal(left, hot_left, "_left_shard"), _copy(right, hot_left, "_left_shard")
@@ -56,7 +60,7 @@ def salted_join(
     if hot_right is not None:
         left, right = _copy(left, hot_right, "_right_shard"), _deal(right, hot_right, "_right_shard")
         salts.append("_right_shard")
-    return left.join(right, [*on, *salts], how).drop(*salts)
+    return left.join(right if right_size is None else join_side(right, right_size), [*on, *salts], how).drop(*salts)
 
 
 class Lookup:
@@ -69,7 +73,7 @@ class Lookup:
     def __init__(self, table: DataFrame, key: Sequence[str], weight: str):
         self.key = list(key)
         self.weight = weight
-        self.stored = store(table, heaviest=f"coalesce(max({weight}), 0)")
+        self.stored = store(table, heaviest=f"coalesce(max({weight}), 0)", total=f"coalesce(sum({weight}), 0)")
         self.rows = self.stored.rows
         self.is_skewed = self.stored.figures["heaviest"] > shard_rows(table.sparkSession)
 
@@ -77,12 +81,10 @@ class Lookup:
         """The hot keys under the given column names, or None if there are none."""
         return hot_keys(self.rows, self.key, self.weight).toDF(*names, "_shards") if self.is_skewed else None
 
-    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left", **columns: str) -> DataFrame:
+    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left", /, **columns: str) -> DataFrame:
         """Join ``rows`` by their columns ``on``. Each ``name="column"`` adds a table column under that name."""
         table = self.rows.select(*self.key, *columns.values()).toDF(*on, *columns)
-        if self.stored.fits_broadcast:
-            return rows.join(F.broadcast(table), list(on), how)
-        return salted_join(rows, table, on, how, hot_left=self.hot_keys(*on))
+        return salted_join(rows, table, on, how, hot_left=self.hot_keys(*on), right_size=self.stored.size)
 
     def attach_to_ends(self, edges: DataFrame, column: str, how: str = "left") -> DataFrame:
         """Add a column of a table of vertices to edges, as ``src_<column>`` and ``dst_<column>``."""

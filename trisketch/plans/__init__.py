@@ -5,3 +5,32 @@ state also take an ``output_dir``, which defaults to a new folder under ``spark.
 ``output_dir`` again, a streaming query resumes. Beside each module, a ``*_sql`` module states the same results
 in plain DuckDB SQL, which the tests compare them with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+MODULES = (
+    "edge_lists",
+    "triangle_counts",
+    "edge_files",
+    "graph_structure",
+    "graph_updates",
+    "frequencies",
+    "sketches",
+    "item_streams",
+    "line_streams",
+)
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by name."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in MODULES)
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -25,7 +25,8 @@ def triangle_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def triangle_estimators_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each data set's estimate by vertex coloring beside its estimate by edge partitioning."""
     files = _as_files(spark, data_dir)
-    return compare_estimators_in_files(spark, files, COLORS, runs=5, hash_pairs=COLOR_PAIRS, seed=SEED).drop("rejection")
+    report = compare_estimators_in_files(spark, files, COLORS, runs=5, hash_pairs=COLOR_PAIRS, seed=SEED)
+    return report.drop("rejection")
 
 
 def edge_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

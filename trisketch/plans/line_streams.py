@@ -17,7 +17,13 @@ from trisketch.streaming.runner import Schedule
 from trisketch.workspace import output_folder
 
 _REPORT = ReportSettings(
-    SKETCH.depth, SKETCH.width, ITEM_RANGE.lo, ITEM_RANGE.hi, TOP_ITEMS, bucket_pairs=BUCKET_PAIRS, sign_pairs=SIGN_PAIRS
+    depth=SKETCH.depth,
+    width=SKETCH.width,
+    lo=ITEM_RANGE.lo,
+    hi=ITEM_RANGE.hi,
+    k=TOP_ITEMS,
+    bucket_pairs=BUCKET_PAIRS,
+    sign_pairs=SIGN_PAIRS,
 )
 
 

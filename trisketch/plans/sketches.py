@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.clock import hour_start
+from trisketch.functions.clock import hour_number
 from trisketch.operators.frequency import comparisons, ranges, reports, sketch, tuning
 from trisketch.operators.frequency.histogram import item_frequencies
 from trisketch.operators.frequency.sketch import CELL, CountSketch, SketchSpec
@@ -83,9 +83,9 @@ def sketch_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def sketch_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each feed's estimated second moment per hour, day and week, all from its saved hourly sketches."""
-    timed = _items(spark, data_dir).dropna(subset="emitted_at").withColumn("hour_start", hour_start("emitted_at"))
-    hourly = _saved(sketch.build_sketch(timed, SKETCH, ["feed", "hour_start"]), output_folder(spark, output_dir))
-    return sketch.estimate_second_moment(comparisons.roll_up(hourly))
+    timed = _items(spark, data_dir).dropna(subset="emitted_at").withColumn("hour", hour_number("emitted_at"))
+    hourly = _saved(sketch.build_sketch(timed, SKETCH, ["feed", "hour"]), output_folder(spark, output_dir))
+    return comparisons.roll_up_moments(hourly)
 
 
 def feed_join_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,14 +27,18 @@ FROM sketch_rows LEFT JOIN row_moments USING (sketch_row) LEFT JOIN moments USIN
 
 TOP_K_ESTIMATES = f"WITH {_ALL_ITEMS} SELECT * EXCLUDE (g) FROM estimates WHERE freq_rank <= 10"
 
-FREQUENCY_SUMMARY = f"WITH {frequency_report('stream_items', '0', 512)} SELECT {_REPORT_COLUMNS} FROM report"
+FREQUENCY_SUMMARY = f"""
+WITH {frequency_report("stream_items", "0", 512)}
+SELECT {_REPORT_COLUMNS} FROM report
+UNION ALL SELECT 0, 0, 0, NULL, NULL, NULL WHERE NOT EXISTS (FROM report)"""
 
 FREQUENCY_SUMMARY_BY_SOURCE = f"""
 WITH {frequency_report("stream_items", "source_id", 64)}
 SELECT g AS source_id, {_REPORT_COLUMNS} FROM report WHERE g IS NOT NULL"""
 
 SKETCH_MERGE = f"""
-WITH {_BY_FEED} SELECT sketch_row, bucket, sum(counter)::BIGINT AS counter, count(*) AS sketches FROM cells GROUP BY ALL"""
+WITH {_BY_FEED}
+SELECT sketch_row, bucket, sum(counter)::BIGINT AS counter, count(*) AS sketches FROM cells GROUP BY ALL"""
 
 SKETCH_ROLLUP = f"""
 WITH periods AS (

@@ -8,7 +8,7 @@ from trisketch.sources.location import Location
 
 _NAMES = ("dataset", "file_name")
 # Spark drops this character from the start of a file. Written twice, it survives wherever its line lands.
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BOM}"
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:

@@ -50,7 +50,8 @@ def _follow(base: DataFrame, arrivals: DataFrame, method: Method, path: str, sch
         with state.commit("base") as tables:
             edges = simple_edges(method.select(base), ["subgraph"]).withColumn("day", F.lit(_ALWAYS))
             counts = triangles_by_group(tables.replace("edges", edges), ["subgraph"])
-            tables.replace("growth", counts.withColumnRenamed("simple_edges", "edges").withColumn("day", F.lit(_ALWAYS)))
+            growth = counts.withColumnRenamed("simple_edges", "edges").withColumn("day", F.lit(_ALWAYS))
+            tables.replace("growth", growth)
     stream = arrivals.select(*EDGE, day_number("received_at").alias("day"))
     growth = run_stream(stream, state, lambda batch, tables: _grow(batch, method, tables), schedule).read("growth")
     so_far = Window.partitionBy("subgraph").orderBy("day")

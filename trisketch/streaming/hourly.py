@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.clock import hour_start, hours, shifted_hours
+from trisketch.functions.clock import hour_number, hour_start, shifted
 from trisketch.operators.frequency.histogram import item_frequencies
 from trisketch.operators.frequency.sketch import SketchSpec
 from trisketch.operators.frequency.windows import SkewRule, hourly_moments, skew_alerts, sliding_top_items
@@ -35,14 +35,13 @@ def follow_hourly_moments(
     others and copied to the table ``late_rows``.
     """
     report = _HourlyReport(lambda freqs: hourly_moments(freqs, spec, keys), keys)
-    deadline = F.col("hour_start") + hours(1) + F.make_dt_interval(mins=F.lit(grace_minutes))
 
     def apply_batch(batch: DataFrame, tables: Draft) -> None:
         tables.append("late_rows", batch.where("late").select(*items.columns))
-        report.update(item_frequencies(batch, [*keys, "hour_start", "late"]), tables)
+        report.update(item_frequencies(batch, [*keys, "hour", "late"]), tables)
 
     settings = {"sketch": spec.as_settings(), "grace_minutes": grace_minutes, "keys": keys}
-    stream = _by_hour(items).withColumn("late", F.col("received_at") > deadline)
+    stream = _by_hour(items).withColumn("late", F.col("received_at") > hour_start("hour", 60 + grace_minutes))
     return run_stream(stream, TableStore(items.sparkSession, path, settings), apply_batch, schedule)
 
 
@@ -75,9 +74,12 @@ class _HourlyReport:
     reads: range = range(1)
 
     def follow(self, items: DataFrame, state: TableStore, schedule: Schedule) -> Snapshot:
-        hour = [*self.keys, "hour_start"]
-        stream = _by_hour(items).select(*hour, "item")
-        return run_stream(stream, state, lambda batch, tables: self.update(item_frequencies(batch, hour), tables), schedule)
+        hour = [*self.keys, "hour"]
+
+        def apply_batch(batch: DataFrame, tables: Draft) -> None:
+            self.update(item_frequencies(batch, hour), tables)
+
+        return run_stream(_by_hour(items).select(*hour, "item"), state, apply_batch, schedule)
 
     def update(self, freqs: DataFrame, tables: Draft) -> None:
         """Save the histograms of a micro-batch, and bring the report up to date."""
@@ -85,18 +87,19 @@ class _HourlyReport:
         if not tables.has_table("report"):
             tables.replace("report", self.compute(arrived))
             return
-        hour, period = [*self.keys, "hour_start"], [*self.keys, self.period]
-        read_by = range(-self.reads[-1], 1 - self.reads[0])
-        stale = store(self._shift(arrived.select(*hour).distinct(), "hour_start", read_by).toDF(*period))
-        needed = store(self._shift(stale.rows, self.period, self.reads).toDF(*hour), since="string(min(hour_start))")
+        hour, period = [*self.keys, "hour"], [*self.keys, self.period]
+        stale = store(self._shift(arrived.select(*hour).distinct(), range(-self.reads[-1], 1 - self.reads[0])))
+        needed = store(self._shift(stale.rows, self.reads), since="min(hour)")
         # A plain lower bound lets the scan skip the files of older micro-batches.
-        recent = tables.read("histograms").where(F.col("hour_start") >= F.lit(needed.figures["since"]).cast("timestamp_ntz"))
-        fresh = self.compute(recent.join(needed.for_join(), hour, "left_semi")).join(stale.for_join(), period, "left_semi")
-        tables.replace("report", tables.read("report").join(stale.for_join(), period, "left_anti").unionByName(fresh))
+        recent = tables.read("histograms").where(F.col("hour") >= needed.figures["since"])
+        recomputed = self.compute(recent.join(needed.for_join(), hour, "left_semi"))
+        periods = stale.for_join().select(*self.keys, hour_start("hour").alias(self.period))
+        kept = tables.read("report").join(periods, period, "left_anti")
+        tables.replace("report", kept.unionByName(recomputed.join(periods, period, "left_semi")))
 
-    def _shift(self, rows: DataFrame, column: str, offsets: range) -> DataFrame:
-        return rows.select(*self.keys, shifted_hours(column, offsets)).distinct()
+    def _shift(self, hours: DataFrame, offsets: range) -> DataFrame:
+        return hours.select(*self.keys, shifted("hour", offsets).alias("hour")).distinct()
 
 
 def _by_hour(items: DataFrame) -> DataFrame:
-    return items.dropna(subset=["item", "emitted_at"]).withColumn("hour_start", hour_start("emitted_at"))
+    return items.dropna(subset=["item", "emitted_at"]).withColumn("hour", hour_number("emitted_at"))

@@ -26,7 +26,11 @@ from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
 from trisketch.validation import require_positive
 from trisketch.workspace import materialize
 
-_COUNTED_TOTALS = {"last_batch_no": "max(batch_no)", "total_items": "sum(batch_size)", "range_items": "sum(range_items)"}
+_COUNTED_TOTALS = {
+    "last_batch_no": "max(batch_no)",
+    "total_items": "sum(batch_size)",
+    "range_items": "sum(range_items)",
+}
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,8 @@ class PortStats:
 
     def moments_by_row(self) -> DataFrame:
         """The exact figures of each port beside the ``row_moment`` of each ``sketch_row``."""
-        exact = side_by_side([self.totals, second_moment(self.freqs, ["port"]).drop("occurrences", "f2_norm")], ["port"])
+        moment = second_moment(self.freqs, ["port"]).select("port", "distinct_items", "f2")
+        exact = side_by_side([self.totals, moment], ["port"])
         rows = exact.withColumn("sketch_row", numbers_below(self.sketch.spec.depth))
         return rows.join(row_moments(self.sketch).drop("occurrences"), ["port", "sketch_row"], "left").fillna(0)
 

@@ -2,7 +2,7 @@
 
 import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,8 +13,13 @@ from trisketch.sources.table_store import Draft, Snapshot, TableStore
 
 _LOAD = "micro_batch"
 _POLL_SECONDS = 0.05
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LARGE_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -69,7 +74,7 @@ def run_stream(
         .trigger(**({"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}))
         .foreachBatch(handle)
     )
-    with _default_state_store(stream.sparkSession, _ROCKSDB if large_state else None):
+    with _with_defaults(stream.sparkSession, _LARGE_STATE_DEFAULTS if large_state else {}):
         query = writer.start()
     try:
         # A query cannot be stopped from within its own batch, so that is done from here.
@@ -95,13 +100,13 @@ def _no_rows_like(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _default_state_store(spark: SparkSession, provider: str | None) -> Iterator[None]:
+def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the session can be put back right after."""
-    applies = provider is not None and spark.conf.get(_STATE_STORE, None) is None
-    if applies:
-        spark.conf.set(_STATE_STORE, provider)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        if applies:
-            spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

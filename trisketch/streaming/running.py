@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.numeric import sums
 from trisketch.operators.frequency.histogram import ItemRange, item_counts, item_frequencies
 from trisketch.operators.frequency.sketch import CELL, CountSketch, SketchSpec, build_sketch
-from trisketch.sources.table_store import TableStore
+from trisketch.sources.table_store import Draft, TableStore
 from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
 
 
@@ -21,8 +21,11 @@ def running_counts(
 ) -> DataFrame:
     """Keep the table ``counts``: ``keys, total_items, range_items``."""
     state = TableStore(items.sparkSession, path, {"range": asdict(item_range), "keys": keys})
-    counts = item_counts(items, item_range, keys)
-    final = run_stream(counts, state, lambda rows, tables: tables.replace("counts", rows), schedule, output_mode="complete")
+
+    def publish(counts: DataFrame, tables: Draft) -> None:
+        tables.replace("counts", counts)
+
+    final = run_stream(item_counts(items, item_range, keys), state, publish, schedule, output_mode="complete")
     return final.read("counts")
 
 
@@ -31,7 +34,8 @@ def running_frequencies(
 ) -> DataFrame:
     """Keep the table ``histogram``: ``keys, item, freq``."""
     state = TableStore(items.sparkSession, path, {"keys": keys})
-    return _upsert_changes(item_frequencies(items, keys), state, "histogram", [*keys, "item"], schedule, large_state=True)
+    freqs = item_frequencies(items, keys)
+    return _upsert_changes(freqs, state, "histogram", [*keys, "item"], schedule, large_state=True)
 
 
 def running_sketch(
@@ -61,7 +65,12 @@ def deduplicated_frequencies(messages: DataFrame, path: str, schedule: Schedule
 
 
 def _upsert_changes(
-    aggregate: DataFrame, state: TableStore, name: str, key: Sequence[str], schedule: Schedule, large_state: bool = False
+    aggregate: DataFrame,
+    state: TableStore,
+    name: str,
+    key: Sequence[str],
+    schedule: Schedule,
+    large_state: bool = False,
 ) -> DataFrame:
     final = run_stream(
         aggregate,

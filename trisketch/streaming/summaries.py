@@ -44,7 +44,8 @@ def heavy_hitters(items: DataFrame, share: float, error: float, path: str, sched
         length = tables.with_saved("length", arrived.select("freq")).agg(*sums("freq"))
         tables.in_parallel(tables.replace, counters=kept.selectExpr("item", "freq - excess AS freq"), length=length)
 
-    final = run_stream(items.select("item"), TableStore(items.sparkSession, path, {"error": error}), apply_batch, schedule)
+    state = TableStore(items.sparkSession, path, {"error": error})
+    final = run_stream(items.select("item"), state, apply_batch, schedule)
     return (
         final.read("counters")
         .select("item", F.expr("double(freq) AS est_freq"), final.read("length").scalar().alias("occurrences"))

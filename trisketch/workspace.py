@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.session import broadcast_rows
+from trisketch.session import broadcast_rows, shuffle_partitions
 from trisketch.sources.location import TemporaryFolder
 
 
@@ -33,8 +33,8 @@ class Stored:
         return self.size <= broadcast_rows(self.rows.sparkSession)
 
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if they are few enough."""
-        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+        """The rows, marked with the join strategy that their number allows."""
+        return join_side(self.rows, self.size)
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,18 @@ class StoredTable(Stored):
         self.folder.discard()
 
 
+def join_side(rows: DataFrame, size: int) -> DataFrame:
+    """Mark at most ``size`` rows for the cheapest join that is safe.
+
+    Few rows are broadcast. If one partition's share is that few, it is hashed and the other side is not sorted.
+    Beyond that the choice is left to Spark, whose sort-merge join can spill.
+    """
+    spark = rows.sparkSession
+    if size <= broadcast_rows(spark):
+        return F.broadcast(rows)
+    return rows.hint("shuffle_hash") if size <= broadcast_rows(spark) * shuffle_partitions(spark) else rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint."""
     shared_root(rows.sparkSession)
