@@ -80,9 +80,9 @@ class MixingHashes:
 HashFamily = AffineHashes | MixingHashes
 
 
-def edge_group(groups: int, seed: int) -> Column:
-    """The group of the edge ``src, dst`` in either direction. MD5 lets any other tool reproduce the split."""
-    label = F.concat_ws(",", F.lit(seed), F.least("src", "dst"), F.greatest("src", "dst"))
+def edge_group(src: str, dst: str, groups: int, seed: int) -> Column:
+    """The group of an edge, in either direction. MD5 lets any other tool reproduce the split."""
+    label = F.concat_ws(",", F.lit(seed), F.least(src, dst), F.greatest(src, dst))
     return (F.conv(F.substring(F.md5(label), 1, 8), 16, 10).cast("bigint") % groups).cast("int")
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from trisketch.functions.numeric import pair_count, ratio, ratio_or_zero, sums, total
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, degrees, ends, undirected
-from trisketch.operators.graph.triangles import list_triangles, orient
+from trisketch.operators.graph.triangles import CORNERS, list_triangles, orient
 from trisketch.operators.skew import Lookup
 
 
 def corners(triangles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``keys, vertex`` once for each corner of each triangle."""
-    return triangles.select(*keys, F.explode(F.array("v1", "v2", "v3")).alias("vertex"))
+    return triangles.select(*keys, F.explode(F.array(*CORNERS)).alias("vertex"))
 
 
 def vertex_triangles(edges: DataFrame) -> DataFrame:

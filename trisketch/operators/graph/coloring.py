@@ -14,7 +14,7 @@ from trisketch.functions.hashing import HashFamily, edge_group
 from trisketch.functions.numeric import numbers_below, sums
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, ends, simple_edges
-from trisketch.operators.graph.triangles import orient
+from trisketch.operators.graph.triangles import CORNERS, orient
 from trisketch.validation import require_positive
 
 TRIPLE = ("c1", "c2", "c3")
@@ -62,14 +62,14 @@ def triangles_by_color_triple(edges: DataFrame, colors: int, hashes: HashFamily)
 
     spread = by_colors(graph.edges(), "num_edges").withColumn("third", numbers_below(colors))
     edge_counts = spread.select(*_sorted_triple(*EDGE, "third"), "num_edges")
-    triangles = by_colors(graph.triangles(), "triangles").select(*_sorted_triple("v1", "v2", "v3"), "triangles")
+    triangles = by_colors(graph.triangles(), "triangles").select(*_sorted_triple(*CORNERS), "triangles")
     return stack([edge_counts, triangles]).groupBy(*TRIPLE).agg(*sums("num_edges", "triangles"))
 
 
 def split_edges(edges: DataFrame, groups: int, seed: int) -> DataFrame:
     """The simple edges, each with its ``edge_group``: a split into near-equal parts that no layout can change."""
     require_positive(groups=groups)
-    return simple_edges(edges).withColumn("edge_group", edge_group(groups, seed))
+    return simple_edges(edges).withColumn("edge_group", edge_group(*EDGE, groups, seed))
 
 
 def _sorted_triple(*colors: str) -> list[Column]:

@@ -7,7 +7,7 @@ edges into C groups. The subgraphs of all runs and methods are counted together,
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from trisketch.functions.numeric import median_of, numbers_below, ratio, sums, t
 from trisketch.operators.combine import side_by_side, stack, with_every_number, with_overall
 from trisketch.operators.graph.coloring import monochrome_edges, same_color
 from trisketch.operators.graph.edges import EDGE, edge_count
-from trisketch.operators.graph.triangles import orient, triangles_by_group
+from trisketch.operators.graph.triangles import CORNERS, list_triangles, orient, triangles_by_group
 from trisketch.validation import require_positive
 from trisketch.workspace import store
 
@@ -34,9 +34,12 @@ class Exact:
     def select(self, edges: DataFrame) -> DataFrame:
         return edges.withColumn("subgraph", F.lit(0))
 
-    def figure(self, triangles: Column) -> Column:
+    def from_subgraphs(self, triangles: Column) -> Column:
         return total(triangles)
 
+    def from_all_triangles(self) -> Column:
+        return F.count("*")
+
 
 @dataclass(frozen=True)
 class ByColor:
@@ -56,10 +59,14 @@ class ByColor:
         runs = edges.withColumn("subgraph", numbers_below(self.subgraphs))
         return runs.where(same_color(EDGE, self.colors, self.hashes, "subgraph"))
 
-    def figure(self, triangles: Column) -> Column:
+    def from_subgraphs(self, triangles: Column) -> Column:
         runs = [total(F.when(F.col("subgraph") == run, triangles)) for run in range(self.subgraphs)]
         return median_of(runs) * self.colors**2
 
+    def from_all_triangles(self) -> Column:
+        runs = [F.count_if(same_color(CORNERS, self.colors, self.hashes, run)) for run in range(self.subgraphs)]
+        return median_of(runs) * self.colors**2
+
 
 @dataclass(frozen=True)
 class ByPartition:
@@ -72,22 +79,30 @@ class ByPartition:
         require_positive(groups=self.subgraphs)
 
     def select(self, edges: DataFrame) -> DataFrame:
-        return edges.withColumn("subgraph", edge_group(self.subgraphs, self.seed))
+        return edges.withColumn("subgraph", edge_group(*EDGE, self.subgraphs, self.seed))
 
-    def figure(self, triangles: Column) -> Column:
+    def from_subgraphs(self, triangles: Column) -> Column:
         return total(triangles) * self.subgraphs**2
 
+    def from_all_triangles(self) -> Column:
+        first, second, third = (edge_group(*side, self.subgraphs, self.seed) for side in combinations(CORNERS, 2))
+        return F.count_if((first == second) & (first == third)) * self.subgraphs**2
+
 
-# A method can ``select`` the edges of its numbered subgraphs, and aggregate their counts into one ``figure``.
+# A method can ``select`` the edges of its numbered subgraphs and aggregate their counts ``from_subgraphs``.
+# Where every triangle is found anyway, it gets the same figure ``from_all_triangles`` without a search of its own.
 Method = Exact | ByColor | ByPartition
 
 
 def triangle_figures(edges: DataFrame, methods: Mapping[str, Method], keys: Sequence[str] = ()) -> DataFrame:
-    """One column per named method, for each keyed graph of which some method keeps an edge."""
+    """One column per named method. A keyed graph in which no method finds a triangle may have no row."""
+    if Exact() in methods.values():
+        figures = (method.from_all_triangles().alias(name) for name, method in methods.items())
+        return list_triangles(edges, keys).groupBy(*keys).agg(*figures)
     edges = edges.select(*keys, *EDGE)
     selected = stack(method.select(edges).withColumn("method", F.lit(n)) for n, method in enumerate(methods.values()))
     figures = (
-        method.figure(F.when(F.col("method") == n, F.col("triangles"))).alias(name)
+        method.from_subgraphs(F.when(F.col("method") == n, F.col("triangles"))).alias(name)
         for n, (name, method) in enumerate(methods.items())
     )
     return triangles_by_group(selected, [*keys, "method", "subgraph"]).groupBy(*keys).agg(*figures)
@@ -148,7 +163,7 @@ def color_sweep(edges: DataFrame, color_counts: Sequence[int], hashes: HashFamil
     trials = one_row.select(every_run.alias("subgraph"), every_count.alias("colors"))
     estimate = F.col("triangles") * F.col("colors") * F.col("colors")
     return (
-        stack([trials, survivors(kept, EDGE, "kept_edges"), survivors(found, ("v1", "v2", "v3"), "triangles")])
+        stack([trials, survivors(kept, EDGE, "kept_edges"), survivors(found, CORNERS, "triangles")])
         .groupBy("colors", "subgraph")
         .agg(*sums("kept_edges", "triangles"))
         .groupBy("colors")

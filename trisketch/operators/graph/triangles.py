@@ -17,6 +17,7 @@ from trisketch.operators.graph.edges import EDGE, degrees, undirected
 from trisketch.operators.skew import Lookup, salted_join
 from trisketch.workspace import store
 
+CORNERS = ("v1", "v2", "v3")
 # Vertices up to this degree rank lowest and are ordered by id alone, which keeps the table of ranks small.
 UNRANKED_DEGREE = 32
 # This many entries of a neighbor list take the memory of one narrow row.
@@ -57,7 +58,7 @@ class OrientedGraph:
         return salted_join(
             rows,
             self.adjacency.withColumnRenamed("vertex", "dst"),
-            [*self.keys, "dst"],
+            ["dst", *self.keys],
             hot_left=self.ranks.hot_keys("dst"),
             right_size=self.num_lists + self.num_edges // _ENTRIES_PER_ROW,
         )
@@ -91,8 +92,9 @@ def orient(edges: DataFrame, keys: Sequence[str] = ()) -> OrientedGraph:
         "greatest(src_degree, dst_degree, 0) AS rank",
     )
     in_rank_order = F.sort_array(F.collect_set(F.struct("rank", "neighbor")))["neighbor"]
+    # Spark sorts fastest when the first column tells most rows apart, so the vertex goes before the keys.
     adjacency = store(
-        arcs.groupBy(*keys, "vertex").agg(in_rank_order.alias("ahead")),
+        arcs.groupBy("vertex", *keys).agg(in_rank_order.alias("ahead")),
         edges="coalesce(sum(size(ahead)), 0)",
         candidates="coalesce(sum(size(ahead) * (size(ahead) - 1L) DIV 2), 0)",
     )

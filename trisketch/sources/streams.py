@@ -1,7 +1,9 @@
 """Streaming sources: Parquet files, text files, a text socket, and the ordered replay of a table."""
 
+import json
 import math
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +46,22 @@ def replay_in_order(rows: DataFrame, order: Sequence[str], path: str, batches: i
     """
     require_positive(batches=batches)
     spark = rows.sparkSession
-    folder = Location(spark, path)
-    recorded = folder / "_RECORDED"
-    if not recorded.exists():
-        files = batches * math.ceil(shuffle_partitions(spark) / batches)
-        rows.repartitionByRange(files, *order).write.parquet(path)
-        names = sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1]))
-        for second, name in enumerate(names, start=int(time.time()) - len(names)):
-            (folder / name).set_modified(1000 * second)
-        recorded.publish_text(str(len(names)))
-    return parquet_stream(spark, path, rows.schema, math.ceil(int(recorded.read_text()) / batches))
+    marker = Location(spark, path) / "recording.json"
+    if not marker.exists():
+        name = uuid.uuid4().hex
+        files = _record(rows, order, Location(spark, path) / name, batches)
+        marker.publish_text(json.dumps({"folder": name, "files": files}))
+    recording = json.loads(marker.read_text())
+    return parquet_stream(spark, f"{path}/{recording['folder']}", rows.schema, math.ceil(recording["files"] / batches))
+
+
+def _record(rows: DataFrame, order: Sequence[str], folder: Location, batches: int) -> int:
+    files = batches * math.ceil(shuffle_partitions(rows.sparkSession) / batches)
+    rows.repartitionByRange(files, *order).write.parquet(folder.path)
+    names = sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1]))
+    for second, name in enumerate(names, start=int(time.time()) - len(names)):
+        (folder / name).set_modified(1000 * second)
+    return len(names)
 
 
 def _file_reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
