@@ -4,8 +4,8 @@ import importlib
 
 import pytest
 
-from tests.helpers import assert_matches_sql, deliver_table
-from tests.odd_tables import write_odd_tables
+from tests.helpers import assert_matches_sql, assert_rows, deliver_table
+from tests.odd_tables import START, write_odd_tables
 from trisketch.plans import catalog
 from trisketch.sources.tables import SCHEMAS
 
@@ -37,6 +37,22 @@ def test_on_odd_rows(spark, odd_dir, name):
     assert_matches_sql(QUERIES[name](spark, str(odd_dir)), odd_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("probe_frequencies", [(1, 5, 0.0), (2, None, None)]),
+        ("approx_wide_id_frequencies", [(1, 5, 0.0), (2, None, None)]),
+        ("approx_range_counts", [(1, True, 0.0), (2, False, None)]),
+        ("range_frequency_stats", [(1, True, 0, 0, 0, None), (2, False, None, None, None, None)]),
+    ],
+)
+def test_requests_are_answered_when_no_item_occurs(spark, tmp_path, name, expected):
+    deliver_table(tmp_path, "stream_items", [(1, "feed", None, None, None, START)])
+    deliver_table(tmp_path, "item_probes", [(1, 5), (2, None)])
+    deliver_table(tmp_path, "item_ranges", [(1, 0, 9), (2, 9, 0)])
+    assert_rows(QUERIES[name](spark, str(tmp_path)), expected)
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_tables(spark, data_root, name):

@@ -54,7 +54,7 @@ def test_the_latest_of_many_commits_is_found(spark, tmp_path):
 
 
 def test_upserts_keep_the_latest_row_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_store, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(table_store, "REWRITE_AFTER_UPSERTS", 3)
     store, expected = TableStore(spark, tmp_path), {}
     for changes in ({1: "a", 2: "a"}, {2: "b", 3: "b"}, {3: None}, {1: "d"}, {4: "e"}):
         with store.commit() as tables:

@@ -17,24 +17,12 @@ def top_k_with_ties(freqs: DataFrame, k: int, keys: Sequence[str] = ()) -> DataF
 
     Adds ``freq_rank``, which is 1 plus the number of more frequent rows, and ``freq_share`` of the group's total.
 
-    What gets sorted is the distinct frequencies, of which a group of N occurrences has at most sqrt(2N).
-    The rows are then read again and joined to their rank, so even a group in which all tie stays spread out.
+    Ranks are worked out for the distinct frequencies. The rows are then read again and joined to their rank,
+    so even a group in which all tie stays spread out.
     """
     require_positive(k=k)
-    level = [*keys, "freq"]
-    ties, group = F.col("count"), Window.partitionBy(*keys).orderBy(F.desc("freq"))
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    figures = {
-        "freq_rank": F.sum(ties).over(group) - ties + 1,
-        "freq_share": F.col("freq") / F.sum(ties * F.col("freq")).over(whole_group),
-    }
-    levels, is_top = freqs.groupBy(*level).count().withColumns(figures), F.col("freq_rank") <= k
-    if not keys:
-        return freqs.join(F.broadcast(levels.where(is_top)), "freq").select(*freqs.columns, *figures)
-    # A crowded level stays in the table even if it is not wanted, so that the join knows to spread its rows.
-    ranks = Lookup(levels.where(is_top | (ties > shard_rows(freqs.sparkSession))), level, "count")
-    ranked = ranks.attach(freqs, level, "inner", **{name: name for name in figures})
-    return ranked.where(is_top).select(*freqs.columns, *figures)
+    ranked = _rank_within_groups(freqs, k, keys) if keys else _rank_overall(freqs, k)
+    return ranked.select(*freqs.columns, "freq_rank", "freq_share")
 
 
 def running_totals(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -56,3 +44,31 @@ def running_totals(rows: DataFrame, order: Sequence[str], columns: Sequence[str]
         .withColumns({c: F.col(c) + F.col(f"_{c}") for c in columns})
         .select(*rows.columns)
     )
+
+
+def _rank_overall(freqs: DataFrame, k: int) -> DataFrame:
+    ranks = (
+        freqs.select("freq")
+        .orderBy(F.desc("freq"))
+        .limit(k)
+        .selectExpr("posexplode(sort_array(collect_list(freq), false)) AS (place, freq)")
+        .groupBy("freq")
+        .agg(F.expr("min(place) + 1L AS freq_rank"))
+    )
+    share = F.col("freq") / freqs.agg(F.sum("freq")).scalar()
+    return freqs.join(F.broadcast(ranks), "freq").withColumn("freq_share", share)
+
+
+def _rank_within_groups(freqs: DataFrame, k: int, keys: Sequence[str]) -> DataFrame:
+    """A group of N occurrences has at most sqrt(2N) distinct frequencies, which bounds the window."""
+    level = [*keys, "freq"]
+    ties, group = F.col("count"), Window.partitionBy(*keys).orderBy(F.desc("freq"))
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    figures = {
+        "freq_rank": F.sum(ties).over(group) - ties + 1,
+        "freq_share": F.col("freq") / F.sum(ties * F.col("freq")).over(whole_group),
+    }
+    levels, is_top = freqs.groupBy(*level).count().withColumns(figures), F.col("freq_rank") <= k
+    # A crowded level stays in the table even if it is not wanted, so that the join knows to spread its rows.
+    ranks = Lookup(levels.where(is_top | (ties > shard_rows(freqs.sparkSession))), level, "count")
+    return ranks.attach(freqs, level, "inner", **{name: name for name in figures}).where(is_top)

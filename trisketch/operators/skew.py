@@ -94,14 +94,14 @@ class Lookup:
 
 
 def _with_shards(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    key = [column for column in hot.columns if column != "_shards"]
-    return rows.join(F.broadcast(hot), key, "left").fillna(1, "_shards")
+    return rows.join(F.broadcast(hot), [column for column in hot.columns if column != "_shards"], "left")
 
 
 def _deal(rows: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
-    return _with_shards(rows, hot).withColumn(salt, F.pmod(F.xxhash64(*rows.columns), "_shards")).drop("_shards")
+    shard = F.when(F.isnotnull("_shards"), F.pmod(F.xxhash64(*rows.columns), "_shards")).otherwise(0)
+    return _with_shards(rows, hot).withColumn(salt, shard).drop("_shards")
 
 
 def _copy(rows: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    every_shard = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
     return _with_shards(rows, hot).withColumn(salt, every_shard).drop("_shards")

@@ -101,7 +101,11 @@ def histogram_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _report(spark: SparkSession, data_dir: str, folder: str) -> StreamReport:
     lines = read_table(spark, data_dir, "stream_lines")
-    return report_stream(_replay(lines, folder), _stream_lengths(lines), _REPORT, f"{folder}/state")
+    lengths = _stream_lengths(lines)
+    # If some port never reaches the budget, the job reads to the end and the order of reading is of no account.
+    stops_early = min(lengths.values(), default=0) >= _REPORT.budget
+    stream = _replay(lines, folder) if stops_early else stream_table(spark, data_dir, "stream_lines")
+    return report_stream(stream, lengths, _REPORT, f"{folder}/state")
 
 
 def _stream_lengths(lines: DataFrame) -> dict[int, int]:

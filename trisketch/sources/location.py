@@ -23,6 +23,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._handle)
 
+    def size(self) -> int:
+        """The number of bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries below this folder that match a glob pattern."""
         matches = self._system.globStatus((self / pattern)._handle) or []

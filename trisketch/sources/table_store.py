@@ -7,7 +7,7 @@ intact, and a reader keeps a consistent view for as long as it needs one. There
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -15,13 +15,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from trisketch.operators.combine import stack
 from trisketch.sources.location import Location
 
-# A table is rewritten in one piece once this many upserts have piled up on it.
-MAX_PENDING_UPSERTS = 16
+# A table is rewritten in one piece once this many upserts have piled up and amount to this share of its size.
+# The cost of rewriting then stays in proportion to the changes, however large the table grows.
+REWRITE_AFTER_UPSERTS = 8
+REWRITE_AT_SHARE = 0.25
+_TURN = "_turn"
 
 
 class SettingsMismatch(ValueError):
@@ -55,16 +57,13 @@ class Snapshot:
         """The rows of a table. Of rows that were upserted under one key, only the latest is returned."""
         if not self.has_table(name):
             raise FileNotFoundError(f"no table {name!r} has been committed at {self._root.path}")
-        folders, key = self._tables[name]["folders"], self._tables[name].get("key")
-        if not key:
-            return self._scan(name, folders)
-        base, *upserts = (self._scan(name, [folder]) for folder in folders)
-        latest = (
-            stack(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(upserts))
-            .groupBy(*key)
-            .agg(*(F.max_by(column, "_turn").alias(column) for column in base.columns if column not in key))
-        )
-        return base.join(self._scan(name, folders[1:]), key, "left_anti").unionByName(latest).select(*base.columns)
+        table = self._tables[name]
+        base = self._scan(name, table["folders"])
+        if not table["upserts"]:
+            return base
+        upserts, key = self._scan(name, table["upserts"], StructField(_TURN, IntegerType())), table["key"]
+        latest = upserts.groupBy(*key).agg(*(F.max_by(c, _TURN).alias(c) for c in base.columns if c not in key))
+        return base.join(upserts, key, "left_anti").unionByName(latest).select(*base.columns)
 
     def with_saved(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with the rows of a table, which need not exist yet."""
@@ -75,12 +74,12 @@ class Snapshot:
         return [
             f"{self._root.path}/{name}/{folder}"
             for name, table in self._tables.items()
-            for folder in sorted(set((self._root / name).names("*")) - set(table["folders"]))
+            for folder in sorted(set((self._root / name).names("*")) - {*table["folders"], *table["upserts"]})
         ]
 
-    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
-        reader = self._root.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
-        return reader.parquet(*(f"{self._root.path}/{name}/{folder}" for folder in folders))
+    def _scan(self, name: str, folders: Iterable[str], *extra_fields: StructField) -> DataFrame:
+        schema = StructType([*StructType.fromJson(self._tables[name]["schema"]), *extra_fields])
+        return self._root.spark.read.schema(schema).parquet(*(f"{self._root.path}/{name}/{f}" for f in folders))
 
 
 class Draft(Snapshot):
@@ -88,11 +87,16 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._write(name, rows, keep=[])
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": self._write(name, rows), "upserts": {}}
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as written."""
-        return self._write(name, rows, keep=self._tables[name]["folders"] if self.has_table(name) else [])
+        if not self.has_table(name):
+            return self.replace(name, rows)
+        written = self._write(name, rows)
+        self._tables[name]["folders"] |= written
+        return self._scan(name, written)
 
     def in_parallel(self, write: Callable[[str, DataFrame], object], **tables: DataFrame) -> None:
         """Apply ``append`` or ``replace`` to several tables at once, so that their Spark jobs overlap."""
@@ -106,18 +110,22 @@ class Draft(Snapshot):
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or update ``rows``, one per key. Only they are written; reading lays them over the rest."""
-        self.append(name, rows)
-        pending = len(self._tables[name]["folders"]) - 1
-        if pending:
-            self._tables[name]["key"] = list(key)
-        if pending > MAX_PENDING_UPSERTS:
+        if not self.has_table(name):
+            self.replace(name, rows)
+            return
+        table = self._tables[name]
+        table["key"] = list(key)
+        table["upserts"] |= self._write(name, rows.withColumn(_TURN, F.lit(len(table["upserts"]))))
+        pending, settled = sum(table["upserts"].values()), sum(table["folders"].values())
+        if len(table["upserts"]) >= REWRITE_AFTER_UPSERTS and pending >= REWRITE_AT_SHARE * settled:
             self.replace(name, self.read(name))
 
-    def _write(self, name: str, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
+        """Write a new subfolder, and return its name with its size in bytes."""
         folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self._root.path}/{name}/{folder}")
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*keep, folder]}
-        return self._scan(name, [folder])
+        target = self._root / f"{name}/{folder}"
+        rows.write.parquet(target.path)
+        return {folder: target.size()}
 
 
 class TableStore:

@@ -87,12 +87,15 @@ class LineStats:
         """
         may_be_cut, budget = "batch_no" in lines.columns, _budget_of_port(budgets)
 
+        def enough(counts: DataFrame) -> bool:
+            reached = counts.groupBy("port").agg(*sums("batch_size")).where(F.col("batch_size") >= budget)
+            return reached.count() == len(budgets)
+
         def all_reached(tables: Snapshot) -> bool:
             counts = tables.read("counts")
-            if may_be_cut:
-                counts = counts.where(F.col("batch_no") < counts.agg(F.max("batch_no")).scalar())
-            received = counts.groupBy("port").agg(*sums("batch_size"))
-            return received.where(F.col("batch_size") >= budget).count() == len(budgets)
+            if not enough(counts):
+                return False
+            return not may_be_cut or enough(counts.where(F.col("batch_no") < counts.agg(F.max("batch_no")).scalar()))
 
         self.follow(lines, Schedule(interval, all_reached))
         return self.within(budgets)

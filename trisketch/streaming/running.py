@@ -48,20 +48,16 @@ def running_sketch(
 
 
 def deduplicated_frequencies(messages: DataFrame, path: str, schedule: Schedule = CATCH_UP) -> DataFrame:
-    """Keep the table ``histogram``: ``item, freq, deliveries``, where ``freq`` counts each message once.
+    """``item, freq, deliveries``, where ``freq`` counts each message once however often it is delivered.
 
-    A message is a pair ``message_id, item``. It may be delivered again at any time, so all are remembered.
+    A message is a pair ``message_id, item``. It may come again at any time, so the table ``messages`` keeps them
+    all. Counting them, unlike dropping duplicates, combines a flood of copies before the shuffle.
     """
-    deliveries = messages.where(F.isnotnull("item")).select("message_id", "item")
-    counts = (
-        deliveries.dropDuplicates()
-        .selectExpr("item", "1 AS freq", "0 AS deliveries")
-        .union(deliveries.selectExpr("item", "0 AS freq", "1 AS deliveries"))
-        .groupBy("item")
-        .agg(*sums("freq", "deliveries"))
-    )
+    key = ["message_id", "item"]
+    counted = messages.where(F.isnotnull("item")).groupBy(*key).agg(F.count("*").alias("deliveries"))
     state = TableStore(messages.sparkSession, path)
-    return _upsert_changes(counts, state, "histogram", ["item"], schedule, large_state=True)
+    known = _upsert_changes(counted, state, "messages", key, schedule, large_state=True)
+    return known.groupBy("item").agg(F.count("*").alias("freq"), *sums("deliveries"))
 
 
 def _upsert_changes(

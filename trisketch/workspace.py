@@ -51,13 +51,13 @@ class StoredTable(Stored):
 def join_side(rows: DataFrame, size: int) -> DataFrame:
     """Mark at most ``size`` rows for the cheapest join that is safe.
 
-    Few rows are broadcast. If one partition's share is that few, it is hashed and the other side is not sorted.
+    Few rows are broadcast. If a partition's share is well below that, it is hashed and nothing is sorted.
     Beyond that the choice is left to Spark, whose sort-merge join can spill.
     """
     spark = rows.sparkSession
     if size <= broadcast_rows(spark):
         return F.broadcast(rows)
-    return rows.hint("shuffle_hash") if size <= broadcast_rows(spark) * shuffle_partitions(spark) else rows
+    return rows.hint("shuffle_hash") if 2 * size <= broadcast_rows(spark) * shuffle_partitions(spark) else rows
 
 
 def materialize(rows: DataFrame) -> DataFrame:
