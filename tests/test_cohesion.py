@@ -46,6 +46,12 @@ def test_a_strip_of_triangles_unravels_down_to_the_clique(spark):
     assert_rows(k_truss(edge_frame(spark, edges), 4), [(*edge, 3) for edge in clique([7, 8, 9, 10, 11])])
 
 
+def test_a_tube_that_unravels_ring_by_ring_is_followed_to_its_end(spark):
+    tube = [(n, n + step) for n in range(600) for step in (1, 4, 5)]
+    edges = tube + clique([-3, -2, -1, 0])
+    assert_rows(k_truss(edge_frame(spark, edges), 4), flat(brute_force.truss(edges, 4)))
+
+
 def test_k_below_three_is_refused(spark):
     with pytest.raises(ValueError, match="at least 3"):
         k_truss(edge_frame(spark, []), 2)

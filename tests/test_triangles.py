@@ -13,10 +13,12 @@ from trisketch.operators.graph.clustering import edge_support
 from trisketch.operators.graph.coloring import TRIPLE, color_triple_edges, triangles_by_color_triple
 from trisketch.operators.graph.estimators import ByColor, ByPartition, Exact, triangle_summary
 from trisketch.operators.graph.groups import BLOCK_MEMBERS, group_cohesion, shared_group_edges
-from trisketch.operators.graph.neighbors import pair_closure, triangles_through
+from trisketch.operators.graph.incremental import edges_near, triangles_with_marks
+from trisketch.operators.graph.neighbors import pair_closure
 from trisketch.operators.graph.triangles import list_triangles, orient
 from trisketch.plans.standard import COLOR_HASHES
 from trisketch.plans.triangle_counts import copurchase_triangles
+from trisketch.workspace import store
 
 SMALL_GRAPHS = {
     "triangle": (clique([1, 2, 3]), 1),
@@ -109,12 +111,13 @@ def test_common_neighbors_when_most_proposals_name_a_hub(spark, large_data_paths
     assert_rows(closure.select("src", "dst", "already_linked", "triangles_closed"), expected)
 
 
-def test_a_triangle_with_several_changed_edges_is_found_once(spark, both_paths):
+def test_a_triangle_with_several_marked_sides_is_found_once(spark, both_paths):
     edges = sorted(brute_force.simple(mixed_graph(8)))
-    rows = [(*edge, n % 2 == 1) for n, edge in enumerate(edges)]
-    marked = frame(spark, rows, "src BIGINT, dst BIGINT, changed BOOLEAN")
-    found = [tuple(sorted(row)) for row in triangles_through(marked).select("src", "dst", "neighbor").collect()]
-    assert sorted(found) == sorted(brute_force.triangles(edges) - brute_force.triangles(edges[::2]))
+    days = {edge: n for n, edge in enumerate(edges) if n % 5 == 0 or edge == (0, 1000)}
+    marks = store(frame(spark, [(*edge, day) for edge, day in days.items()], "src BIGINT, dst BIGINT, day INT"))
+    latest = {t: max(days.get(side, -1) for side in clique(t)) for t in brute_force.triangles(edges)}
+    found = triangles_with_marks(edges_near(edge_frame(spark, edges), marks), marks)
+    assert_rows(found, [(*triangle, day) for triangle, day in latest.items() if day >= 0])
 
 
 def test_cohesion_with_a_huge_group_and_a_member_of_every_group(spark, large_data_paths):

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from trisketch.functions.numeric import sums
 from trisketch.operators.combine import stack
 from trisketch.operators.frequency.histogram import item_frequencies, merge_frequencies
-from trisketch.operators.graph.clustering import vertex_triangles
+from trisketch.operators.graph.clustering import corners, vertex_triangles
 from trisketch.operators.graph.edges import EDGE, simple_edges
-from trisketch.operators.graph.neighbors import edges_near, triangles_through
+from trisketch.operators.graph.incremental import edges_near, triangles_with_marks
 from trisketch.sources.table_store import Snapshot, TableStore
 from trisketch.validation import require_positive
 from trisketch.workspace import Stored, materialize, store
@@ -85,7 +85,7 @@ class VertexTriangleTable:
     def add_edges(self, edges: DataFrame) -> DataFrame:
         """Add edges to the graph, and return ``vertex, triangles_before, triangles_after`` where the count rose.
 
-        After the first load, only the triangles through new edges are searched.
+        After the first load, triangles are searched only around the edges that arrive.
         """
         with self._store.commit() as tables:
             if not tables.has_table("edges"):
@@ -93,17 +93,17 @@ class VertexTriangleTable:
                 counts = tables.replace("vertex_triangles", vertex_triangles(graph))
                 return counts.selectExpr("vertex", "0L AS triangles_before", "triangles AS triangles_after")
             arrived = store(simple_edges(edges))
-            known = edges_near(tables.read("edges"), arrived).withColumn("known", F.lit(True))
-            nearby = materialize(simple_edges(stack([known, arrived.rows]), changed=F.count("known") == 0))
-            new_corners = triangles_through(nearby).select(F.explode(F.array(*EDGE, "neighbor")).alias("vertex"))
-            gains = store(new_corners.groupBy("vertex").agg(F.count("*").alias("gained")))
+            nearby = edges_near(tables.read("edges"), arrived)
+            new = store(arrived.rows.join(nearby.join(arrived.for_join(), list(EDGE)), list(EDGE), "left_anti"))
+            closed = triangles_with_marks(nearby.unionByName(new.rows), new)
+            gains = store(corners(closed).groupBy("vertex").agg(F.count("*").alias("gained")))
             changes = materialize(
                 _with_saved_matches(tables, "vertex_triangles", gains, ("vertex",))
                 .groupBy("vertex")
                 .agg(*sums("triangles", "gained"))
                 .selectExpr("vertex", "triangles AS triangles_before", "triangles + gained AS triangles_after")
             )
-            tables.append("edges", nearby.where("changed").select(*EDGE))
+            tables.append("edges", new.rows)
             tables.upsert("vertex_triangles", changes.selectExpr("vertex", "triangles_after AS triangles"), ["vertex"])
             return changes
 

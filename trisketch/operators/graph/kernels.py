@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive the code itself, so executors need not have this package installed.
@@ -54,27 +55,38 @@ def settle_levels(sides: pa.Table) -> pa.Table:
     A row stands for ``copies`` triangles of ``edge`` whose other sides are ``left`` and ``right``, and which had
     ``triangle_level`` so far. Edges outside the block are taken to keep their level. Returns ``edge, settled``.
     """
-    sides = sides.sort_by("edge")
-    column = {name: sides[name].to_numpy() for name in sides.column_names}
-    edges, starts, sizes = np.unique(column["edge"], return_index=True, return_counts=True)
+    order = np.argsort(sides["edge"].to_numpy())
+    edge, left, right, level, triangle_level, copies = (
+        sides[name].to_numpy()[order] for name in ("edge", "left", "right", "level", "triangle_level", "copies")
+    )
+    edges, starts, sizes = np.unique(edge, return_index=True, return_counts=True)
     outside = len(edges)
-    partner_ids = np.stack([column["left"], column["right"]])
-    partners = np.searchsorted(edges, partner_ids) % outside
-    partners[edges[partners] != partner_ids] = outside
-    levels = np.append(column["level"][starts], np.iinfo(np.int64).max)
+    partners = [pc.index_in(side, pa.array(edges)).fill_null(outside).to_numpy() for side in (left, right)]
+    levels = np.append(level[starts], np.iinfo(np.int64).max)
     suspects = np.arange(outside)
     while suspects.size:
-        counts = sizes[suspects]
-        offsets = np.cumsum(counts) - counts
-        rows = np.repeat(starts[suspects] - offsets, counts) + np.arange(counts.sum())
-        reached = np.minimum(column["triangle_level"][rows], levels[partners[:, rows]].min(axis=0))
-        supported = _h_index(reached, column["copies"][rows], offsets, counts)
-        lowered = np.repeat(supported < levels[suspects], counts)
-        levels[suspects] = supported
-        suspects = np.setdiff1d(partners[:, rows[lowered]], [outside])
+        rows, offsets = _rows_of(suspects, starts, sizes)
+        for partner in partners:
+            triangle_level[rows] = np.minimum(triangle_level[rows], levels[partner[rows]])
+        supports = copies[rows] * (triangle_level[rows] >= np.repeat(levels[suspects], sizes[suspects]))
+        short = suspects[np.add.reduceat(supports, offsets) < levels[suspects]]
+        if not short.size:
+            break
+        rows, offsets = _rows_of(short, starts, sizes)
+        levels[short] = _h_index(triangle_level[rows], copies[rows], offsets, sizes[short])
+        sunk = rows[triangle_level[rows] > np.repeat(levels[short], sizes[short])]
+        disturbed = np.bincount(np.concatenate([partner[sunk] for partner in partners]), minlength=outside)
+        suspects = np.flatnonzero(disturbed[:outside])
     return pa.table({"edge": edges, "settled": levels[:outside]})
 
 
+def _rows_of(runs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the chosen runs one after the other, and where each run begins among them."""
+    counts = sizes[runs]
+    offsets = np.cumsum(counts) - counts
+    return np.repeat(starts[runs] - offsets, counts) + np.arange(counts.sum()), offsets
+
+
 def _h_index(values: np.ndarray, copies: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each run of rows, the largest h such that h of its values are at least h."""
     order = np.argsort(np.repeat(offsets, counts) * (values.max() + 1) - values)

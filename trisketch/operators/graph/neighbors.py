@@ -1,6 +1,4 @@
-"""Common neighbors of chosen pairs of vertices: the triangles through some edges, without searching for all."""
-
-from collections.abc import Sequence
+"""Common neighbors of chosen pairs of vertices: the triangles that an edge between them would close."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,24 +7,7 @@ from trisketch.functions.numeric import ratio_or_zero, sums
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, both_ways, ends, simple_edges
 from trisketch.operators.skew import Lookup, hot_keys, salted_join
-from trisketch.workspace import Stored, materialize
-
-
-def edges_near(edges: DataFrame, pairs: Stored) -> DataFrame:
-    """At least the edges that touch an end of one of the pairs.
-
-    When the pairs are few enough to broadcast, all other edges are dropped during the scan. Later shuffles
-    then grow with the neighborhoods in question and not with the graph.
-    """
-    if not pairs.fits_broadcast:
-        return edges
-    wanted = F.broadcast(ends(pairs.rows).distinct().withColumn("wanted", F.lit(True)))
-    return (
-        edges.join(wanted.toDF("src", "src_wanted"), "src", "left")
-        .join(wanted.toDF("dst", "dst_wanted"), "dst", "left")
-        .where("src_wanted OR dst_wanted")
-        .select(*edges.columns)
-    )
+from trisketch.workspace import materialize
 
 
 def degree_lookup(arcs: DataFrame, pairs: DataFrame) -> Lookup:
@@ -35,57 +16,30 @@ def degree_lookup(arcs: DataFrame, pairs: DataFrame) -> Lookup:
     return Lookup(mentions.groupBy("vertex").agg(*sums("degree"), F.count("*").alias("rows")), ["vertex"], "rows")
 
 
-def common_neighbors(
-    pairs: DataFrame, arcs: DataFrame, keys: Sequence[str] = (), degrees: Lookup | None = None
-) -> DataFrame:
-    """Each of the distinct ``pairs`` once for every ``neighbor`` to which both its ends have an arc.
+def common_neighbors(pairs: DataFrame, arcs: DataFrame, degrees: Lookup | None = None) -> DataFrame:
+    """``src, dst, neighbor``: each of the distinct pairs once for every neighbor to which both its ends have an arc.
 
-    ``arcs`` holds distinct ``keys, vertex, neighbor``. Each further column comes back for both arcs, as
-    ``src_<column>`` and ``dst_<column>``. Only the end with fewer arcs is expanded, and each of its neighbors
+    ``arcs`` holds distinct ``vertex, neighbor``. Only the end with fewer arcs is expanded, and each of its neighbors
     is looked up at the other end, so pairing a vertex with a hub costs no more than the vertex's own degree.
     """
     degrees = degrees or degree_lookup(arcs, pairs)
-    carried = [column for column in arcs.columns if column not in (*keys, "vertex", "neighbor")]
-
-    def arcs_from(end: str) -> DataFrame:
-        return arcs.withColumnsRenamed({"vertex": end, **{column: f"{end}_{column}" for column in carried}})
+    size = degrees.stored.figures["total"]
 
     def hot(rows: DataFrame, *key: str) -> DataFrame | None:
         # No key can be hot unless its vertex is, so only the rows of hot vertices are counted.
         vertices = degrees.hot_keys(key[0])
         return None if vertices is None else hot_keys(rows.join(F.broadcast(vertices), key[0], "left_semi"), key)
 
-    sided = degrees.attach_to_ends(pairs, "degree").select(
-        *pairs.columns,
-        F.expr("if(src_degree <= dst_degree, src, dst) AS light"),
-        F.expr("if(src_degree <= dst_degree, dst, src) AS heavy"),
+    sided = degrees.attach_to_ends(pairs, "degree").selectExpr(
+        *EDGE, "if(src_degree <= dst_degree, src, dst) AS light", "if(src_degree <= dst_degree, dst, src) AS heavy"
     )
-    size = degrees.stored.figures["total"]
+    from_light, from_heavy = (arcs.withColumnRenamed("vertex", end) for end in ("light", "heavy"))
     paths = salted_join(
-        sided,
-        arcs_from("light"),
-        [*keys, "light"],
-        hot_left=hot(sided, "light"),
-        hot_right=hot(arcs_from("light"), "light"),
-        right_size=size,
+        sided, from_light, ["light"], hot_left=hot(sided, "light"), hot_right=hot(from_light, "light"), right_size=size
     )
     closing = ["heavy", "neighbor"]
-    closed = salted_join(paths, arcs_from("heavy"), [*keys, *closing], hot_left=hot(paths, *closing), right_size=size)
-    by_end = (
-        F.expr(f"if({end} = light, light_{column}, heavy_{column}) AS {end}_{column}")
-        for end in EDGE
-        for column in carried
-    )
-    return closed.select(*pairs.columns, "neighbor", *by_end)
-
-
-def triangles_through(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each triangle of the simple ``edges`` that has an edge marked ``changed``, as a row of ``common_neighbors``.
-
-    A triangle with several changed edges is given once, by the one whose opposite vertex is the smallest.
-    """
-    found = common_neighbors(edges.where("changed"), both_ways(edges), keys)
-    return found.where("(NOT src_changed OR neighbor < dst) AND (NOT dst_changed OR neighbor < src)")
+    closed = salted_join(paths, from_heavy, closing, "left_semi", hot_left=hot(paths, *closing), right_size=size)
+    return closed.select(*EDGE, "neighbor")
 
 
 def pair_closure(edges: DataFrame, proposals: DataFrame) -> DataFrame:
@@ -99,7 +53,7 @@ def pair_closure(edges: DataFrame, proposals: DataFrame) -> DataFrame:
     graph = materialize(simple_edges(edges))
     bare_pairs, arcs = pairs.select(*EDGE), both_ways(graph)
     degrees = degree_lookup(arcs, bare_pairs)
-    shared = degrees.attach(common_neighbors(bare_pairs, arcs, degrees=degrees), ["neighbor"], degree="degree")
+    shared = degrees.attach(common_neighbors(bare_pairs, arcs, degrees), ["neighbor"], degree="degree")
     evidence = [
         degrees.attach_to_ends(pairs, "degree"),
         shared.selectExpr(*EDGE, "1 AS shared", "1 / degree AS resource_allocation"),

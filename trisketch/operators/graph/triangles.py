@@ -15,6 +15,7 @@ from trisketch.functions.numeric import sums, total
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, degrees, undirected
 from trisketch.operators.skew import Lookup, salted_join
+from trisketch.session import broadcast_rows, shard_rows, shuffle_partitions
 from trisketch.workspace import store
 
 CORNERS = ("v1", "v2", "v3")
@@ -31,8 +32,7 @@ class OrientedGraph:
     adjacency: DataFrame
     keys: tuple[str, ...]
     ranks: Lookup
-    num_lists: int
-    num_edges: int
+    size_in_rows: int
     num_candidates: int
 
     def edges(self) -> DataFrame:
@@ -45,8 +45,12 @@ class OrientedGraph:
 
         The candidates for an edge's apexes are the neighbors that follow ``dst`` in the list of ``src``.
         """
+        lists, spark = self.adjacency, self.adjacency.sparkSession
+        if self.size_in_rows <= broadcast_rows(spark) and self.num_candidates > shard_rows(spark):
+            # No later shuffle will spread the search, and Spark packs such compact lists into very few partitions.
+            lists = lists.repartition(shuffle_partitions(spark), "vertex")
         probes = (
-            self.adjacency.selectExpr("*", "posexplode(ahead) AS (position, dst)")
+            lists.selectExpr("*", "posexplode(ahead) AS (position, dst)")
             .where("position + 1 < size(ahead)")
             .selectExpr(*self.keys, "vertex AS src", "dst", "slice(ahead, position + 2, size(ahead)) AS candidates")
         )
@@ -60,7 +64,7 @@ class OrientedGraph:
             self.adjacency.withColumnRenamed("vertex", "dst"),
             ["dst", *self.keys],
             hot_left=self.ranks.hot_keys("dst"),
-            right_size=self.num_lists + self.num_edges // _ENTRIES_PER_ROW,
+            right_size=self.size_in_rows,
         )
 
     def triangles(self) -> DataFrame:
@@ -95,11 +99,11 @@ def orient(edges: DataFrame, keys: Sequence[str] = ()) -> OrientedGraph:
     # Spark sorts fastest when the first column tells most rows apart, so the vertex goes before the keys.
     adjacency = store(
         arcs.groupBy("vertex", *keys).agg(in_rank_order.alias("ahead")),
-        edges="coalesce(sum(size(ahead)), 0)",
+        entries="coalesce(sum(size(ahead)), 0)",
         candidates="coalesce(sum(size(ahead) * (size(ahead) - 1L) DIV 2), 0)",
     )
-    sizes = (adjacency.figures[name] for name in ("size", "edges", "candidates"))
-    return OrientedGraph(adjacency.rows, tuple(keys), ranks, *sizes)
+    size_in_rows = adjacency.size + adjacency.figures["entries"] // _ENTRIES_PER_ROW
+    return OrientedGraph(adjacency.rows, tuple(keys), ranks, size_in_rows, adjacency.figures["candidates"])
 
 
 def list_triangles(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

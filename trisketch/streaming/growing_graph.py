@@ -1,7 +1,7 @@
 """The triangles of a graph that grows by a stream of edges, by date of arrival.
 
 An edge belongs to the day on which it was first received, and a triangle to the day of its last edge. A
-micro-batch searches only the triangles through the edges that it adds or moves to an earlier day. So the
+micro-batch searches only around its own edges. It may add triangles or move them to an earlier day, so the
 answer is the same in whatever order the arrivals are read.
 """
 
@@ -15,11 +15,11 @@ from trisketch.functions.numeric import numbers_below, sums
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, simple_edges
 from trisketch.operators.graph.estimators import ByColor, Exact, Method, spread_of
-from trisketch.operators.graph.neighbors import edges_near, triangles_through
+from trisketch.operators.graph.incremental import edges_near, triangles_with_marks
 from trisketch.operators.graph.triangles import triangles_by_group
 from trisketch.sources.table_store import Draft, TableStore
 from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
-from trisketch.workspace import materialize, store
+from trisketch.workspace import store
 
 # The day numbers of an edge of the starting graph, and of an edge that has not arrived.
 _ALWAYS = -(2**31)
@@ -64,20 +64,21 @@ def _follow(base: DataFrame, arrivals: DataFrame, method: Method, path: str, sch
 
 def _grow(batch: DataFrame, method: Method, tables: Draft) -> None:
     """Merge a micro-batch into the table ``edges``, and move the daily counts in the table ``growth`` to match."""
+    key = ["subgraph", *EDGE]
     arrived = store(simple_edges(method.select(batch), ["subgraph"], day=F.min("day")))
-    known = edges_near(tables.read("edges"), arrived).withColumn("was", F.col("day"))
-    dated = simple_edges(stack([known, arrived.rows]), ["subgraph"], day=F.min("day"), was=F.min("was"))
-    nearby = materialize(dated.fillna({"was": _NEVER}).withColumn("changed", F.col("day") < F.col("was")))
-    edges = nearby.where("changed")
-    triangles = triangles_through(nearby, ["subgraph"]).selectExpr(
-        "subgraph", "greatest(day, src_day, dst_day) AS day", "greatest(was, src_was, dst_was) AS was"
-    )
+    nearby = edges_near(tables.read("edges"), arrived).withColumn("was", F.col("day"))
+    # An edge of the starting graph dates no triangle, so it matters here only if it arrives again.
+    known = [nearby.where(F.col("day") != _ALWAYS), nearby.join(arrived.for_join(), key, "left_semi")]
+    sightings = stack([arrived.rows.withColumn("was", F.lit(_NEVER)), *known])
+    dated = store(simple_edges(sightings, ["subgraph"], day=F.min("day"), was=F.min("was")))
+    triangles = triangles_with_marks(stack([nearby, arrived.rows]), dated, ["subgraph"])
     days = batch.select("day").distinct().withColumn("subgraph", numbers_below(method.subgraphs))
-    changes = stack([tables.read("growth"), days, _moves(edges, "edges"), _moves(triangles, "triangles")])
+    changes = stack([tables.read("growth"), days, _moves(dated.rows, "edges"), _moves(triangles, "triangles")])
     tables.replace("growth", changes.groupBy("subgraph", "day").agg(*sums("edges", "triangles")))
-    tables.upsert("edges", edges.select("subgraph", *EDGE, "day"), ["subgraph", *EDGE])
+    tables.upsert("edges", dated.rows.where("day < was").select(*key, "day"), key)
 
 
 def _moves(rows: DataFrame, tally: str) -> DataFrame:
-    """Count each row on its new day, and take it off the day on which it was counted before."""
-    return rows.selectExpr("subgraph", f"stack(2, day, 1, was, -1) AS (day, {tally})").where(F.col("day") != _NEVER)
+    """Count each row whose day has changed on the new one, and take it off the day on which it ``was`` counted."""
+    moves = rows.where("day < was").selectExpr("subgraph", f"stack(2, day, 1, was, -1) AS (day, {tally})")
+    return moves.where(F.col("day") != _NEVER)
