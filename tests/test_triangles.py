@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -56,6 +57,14 @@ def test_one_color_or_group_is_exact(spark):
     assert triangle_summary(edge_frame(spark, edges), methods).collect() == [(len(edges), exact, exact)]
 
 
+@pytest.mark.parametrize("edges", [mixed_graph(2), clique(range(110))], ids=["sparse", "dense"])
+def test_estimates_are_the_same_with_and_without_an_exact_count(spark, edges):
+    methods = {"by_color": ByColor(3, COLOR_HASHES), "by_partition": ByPartition(3, seed=1)}
+    alone = triangle_summary(edge_frame(spark, edges), methods).first()
+    beside = triangle_summary(edge_frame(spark, edges), {**methods, "exact": Exact()}).first()
+    assert beside == (*alone, len(brute_force.triangles(edges)))
+
+
 def test_runs_without_a_triangle_count_toward_the_median(spark):
     keeps, loses = (1, 0), (1, 8189)
     runs = estimators.repeat_color_estimates(edge_frame(spark, clique([0, 4, 8])), 4, AffineHashes([keeps, loses]))

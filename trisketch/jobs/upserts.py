@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from trisketch.functions.numeric import sums
 from trisketch.operators.combine import stack
 from trisketch.operators.frequency.histogram import item_frequencies, merge_frequencies
-from trisketch.operators.graph.clustering import corners, vertex_triangles
+from trisketch.operators.graph.clustering import triangles_per_vertex
 from trisketch.operators.graph.edges import EDGE, simple_edges
 from trisketch.operators.graph.incremental import edges_near, triangles_with_marks
+from trisketch.operators.graph.triangles import orient
 from trisketch.sources.table_store import Snapshot, TableStore
 from trisketch.validation import require_positive
 from trisketch.workspace import Stored, materialize, store
@@ -89,14 +90,15 @@ class VertexTriangleTable:
         """
         with self._store.commit() as tables:
             if not tables.has_table("edges"):
-                graph = tables.replace("edges", simple_edges(edges))
-                counts = tables.replace("vertex_triangles", vertex_triangles(graph))
+                graph = orient(edges)
+                tables.replace("edges", graph.edges())
+                counts = tables.replace("vertex_triangles", triangles_per_vertex(graph.triangles()))
                 return counts.selectExpr("vertex", "0L AS triangles_before", "triangles AS triangles_after")
             arrived = store(simple_edges(edges))
             nearby = edges_near(tables.read("edges"), arrived)
             new = store(arrived.rows.join(nearby.join(arrived.for_join(), list(EDGE)), list(EDGE), "left_anti"))
             closed = triangles_with_marks(nearby.unionByName(new.rows), new)
-            gains = store(corners(closed).groupBy("vertex").agg(F.count("*").alias("gained")))
+            gains = store(triangles_per_vertex(closed).withColumnRenamed("triangles", "gained"))
             changes = materialize(
                 _with_saved_matches(tables, "vertex_triangles", gains, ("vertex",))
                 .groupBy("vertex")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.numeric import pair_count, ratio, ratio_or_zero, sums, total
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, degrees, ends, undirected
-from trisketch.operators.graph.triangles import CORNERS, list_triangles, orient
+from trisketch.operators.graph.triangles import CORNERS, orient
 from trisketch.operators.skew import Lookup
 
 
@@ -17,9 +17,9 @@ def corners(triangles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return triangles.select(*keys, F.explode(F.array(*CORNERS)).alias("vertex"))
 
 
-def vertex_triangles(edges: DataFrame) -> DataFrame:
-    """``vertex, triangles`` for the vertices that lie in a triangle."""
-    return corners(list_triangles(edges)).groupBy("vertex").agg(F.count("*").alias("triangles"))
+def triangles_per_vertex(triangles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys, vertex, triangles`` for the vertices that lie in any of the triangles."""
+    return corners(triangles, keys).groupBy(*keys, "vertex").agg(F.count("*").alias("triangles"))
 
 
 def vertex_clustering(edges: DataFrame) -> DataFrame:

@@ -17,12 +17,14 @@ from trisketch.functions.numeric import median_of, numbers_below, ratio, sums, t
 from trisketch.operators.combine import side_by_side, stack, with_every_number, with_overall
 from trisketch.operators.graph.coloring import monochrome_edges, same_color
 from trisketch.operators.graph.edges import EDGE, edge_count
-from trisketch.operators.graph.triangles import CORNERS, list_triangles, orient, triangles_by_group
+from trisketch.operators.graph.triangles import CORNERS, orient, triangles_by_group
 from trisketch.validation import require_positive
 from trisketch.workspace import store
 
 # How many successive numbers of colors an adaptive estimate tries with one pass over the edges.
 TRIALS_PER_PASS = 4
+# Up to this many possible triangles per edge, testing each triangle costs less than searching a method's subgraphs.
+SPARSE_CANDIDATES_PER_EDGE = 32
 
 
 @dataclass(frozen=True)
@@ -97,8 +99,10 @@ Method = Exact | ByColor | ByPartition
 def triangle_figures(edges: DataFrame, methods: Mapping[str, Method], keys: Sequence[str] = ()) -> DataFrame:
     """One column per named method. A keyed graph in which no method finds a triangle may have no row."""
     if Exact() in methods.values():
-        figures = (method.from_all_triangles().alias(name) for name, method in methods.items())
-        return list_triangles(edges, keys).groupBy(*keys).agg(*figures)
+        graph = orient(edges, keys)
+        if len(methods) == 1 or graph.num_candidates <= SPARSE_CANDIDATES_PER_EDGE * graph.num_edges:
+            figures = (method.from_all_triangles().alias(name) for name, method in methods.items())
+            return graph.triangles().groupBy(*keys).agg(*figures)
     edges = edges.select(*keys, *EDGE)
     selected = stack(method.select(edges).withColumn("method", F.lit(n)) for n, method in enumerate(methods.values()))
     figures = (

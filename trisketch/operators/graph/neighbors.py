@@ -30,7 +30,8 @@ def common_neighbors(pairs: DataFrame, arcs: DataFrame, degrees: Lookup | None =
         vertices = degrees.hot_keys(key[0])
         return None if vertices is None else hot_keys(rows.join(F.broadcast(vertices), key[0], "left_semi"), key)
 
-    sided = degrees.attach_to_ends(pairs, "degree").selectExpr(
+    connected = degrees.attach_to_ends(pairs, "degree").where("least(src_degree, dst_degree) > 0")
+    sided = connected.selectExpr(
         *EDGE, "if(src_degree <= dst_degree, src, dst) AS light", "if(src_degree <= dst_degree, dst, src) AS heavy"
     )
     from_light, from_heavy = (arcs.withColumnRenamed("vertex", end) for end in ("light", "heavy"))

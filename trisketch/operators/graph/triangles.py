@@ -21,7 +21,6 @@ from trisketch.workspace import store
 CORNERS = ("v1", "v2", "v3")
 # Vertices up to this degree rank lowest and are ordered by id alone, which keeps the table of ranks small.
 UNRANKED_DEGREE = 32
-# This many entries of a neighbor list take the memory of one narrow row.
 _ENTRIES_PER_ROW = 4
 
 
@@ -32,9 +31,15 @@ class OrientedGraph:
     adjacency: DataFrame
     keys: tuple[str, ...]
     ranks: Lookup
-    size_in_rows: int
+    num_lists: int
+    num_edges: int
     num_candidates: int
 
+    @property
+    def size_in_rows(self) -> int:
+        """The number of narrow rows that would take as much memory as the lists."""
+        return self.num_lists + self.num_edges // _ENTRIES_PER_ROW
+
     def edges(self) -> DataFrame:
         """The simple edges, as ``keys, src, dst`` with ``src < dst``."""
         arcs = self.adjacency.select(*self.keys, F.col("vertex").alias("src"), F.explode("ahead").alias("dst"))
@@ -69,13 +74,20 @@ class OrientedGraph:
 
     def triangles(self) -> DataFrame:
         """Every triangle once, as ``keys, v1, v2, v3`` with ``v1 < v2 < v3``."""
-        return self.fans().selectExpr("*", "explode(apexes) AS apex").selectExpr(
+        unpacked = self.fans().selectExpr("*", "explode(apexes) AS apex")
+        return unpacked.selectExpr(
             *self.keys,
             "least(src, dst, apex) AS v1",
             "greatest(least(src, dst), least(greatest(src, dst), apex)) AS v2",
             "greatest(src, dst, apex) AS v3",
         )
 
+    def counts(self) -> DataFrame:
+        """``keys, simple_edges, triangles`` for each graph."""
+        edges = self.adjacency.selectExpr(*self.keys, "size(ahead) AS simple_edges")
+        triangles = self.fans().selectExpr(*self.keys, "size(apexes) AS triangles")
+        return stack([edges, triangles]).groupBy(*self.keys).agg(*sums("simple_edges", "triangles"))
+
 
 def orient(edges: DataFrame, keys: Sequence[str] = ()) -> OrientedGraph:
     """Prepare a raw edge list, or one for each value of the non-null ``keys``, for finding triangles.
@@ -99,11 +111,11 @@ def orient(edges: DataFrame, keys: Sequence[str] = ()) -> OrientedGraph:
     # Spark sorts fastest when the first column tells most rows apart, so the vertex goes before the keys.
     adjacency = store(
         arcs.groupBy("vertex", *keys).agg(in_rank_order.alias("ahead")),
-        entries="coalesce(sum(size(ahead)), 0)",
+        edges="coalesce(sum(size(ahead)), 0)",
         candidates="coalesce(sum(size(ahead) * (size(ahead) - 1L) DIV 2), 0)",
     )
-    size_in_rows = adjacency.size + adjacency.figures["entries"] // _ENTRIES_PER_ROW
-    return OrientedGraph(adjacency.rows, tuple(keys), ranks, size_in_rows, adjacency.figures["candidates"])
+    counts = (adjacency.figures[name] for name in ("size", "edges", "candidates"))
+    return OrientedGraph(adjacency.rows, tuple(keys), ranks, *counts)
 
 
 def list_triangles(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -113,10 +125,7 @@ def list_triangles(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def triangles_by_group(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys, simple_edges, triangles`` for each keyed graph that has an edge."""
-    graph = orient(edges, keys)
-    edge_counts = graph.adjacency.select(*keys, F.size("ahead").alias("simple_edges"))
-    triangle_counts = graph.fans().select(*keys, F.size("apexes").alias("triangles"))
-    return stack([edge_counts, triangle_counts]).groupBy(*keys).agg(*sums("simple_edges", "triangles"))
+    return orient(edges, keys).counts()
 
 
 def count_triangles(edges: DataFrame) -> DataFrame:

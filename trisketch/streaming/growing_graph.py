@@ -16,7 +16,7 @@ from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, simple_edges
 from trisketch.operators.graph.estimators import ByColor, Exact, Method, spread_of
 from trisketch.operators.graph.incremental import edges_near, triangles_with_marks
-from trisketch.operators.graph.triangles import triangles_by_group
+from trisketch.operators.graph.triangles import orient
 from trisketch.sources.table_store import Draft, TableStore
 from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
 from trisketch.workspace import store
@@ -48,10 +48,9 @@ def _follow(base: DataFrame, arrivals: DataFrame, method: Method, path: str, sch
     state = TableStore(base.sparkSession, path, {"method": type(method).__name__, **asdict(method)})
     if not state.snapshot().has_load("base"):
         with state.commit("base") as tables:
-            edges = simple_edges(method.select(base), ["subgraph"]).withColumn("day", F.lit(_ALWAYS))
-            counts = triangles_by_group(tables.replace("edges", edges), ["subgraph"])
-            growth = counts.withColumnRenamed("simple_edges", "edges").withColumn("day", F.lit(_ALWAYS))
-            tables.replace("growth", growth)
+            graph, always = orient(method.select(base), ["subgraph"]), F.lit(_ALWAYS)
+            growth = graph.counts().withColumnRenamed("simple_edges", "edges").withColumn("day", always)
+            tables.in_parallel(tables.replace, edges=graph.edges().withColumn("day", always), growth=growth)
     stream = arrivals.select(*EDGE, day_number("received_at").alias("day"))
     growth = run_stream(stream, state, lambda batch, tables: _grow(batch, method, tables), schedule).read("growth")
     so_far = Window.partitionBy("subgraph").orderBy("day")

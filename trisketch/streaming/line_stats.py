@@ -26,12 +26,6 @@ from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
 from trisketch.validation import require_positive
 from trisketch.workspace import materialize
 
-_COUNTED_TOTALS = {
-    "last_batch_no": "max(batch_no)",
-    "total_items": "sum(batch_size)",
-    "range_items": "sum(range_items)",
-}
-
 
 @dataclass(frozen=True)
 class PortStats:
@@ -131,25 +125,25 @@ class LineStats:
         The totals also give the ``budget`` and the ``last_batch_no``.
         """
         tables = self._tables(self.store.snapshot())
+        in_budget = "FILTER (WHERE running_total - batch_size < budget)"
         totals = (
             batch_sizes(tables["counts"], "range_items")
             .withColumn("budget", _budget_of_port(budgets))
             .groupBy("port", "budget")
             .agg(
-                *(
-                    F.expr(f"{figure} FILTER (WHERE running_total - batch_size < budget) AS {name}")
-                    for name, figure in _COUNTED_TOTALS.items()
-                ),
-                *sums("batch_size"),
+                F.expr(f"max(batch_no) {in_budget} AS last_batch_no"),
+                F.expr(f"sum(batch_size) {in_budget} AS total_items"),
+                F.expr(f"sum(range_items) {in_budget} AS range_items"),
+                F.expr("sum(batch_size) AS recorded"),
             )
         )
-        cuts = Lookup(totals, ["port"], "batch_size")
+        cuts = Lookup(totals, ["port"], "recorded")
         counted = {
             name: cuts.attach(rows, ["port"], last="last_batch_no").where("batch_no <= last")
             for name, rows in tables.items()
         }
         _, freqs, sketch = self._merged(counted, ("port",))
-        return PortStats(cuts.rows.where("budget IS NOT NULL").drop("batch_size"), freqs, sketch)
+        return PortStats(cuts.rows.where("budget IS NOT NULL").drop("recorded"), freqs, sketch)
 
     def compact(self, keep: int) -> None:
         """Fold all but each port's last ``keep`` batches into one that carries the highest of their numbers.
