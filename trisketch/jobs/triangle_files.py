@@ -72,7 +72,8 @@ def dataset_report(lines: DataFrame, methods: Mapping[str, Method], **parameters
     """``dataset, status, num_edges``, the parameters, one figure per method, and ``rejection``.
 
     One malformed line rejects its data set: its figures are null, no triangles are searched in it, and
-    ``rejection`` names such a line with its file and the reason. The other data sets are ``ok``.
+    ``rejection`` names such a line with its file and the reason. The other data sets are ``ok``. A data set
+    without any line has no row.
     """
     bad_line = F.when(F.isnotnull("reason"), F.struct("file_name", "line_text", "reason"))
     parsed = materialize(parse_edge_lines(lines).select("dataset", "src", "dst", bad_line.alias("bad_line")))

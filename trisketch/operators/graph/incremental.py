@@ -42,9 +42,9 @@ def triangles_with_marks(edges: DataFrame, marks: Stored, keys: Sequence[str] =
         triangles = materialize(triangles)
     marked = triangles
     for side, corners in zip(SIDES, combinations(CORNERS, 2)):
-        names = [*corners, *keys, *(f"{side}_{column}" for column in columns), side]
+        on = [*corners, *keys]
+        names = [*on, *(f"{side}_{column}" for column in columns), side]
         table = marks.rows.selectExpr(*EDGE, *keys, *columns, "true").toDF(*names)
-        hot = hot_keys(triangles, corners)
-        marked = salted_join(marked, table, [*corners, *keys], "left", hot_left=hot, right_size=marks.size)
+        marked = salted_join(marked, table, on, "left", hot_left=hot_keys(triangles, on), right_size=marks.size)
     greatest = (F.greatest(*(f"{side}_{column}" for side in SIDES)).alias(column) for column in columns)
     return marked.where(" OR ".join(SIDES)).select(*keys, *CORNERS, *greatest)

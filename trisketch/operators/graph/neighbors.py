@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.numeric import ratio_or_zero, sums
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, both_ways, ends, simple_edges
-from trisketch.operators.skew import Lookup, hot_keys, salted_join
+from trisketch.operators.skew import Lookup, salted_join
 from trisketch.workspace import materialize
 
 
@@ -24,22 +24,16 @@ def common_neighbors(pairs: DataFrame, arcs: DataFrame, degrees: Lookup | None =
     """
     degrees = degrees or degree_lookup(arcs, pairs)
     size = degrees.stored.figures["total"]
-
-    def hot(rows: DataFrame, *key: str) -> DataFrame | None:
-        # No key can be hot unless its vertex is, so only the rows of hot vertices are counted.
-        vertices = degrees.hot_keys(key[0])
-        return None if vertices is None else hot_keys(rows.join(F.broadcast(vertices), key[0], "left_semi"), key)
-
     connected = degrees.attach_to_ends(pairs, "degree").where("least(src_degree, dst_degree) > 0")
     sided = connected.selectExpr(
         *EDGE, "if(src_degree <= dst_degree, src, dst) AS light", "if(src_degree <= dst_degree, dst, src) AS heavy"
     )
     from_light, from_heavy = (arcs.withColumnRenamed("vertex", end) for end in ("light", "heavy"))
-    paths = salted_join(
-        sided, from_light, ["light"], hot_left=hot(sided, "light"), hot_right=hot(from_light, "light"), right_size=size
-    )
+    many_pairs, many_arcs = (degrees.hot_keys_among(rows, ["light"]) for rows in (sided, from_light))
+    paths = salted_join(sided, from_light, ["light"], hot_left=many_pairs, hot_right=many_arcs, right_size=size)
     closing = ["heavy", "neighbor"]
-    closed = salted_join(paths, from_heavy, closing, "left_semi", hot_left=hot(paths, *closing), right_size=size)
+    many_paths = degrees.hot_keys_among(paths, closing)
+    closed = salted_join(paths, from_heavy, closing, "left_semi", hot_left=many_paths, right_size=size)
     return closed.select(*EDGE, "neighbor")
 
 

@@ -64,13 +64,8 @@ class OrientedGraph:
 
     def with_ahead_of_dst(self, rows: DataFrame) -> DataFrame:
         """Join rows to the list ``ahead`` of their vertex ``dst``, dropping those for which it is empty."""
-        return salted_join(
-            rows,
-            self.adjacency.withColumnRenamed("vertex", "dst"),
-            ["dst", *self.keys],
-            hot_left=self.ranks.hot_keys("dst"),
-            right_size=self.size_in_rows,
-        )
+        lists, on = self.adjacency.withColumnRenamed("vertex", "dst"), ["dst", *self.keys]
+        return salted_join(rows, lists, on, hot_left=self.ranks.hot_keys_among(rows, on), right_size=self.size_in_rows)
 
     def triangles(self) -> DataFrame:
         """Every triangle once, as ``keys, v1, v2, v3`` with ``v1 < v2 < v3``."""

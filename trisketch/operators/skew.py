@@ -1,7 +1,8 @@
 """Joins in which one key may hold a large share of the rows.
 
 Rows of a hot key are dealt out to shards by a hash of their content, and the other side's rows for that key
-are copied to every shard. Salting only moves work between tasks. It never changes the result of the join.
+are copied to every shard. A task that runs again thus deals the same way, but equal rows stay together, so
+combine those first. Salting only moves work between tasks. It never changes the result of the join.
 """
 
 from collections.abc import Sequence
@@ -81,15 +82,24 @@ class Lookup:
         """The hot keys under the given column names, or None if there are none."""
         return hot_keys(self.rows, self.key, self.weight).toDF(*names, "_shards") if self.is_skewed else None
 
+    def hot_keys_among(self, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+        """The hot values of a key of ``rows`` that begins with this table's key, or None if there can be none.
+
+        Only rows whose first columns are hot here are counted, so hardly anything is shuffled.
+        """
+        start = list(key[: len(self.key)])
+        suspects = self.hot_keys(*start)
+        return None if suspects is None else hot_keys(rows.join(F.broadcast(suspects), start, "left_semi"), key)
+
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left", /, **columns: str) -> DataFrame:
         """Join ``rows`` by their columns ``on``. Each ``name="column"`` adds a table column under that name."""
         table = self.rows.select(*self.key, *columns.values()).toDF(*on, *columns)
         return salted_join(rows, table, on, how, hot_left=self.hot_keys(*on), right_size=self.stored.size)
 
-    def attach_to_ends(self, edges: DataFrame, column: str, how: str = "left") -> DataFrame:
+    def attach_to_ends(self, edges: DataFrame, column: str) -> DataFrame:
         """Add a column of a table of vertices to edges, as ``src_<column>`` and ``dst_<column>``."""
         for end in ("src", "dst"):
-            edges = self.attach(edges, [end], how, **{f"{end}_{column}": column})
+            edges = self.attach(edges, [end], **{f"{end}_{column}": column})
         return edges
 
 

@@ -177,7 +177,7 @@ class TableStore:
         return version
 
 
-def save_table(rows: DataFrame, path: str, name: str, settings: Mapping[str, Any] | None = None) -> DataFrame:
+def save_table(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Make ``rows`` the table ``name`` of the store at ``path``, and return them as written."""
-    with TableStore(rows.sparkSession, path, settings).commit() as tables:
+    with TableStore(rows.sparkSession, path).commit() as tables:
         return tables.replace(name, rows)
