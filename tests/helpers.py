@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import importlib
 import math
 import os
 from contextlib import contextmanager
@@ -11,11 +12,20 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trisketch.plans import catalog
 from trisketch.sources.tables import SCHEMAS
 
 LONG_MAX = 2**63 - 1
 LONG_MIN = -(2**63)
 
+QUERIES = catalog()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+_SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
+
 
 def arrow_table(rows, schema):
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -61,18 +71,19 @@ def assert_rows(dataframe, expected):
 
 
 def run_sql(data_dir, statement):
-    """The column names and rows of a DuckDB statement over the tables in a folder."""
+    """The column names with their Spark types, and the rows, of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.execute(statement)
-        return [column[0] for column in result.description], result.fetchall()
+        types = [(name, str(kind).lower()) for name, kind, *_ in result.description]
+        return [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in types], result.fetchall()
 
 
 def assert_matches_sql(dataframe, data_dir, statement):
     columns, expected = run_sql(data_dir, statement)
-    assert dataframe.columns == columns
+    assert dataframe.dtypes == columns
     assert_rows(dataframe, expected)
 
 

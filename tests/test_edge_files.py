@@ -7,6 +7,7 @@ from tests.helpers import assert_rows, frame
 from tests.odd_tables import NAMES, NOT_INTEGERS
 from trisketch.cli import main
 from trisketch.jobs.triangle_files import compare_estimators_in_files, count_triangles_in_files, ingest_edge_files
+from trisketch.operators.graph.triangles import count_triangles
 from trisketch.sources.edge_files import read_edge_lines, read_edges, write_edge_files
 from trisketch.sources.table_store import TableStore
 from trisketch.sources.tables import SCHEMAS
@@ -34,6 +35,8 @@ def test_reading_edges_is_strict(spark, folder):
     assert_rows(read_edges(spark, f"{folder}/sound"), [(1, 2), (2, 3), (3, 1), (3, 3)])
     with pytest.raises(PySparkException, match="c.txt.*from,to"):
         read_edges(spark, folder).count()
+    with pytest.raises(PySparkException, match="c.txt.*from,to"):
+        count_triangles(read_edges(spark, folder)).collect()
 
 
 def test_a_malformed_line_rejects_only_its_data_set_and_is_named(spark, folder, caplog):

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import LONG_MAX, LONG_MIN, assert_rows, frame, item_frame
+from tests.helpers import LONG_MAX, LONG_MIN, assert_rows, deliver, frame, item_frame
 from trisketch.functions.hashing import MAX_PRIME, AffineHashes, MixingHashes
 from trisketch.functions.numeric import exact_square, median_of, power_of_two_band, product_order
-from trisketch.functions.parsing import parse_edge_lines, parse_item_lines, parse_items
+from trisketch.functions.parsing import parse_edge_lines, parse_item_lines, parse_items, well_formed
+from trisketch.workspace import cached
 
 EXTREMES = [0, 1, -1, 8191, 8192, LONG_MAX, LONG_MIN]
 
@@ -74,11 +75,15 @@ def test_edge_lines_are_bad_for_the_first_reason_that_applies(spark):
     assert_rows(parse_edge_lines(line_frame(spark, [row[0] for row in expected])).drop("src", "dst"), expected)
 
 
-def test_strict_parsing_names_the_line_even_if_only_rows_are_counted(spark):
-    lines = line_frame(spark, ["1", "oops"])
+@pytest.mark.parametrize("later_filter", ["true", "item IS NOT NULL", "item BETWEEN 1 AND 5"])
+def test_strict_parsing_names_the_line_whatever_is_asked_of_the_items(spark, tmp_path, later_filter):
+    deliver(tmp_path, [("1",), ("oops",)], "line_text STRING")
+    lines = spark.read.parquet(str(tmp_path))
     assert parse_items(lines).count() == 1
     with pytest.raises(PySparkException, match="oops"):
-        parse_items(lines, strict=True).count()
+        parse_items(lines, strict=True).where(later_filter).count()
+    with cached(parse_item_lines(lines)) as parsed, pytest.raises(PySparkException, match="oops"):
+        well_formed(parsed, strict=True).where(later_filter).count()
 
 
 def test_squares_and_bands_are_exact_for_the_largest_counts(spark):

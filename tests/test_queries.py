@@ -1,21 +1,11 @@
 """Every ready-made query that SQL can state, against that statement run by DuckDB."""
 
-import importlib
-
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_rows, deliver_table
+from tests.helpers import QUERIES, STATEMENTS, assert_matches_sql, assert_rows, deliver_table
 from tests.odd_tables import START, write_odd_tables
-from trisketch.plans import catalog
 from trisketch.sources.tables import SCHEMAS
 
-QUERIES = catalog()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
-
 
 @pytest.fixture(scope="module")
 def odd_dir(spark, tmp_path_factory):

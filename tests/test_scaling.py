@@ -5,10 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, settings
+from tests.helpers import QUERIES, assert_rows, settings
 from trisketch.operators.ranking import running_totals
 from trisketch.operators.skew import Lookup, hot_keys, salted_join
-from trisketch.plans import catalog
 from trisketch.workspace import shared_root, store_as_table
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -81,7 +80,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_the_range_and_the_column_reach_the_scan(spark, data_root, capsys):
-    plan = plan_of(catalog()["second_moment"](spark, str(data_root / "sf0.001")), capsys)
+    plan = plan_of(QUERIES["second_moment"](spark, str(data_root / "sf0.001")), capsys)
     assert "GreaterThanOrEqual(item,1), LessThanOrEqual(item,1000000000)" in plan
     assert "ReadSchema: struct<item:bigint>" in plan
 
@@ -91,5 +90,5 @@ def test_the_range_and_the_column_reach_the_scan(spark, data_root, capsys):
     ["count_triangles", "repeat_color_estimates", "range_frequency_stats", "feed_join_size", "sketch_size_sweep"],
 )
 def test_plans_have_no_nested_loops_and_no_python(spark, data_root, capsys, name):
-    plan = plan_of(catalog()[name](spark, str(data_root / "sf0.001")), capsys)
+    plan = plan_of(QUERIES[name](spark, str(data_root / "sf0.001")), capsys)
     assert not [node for node in ("CartesianProduct", "NestedLoop", "Python") if node in plan]

@@ -6,9 +6,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_rows, deliver, deliver_table, run_sql
+from tests.helpers import QUERIES, STATEMENTS, assert_matches_sql, assert_rows, deliver, deliver_table, run_sql
 from tests.odd_tables import write_odd_tables
-from tests.test_queries import QUERIES, STATEMENTS
 from trisketch.operators.frequency.sketch import SketchSpec
 from trisketch.operators.frequency.windows import SkewRule
 from trisketch.plans.standard import COLOR_PAIRS, SKETCH

@@ -1,5 +1,6 @@
 """Exact triangle counts and the estimators that scale them up."""
 
+import random
 from itertools import combinations
 
 import pytest
@@ -45,6 +46,14 @@ def test_every_triangle_is_listed_once(spark, both_paths):
     assert_rows(list_triangles(edge_frame(spark, edges)), brute_force.triangles(edges))
 
 
+def test_hundreds_of_random_graphs_that_share_their_vertices(spark, both_paths):
+    source = random.Random(1)
+    graphs = [[source.choices(range(-6, 6), k=2) for _ in range(source.randrange(60))] for _ in range(300)]
+    rows = [(number, *edge) for number, edges in enumerate(graphs) for edge in edges]
+    expected = [(number, *triangle) for number, edges in enumerate(graphs) for triangle in brute_force.triangles(edges)]
+    assert_rows(list_triangles(frame(spark, rows, "graph INT, src BIGINT, dst BIGINT"), ["graph"]), expected)
+
+
 def test_no_vertex_holds_the_neighbors_of_a_hub(spark):
     graph = orient(edge_frame(spark, book((-1, 0), range(1, 3000))))
     assert graph.adjacency.agg(F.max(F.size("ahead"))).first()[0] == 2

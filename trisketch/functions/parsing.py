@@ -13,6 +13,7 @@ NOT_INTEGER = "not_integer"
 OVERFLOW = "overflow"
 REASONS = (BLANK, FIELD_COUNT, NOT_INTEGER, OVERFLOW)
 
+_VALUES = ("item", "src", "dst")
 _PADDING = r"[ \t]*+"
 _INTEGER = rf"{_PADDING}[+-]?[0-9]++{_PADDING}"
 
@@ -49,14 +50,16 @@ def well_formed(parsed: DataFrame, strict: bool = False) -> DataFrame:
     """The lines that parsed, without their text. With ``strict``, any other line fails the job and is named."""
     parses = F.isnull("reason")
     if strict:
-        description = F.to_json(F.struct(*malformed(parsed).columns))
-        parses = F.isnull(F.assert_true(parses, F.concat(F.lit("malformed line: "), description)))
+        failure = F.raise_error(F.concat(F.lit("malformed line: "), F.to_json(F.struct(*malformed(parsed).columns))))
+        # The values fail too, because Spark may run a later filter on them first and so pass over the line.
+        values = {name: F.when(parses, F.col(name)).otherwise(failure) for name in _VALUES if name in parsed.columns}
+        parsed, parses = parsed.withColumns(values), F.when(parses, True).otherwise(failure)
     return parsed.where(parses).drop("line_text", "reason")
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
     """The lines that did not parse, unchanged, with their ``reason``."""
-    return parsed.where(F.isnotnull("reason")).drop("item", "src", "dst")
+    return parsed.where(F.isnotnull("reason")).drop(*_VALUES)
 
 
 def without_parsed_text(parsed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from trisketch.operators.skew import Lookup
 from trisketch.sources.edge_files import read_edge_lines
 from trisketch.sources.table_store import Snapshot, TableStore
 from trisketch.validation import require_positive
-from trisketch.workspace import materialize
+from trisketch.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -114,9 +114,9 @@ def ingest_edge_files(spark: SparkSession, path: str, destination: str, strict:
     Both tables take the place of an earlier load in one step. With ``strict``, a malformed line fails the job
     and leaves the earlier load as it was.
     """
-    parsed = materialize(without_parsed_text(parse_edge_lines(read_edge_lines(spark, path))))
+    lines = without_parsed_text(parse_edge_lines(read_edge_lines(spark, path)))
     target = TableStore(spark, destination)
-    with target.commit() as tables:
+    with target.commit() as tables, cached(lines) as parsed:
         tables.replace("edges", well_formed(parsed, strict).drop("file_name"))
         tables.replace("quarantine", malformed(parsed))
     return target.snapshot()

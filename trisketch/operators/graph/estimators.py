@@ -8,6 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched, combinations
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +18,30 @@ from trisketch.functions.numeric import median_of, numbers_below, ratio, sums, t
 from trisketch.operators.combine import side_by_side, stack, with_every_number, with_overall
 from trisketch.operators.graph.coloring import monochrome_edges, same_color
 from trisketch.operators.graph.edges import EDGE, edge_count
-from trisketch.operators.graph.triangles import CORNERS, orient, triangles_by_group
+from trisketch.operators.graph.sampling import estimate_total
+from trisketch.operators.graph.triangles import CORNERS, OrientedGraph, orient, triangles_by_group
 from trisketch.validation import require_positive
 from trisketch.workspace import store
 
 # How many successive numbers of colors an adaptive estimate tries with one pass over the edges.
 TRIALS_PER_PASS = 4
-# Up to this many possible triangles per edge, testing each triangle costs less than searching a method's subgraphs.
-SPARSE_CANDIDATES_PER_EDGE = 32
+# Up to this many triangles per edge, testing each triangle costs less than searching a method's subgraphs.
+SPARSE_TRIANGLES_PER_EDGE = 8
+
+
+class Method(Protocol):
+    """A way to get a triangle figure from the counts in a number of ``subgraphs``."""
+
+    subgraphs: int
+
+    def select(self, edges: DataFrame) -> DataFrame:
+        """The edges of all its subgraphs, each with the number of its ``subgraph``."""
+
+    def from_subgraphs(self, triangles: Column) -> Column:
+        """The figure, as an aggregate over rows that give the ``triangles`` of a ``subgraph``."""
+
+    def from_all_triangles(self) -> Column:
+        """The same figure, as an aggregate over the triangles ``v1, v2, v3`` of the whole graph."""
 
 
 @dataclass(frozen=True)
@@ -91,16 +108,11 @@ class ByPartition:
         return F.count_if((first == second) & (first == third)) * self.subgraphs**2
 
 
-# A method can ``select`` the edges of its numbered subgraphs and aggregate their counts ``from_subgraphs``.
-# Where every triangle is found anyway, it gets the same figure ``from_all_triangles`` without a search of its own.
-Method = Exact | ByColor | ByPartition
-
-
 def triangle_figures(edges: DataFrame, methods: Mapping[str, Method], keys: Sequence[str] = ()) -> DataFrame:
     """One column per named method. A keyed graph in which no method finds a triangle may have no row."""
     if Exact() in methods.values():
         graph = orient(edges, keys)
-        if len(methods) == 1 or graph.num_candidates <= SPARSE_CANDIDATES_PER_EDGE * graph.num_edges:
+        if len(methods) == 1 or _is_sparse(graph):
             figures = (method.from_all_triangles().alias(name) for name, method in methods.items())
             return graph.triangles().groupBy(*keys).agg(*figures)
     edges = edges.select(*keys, *EDGE)
@@ -217,6 +229,12 @@ def adaptive_color_estimate(
     return stack(tried).where(F.col("colors") >= trials.figures["settled_at"])
 
 
+def _is_sparse(graph: OrientedGraph) -> bool:
+    """A rough sample will do, since this only chooses between two ways to the same figures."""
+    limit = SPARSE_TRIANGLES_PER_EDGE * graph.num_edges
+    return graph.num_candidates <= limit or estimate_total(graph, accuracy=0.5, seed=0) <= limit
+
+
 def _breakdown(edges: DataFrame, part: str, parts: int) -> DataFrame:
     counts = triangles_by_group(edges, [part]).withColumnRenamed("simple_edges", "num_edges")
     return with_overall(with_every_number(counts, part, parts), estimate=F.sum("triangles") * parts**2)

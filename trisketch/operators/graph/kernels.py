@@ -32,7 +32,8 @@ def contract_blocks(batches: Iterable[pa.RecordBatch], block_rows: int, seed: in
 
 def local_leaders(edges: pa.Table, seed: int) -> pa.RecordBatch:
     """``vertex, leader, priority``: the vertex of lowest random priority that each is connected to in this block."""
-    vertices, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
+    numbered = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
+    vertices, ends = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
     priority = (vertices ^ seed).view(np.uint64) * _ODD_MULTIPLIER
     priority = ((priority ^ (priority >> np.uint64(32))) * _ODD_MULTIPLIER).view(np.int64)
     by_priority = np.argsort(priority)

@@ -7,7 +7,7 @@ from trisketch.functions.numeric import ratio_or_zero, sums
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, both_ways, ends, simple_edges
 from trisketch.operators.skew import Lookup, salted_join
-from trisketch.workspace import materialize
+from trisketch.workspace import materialize, store
 
 
 def degree_lookup(arcs: DataFrame, pairs: DataFrame) -> Lookup:
@@ -44,15 +44,15 @@ def pair_closure(edges: DataFrame, proposals: DataFrame) -> DataFrame:
     pair's neighbors, ``resource_allocation`` (the sum of 1 / degree over them, which discounts hubs), and
     ``min_degree`` and ``max_degree``. All are null where the ends are equal or one is null.
     """
-    pairs = materialize(simple_edges(proposals, proposals=F.count("*")))
+    pairs = store(simple_edges(proposals, proposals=F.count("*")))
     graph = materialize(simple_edges(edges))
-    bare_pairs, arcs = pairs.select(*EDGE), both_ways(graph)
+    bare_pairs, arcs = pairs.rows.select(*EDGE), both_ways(graph)
     degrees = degree_lookup(arcs, bare_pairs)
     shared = degrees.attach(common_neighbors(bare_pairs, arcs, degrees), ["neighbor"], degree="degree")
     evidence = [
-        degrees.attach_to_ends(pairs, "degree"),
+        degrees.attach_to_ends(pairs.rows, "degree"),
         shared.selectExpr(*EDGE, "1 AS shared", "1 / degree AS resource_allocation"),
-        graph.join(pairs, list(EDGE), "left_semi").withColumn("links", F.lit(1)),
+        graph.join(pairs.for_join(), list(EDGE), "left_semi").withColumn("links", F.lit(1)),
     ]
     figures = {
         "already_linked": F.col("links") > 0,

@@ -32,7 +32,18 @@ def approximate_triangle_count(edges: DataFrame, accuracy: float = 0.05, seed: i
     up being counted exactly.
     """
     require_fraction(accuracy=accuracy)
-    return edge_count(edges).withColumn("estimate", F.lit(float(_estimate_total(orient(edges), accuracy, seed))))
+    return edge_count(edges).withColumn("estimate", F.lit(float(estimate_total(orient(edges), accuracy, seed))))
+
+
+def estimate_total(graph: OrientedGraph, accuracy: float, seed: int) -> int:
+    """The number of triangles in all of the graph, to within a relative ``accuracy``."""
+    needed = _triangles_needed(accuracy)
+    stride = max(1, graph.num_candidates // (needed * _EXPECTED_CANDIDATES_PER_TRIANGLE))
+    while True:
+        found = _sampled_triangles(graph, stride, seed).count()
+        if found >= needed or stride == 1:
+            return found * stride
+        stride = max(1, stride * found // (2 * needed), stride // _MAX_SAMPLE_GROWTH)
 
 
 def approximate_vertex_triangles(
@@ -46,7 +57,7 @@ def approximate_vertex_triangles(
     require_fraction(accuracy=accuracy, total_accuracy=total_accuracy)
     graph = orient(edges)
     vertices = store(degrees(graph.edges()))
-    triangles = _estimate_total(graph, total_accuracy, seed)
+    triangles = estimate_total(graph, total_accuracy, seed)
     # With n vertices whose counts add up to S, the expected sum of errors is at most sqrt((stride - 1) * n * S).
     tolerable = 1 + int(accuracy**2 * 3 * triangles / max(vertices.size, 1))
     stride = max(1, min(tolerable, triangles // _triangles_needed(total_accuracy)))
@@ -107,16 +118,6 @@ def _triangles_needed(accuracy: float) -> int:
     return math.ceil(3 * math.log(2 / FAILURE_PROBABILITY) / accuracy**2)
 
 
-def _estimate_total(graph: OrientedGraph, accuracy: float, seed: int) -> int:
-    needed = _triangles_needed(accuracy)
-    stride = max(1, graph.num_candidates // (needed * _EXPECTED_CANDIDATES_PER_TRIANGLE))
-    while True:
-        found = _sampled_triangles(graph, stride, seed).count()
-        if found >= needed or stride == 1:
-            return found * stride
-        stride = max(1, stride * found // (2 * needed), stride // _MAX_SAMPLE_GROWTH)
-
-
 def _sampled_triangles(graph: OrientedGraph, stride: int, seed: int) -> DataFrame:
     """The triangles ``v1, v2, v3`` that turn up when one candidate is drawn from every stretch of ``stride``.
 
@@ -127,10 +128,11 @@ def _sampled_triangles(graph: OrientedGraph, stride: int, seed: int) -> DataFram
     drawn = (
         graph.adjacency.withColumn("pairs", pair_count(F.size("ahead")))
         .selectExpr("*", f"explode(sequence(0L, pairs, {stride}L)) AS start")
-        .withColumn("pair", F.col("start") + draw_below(stride, seed, "vertex", "start"))
+        .withColumn("pair", F.col("start") + draw_below(stride, seed, *graph.keys, "vertex", "start"))
         .where("pair < pairs")
         .selectExpr("*", "floor((1 + sqrt(1 + 8 * pair)) / 2) AS later")
-        .selectExpr("vertex AS src", "ahead[pair - later * (later - 1) DIV 2] AS dst", "ahead[later] AS apex")
+        .selectExpr("*", "pair - later * (later - 1) DIV 2 AS earlier")
+        .selectExpr(*graph.keys, "vertex AS src", "ahead[earlier] AS dst", "ahead[later] AS apex")
     )
     closed = graph.with_ahead_of_dst(drawn).where("array_contains(ahead, apex)")
     return closed.selectExpr("src AS v1", "dst AS v2", "apex AS v3")

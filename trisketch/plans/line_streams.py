@@ -57,7 +57,7 @@ def stream_stop_at_budget(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir)
     lines = read_table(spark, data_dir, "stream_lines")
     budgets = {port: (3 * length + 4) // 5 for port, length in _stream_lengths(lines).items()}
-    counted = _stats(spark, folder).follow_to_budget(_replay(lines, folder), budgets)
+    counted = _stats(spark, folder).follow_to_budget(_replay(lines, folder, batches=4), budgets)
     return counted.moments().drop("f2_norm", "f2_est_norm")
 
 
@@ -65,9 +65,9 @@ def stream_report_restart(spark: SparkSession, data_dir: str, output_dir: str |
     """Each port's totals and sketch rows from a job that is stopped after one micro-batch and then started again."""
     folder = output_folder(spark, output_dir)
     lines = read_table(spark, data_dir, "stream_lines")
-    _stats(spark, folder).follow(_replay(lines, folder), Schedule(until=lambda tables: True))
+    _stats(spark, folder).follow(_replay(lines, folder, batches=2), Schedule(until=lambda tables: True))
     resumed = _stats(spark, folder)
-    resumed.follow(_replay(lines, folder))
+    resumed.follow(_replay(lines, folder, batches=2))
     figures = ["total_items", "range_items", "distinct_items", "f2", "row_moment"]
     return resumed.overall().moments_by_row().select("port", "sketch_row", *figures)
 
@@ -104,7 +104,7 @@ def _report(spark: SparkSession, data_dir: str, folder: str) -> StreamReport:
     lengths = _stream_lengths(lines)
     # If some port never reaches the budget, the job reads to the end and the order of reading is of no account.
     stops_early = min(lengths.values(), default=0) >= _REPORT.budget
-    stream = _replay(lines, folder) if stops_early else stream_table(spark, data_dir, "stream_lines")
+    stream = _replay(lines, folder, batches=4) if stops_early else stream_table(spark, data_dir, "stream_lines")
     return report_stream(stream, lengths, _REPORT, f"{folder}/state")
 
 
@@ -117,6 +117,6 @@ def _stats(spark: SparkSession, folder: str) -> LineStats:
     return LineStats(spark, f"{folder}/state", SKETCH, ITEM_RANGE)
 
 
-def _replay(lines: DataFrame, folder: str) -> DataFrame:
+def _replay(lines: DataFrame, folder: str, batches: int) -> DataFrame:
     """The lines in the order in which they were received, which a job needs if it is to stop partway."""
-    return replay_in_order(lines, ["batch_no", "line_id"], f"{folder}/recording", batches=2)
+    return replay_in_order(lines, ["batch_no", "line_id"], f"{folder}/recording", batches)

@@ -24,7 +24,7 @@ from trisketch.sources.table_store import Draft, Snapshot, TableStore
 from trisketch.streaming.lines import BATCH, batch_sizes, with_batch_no
 from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
 from trisketch.validation import require_positive
-from trisketch.workspace import materialize
+from trisketch.workspace import cached, materialize
 
 
 @dataclass(frozen=True)
@@ -170,15 +170,15 @@ class LineStats:
             draft.in_parallel(draft.replace, counts=counts, histogram=freqs, sketch=sketch.cells.drop("sketches"))
 
     def _record(self, lines: DataFrame, tables: Draft) -> None:
-        parsed = materialize(without_parsed_text(parse_item_lines(with_batch_no(lines, tables))))
-        items = filter_range(well_formed(parsed, self._strict), self._range)
-        tables.in_parallel(
-            tables.append,
-            counts=item_counts(parsed, self._range, BATCH).withColumnRenamed("total_items", "batch_size"),
-            histogram=item_frequencies(items, BATCH),
-            sketch=build_sketch(items, self._spec, BATCH).cells,
-            quarantine=malformed(parsed),
-        )
+        with cached(without_parsed_text(parse_item_lines(with_batch_no(lines, tables)))) as parsed:
+            items = filter_range(well_formed(parsed, self._strict), self._range)
+            tables.in_parallel(
+                tables.append,
+                counts=item_counts(parsed, self._range, BATCH).withColumnRenamed("total_items", "batch_size"),
+                histogram=item_frequencies(items, BATCH),
+                sketch=build_sketch(items, self._spec, BATCH).cells,
+                quarantine=malformed(parsed),
+            )
 
     @staticmethod
     def _tables(snapshot: Snapshot) -> dict[str, DataFrame]:

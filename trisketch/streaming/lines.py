@@ -11,7 +11,7 @@ from trisketch.functions.numeric import sums
 from trisketch.functions.parsing import malformed, parse_item_lines, well_formed, without_parsed_text
 from trisketch.sources.table_store import Draft, Snapshot, TableStore
 from trisketch.streaming.runner import CATCH_UP, Schedule, micro_batches_done, run_stream
-from trisketch.workspace import materialize
+from trisketch.workspace import cached
 
 BATCH = ("port", "batch_no")
 
@@ -23,8 +23,8 @@ def ingest_lines(lines: DataFrame, path: str, strict: bool = False, schedule: Sc
     """
 
     def apply_batch(batch: DataFrame, tables: Draft) -> None:
-        parsed = materialize(without_parsed_text(parse_item_lines(batch)))
-        tables.in_parallel(tables.append, items=well_formed(parsed, strict), quarantine=malformed(parsed))
+        with cached(without_parsed_text(parse_item_lines(batch))) as parsed:
+            tables.in_parallel(tables.append, items=well_formed(parsed, strict), quarantine=malformed(parsed))
 
     return run_stream(lines, TableStore(lines.sparkSession, path), apply_batch, schedule)
 

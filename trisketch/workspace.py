@@ -6,7 +6,8 @@ rows are counted on the way, and that count decides whether it may be broadcast.
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -66,6 +67,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a ``with`` block. Whatever is lost meanwhile is computed again."""
+    rows.persist()
+    try:
+        rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def store(rows: DataFrame, **figures: str) -> Stored:
     """Checkpoint ``rows``, evaluating the SQL aggregates in ``figures`` during the same pass."""
     observed, observation = _observe(rows, figures)
