@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import QUERIES, assert_rows, settings
+from trisketch.operators.graph import triangles
 from trisketch.operators.ranking import running_totals
 from trisketch.operators.skew import Lookup, hot_keys, salted_join
-from trisketch.workspace import shared_root, store_as_table
+from trisketch.session import SHARD_ROWS
+from trisketch.workspace import shared_root, store, store_as_table
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -52,6 +54,15 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, large_data_p
         assert largest_share(lookup.attach(skewed, ["key"], "inner", rows="count")) < 0.2
 
 
+def test_copies_of_one_edge_are_combined_before_the_shuffle(spark, monkeypatch, capsys):
+    plans = []
+    monkeypatch.setattr(triangles, "store", lambda rows, **figures: plans.append(rows) or store(rows, **figures))
+    with settings(spark, {SHARD_ROWS: "100"}):
+        graph = triangles.orient(spark.range(3000).selectExpr("1L AS src", "if(id < 1000, 2, id) AS dst"))
+    assert graph.num_edges == 2001
+    assert "REPARTITION" not in plan_of(plans[0], capsys)
+
+
 def test_a_small_lookup_is_broadcast(skewed, capsys):
     plan = plan_of(Lookup(skewed.groupBy("key").count(), ["key"], "count").attach(skewed, ["key"], n="count"), capsys)
     assert "BroadcastHashJoin" in plan

@@ -15,7 +15,7 @@ from trisketch.functions.numeric import sums, total
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, degrees, undirected
 from trisketch.operators.skew import Lookup, salted_join
-from trisketch.session import broadcast_rows, shard_rows, shuffle_partitions
+from trisketch.session import broadcast_rows, shard_rows
 from trisketch.workspace import store
 
 CORNERS = ("v1", "v2", "v3")
@@ -53,7 +53,7 @@ class OrientedGraph:
         lists, spark = self.adjacency, self.adjacency.sparkSession
         if self.size_in_rows <= broadcast_rows(spark) and self.num_candidates > shard_rows(spark):
             # No later shuffle will spread the search, and Spark packs such compact lists into very few partitions.
-            lists = lists.repartition(shuffle_partitions(spark), "vertex")
+            lists = lists.repartition(spark.sparkContext.defaultParallelism, "vertex")
         probes = (
             lists.selectExpr("*", "posexplode(ahead) AS (position, dst)")
             .where("position + 1 < size(ahead)")
@@ -102,6 +102,9 @@ def orient(edges: DataFrame, keys: Sequence[str] = ()) -> OrientedGraph:
         f"if({src_is_lower}, dst, src) AS neighbor",
         "greatest(src_degree, dst_degree, 0) AS rank",
     )
+    if not (ranks.is_skewed and ranks.stored.fits_broadcast):
+        # No edge can have a flood of copies here, so building partial lists before the shuffle would gain nothing.
+        arcs = arcs.repartition("vertex", *keys)
     in_rank_order = F.sort_array(F.collect_set(F.struct("rank", "neighbor")))["neighbor"]
     # Spark sorts fastest when the first column tells most rows apart, so the vertex goes before the keys.
     adjacency = store(
