@@ -108,7 +108,8 @@ def _with_shards(rows: DataFrame, hot: DataFrame) -> DataFrame:
 
 
 def _deal(rows: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
-    shard = F.when(F.isnotnull("_shards"), F.pmod(F.xxhash64(*rows.columns), "_shards")).otherwise(0)
+    hashable = [column for column, kind in rows.dtypes if "map<" not in kind]
+    shard = F.when(F.isnotnull("_shards"), F.pmod(F.xxhash64(*hashable), "_shards")).otherwise(0)
     return _with_shards(rows, hot).withColumn(salt, shard).drop("_shards")
 
 

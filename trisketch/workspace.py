@@ -4,7 +4,7 @@ Whatever is read more than once, or feeds the next pass of a loop, is kept under
 rows are counted on the way, and that count decides whether it may be broadcast.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from trisketch.session import broadcast_rows, shuffle_partitions
 from trisketch.sources.location import TemporaryFolder
 
+LOCAL_FOLDER_VARIABLE = "TRISKETCH_LOCAL_DIR"
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -99,13 +101,17 @@ def store_as_table(rows: DataFrame, **figures: str) -> StoredTable:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The library's folder under ``spark.checkpoint.dir``, which only a local session may leave unset."""
+    """The library's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It then uses the folder in ``TRISKETCH_LOCAL_DIR``, or its warehouse.
+    """
     context = spark.sparkContext
     named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if not current:
         if not named and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="trisketch-"))
+        local = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+        context.setCheckpointDir(named or local)
         current = context.getCheckpointDir()
     return f"{(named or current).rstrip('/')}/trisketch"
 
