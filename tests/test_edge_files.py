@@ -3,11 +3,12 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, deliver_table, frame
 from tests.odd_tables import NAMES, NOT_INTEGERS
 from trisketch.cli import main
 from trisketch.jobs.triangle_files import compare_estimators_in_files, count_triangles_in_files, ingest_edge_files
 from trisketch.operators.graph.triangles import count_triangles
+from trisketch.plans.edge_files import triangle_exact_job
 from trisketch.sources.edge_files import read_edge_lines, read_edges, write_edge_files
 from trisketch.sources.table_store import TableStore
 from trisketch.sources.tables import SCHEMAS
@@ -85,3 +86,21 @@ def test_command_line_explains_a_bad_argument(spark, folder, capsys):
     with pytest.raises(SystemExit):
         main(["estimators", folder, "--colors", "0"])
     assert "colors must be at least 1" in capsys.readouterr().err
+
+
+def test_a_data_set_is_the_first_folder_below_the_root(spark, tmp_path):
+    names = {"a/2025/x.txt": "a", "b/2025/y.txt": "b", "my graph+1%20/day 1.txt": "my graph+1%20", "top.txt": "all"}
+    for name in names:
+        (tmp_path / "all" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "all" / name).write_text("1,2")
+    expected = [(dataset, name.rpartition("/")[2], "1,2") for name, dataset in names.items()]
+    assert_rows(read_edge_lines(spark, f"{tmp_path}/all/"), expected)
+
+
+def test_every_rejected_data_set_is_saved_and_logged_with_its_line_and_file(spark, tmp_path, caplog):
+    # The lines are defects made up for the test.
+    deliver_table(tmp_path, "edge_lines", [(f"set {n}", f"file {n}", 1, f"{n},x") for n in range(25)])
+    triangle_exact_job(spark, str(tmp_path), str(tmp_path / "out"))
+    expected = [(f"set {n}", f"file {n}", f"{n},x", "not_integer") for n in range(25)]
+    assert_rows(TableStore(spark, tmp_path / "out").read("rejections"), expected)
+    assert caplog.text.count("is rejected") == 25

@@ -100,3 +100,10 @@ def test_top_items_keep_ties_and_skip_ranks(spark, both_paths):
 def test_impossible_parameters_are_refused(make):
     with pytest.raises(ValueError):
         make()
+
+
+@pytest.mark.parametrize("width", [512, 300_000])
+def test_repeated_probes_each_get_an_answer_at_any_width(spark, both_paths, width):
+    built = sketch.build_sketch(item_frame(spark, [7, 7]), replace(SKETCH, width=width))
+    answers = sketch.estimate_frequencies(built, item_frame(spark, [7] * 30 + [None, None]))
+    assert_rows(answers, [(7, 2.0)] * 30 + [(None, None)] * 2)

@@ -11,12 +11,13 @@ from collections.abc import Mapping
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import ratio, total
 from trisketch.operators.graph.neighbors import pair_closure
 from trisketch.operators.graph.web import host_features
+from trisketch.operators.ranking import running_totals
 from trisketch.sources.table_store import Snapshot, TableStore
 from trisketch.workspace import Stored, store
 
@@ -25,8 +26,6 @@ logger = logging.getLogger(__name__)
 # Labeled rows whose id is a multiple of this are held out for the test.
 TEST_EVERY = 5
 REGULARIZATION = 1e-3
-# The area under the ROC curve is measured on scores cut to this many steps, so that no task sorts all rows.
-_SCORE_STEPS = 100_000
 
 
 def classify_spam_hosts(links: DataFrame, labels: DataFrame, path: str) -> Snapshot:
@@ -84,14 +83,15 @@ def train_and_score(
 
 def model_quality(scored: DataFrame) -> DataFrame:
     """One row, ``examples, positives, roc_auc, mean_squared_error``, for rows with a ``score`` and a 0/1 ``label``."""
-    steps = scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step")).agg(
+    ties = scored.groupBy("score").agg(
         F.expr("count_if(label = 1) AS positives"),
         F.expr("count_if(label = 0) AS negatives"),
+        F.expr("count_if(label = 0) AS negatives_so_far"),
         F.expr("sum(pow(score - label, 2)) AS squared_error"),
     )
-    outranked = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
+    ranked = running_totals(ties, ["score"], ["negatives_so_far"])
     positives, negatives = total("positives"), total("negatives")
-    return steps.withColumn("wins", F.col("positives") * outranked).agg(
+    return ranked.withColumn("wins", F.expr("positives * (negatives_so_far - negatives / 2)")).agg(
         (positives + negatives).alias("examples"),
         positives.alias("positives"),
         ratio(ratio(F.sum("wins"), positives), negatives).alias("roc_auc"),

@@ -12,14 +12,13 @@ from trisketch.functions.parsing import REASONS, malformed, parse_edge_lines, we
 from trisketch.operators.graph.estimators import ByColor, ByPartition, Exact, Method, triangle_figures
 from trisketch.operators.skew import Lookup
 from trisketch.sources.edge_files import read_edge_lines
-from trisketch.sources.table_store import Snapshot, TableStore
+from trisketch.sources.table_store import Snapshot, TableStore, save_table
 from trisketch.validation import require_positive
 from trisketch.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
 
 HashPairs = Sequence[tuple[int, int]]
-_MAX_LOGGED_REJECTIONS = 20
 
 
 class Mode(IntEnum):
@@ -81,7 +80,7 @@ def dataset_report(lines: DataFrame, methods: Mapping[str, Method], **parameters
     rejections = parsed.where("bad_line IS NOT NULL").groupBy("dataset").agg(F.min("bad_line").alias("rejection"))
     status = F.expr("if(rejection IS NULL, 'ok', 'rejected')")
     datasets = Lookup(sizes.join(rejections, "dataset", "left").withColumn("status", status), ["dataset"], "num_edges")
-    for row in datasets.rows.where("status = 'rejected'").take(_MAX_LOGGED_REJECTIONS):
+    for row in datasets.rows.where("status = 'rejected'").toLocalIterator():
         logger.warning("data set %r is rejected: %s has the line %.200r (%s)", row.dataset, *row.rejection)
     accepted = datasets.attach(parsed.drop("bad_line"), ["dataset"], status="status").where("status = 'ok'")
     return datasets.rows.join(triangle_figures(accepted, methods, ["dataset"]), "dataset", "left").select(
@@ -94,6 +93,12 @@ def dataset_report(lines: DataFrame, methods: Mapping[str, Method], **parameters
     )
 
 
+def set_rejections_aside(report: DataFrame, path: str) -> DataFrame:
+    """Save ``dataset, file_name, line_text, reason`` as the table ``rejections``, and return the rest of the report."""
+    save_table(report.where("status = 'rejected'").select("dataset", "rejection.*"), path, "rejections")
+    return report.drop("rejection")
+
+
 def validate_edge_lines(lines: DataFrame) -> DataFrame:
     """Per ``dataset, file_name``: the lines, the bad ones by reason, the first bad ``line_no``, and ``accepted``."""
     return (

@@ -18,7 +18,7 @@ from trisketch.operators.frequency.sketch import (
     sketch_frequencies,
 )
 from trisketch.operators.ranking import top_k_with_ties
-from trisketch.workspace import materialize
+from trisketch.workspace import materialize, store
 
 
 def roll_up_moments(hourly: CountSketch) -> DataFrame:
@@ -43,12 +43,12 @@ def heavy_changers(daily_freqs: DataFrame, spec: SketchSpec, k: int) -> DataFram
     on_both_days = "stack(2, item_date, freq, 0L, item_date + 1, 0L, freq) AS (item_date, now, was)"
     counts = daily_freqs.selectExpr("item", on_both_days)
     changes = materialize(counts.groupBy("item_date", "item").agg(*sums("now", "was")))
-    # One row per day, so it is small whatever the volume.
-    comparable = changes.groupBy("item_date").agg(*sums("now", "was")).where("now > 0 AND was > 0").select("item_date")
+    days = changes.groupBy("item_date").agg(*sums("now", "was"))
+    comparable = store(days.where("now > 0 AND was > 0").select("item_date"))
     moved = changes.where("now != was").selectExpr("item_date", "item", "now - was AS freq_change")
     largest = (
         top_k_with_ties(moved.withColumn("freq", F.abs("freq_change")), k, ["item_date"])
-        .join(F.broadcast(comparable), "item_date", "left_semi")
+        .join(comparable.for_join(), "item_date", "left_semi")
         .selectExpr("item_date", "item", "freq_rank AS change_rank", "freq_change")
     )
     difference = sketch_frequencies(moved.withColumnRenamed("freq_change", "freq"), spec, ["item_date"])

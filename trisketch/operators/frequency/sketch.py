@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import DEFAULT_PRIME, AffineHashes, HashFamily, MixingHashes
 from trisketch.functions.numeric import exact_square, median_of, normalized_moment, numbers_below, sums, total
 from trisketch.operators.combine import stack, with_every_number, with_overall
+from trisketch.operators.skew import Lookup
 from trisketch.session import broadcast_rows
 from trisketch.validation import require_positive
 
@@ -142,17 +143,20 @@ def merge_sketches(*sketches: CountSketch, keys: Sequence[str] = ()) -> CountSke
 
 
 def estimate_frequencies(sketch: CountSketch, probes: DataFrame) -> DataFrame:
-    """Add ``est_freq`` to distinct rows that hold the sketch's keys and an ``item``. It may be negative.
+    """Add ``est_freq`` to every row that holds the sketch's keys and an ``item``. It may be negative.
 
-    A single sketch of modest size is broadcast, and the probes are answered where they lie.
+    A single sketch of modest size is broadcast, and the probes are answered where they lie. Otherwise each distinct
+    item is answered once, so that a much-requested one overloads no cell.
     """
     spec = sketch.spec
     if sketch.keys or spec.depth * spec.width > broadcast_rows(probes.sparkSession):
-        counters = sketch.cells.select(*sketch.keys, *CELL, "counter")
-        votes = sketch_updates(probes, spec).join(counters, [*sketch.keys, *CELL], "left")
+        question, counters = [*sketch.keys, "item"], sketch.cells.select(*sketch.keys, *CELL, "counter")
+        votes = sketch_updates(probes.groupBy(*question).count(), spec).join(counters, [*sketch.keys, *CELL], "left")
         # One plain aggregate per row stays in generated code, which the built-in median does not.
         by_row = [F.expr(f"max(if(sketch_row = {n}, sign * coalesce(counter, 0), NULL))") for n in range(spec.depth)]
-        return votes.groupBy(*probes.columns).agg(median_of(by_row).alias("est_freq"))
+        answers = votes.groupBy(*question, "count").agg(median_of(by_row).alias("est_freq"))
+        answered = Lookup(answers, question, "count").attach(probes, question, est_freq="est_freq")
+        return answered.select(*probes.columns, "est_freq")
     counters = F.broadcast(sketch.cells.select(F.col("sketch_row") * spec.width + F.col("bucket"), "counter"))
     answered = probes
     for row in range(spec.depth):

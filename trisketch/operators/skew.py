@@ -68,13 +68,14 @@ class Lookup:
     """A table with one row per key, computed once, to be joined to rows in which some keys may dominate.
 
     Column ``weight`` tells how many of those rows carry the key. The table is broadcast if its counted size
-    allows. Otherwise the join is a shuffle, salted if any key is hot.
+    allows. Otherwise the join is a shuffle, salted if any key is hot. ``figures`` are taken as the table is stored.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str], weight: str):
+    def __init__(self, table: DataFrame, key: Sequence[str], weight: str, **figures: str):
         self.key = list(key)
         self.weight = weight
-        self.stored = store(table, heaviest=f"coalesce(max({weight}), 0)", total=f"coalesce(sum({weight}), 0)")
+        figures |= {"heaviest": f"coalesce(max({weight}), 0)", "total": f"coalesce(sum({weight}), 0)"}
+        self.stored = store(table, **figures)
         self.rows = self.stored.rows
         self.is_skewed = self.stored.figures["heaviest"] > shard_rows(table.sparkSession)
 

@@ -1,4 +1,7 @@
-"""The jobs on edge files, run on the files whose lines the table ``edge_lines`` holds."""
+"""The jobs on edge files, run on the files whose lines the table ``edge_lines`` holds.
+
+The triangle jobs save a malformed line of every rejected data set, with its file, in the table ``rejections``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,23 +13,24 @@ from trisketch.sources.tables import read_table
 from trisketch.workspace import output_folder, temporary_folder
 
 
-def triangle_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def triangle_exact_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each data set's number of lines and exact number of triangles. A malformed line rejects the data set."""
-    return count_triangles_in_files(spark, _as_files(spark, data_dir), Mode.EXACT).drop("rejection")
+    report = count_triangles_in_files(spark, _as_files(spark, data_dir), Mode.EXACT)
+    return triangle_files.set_rejections_aside(report, output_folder(spark, output_dir))
 
 
-def triangle_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def triangle_estimate_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each data set's median of four estimates with eight colors, for files too large to count exactly."""
     files = _as_files(spark, data_dir)
     report = count_triangles_in_files(spark, files, Mode.ESTIMATE, colors=8, runs=4, hash_pairs=COLOR_PAIRS)
-    return report.drop("rejection")
+    return triangle_files.set_rejections_aside(report, output_folder(spark, output_dir))
 
 
-def triangle_estimators_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def triangle_estimators_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each data set's estimate by vertex coloring beside its estimate by edge partitioning."""
     files = _as_files(spark, data_dir)
     report = compare_estimators_in_files(spark, files, COLORS, runs=5, hash_pairs=COLOR_PAIRS, seed=SEED)
-    return report.drop("rejection")
+    return triangle_files.set_rejections_aside(report, output_folder(spark, output_dir))
 
 
 def edge_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,9 @@ def read_edges(spark: SparkSession, path: str) -> DataFrame:
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line at ``path`` as ``dataset, file_name, line_text``.
 
-    A single file is a data set of its own. Below a folder, each file belongs to the data set that is named
-    like the folder it lies in. The layout of ``write_edge_files`` gives back the names that were written.
+    A single file is a data set of its own. Below a folder, each subfolder is a data set with all the files in it at
+    any depth, and the files that lie directly in the folder are one named after it. The layout of
+    ``write_edge_files`` gives back the names that were written.
     """
     root = Location(spark, path)
     if root.has_match("dataset=*/file_name=*"):
@@ -28,19 +29,19 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
         line = F.replace("value", F.lit(2 * _BYTE_ORDER_MARK), F.lit(_BYTE_ORDER_MARK))
         return text.select(*(_from_folder_name(name) for name in _NAMES), line.alias("line_text"))
     text = spark.read.schema("value STRING").text(path, recursiveFileLookup=True)
-    dataset = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-1 if root.is_file() else -2))
-    return text.select(dataset.alias("dataset"), "_metadata.file_name", F.col("value").alias("line_text"))
+    # The names along the path, after the URI's scheme and host. The last is that of the file.
+    names = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
+    dataset = -1 if root.is_file() else F.least(F.lit(root.depth() + 1), F.size(names) - 1)
+    return text.select(*(_from_uri(F.element_at(names, n)) for n in (dataset, -1)), "value").toDF(*_NAMES, "line_text")
 
 
 def write_edge_files(lines: DataFrame, path: str) -> None:
-    """Lay ``dataset, file_name, line_no, line_text`` out as text at a new path, one folder per data set.
+    """Lay ``dataset, file_name, line_text`` out as text at a new path, one folder per data set.
 
-    A file becomes a subfolder of parts in line order, so that many tasks can write a large one.
+    A file becomes a subfolder of parts. Each task writes the lines that it reads, so their order is not kept.
     """
     (
-        lines.repartitionByRange(*_NAMES, "line_no")
-        .withColumns({name: _to_folder_name(name) for name in _NAMES})
-        .sortWithinPartitions(*_NAMES, "line_no")
+        lines.withColumns({name: _to_folder_name(name) for name in _NAMES})
         .select(*_NAMES, F.replace("line_text", F.lit(_BYTE_ORDER_MARK), F.lit(2 * _BYTE_ORDER_MARK)).alias("value"))
         .write.partitionBy(*_NAMES)
         .text(path)
@@ -54,3 +55,8 @@ def _to_folder_name(column: str) -> Column:
 
 def _from_folder_name(column: str) -> Column:
     return F.coalesce(F.url_decode(column), F.lit("")).alias(column)
+
+
+def _from_uri(name: Column) -> Column:
+    """Unlike in a form, a plus sign in a path stands for itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -23,6 +23,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._handle)
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._system.makeQualified(self._handle).depth()
+
     def size(self) -> int:
         """The number of bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._handle).getLength()
@@ -44,7 +48,10 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or none. An existing file is never replaced."""
+        """Create this file so that readers see all of it or none. An existing file is never replaced.
+
+        Telling a second writer from the first takes an atomic rename, which object stores do not offer.
+        """
         pending = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending._handle, False)
         try:
@@ -54,12 +61,6 @@ class Location:
         if self.exists() or not self._system.rename(pending._handle, self._handle):
             raise FileExistsError(f"{self.path} was written by another job")
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the modification time, and fail on a file system that ignores the request."""
-        self._system.setTimes(self._handle, epoch_millis, -1)
-        if self._system.getFileStatus(self._handle).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self.path} does not keep modification times")
-
 
 class TemporaryFolder(Location):
     """A folder with a fresh random name. It goes when it is discarded or the application ends."""
