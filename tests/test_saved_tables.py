@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import mixed_graph
-from tests.helpers import LONG_MAX, LONG_MIN, assert_rows, edge_frame, frame, item_frame
+from tests.helpers import LONG_MAX, LONG_MIN, assert_rows, deliver_table, edge_frame, frame, item_frame
 from trisketch.jobs.upserts import EdgeTable, HistogramTable, VertexTriangleTable, split_loads
+from trisketch.plans.line_streams import histogram_upsert
 from trisketch.sources import table_store
 from trisketch.sources.table_store import SettingsMismatch, TableStore
 from trisketch.sources.tables import SCHEMAS
@@ -96,3 +97,50 @@ def test_refreshed_triangle_counts_equal_a_fresh_count(spark, both_paths, tmp_pa
 def test_loads_cover_a_backlog_exactly(spark):
     loads = split_loads(item_frame(spark, [LONG_MIN, -1, 0, 0, LONG_MAX]), F.col("item"), loads=2)
     assert [sorted(row.item for row in load.collect()) for load in loads.values()] == [[LONG_MIN, -1], [0, 0, LONG_MAX]]
+
+
+def test_a_histogram_upsert_equals_a_fresh_run_however_it_is_stopped_cut_or_extended(spark, tmp_path, monkeypatch):
+    deliver_table(tmp_path, "stream_items", [(0, "feed", 0, item, None, MONDAY) for item in (1, 1, 2, None)])
+    deliver_table(tmp_path, "stream_lines", [(n, n % 2, n // 2, text) for n, text in enumerate("2333x323")])
+    expected, add_batches = [(1, 2, 0, 2, "unchanged"), (2, 1, 2, 3, "updated")], HistogramTable.add_batches
+
+    def run(loads):
+        return histogram_upsert(spark, str(tmp_path), str(tmp_path / "state"), loads)
+
+    def add_and_stop(*arguments):
+        add_batches(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(HistogramTable, "add_batches", add_and_stop)
+        run(loads=2)
+    for loads in (3, 2):
+        assert_rows(run(loads), [*expected, (3, 0, 5, 5, "inserted")])
+    deliver_table(tmp_path, "stream_lines", [(8, 0, 4, "3")])
+    assert_rows(run(loads=2), [*expected, (3, 0, 6, 6, "inserted")])
+
+
+def folders_read(rows):
+    return len({name.rpartition("/")[0] for name in rows.inputFiles()})
+
+
+def test_two_hundred_appends_leave_a_few_folders(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    for number in range(200):
+        with store.commit() as tables:
+            tables.append("numbers", spark.range(number, number + 1, numPartitions=1))
+    assert folders_read(store.read("numbers")) <= 10
+    assert_rows(store.read("numbers"), [(number,) for number in range(200)])
+
+
+def test_small_upserts_and_removals_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    store, schema = TableStore(spark, tmp_path), "id BIGINT, value BIGINT"
+    with store.commit() as tables:
+        large = tables.replace("values", spark.range(100_000).selectExpr("id", "xxhash64(id) AS value")).inputFiles()
+    for turn in range(20):
+        with store.commit() as tables:
+            removed = frame(spark, [(turn % 5, 0), ((turn + 1) % 5, 0)], schema)
+            tables.upsert("values", frame(spark, [(turn % 5, turn)], schema), ["id"], instead_of=removed)
+    values = store.read("values")
+    assert set(large) < set(values.inputFiles()) and folders_read(values) <= 10
+    assert_rows(values.where("id < 5"), [(1, 16), (2, 17), (3, 18), (4, 19)])

@@ -6,7 +6,17 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.helpers import QUERIES, STATEMENTS, assert_matches_sql, assert_rows, deliver, deliver_table, run_sql
+from tests import brute_force
+from tests.helpers import (
+    QUERIES,
+    STATEMENTS,
+    assert_matches_sql,
+    assert_rows,
+    deliver,
+    deliver_table,
+    edge_frame,
+    run_sql,
+)
 from tests.odd_tables import write_odd_tables
 from trisketch.operators.frequency.sketch import SketchSpec
 from trisketch.operators.frequency.windows import SkewRule
@@ -15,6 +25,7 @@ from trisketch.sources.sketches import load_sketch
 from trisketch.sources.streams import parquet_stream
 from trisketch.sources.table_store import TableStore
 from trisketch.streaming import hourly, summaries
+from trisketch.streaming.growing_graph import follow_triangle_count
 
 NOON = datetime(2025, 3, 3, 12)
 TIMED = "item BIGINT, emitted_at TIMESTAMP_NTZ"
@@ -147,3 +158,22 @@ def test_sketched_moments_merge_across_restarts_in_fixed_state(spark, tmp_path):
     assert report.distinct_est == pytest.approx(len(seen), rel=0.05)
     assert report.f2_est == pytest.approx(sum(freq**2 for freq in seen.values()), rel=0.1)
     assert TableStore(spark, tmp_path / "state").read("cells").count() <= 5 * 1024
+
+
+def test_triangles_of_batches_out_of_order_match_brute_force(spark, both_paths, tmp_path):
+    draw, edges = random.Random(2), brute_force.mixed_graph(2)
+    base, arrivals = edges[:150], [(*edge, NOON + timedelta(days=draw.randrange(3))) for edge in edges[100:] * 2]
+    latest_first = sorted(arrivals, key=lambda row: row[2], reverse=True)
+    schema = "src BIGINT, dst BIGINT, received_at TIMESTAMP_NTZ"
+    for start in range(0, len(arrivals), 200):
+        deliver(tmp_path / "in", latest_first[start : start + 200], schema)
+    stream = parquet_stream(spark, str(tmp_path / "in"), schema, files_per_batch=1)
+    growth = follow_triangle_count(edge_frame(spark, base), stream, tmp_path / "state")
+    graphs = {day.date(): base + [row[:2] for row in arrivals if row[2] <= day] for day in {row[2] for row in arrivals}}
+    expected = [(day, len(brute_force.triangles(graph))) for day, graph in graphs.items()]
+    assert_rows(growth.select("arrival_date", "total_triangles"), expected)
+
+
+def test_deduplication_publishes_counts_and_no_second_copy_of_the_messages(resumed):
+    _, _, state = resumed("stream_deduplicated_frequencies")
+    assert {path.name for path in state.iterdir()} == {"_commits", "_progress", "histogram"}

@@ -22,9 +22,10 @@ def hour_number(timestamp: str) -> Column:
     return F.expr(f"unix_date(date(`{timestamp}`)) * 24 + hour(`{timestamp}`)")
 
 
-def hour_start(hour: str, plus_minutes: int = 0) -> Column:
-    """The first instant of an ``hour_number``."""
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, `{hour}`, {plus_minutes:d})")
+def hour_start(hour: str | int, plus_minutes: int = 0) -> Column:
+    """The first instant of an ``hour_number``, given as a column or a constant."""
+    hours = f"`{hour}`" if isinstance(hour, str) else hour
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, {hours}, {plus_minutes:d})")
 
 
 def first_hour_of(grain: str, hour: str) -> Column:

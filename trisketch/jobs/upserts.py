@@ -3,6 +3,7 @@
 Each load is one commit, so a load that stops midway has no effect and can simply be run again.
 """
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,10 @@ from trisketch.operators.combine import stack
 from trisketch.operators.frequency.histogram import item_frequencies, merge_frequencies
 from trisketch.operators.graph.clustering import triangles_per_vertex
 from trisketch.operators.graph.edges import EDGE, simple_edges
-from trisketch.operators.graph.incremental import edges_near, triangles_with_marks
+from trisketch.operators.graph.incremental import triangles_with_marks
 from trisketch.operators.graph.triangles import orient
-from trisketch.sources.table_store import Snapshot, TableStore
+from trisketch.operators.skew import hot_keys, salted_join
+from trisketch.sources.table_store import Draft, Snapshot, TableStore
 from trisketch.validation import require_positive
 from trisketch.workspace import Stored, materialize, store
 
@@ -63,15 +65,36 @@ class HistogramTable:
     def read(self) -> DataFrame:
         return self._store.read("histogram")
 
+    def start_with(self, items: DataFrame) -> DataFrame:
+        """Count in the starting items unless that has been done, and return their histogram as it was saved."""
+        if not self._store.snapshot().has_table("start"):
+            with self._store.commit() as tables:
+                self._merge(tables, tables.replace("start", item_frequencies(items)))
+        return self._store.read("start")
+
     def add(self, items: DataFrame, load: str) -> None:
         """Count the items in, unless a load of this name has been added before."""
-        if self._store.snapshot().has_load(load):
-            return
-        changed = item_frequencies(items)
-        with self._store.commit(load) as tables:
-            if tables.has_table("histogram"):
-                changed = merge_frequencies(_with_saved_matches(tables, "histogram", store(changed), ("item",)))
-            tables.upsert("histogram", changed, ["item"])
+        if not self._store.snapshot().has_load(load):
+            with self._store.commit(load) as tables:
+                self._merge(tables, item_frequencies(items))
+
+    def add_batches(self, items: DataFrame, batch: Sequence[str]) -> None:
+        """Count in whole batches, which the non-null columns ``batch`` identify, except those added before.
+
+        The batches are committed with the histogram, so it does not matter how a backlog is cut into loads.
+        """
+        with self._store.commit() as tables:
+            freqs = item_frequencies(items, batch)
+            if tables.has_table("batches"):
+                done, large = store(tables.read("batches")), hot_keys(freqs, batch)
+                freqs = salted_join(freqs, done.rows, batch, "left_anti", hot_left=large, right_size=done.size)
+            freqs = materialize(freqs)
+            tables.append("batches", freqs.select(*batch).distinct())
+            self._merge(tables, merge_frequencies(freqs))
+
+    @staticmethod
+    def _merge(tables: Draft, freqs: DataFrame) -> None:
+        add_to_table(tables, "histogram", freqs, ["item"])
 
 
 class VertexTriangleTable:
@@ -86,7 +109,7 @@ class VertexTriangleTable:
     def add_edges(self, edges: DataFrame) -> DataFrame:
         """Add edges to the graph, and return ``vertex, triangles_before, triangles_after`` where the count rose.
 
-        After the first load, triangles are searched only around the edges that arrive.
+        After the first load, only the triangles of edges that are new are formed.
         """
         with self._store.commit() as tables:
             if not tables.has_table("edges"):
@@ -95,9 +118,10 @@ class VertexTriangleTable:
                 counts = tables.replace("vertex_triangles", triangles_per_vertex(graph.triangles()))
                 return counts.selectExpr("vertex", "0L AS triangles_before", "triangles AS triangles_after")
             arrived = store(simple_edges(edges))
-            nearby = edges_near(tables.read("edges"), arrived)
-            new = store(arrived.rows.join(nearby.join(arrived.for_join(), list(EDGE)), list(EDGE), "left_anti"))
-            closed = triangles_with_marks(nearby.unionByName(new.rows), new)
+            saved = tables.read("edges")
+            known = saved.join(arrived.for_join(), list(EDGE), "left_semi")
+            new = store(arrived.rows.join(known, list(EDGE), "left_anti"))
+            closed = triangles_with_marks(saved, new)
             gains = store(triangles_per_vertex(closed).withColumnRenamed("triangles", "gained"))
             changes = materialize(
                 _with_saved_matches(tables, "vertex_triangles", gains, ("vertex",))
@@ -110,6 +134,14 @@ class VertexTriangleTable:
             return changes
 
 
+def add_to_table(tables: Draft, name: str, amounts: DataFrame, key: Sequence[str]) -> None:
+    """Add ``amounts``, one row per key, to the numbers in a table. Only the rows of those keys are written."""
+    if tables.has_table(name):
+        figures = sums(*(column for column in amounts.columns if column not in key))
+        amounts = _with_saved_matches(tables, name, store(amounts), key).groupBy(*key).agg(*figures)
+    tables.upsert(name, amounts, key)
+
+
 def split_loads(rows: DataFrame, position: Column, loads: int = 2) -> dict[str, DataFrame]:
     """Cut a backlog into loads that each cover an equal stretch of a non-null integer, such as a day or batch number.
 
@@ -121,6 +153,6 @@ def split_loads(rows: DataFrame, position: Column, loads: int = 2) -> dict[str,
     return {f"{lo} to {hi - 1}": rows.where(position.between(lo, hi - 1)) for lo, hi in pairwise(cuts) if lo < hi}
 
 
-def _with_saved_matches(tables: Snapshot, name: str, load: Stored, key: tuple[str, ...]) -> DataFrame:
+def _with_saved_matches(tables: Snapshot, name: str, load: Stored, key: Sequence[str]) -> DataFrame:
     """The rows of a load, and those of the saved table that have the key of one of them."""
     return stack([load.rows, tables.read(name).join(load.for_join().select(*key), list(key), "left_semi")])

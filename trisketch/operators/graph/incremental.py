@@ -1,50 +1,33 @@
 """Finding the triangles that a batch of edges bears on, without searching the whole graph again."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.operators.graph.edges import EDGE, ends
-from trisketch.operators.graph.mesh import SIDES
-from trisketch.operators.graph.triangles import CORNERS, list_triangles
+from trisketch.operators.combine import stack
+from trisketch.operators.graph.edges import EDGE, both_ways, ends
+from trisketch.operators.graph.neighbors import common_neighbors
+from trisketch.operators.graph.triangles import sorted_corners
 from trisketch.operators.skew import hot_keys, salted_join
 from trisketch.workspace import Stored, materialize
 
 
-def edges_near(edges: DataFrame, batch: Stored) -> DataFrame:
-    """At least the edges that share an end with the batch, which are all that can form a triangle with it.
-
-    When the batch is small enough to broadcast, the other edges are dropped during the scan. Later shuffles
-    then grow with the neighborhoods in question and not with the graph.
-    """
-    if not batch.fits_broadcast:
-        return edges
-    wanted = F.broadcast(ends(batch.rows).distinct().withColumn("wanted", F.lit(True)))
-    return materialize(
-        edges.join(wanted.toDF("src", "src_wanted"), "src", "left")
-        .join(wanted.toDF("dst", "dst_wanted"), "dst", "left")
-        .where("src_wanted OR dst_wanted")
-        .select(*edges.columns)
-    )
-
-
 def triangles_with_marks(edges: DataFrame, marks: Stored, keys: Sequence[str] = ()) -> DataFrame:
-    """The triangles of ``edges`` that have a side among the simple edges ``marks``, each once.
+    """The triangles that have a side among the ``marks``, each once, as ``keys, v1, v2, v3``.
 
-    Every further column of the marks comes back with its greatest value over the triangle's marked sides.
+    Both tables hold simple edges, and a mark is added to ``edges`` or replaces its row there. Every further column of
+    the marks comes back with its greatest value over the triangle's sides. The search starts from each mark's end of
+    lower degree, so it forms no other triangle, and a mark at a hub costs only the degree of its other end.
     """
-    columns = [column for column in marks.rows.columns if column not in (*keys, *EDGE)]
-    triangles = list_triangles(edges, keys)
-    if not marks.fits_broadcast:
-        # They are also read to find the edges that lie in very many.
-        triangles = materialize(triangles)
-    marked = triangles
-    for side, corners in zip(SIDES, combinations(CORNERS, 2)):
-        on = [*corners, *keys]
-        names = [*on, *(f"{side}_{column}" for column in columns), side]
-        table = marks.rows.selectExpr(*EDGE, *keys, *columns, "true").toDF(*names)
-        marked = salted_join(marked, table, on, "left", hot_left=hot_keys(triangles, on), right_size=marks.size)
-    greatest = (F.greatest(*(f"{side}_{column}" for side in SIDES)).alias(column) for column in columns)
-    return marked.where(" OR ".join(SIDES)).select(*keys, *CORNERS, *greatest)
+    key = [*keys, *EDGE]
+    columns = [column for column in marks.rows.columns if column not in key]
+    unmarked = edges.join(marks.for_join().select(*key), key, "left_anti").withColumn("marked", F.lit(False))
+    arcs = both_ways(stack([unmarked, marks.rows.withColumn("marked", F.lit(True))]))
+    wanted, hubs = ends(marks.rows).distinct(), hot_keys(arcs, ["vertex"])
+    nearby = materialize(salted_join(arcs, wanted, ["vertex"], "left_semi", hot_left=hubs, right_size=2 * marks.size))
+    # Of a triangle's marked sides, the one opposite the greatest vertex reports it.
+    is_reporter = "(neighbor > dst OR NOT src_marked) AND (neighbor > src OR NOT dst_marked)"
+    greatest = (F.greatest(column, f"src_{column}", f"dst_{column}").alias(column) for column in columns)
+    closed = common_neighbors(marks.rows, nearby, keys=keys).where(is_reporter)
+    return closed.select(*keys, *sorted_corners(*EDGE, "neighbor"), *greatest)

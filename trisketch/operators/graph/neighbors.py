@@ -1,5 +1,7 @@
 """Common neighbors of chosen pairs of vertices: the triangles that an edge between them would close."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,25 +18,34 @@ def degree_lookup(arcs: DataFrame, pairs: DataFrame) -> Lookup:
     return Lookup(mentions.groupBy("vertex").agg(*sums("degree"), F.count("*").alias("rows")), ["vertex"], "rows")
 
 
-def common_neighbors(pairs: DataFrame, arcs: DataFrame, degrees: Lookup | None = None) -> DataFrame:
-    """``src, dst, neighbor``: each of the distinct pairs once for every neighbor to which both its ends have an arc.
+def common_neighbors(
+    pairs: DataFrame, arcs: DataFrame, degrees: Lookup | None = None, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Each of the distinct pairs ``keys, src, dst`` once for every ``neighbor`` to which both its ends have an arc.
 
-    ``arcs`` holds distinct ``vertex, neighbor``. Only the end with fewer arcs is expanded, and each of its neighbors
-    is looked up at the other end, so pairing a vertex with a hub costs no more than the vertex's own degree.
+    ``arcs`` holds distinct ``keys, vertex, neighbor``, and any other column of it is added as ``src_<column>`` and
+    ``dst_<column>``. Only the end with fewer arcs is expanded, and each of its neighbors is looked up at the other
+    end, so pairing a vertex with a hub costs no more than the vertex's own degree.
     """
     degrees = degrees or degree_lookup(arcs, pairs)
     size = degrees.stored.figures["total"]
+    carried = [column for column in arcs.columns if column not in (*keys, "vertex", "neighbor")]
     connected = degrees.attach_to_ends(pairs, "degree").where("least(src_degree, dst_degree) > 0")
     sided = connected.selectExpr(
-        *EDGE, "if(src_degree <= dst_degree, src, dst) AS light", "if(src_degree <= dst_degree, dst, src) AS heavy"
+        *pairs.columns,
+        "if(src_degree <= dst_degree, src, dst) AS light",
+        "if(src_degree <= dst_degree, dst, src) AS heavy",
+    )
+    from_light, from_heavy = (
+        arcs.withColumnsRenamed({"vertex": end, **{column: f"{end}_{column}" for column in carried}})
+        for end in ("light", "heavy")
     )
-    from_light, from_heavy = (arcs.withColumnRenamed("vertex", end) for end in ("light", "heavy"))
-    many_pairs, many_arcs = (degrees.hot_keys_among(rows, ["light"]) for rows in (sided, from_light))
-    paths = salted_join(sided, from_light, ["light"], hot_left=many_pairs, hot_right=many_arcs, right_size=size)
-    closing = ["heavy", "neighbor"]
-    many_paths = degrees.hot_keys_among(paths, closing)
-    closed = salted_join(paths, from_heavy, closing, "left_semi", hot_left=many_paths, right_size=size)
-    return closed.select(*EDGE, "neighbor")
+    opening, closing = ["light", *keys], ["heavy", "neighbor", *keys]
+    many_pairs, many_arcs = (degrees.hot_keys_among(rows, opening) for rows in (sided, from_light))
+    paths = salted_join(sided, from_light, opening, hot_left=many_pairs, hot_right=many_arcs, right_size=size)
+    closed = salted_join(paths, from_heavy, closing, hot_left=degrees.hot_keys_among(paths, closing), right_size=size)
+    by_end = (f"if({end} = light, light_{c}, heavy_{c}) AS {end}_{c}" for c in carried for end in EDGE)
+    return closed.selectExpr(*pairs.columns, "neighbor", *by_end)
 
 
 def pair_closure(edges: DataFrame, proposals: DataFrame) -> DataFrame:

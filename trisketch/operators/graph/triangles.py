@@ -8,7 +8,7 @@ A triangle is found once: as a common neighbor ahead of its two lower-ranked ver
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import sums, total
@@ -59,23 +59,18 @@ class OrientedGraph:
             .where("position + 1 < size(ahead)")
             .selectExpr(*self.keys, "vertex AS src", "dst", "slice(ahead, position + 2, size(ahead)) AS candidates")
         )
-        matched = self.with_ahead_of_dst(probes)
+        matched = self.with_ahead_of(probes, "dst")
         return matched.selectExpr(*self.keys, *EDGE, "array_intersect(ahead, candidates) AS apexes")
 
-    def with_ahead_of_dst(self, rows: DataFrame) -> DataFrame:
-        """Join rows to the list ``ahead`` of their vertex ``dst``, dropping those for which it is empty."""
-        lists, on = self.adjacency.withColumnRenamed("vertex", "dst"), ["dst", *self.keys]
+    def with_ahead_of(self, rows: DataFrame, vertex: str) -> DataFrame:
+        """Join rows to the list ``ahead`` of one of their vertices, dropping those for which it is empty."""
+        lists, on = self.adjacency.withColumnRenamed("vertex", vertex), [vertex, *self.keys]
         return salted_join(rows, lists, on, hot_left=self.ranks.hot_keys_among(rows, on), right_size=self.size_in_rows)
 
     def triangles(self) -> DataFrame:
         """Every triangle once, as ``keys, v1, v2, v3`` with ``v1 < v2 < v3``."""
         unpacked = self.fans().selectExpr("*", "explode(apexes) AS apex")
-        return unpacked.selectExpr(
-            *self.keys,
-            "least(src, dst, apex) AS v1",
-            "greatest(least(src, dst), least(greatest(src, dst), apex)) AS v2",
-            "greatest(src, dst, apex) AS v3",
-        )
+        return unpacked.select(*self.keys, *sorted_corners(*EDGE, "apex"))
 
     def counts(self) -> DataFrame:
         """``keys, simple_edges, triangles`` for each graph."""
@@ -84,6 +79,12 @@ class OrientedGraph:
         return stack([edges, triangles]).groupBy(*self.keys).agg(*sums("simple_edges", "triangles"))
 
 
+def sorted_corners(a: str, b: str, c: str) -> list[Column]:
+    """Three vertex columns in ascending order, as ``v1, v2, v3``."""
+    middle = F.expr(f"greatest(least({a}, {b}), least(greatest({a}, {b}), {c})) AS v2")
+    return [F.expr(f"least({a}, {b}, {c}) AS v1"), middle, F.expr(f"greatest({a}, {b}, {c}) AS v3")]
+
+
 def orient(edges: DataFrame, keys: Sequence[str] = ()) -> OrientedGraph:
     """Prepare a raw edge list, or one for each value of the non-null ``keys``, for finding triangles.
 

@@ -23,6 +23,10 @@ from trisketch.sources.location import Location
 # The cost of rewriting then stays in proportion to the changes, however large the table grows.
 REWRITE_AFTER_UPSERTS = 8
 REWRITE_AT_SHARE = 0.25
+# Beyond this many appends or upserts, the latest and smallest are folded into one folder, in files of about this size.
+FOLD_AFTER_FOLDERS = 8
+_FILE_BYTES = 128 * 2**20
+# Upserts are numbered in steps of two: an even turn removes its keys, and the odd one after it sets rows.
 _TURN = "_turn"
 
 
@@ -61,9 +65,9 @@ class Snapshot:
         base = self._scan(name, table["folders"])
         if not table["upserts"]:
             return base
-        upserts, key = self._scan(name, table["upserts"], StructField(_TURN, IntegerType())), table["key"]
-        latest = upserts.groupBy(*key).agg(*(F.max_by(c, _TURN).alias(c) for c in base.columns if c not in key))
-        return base.join(upserts, key, "left_anti").unionByName(latest).select(*base.columns)
+        upserts = self._scan(name, table["upserts"], StructField(_TURN, IntegerType()))
+        current = _latest(upserts, table["key"]).where(F.col(_TURN) % 2 == 1).drop(_TURN)
+        return base.join(upserts, table["key"], "left_anti").unionByName(current).select(*base.columns)
 
     def with_saved(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with the rows of a table, which need not exist yet."""
@@ -94,32 +98,48 @@ class Draft(Snapshot):
         """Add ``rows`` to a table, and return them as written."""
         if not self.has_table(name):
             return self.replace(name, rows)
+        self._fold(name, self._tables[name]["folders"], lambda folders: self._scan(name, folders))
         written = self._write(name, rows)
         self._tables[name]["folders"] |= written
         return self._scan(name, written)
 
-    def in_parallel(self, write: Callable[[str, DataFrame], object], **tables: DataFrame) -> None:
+    def in_parallel(self, write: Callable[[str, DataFrame], DataFrame], **tables: DataFrame) -> dict[str, DataFrame]:
         """Apply ``append`` or ``replace`` to several tables at once, so that their Spark jobs overlap."""
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [
                 pool.submit(inheritable_thread_target(rows.sparkSession)(write), name, rows)
                 for name, rows in tables.items()
             ]
-        for finished in writes:
-            finished.result()
+        return {name: finished.result() for name, finished in zip(tables, writes)}
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or update ``rows``, one per key. Only they are written; reading lays them over the rest."""
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], instead_of: DataFrame | None = None) -> None:
+        """Insert or update ``rows``, one per key, after removing the rows ``instead_of``.
+
+        Only these changes are written; reading lays them over the rest.
+        """
         if not self.has_table(name):
             self.replace(name, rows)
             return
-        table = self._tables[name]
-        table["key"] = list(key)
-        table["upserts"] |= self._write(name, rows.withColumn(_TURN, F.lit(len(table["upserts"]))))
+        table, turn = self._tables[name], StructField(_TURN, IntegerType())
+        table.update(key=list(key), turns=table.get("turns", 0) + 1)
+        changes = rows.withColumn(_TURN, F.lit(2 * table["turns"] + 1))
+        if instead_of is not None:
+            changes = changes.unionByName(instead_of.withColumn(_TURN, F.lit(2 * table["turns"])))
+        self._fold(name, table["upserts"], lambda folders: _latest(self._scan(name, folders, turn), key))
+        table["upserts"] |= self._write(name, changes)
         pending, settled = sum(table["upserts"].values()), sum(table["folders"].values())
-        if len(table["upserts"]) >= REWRITE_AFTER_UPSERTS and pending >= REWRITE_AT_SHARE * settled:
+        if table["turns"] >= REWRITE_AFTER_UPSERTS and pending >= REWRITE_AT_SHARE * settled:
             self.replace(name, self.read(name))
 
+    def _fold(self, name: str, folders: dict[str, int], read: Callable[[Iterable[str]], DataFrame]) -> None:
+        """A folder is rewritten only with at least as many newer bytes, so a row is rewritten O(log n) times."""
+        if len(folders) < FOLD_AFTER_FOLDERS:
+            return
+        sizes = list(folders.values())
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes))
+        if folded := {folder: folders.pop(folder) for folder in list(folders)[first:]}:
+            folders |= self._write(name, read(folded).coalesce(1 + sum(folded.values()) // _FILE_BYTES))
+
     def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
         """Write a new subfolder, and return its name with its size in bytes."""
         folder = uuid.uuid4().hex
@@ -181,3 +201,7 @@ def save_table(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Make ``rows`` the table ``name`` of the store at ``path``, and return them as written."""
     with TableStore(rows.sparkSession, path).commit() as tables:
         return tables.replace(name, rows)
+
+
+def _latest(upserts: DataFrame, key: Sequence[str]) -> DataFrame:
+    return upserts.groupBy(*key).agg(*(F.max_by(c, _TURN).alias(c) for c in upserts.columns if c not in key))

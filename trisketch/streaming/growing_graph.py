@@ -1,8 +1,8 @@
 """The triangles of a graph that grows by a stream of edges, by date of arrival.
 
 An edge belongs to the day on which it was first received, and a triangle to the day of its last edge. A
-micro-batch searches only around its own edges. It may add triangles or move them to an earlier day, so the
-answer is the same in whatever order the arrivals are read.
+micro-batch forms only the triangles of the edges that it adds or dates earlier. It may add triangles or move them
+to an earlier day, so the answer is the same in whatever order the arrivals are read.
 """
 
 from dataclasses import asdict
@@ -15,7 +15,7 @@ from trisketch.functions.numeric import numbers_below, sums
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, simple_edges
 from trisketch.operators.graph.estimators import ByColor, Exact, Method, spread_of
-from trisketch.operators.graph.incremental import edges_near, triangles_with_marks
+from trisketch.operators.graph.incremental import triangles_with_marks
 from trisketch.operators.graph.triangles import orient
 from trisketch.sources.table_store import Draft, TableStore
 from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
@@ -65,16 +65,14 @@ def _grow(batch: DataFrame, method: Method, tables: Draft) -> None:
     """Merge a micro-batch into the table ``edges``, and move the daily counts in the table ``growth`` to match."""
     key = ["subgraph", *EDGE]
     arrived = store(simple_edges(method.select(batch), ["subgraph"], day=F.min("day")))
-    nearby = edges_near(tables.read("edges"), arrived).withColumn("was", F.col("day"))
-    # An edge of the starting graph dates no triangle, so it matters here only if it arrives again.
-    known = [nearby.where(F.col("day") != _ALWAYS), nearby.join(arrived.for_join(), key, "left_semi")]
-    sightings = stack([arrived.rows.withColumn("was", F.lit(_NEVER)), *known])
-    dated = store(simple_edges(sightings, ["subgraph"], day=F.min("day"), was=F.min("was")))
-    triangles = triangles_with_marks(stack([nearby, arrived.rows]), dated, ["subgraph"])
+    saved = tables.read("edges").withColumn("was", F.col("day"))
+    sightings = stack([arrived.rows.withColumn("was", F.lit(_NEVER)), saved.join(arrived.for_join(), key, "left_semi")])
+    dated = store(simple_edges(sightings, ["subgraph"], day=F.min("day"), was=F.min("was")).where("day < was"))
+    triangles = triangles_with_marks(saved, dated, ["subgraph"])
     days = batch.select("day").distinct().withColumn("subgraph", numbers_below(method.subgraphs))
     changes = stack([tables.read("growth"), days, _moves(dated.rows, "edges"), _moves(triangles, "triangles")])
     tables.replace("growth", changes.groupBy("subgraph", "day").agg(*sums("edges", "triangles")))
-    tables.upsert("edges", dated.rows.where("day < was").select(*key, "day"), key)
+    tables.upsert("edges", dated.rows.select(*key, "day"), key)
 
 
 def _moves(rows: DataFrame, tally: str) -> DataFrame:

@@ -51,7 +51,10 @@ def follow_sliding_top_items(
     """Report the top ``k`` items of the windows of ``window_hours`` that start at every full hour."""
     require_positive(window_hours=window_hours, k=k)
     report = _HourlyReport(
-        lambda freqs: sliding_top_items(freqs, window_hours, k), period="window_start", reads=range(window_hours)
+        lambda freqs: sliding_top_items(freqs, window_hours, k),
+        period="window_start",
+        reads=range(window_hours),
+        within_period=["item"],
     )
     return report.follow(items, TableStore(items.sparkSession, path, {"window_hours": window_hours, "k": k}), schedule)
 
@@ -66,12 +69,16 @@ def follow_skew_alerts(
 
 @dataclass(frozen=True)
 class _HourlyReport:
-    """A report made from hourly histograms. Its rows for one ``period`` read the hours at the offsets ``reads``."""
+    """A report made from hourly histograms.
+
+    Its rows for one ``period`` read the hours at the offsets ``reads``, and differ in the columns ``within_period``.
+    """
 
     compute: Callable[[DataFrame], DataFrame]
     keys: Sequence[str] = ()
     period: str = "hour_start"
     reads: range = range(1)
+    within_period: Sequence[str] = ()
 
     def follow(self, items: DataFrame, state: TableStore, schedule: Schedule) -> Snapshot:
         hour = [*self.keys, "hour"]
@@ -83,19 +90,23 @@ class _HourlyReport:
 
     def update(self, freqs: DataFrame, tables: Draft) -> None:
         """Save the histograms of a micro-batch, and bring the report up to date."""
-        arrived = tables.append("histograms", freqs)
+        arrived = tables.append("histograms", freqs.sortWithinPartitions("hour"))
         if not tables.has_table("report"):
             tables.replace("report", self.compute(arrived))
             return
         hour, period = [*self.keys, "hour"], [*self.keys, self.period]
         stale = store(self._shift(arrived.select(*hour).distinct(), range(-self.reads[-1], 1 - self.reads[0])))
-        needed = store(self._shift(stale.rows, self.reads), since="min(hour)")
-        # A plain lower bound lets the scan skip the files of older micro-batches.
-        recent = tables.read("histograms").where(F.col("hour") >= needed.figures["since"])
-        recomputed = self.compute(recent.join(needed.for_join(), hour, "left_semi"))
+        needed = store(self._shift(stale.rows, self.reads), since="min(hour)", until="max(hour)")
+        # Plain bounds reach the scans, which then skip the row groups and pages of all other hours.
+        bounds = [needed.figures[end] or 0 for end in ("since", "until")]
+        recent = tables.read("histograms").where(F.col("hour").between(*bounds))
+        published = tables.read("report").where(F.col(self.period).between(*map(hour_start, bounds)))
         periods = stale.for_join().select(*self.keys, hour_start("hour").alias(self.period))
-        kept = tables.read("report").join(periods, period, "left_anti")
-        tables.replace("report", kept.unionByName(recomputed.join(periods, period, "left_semi")))
+        recomputed, outdated = (
+            rows.join(periods, period, "left_semi")
+            for rows in (self.compute(recent.join(needed.for_join(), hour, "left_semi")), published)
+        )
+        tables.upsert("report", recomputed, [*period, *self.within_period], instead_of=outdated)
 
     def _shift(self, hours: DataFrame, offsets: range) -> DataFrame:
         return hours.select(*self.keys, shifted("hour", offsets).alias("hour")).distinct()

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import sums
+from trisketch.jobs.upserts import add_to_table
+from trisketch.operators.combine import stack
 from trisketch.operators.frequency.histogram import ItemRange, item_counts, item_frequencies
 from trisketch.operators.frequency.sketch import CELL, CountSketch, SketchSpec, build_sketch
 from trisketch.sources.table_store import Draft, TableStore
@@ -50,14 +52,20 @@ def running_sketch(
 def deduplicated_frequencies(messages: DataFrame, path: str, schedule: Schedule = CATCH_UP) -> DataFrame:
     """``item, freq, deliveries``, where ``freq`` counts each message once however often it is delivered.
 
-    A message is a pair ``message_id, item``. It may come again at any time, so the table ``messages`` keeps them
-    all. Counting them, unlike dropping duplicates, combines a flood of copies before the shuffle.
+    A message is a pair ``message_id, item``. It may come again at any time, so Spark's state keeps them all. Only the
+    items that a micro-batch changes are written to the table ``histogram``.
     """
-    key = ["message_id", "item"]
-    counted = messages.where(F.isnotnull("item")).groupBy(*key).agg(F.count("*").alias("deliveries"))
+    messages = messages.where(F.isnotnull("item")).selectExpr("message_id", "item", "current_timestamp() AS batch")
+    # In a stream the current time is that of the micro-batch, so a message is new if it has been seen at only one.
+    # Unlike dropping duplicates, this aggregate combines a flood of copies before the shuffle.
+    sightings = messages.groupBy("message_id", "item").agg(F.expr("bigint(min(batch) = max(batch)) AS freq"))
+    changes = stack([sightings, messages.selectExpr("item", "1L AS deliveries")])
+
+    def apply_batch(batch: DataFrame, tables: Draft) -> None:
+        add_to_table(tables, "histogram", batch.groupBy("item").agg(*sums("freq", "deliveries")), ["item"])
+
     state = TableStore(messages.sparkSession, path)
-    known = _upsert_changes(counted, state, "messages", key, schedule, large_state=True)
-    return known.groupBy("item").agg(F.count("*").alias("freq"), *sums("deliveries"))
+    return run_stream(changes, state, apply_batch, schedule, output_mode="update", large_state=True).read("histogram")
 
 
 def _upsert_changes(
