@@ -1,22 +1,24 @@
 """The stream report: budgets, stopping, resuming, strictness and compaction."""
 
+import logging
 import os
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_rows, deliver, frame, rows_of
+from tests.helpers import assert_rows, deliver, deliver_table, frame, rows_of
 from trisketch.cli import main
 from trisketch.operators.frequency.histogram import ItemRange
+from trisketch.plans.line_streams import stream_report_job, stream_top_items_job
 from trisketch.plans.standard import BUCKET_PAIRS, ITEM_RANGE, SIGN_PAIRS, SKETCH
 from trisketch.sources.location import Location
-from trisketch.sources.streams import parquet_stream, replay_in_order, socket_lines, text_lines
+from trisketch.sources.streams import parquet_stream, socket_lines, text_lines
 from trisketch.sources.table_store import SettingsMismatch, TableStore
-from trisketch.streaming.line_stats import LineStats
+from trisketch.streaming.line_stats import Backlog, LineStats
 from trisketch.streaming.lines import ingest_lines
 from trisketch.streaming.report import LIVE_INTERVAL, ReportSettings, report_stream
-from trisketch.streaming.runner import Schedule
 
 LINES = "port INT, batch_no BIGINT, line_text STRING"
 SMALL = {"depth": 3, "width": 4, "lo": 1, "hi": 5, "k": 2, "bucket_pairs": BUCKET_PAIRS, "sign_pairs": SIGN_PAIRS}
@@ -46,7 +48,8 @@ def test_the_command_line_reports_a_small_stream(spark, inbox, tmp_path):
     hashes = [f"--bucket-hash={a},{b}" for a, b in BUCKET_PAIRS] + [f"--sign-hash={a},{b}" for a, b in SIGN_PAIRS]
     sizes = ["--depth=3", "--width=4", "--lo=1", "--hi=5", "--top=2"]
     main(["stream", f"--files={inbox}", f"--output={tmp_path}/out", *sizes, *hashes])
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/summary"), [(0, 12, 10, 5, 0.26, 0.34, (1 / 4 + 0 + 1) / 3)])
+    figures = (12, 10, 5, 0.26, 0.34, (1 / 4 + 0 + 1) / 3)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/summary"), [(0, 3, 4, 1, 5, 2, *figures)])
 
 
 def test_a_socket_gives_the_same_columns_as_text_files(spark, inbox):
@@ -64,16 +67,18 @@ def test_a_batch_cut_in_two_counts_whole_and_later_ones_not_at_all(spark, tmp_pa
     assert stats.store.read("quarantine").collect() == [(1, 0, "x", "not_integer")]
 
 
-def test_a_stopped_replay_has_read_a_prefix_and_resumes(spark, tmp_path):
-    table = frame(spark, [(1, n, str(n + 1)) for n in reversed(range(80))], LINES)
+def test_a_stopped_backlog_has_read_a_prefix_and_resumes(spark, tmp_path):
+    deliver(tmp_path / "in", [(1, n, str(n + 1)) for n in reversed(range(80))], LINES)
 
-    def follow(schedule):
+    def follow(stop_after=None):
+        backlog = Backlog(spark.read.parquet(str(tmp_path / "in")), parquet_stream(spark, str(tmp_path / "in"), LINES))
         stats = LineStats(spark, tmp_path / "state", SKETCH, ITEM_RANGE)
-        stats.follow(replay_in_order(table, ["batch_no"], str(tmp_path / "recording"), batches=2), schedule)
+        stats.follow_in_stretches(backlog, 2, stop_after)
         return sorted(stats.batch_sizes().select("batch_no", "batch_size").collect())
 
-    assert follow(Schedule(until=lambda tables: True)) == [(n, 1) for n in range(40)]
-    assert follow(Schedule()) == [(n, 1) for n in range(80)]
+    assert follow(stop_after=1) == [(n, 1) for n in range(40)]
+    deliver(tmp_path / "in", [(1, n, "7") for n in range(80, 90)], LINES)
+    assert follow() == [(n, 1) for n in range(90)]
     for spec, item_range in ((replace(SKETCH, width=64), ITEM_RANGE), (SKETCH, ItemRange(1, 5))):
         with pytest.raises(SettingsMismatch):
             LineStats(spark, tmp_path / "state", spec, item_range)
@@ -127,3 +132,38 @@ def test_compaction_keeps_totals_even_if_it_stops_midway(spark, tmp_path, monkey
         assert_rows(stats.store.read("histogram"), [(1, 2, 7, 2), (1, 5, 8, 1), (2, 0, 7, 1)])
     assert_rows(stats.overall().totals, [(1, 5, 3), (2, 1, 1)])
     assert_rows(stats.overall().sketch.cells.drop("sketches"), cells)
+
+
+@pytest.mark.parametrize(("budget", "batches"), [(3, (1, 3)), (9, (3, 6)), (99, (6, 6))], ids=["all", "some", "none"])
+def test_a_backlog_is_recorded_up_to_the_budget_whichever_ports_reach_it(spark, tmp_path, budget, batches):
+    lines = [(port, batch, batch + 1) for batch in reversed(range(6)) for port in (0, 0, 0, 0, 1)]
+    deliver_table(tmp_path, "stream_lines", [(n, *line[:2], str(line[2])) for n, line in enumerate(lines)])
+    counted = Counter(line for line in lines if line[1] < batches[line[0]])
+    summary = stream_report_job(spark, str(tmp_path), str(tmp_path / "state"), budget)
+    expected = [(0, 4 * batches[0], batches[0]), (1, batches[1], batches[1])]
+    assert_rows(summary.select("port", "total_items", "distinct_items"), expected)
+    assert_rows(TableStore(spark, tmp_path / "state").read("histogram"), [(*line, n) for line, n in counted.items()])
+    top_items = stream_top_items_job(spark, str(tmp_path), str(tmp_path / "state"), budget)
+    assert_rows(top_items.select("port", "item", "freq"), [(port, item, n) for (port, _, item), n in counted.items()])
+
+
+def test_a_budget_cannot_be_raised_on_lines_that_were_passed_over(spark, tmp_path):
+    deliver_table(tmp_path, "stream_lines", [(n, 0, n, "7") for n in range(4)])
+    stream_report_job(spark, str(tmp_path), str(tmp_path / "state"), budget=1)
+    with pytest.raises(SettingsMismatch):
+        stream_report_job(spark, str(tmp_path), str(tmp_path / "state"), budget=2)
+
+
+def test_a_live_job_logs_its_batches_and_once_finished_resumes_to_nothing(spark, inbox, tmp_path, caplog):
+    for _ in range(2):
+        lines = text_lines(spark, str(inbox), port=9, files_per_batch=2)
+        with caplog.at_level(logging.INFO, "trisketch"):
+            report = report_stream(lines, [9], ReportSettings(**SMALL, budget=12), tmp_path / "state", LIVE_INTERVAL)
+        assert report.counted.totals.first().total_items == 12
+    assert caplog.messages == ["port 9, batch 0: 8 lines saved", "port 9, batch 1: 4 lines saved"]
+
+
+def test_the_command_line_prints_all_top_items(spark, tmp_path, capsys):
+    (tmp_path / "items.txt").write_text("\n".join(str(70_000 + n) for n in range(60)))
+    main(["stream", f"--files={tmp_path}", "--lo=1", "--hi=99999", "--top=100"])
+    assert capsys.readouterr().out.count("|700") == 60

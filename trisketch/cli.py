@@ -16,6 +16,7 @@ from trisketch.streaming.report import DEFAULT_BUDGET, LIVE_INTERVAL, ReportSett
 from trisketch.workspace import output_folder
 
 Reports = Iterator[tuple[str, DataFrame]]
+_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
                 report.write.parquet(f"{options.output}/{name}")
             else:
                 print(name)
-                report.show(options.rows, truncate=False)
+                report.show(options.rows or (report.count() if name == "top_items" else _ROWS), truncate=False)
     except ValueError as error:
         parser.error(str(error))
 
@@ -43,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         subparser.add_argument("--output", help="write each report whole, as Parquet, below this new folder")
-        subparser.add_argument("--rows", type=int, default=50, help="how many rows of a report to print otherwise")
+        subparser.add_argument("--rows", type=int, help=f"the rows to print otherwise: {_ROWS}, but all top items")
         return subparser
 
     triangles, estimators = command("triangles", _triangles), command("estimators", _estimators)
@@ -137,7 +138,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Reports:
         report = report_stream(lines, [0], settings, state, LIVE_INTERVAL if options.wait else None)
     yield "batches", report.state.batch_sizes().orderBy("batch_no")
     yield "top_items", report.top_items().orderBy("freq_rank", "item")
-    yield "summary", report.summary()
+    summary = report.summary()
+    yield "summary", summary.select("port", *settings.as_columns(), *summary.columns[1:])
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> Reports:

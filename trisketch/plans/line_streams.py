@@ -8,24 +8,12 @@ from trisketch.functions.numeric import sums
 from trisketch.jobs.upserts import HistogramTable, split_loads
 from trisketch.operators.combine import stack
 from trisketch.plans.standard import BUCKET_PAIRS, ITEM_RANGE, SIGN_PAIRS, SKETCH, TOP_ITEMS
-from trisketch.sources.streams import replay_in_order
 from trisketch.sources.tables import read_table, stream_table
-from trisketch.streaming.line_stats import LineStats
-from trisketch.streaming.lines import ingest_lines, log_batch_sizes
-from trisketch.streaming.report import ReportSettings, StreamReport, report_stream
-from trisketch.streaming.runner import Schedule
+from trisketch.streaming.line_stats import Backlog, LineStats
+from trisketch.streaming.lines import BATCH, ingest_lines, log_batch_sizes
+from trisketch.streaming.report import DEFAULT_BUDGET, ReportSettings, report_backlog
 from trisketch.workspace import output_folder
 
-_REPORT = ReportSettings(
-    depth=SKETCH.depth,
-    width=SKETCH.width,
-    lo=ITEM_RANGE.lo,
-    hi=ITEM_RANGE.hi,
-    k=TOP_ITEMS,
-    bucket_pairs=BUCKET_PAIRS,
-    sign_pairs=SIGN_PAIRS,
-)
-
 
 def parse_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer in every line that holds one, for when the lines are at rest and no stream is needed."""
@@ -42,32 +30,34 @@ def batch_sizes(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return log_batch_sizes(stream_table(spark, data_dir, "stream_lines"), output_folder(spark, output_dir))
 
 
-def stream_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_report_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: int = DEFAULT_BUDGET
+) -> DataFrame:
     """Each port's counts, exact and sketched second moment and top-item error, up to ten million lines."""
-    return _report(spark, data_dir, output_folder(spark, output_dir)).summary()
+    return report_backlog(_backlog(spark, data_dir), _settings(budget), output_folder(spark, output_dir)).summary()
 
 
-def stream_top_items_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_top_items_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: int = DEFAULT_BUDGET
+) -> DataFrame:
     """Each port's most frequent items with their true and sketched frequency, up to ten million lines."""
-    return _report(spark, data_dir, output_folder(spark, output_dir)).top_items()
+    return report_backlog(_backlog(spark, data_dir), _settings(budget), output_folder(spark, output_dir)).top_items()
 
 
 def stream_stop_at_budget(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each port's statistics up to the whole batch that reaches its budget, here three fifths of its lines."""
-    folder = output_folder(spark, output_dir)
-    lines = read_table(spark, data_dir, "stream_lines")
-    budgets = {port: (3 * length + 4) // 5 for port, length in _stream_lengths(lines).items()}
-    counted = _stats(spark, folder).follow_to_budget(_replay(lines, folder, batches=4), budgets)
+    backlog = _backlog(spark, data_dir)
+    budgets = backlog.table.groupBy("port").agg(F.expr("(3 * count(*) + 4) DIV 5 AS budget"))
+    counted = _stats(spark, output_folder(spark, output_dir)).catch_up_to_budget(backlog, budgets)
     return counted.moments().drop("f2_norm", "f2_est_norm")
 
 
 def stream_report_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each port's totals and sketch rows from a job that is stopped after one micro-batch and then started again."""
+    """Each port's totals and sketch rows from a job that is stopped halfway and then started again."""
     folder = output_folder(spark, output_dir)
-    lines = read_table(spark, data_dir, "stream_lines")
-    _stats(spark, folder).follow(_replay(lines, folder, batches=2), Schedule(until=lambda tables: True))
+    _stats(spark, folder).follow_in_stretches(_backlog(spark, data_dir), stretches=2, stop_after=1)
     resumed = _stats(spark, folder)
-    resumed.follow(_replay(lines, folder, batches=2))
+    resumed.follow_in_stretches(_backlog(spark, data_dir), stretches=2)
     figures = ["total_items", "range_items", "distinct_items", "f2", "row_moment"]
     return resumed.overall().moments_by_row().select("port", "sketch_row", *figures)
 
@@ -87,36 +77,25 @@ def stream_state_compaction(spark: SparkSession, data_dir: str, output_dir: str
     return stats.store.read("histogram")
 
 
-def histogram_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def histogram_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
     """The saved histogram of ``stream_items`` before and after the lines are added in two loads of whole batches."""
     table = HistogramTable(spark, output_folder(spark, output_dir))
-    table.add(read_table(spark, data_dir, "stream_items"), load="stream_items")
-    before = table.read().withColumnRenamed("freq", "old_freq")
-    for batches, lines in split_loads(read_table(spark, data_dir, "stream_lines"), F.col("batch_no")).items():
-        table.add(parsing.parse_items(lines), load=f"batches {batches}")
+    before = table.start_with(read_table(spark, data_dir, "stream_items")).withColumnRenamed("freq", "old_freq")
+    for lines in split_loads(read_table(spark, data_dir, "stream_lines"), F.col("batch_no"), loads).values():
+        table.add_batches(parsing.parse_items(lines), BATCH)
     outcome = "CASE old_freq WHEN 0 THEN 'inserted' WHEN freq THEN 'unchanged' ELSE 'updated' END AS outcome"
     compared = stack([before, table.read()]).groupBy("item").agg(*sums("old_freq", "freq"))
     return compared.selectExpr("item", "old_freq", "freq - old_freq AS added", "freq", outcome)
 
 
-def _report(spark: SparkSession, data_dir: str, folder: str) -> StreamReport:
-    lines = read_table(spark, data_dir, "stream_lines")
-    lengths = _stream_lengths(lines)
-    # If some port never reaches the budget, the job reads to the end and the order of reading is of no account.
-    stops_early = min(lengths.values(), default=0) >= _REPORT.budget
-    stream = _replay(lines, folder, batches=4) if stops_early else stream_table(spark, data_dir, "stream_lines")
-    return report_stream(stream, lengths, _REPORT, f"{folder}/state")
+def _settings(budget: int = DEFAULT_BUDGET) -> ReportSettings:
+    sizes = (SKETCH.depth, SKETCH.width, ITEM_RANGE.lo, ITEM_RANGE.hi, TOP_ITEMS)
+    return ReportSettings(*sizes, bucket_pairs=BUCKET_PAIRS, sign_pairs=SIGN_PAIRS, budget=budget)
 
 
-def _stream_lengths(lines: DataFrame) -> dict[int, int]:
-    """The number of lines per port. There is one entry for each stream, however long the streams are."""
-    return dict(lines.groupBy("port").count().collect())
+def _backlog(spark: SparkSession, data_dir: str) -> Backlog:
+    return Backlog(read_table(spark, data_dir, "stream_lines"), stream_table(spark, data_dir, "stream_lines"))
 
 
 def _stats(spark: SparkSession, folder: str) -> LineStats:
-    return LineStats(spark, f"{folder}/state", SKETCH, ITEM_RANGE)
-
-
-def _replay(lines: DataFrame, folder: str, batches: int) -> DataFrame:
-    """The lines in the order in which they were received, which a job needs if it is to stop partway."""
-    return replay_in_order(lines, ["batch_no", "line_id"], f"{folder}/recording", batches)
+    return LineStats(spark, folder, SKETCH, ITEM_RANGE)

@@ -1,25 +1,14 @@
-"""Streaming sources: Parquet files, text files, a text socket, and the ordered replay of a table."""
-
-import json
-import math
-import time
-import uuid
-from collections.abc import Sequence
+"""Streaming sources: Parquet files, text files and a text socket."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from trisketch.session import shuffle_partitions
 from trisketch.sources.location import Location
-from trisketch.validation import require_positive
 
 # Unless told otherwise, a micro-batch takes about this much input for each core of the cluster.
 BYTES_PER_CORE = 128 * 2**20
-# A micro-batch of a replay has at most this many files for each core.
-FILES_PER_CORE = 16
-_MIN_ROWS_PER_FILE = 50_000
 # Spark would silently skip files that are more than a week older than the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
 
@@ -41,35 +30,6 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return _labeled(spark.readStream.format("socket").option("host", host).option("port", port).load(), port)
 
 
-def replay_in_order(rows: DataFrame, order: Sequence[str], path: str, batches: int) -> DataFrame:
-    """Stream a table in the given order, in ``batches`` micro-batches of equal size, or in more if it is large.
-
-    The table is recorded at ``path`` as files that each hold one stretch of the order, and the files are dated
-    in that order. A recording that is already there is played again, so a stopped stream can resume.
-    """
-    require_positive(batches=batches)
-    spark = rows.sparkSession
-    marker = Location(spark, path) / "recording.json"
-    if not marker.exists():
-        name = uuid.uuid4().hex
-        files = _record(rows, order, Location(spark, path) / name, batches)
-        marker.publish_text(json.dumps({"folder": name, "files": files}))
-    recording = json.loads(marker.read_text())
-    cores = spark.sparkContext.defaultParallelism
-    files_per_batch = min(math.ceil(recording["files"] / batches), FILES_PER_CORE * cores)
-    return parquet_stream(spark, f"{path}/{recording['folder']}", rows.schema, files_per_batch)
-
-
-def _record(rows: DataFrame, order: Sequence[str], folder: Location, batches: int) -> int:
-    worthwhile = min(shuffle_partitions(rows.sparkSession), 1 + rows.count() // _MIN_ROWS_PER_FILE)
-    files = batches * math.ceil(worthwhile / batches)
-    rows.repartitionByRange(files, *order).write.parquet(folder.path)
-    names = sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1]))
-    for second, name in enumerate(names, start=int(time.time()) - len(names)):
-        (folder / name).set_modified(1000 * second)
-    return len(names)
-
-
 def _file_reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch:

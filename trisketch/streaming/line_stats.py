@@ -1,9 +1,11 @@
 """The length, histogram and sketch of line streams, saved per port and batch and reported up to an item budget."""
 
-from collections.abc import Mapping
+import json
+import logging
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import exact_square, numbers_below, sums, total
@@ -20,12 +22,24 @@ from trisketch.operators.frequency.histogram import (
 from trisketch.operators.frequency.reports import frequency_summary, moment_summary, top_k_estimates
 from trisketch.operators.frequency.sketch import CountSketch, SketchSpec, build_sketch, merge_sketches, row_moments
 from trisketch.operators.skew import Lookup
-from trisketch.sources.table_store import Draft, Snapshot, TableStore
+from trisketch.sources.table_store import Draft, SettingsMismatch, Snapshot, TableStore
 from trisketch.streaming.lines import BATCH, batch_sizes, with_batch_no
 from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
 from trisketch.validation import require_positive
 from trisketch.workspace import cached, materialize
 
+logger = logging.getLogger(__name__)
+
+_LAST_BATCH = 2**63 - 1
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """Lines at rest that name their batch: the same files as a ``table``, and as a ``stream`` in no given order."""
+
+    table: DataFrame
+    stream: DataFrame
+
 
 @dataclass(frozen=True)
 class PortStats:
@@ -60,39 +74,84 @@ class LineStats:
     """The tables ``counts``, ``histogram`` and ``sketch`` by port and batch, and the ``quarantine`` of bad lines.
 
     All of them change in one commit. Every line counts toward ``batch_size``, but only integers in the range
-    reach the histogram and the sketch. The range and the sketch spec are saved, and others are refused.
+    reach the histogram and the sketch. The range, the sketch spec and any further ``settings`` are saved, and
+    others are refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: SketchSpec, item_range: ItemRange, strict: bool = False):
-        self.store = TableStore(spark, path, {"sketch": spec.as_settings(), "range": asdict(item_range)})
+    def __init__(
+        self, spark: SparkSession, path: str, spec: SketchSpec, item_range: ItemRange, strict: bool = False, **settings
+    ):
+        self.store = TableStore(spark, path, {"sketch": spec.as_settings(), "range": asdict(item_range), **settings})
         self._spec = spec
         self._range = item_range
         self._strict = strict
 
     def follow(self, lines: DataFrame, schedule: Schedule = CATCH_UP) -> None:
-        """Record a stream of lines, going on where an earlier call stopped."""
-        run_stream(lines, self.store, self._record, schedule)
+        """Record a stream of lines, going on where an earlier call stopped. Each saved batch's size is logged."""
+        self._follow(lines, schedule)
+
+    def follow_in_stretches(self, backlog: Backlog, stretches: int, stop_after: int | None = None) -> None:
+        """Record a backlog in order, one stretch of batch numbers after the other, or only the first few stretches.
+
+        Each stretch is a stream of its own whose bounds reach the scan. The first call saves the bounds.
+        """
+        require_positive(stretches=stretches)
+        if not self.store.snapshot().has_table("stretches"):
+            bounds = F.percentile_approx("batch_no", [n / stretches for n in range(1, stretches + 1)])
+            with self.store.commit() as tables:
+                tables.replace("stretches", backlog.table.agg(bounds.alias("bounds")))
+        lines = backlog.stream
+        bounds = [*(self.store.read("stretches").first().bounds or [])[:-1], _LAST_BATCH]
+        for number, bound in enumerate(bounds[:stop_after]):
+            self._follow(lines.where(F.col("batch_no") <= bound), CATCH_UP, part=f"_stretch_{number}")
+            lines = backlog.stream.where(F.col("batch_no") > bound)
 
     def follow_to_budget(self, lines: DataFrame, budgets: Mapping[int, int], interval: str | None = None) -> PortStats:
-        """Record a stream until every port has as many lines as its budget, and return ``within(budgets)``.
+        """Record a live stream until every port has as many lines as its budget, and report ``within`` the budgets.
 
         Lines that name their own batch must come in order of ``batch_no``. A micro-batch may end in the middle
         of such a batch, so that batch is taken for whole only once a later one has begun.
         """
-        may_be_cut, budget = "batch_no" in lines.columns, _budget_of_port(budgets)
-
-        def enough(counts: DataFrame) -> bool:
-            reached = counts.groupBy("port").agg(*sums("batch_size")).where(F.col("batch_size") >= budget)
-            return reached.count() == len(budgets)
+        require_positive(budget=min(budgets.values(), default=1))
+        may_be_cut, wanted = "batch_no" in lines.columns, _budget_table(lines.sparkSession, budgets)
 
         def all_reached(tables: Snapshot) -> bool:
             counts = tables.read("counts")
-            if not enough(counts):
-                return False
-            return not may_be_cut or enough(counts.where(F.col("batch_no") < counts.agg(F.max("batch_no")).scalar()))
+            if may_be_cut:
+                counts = counts.where(F.col("batch_no") < counts.agg(F.max("batch_no")).scalar())
+            return _cuts(counts, wanted).where("total_items >= budget").count() == len(budgets)
+
+        def admit(batch: DataFrame, tables: Snapshot) -> DataFrame:
+            if not tables.has_table("counts"):
+                return batch
+            closed = _cuts(tables.read("counts"), wanted).where("total_items >= budget")
+            return _up_to(batch, Lookup(closed, ["port"], "recorded"))
+
+        self._follow(lines, Schedule(interval, all_reached), admit)
+        return self.within(wanted)
 
-        self.follow(lines, Schedule(interval, all_reached))
-        return self.within(budgets)
+    def catch_up_to_budget(self, backlog: Backlog, budgets: DataFrame | int) -> PortStats:
+        """Record each port of a backlog up to the whole batch that reaches its budget, and report on those batches.
+
+        ``budgets`` is a table ``port, budget``, or one number for all ports. The files of a backlog come in any order,
+        so the batches are counted first. Later ones are then never parsed, and the stream stops as soon as it has
+        all the earlier ones. A budget therefore cannot be raised when the job is resumed.
+        """
+        sizes = backlog.table.groupBy(*BATCH).agg(F.count("*").alias("batch_size"))
+        cuts = Lookup(_cuts(sizes, budgets), ["port"], "recorded", last="max(last_batch_no)", due="sum(total_items)")
+        last, due = (cuts.stored.figures[name] or 0 for name in ("last", "due"))
+        missing = due
+
+        def is_complete(tables: Snapshot) -> bool:
+            nonlocal missing
+            missing = due - _up_to(tables.read("counts"), cuts, "inner").agg(total("batch_size")).first()[0]
+            return missing <= 0
+
+        needed = backlog.stream.where(F.col("batch_no") <= last)
+        self._follow(needed, Schedule(until=is_complete), lambda batch, tables: _up_to(batch, cuts, "inner"))
+        if missing > 0:
+            raise SettingsMismatch(f"the state at {self.store.root.path} was made with smaller budgets")
+        return self._counted(cuts)
 
     def add(self, lines: DataFrame, load: str) -> None:
         """Record a table of lines that name their batch, unless a load of this name has been added before."""
@@ -118,32 +177,13 @@ class LineStats:
         counts, freqs, sketch = self._merged(self._tables(self.store.snapshot()), ("port",))
         return PortStats(counts.withColumnRenamed("batch_size", "total_items"), freqs, sketch)
 
-    def within(self, budgets: Mapping[int, int]) -> PortStats:
+    def within(self, budgets: DataFrame | int) -> PortStats:
         """The statistics of each port that has a budget, up to the whole batch that reaches it.
 
         Later batches are ignored, so the result does not depend on how soon the stream came to a halt.
         The totals also give the ``budget`` and the ``last_batch_no``.
         """
-        tables = self._tables(self.store.snapshot())
-        in_budget = "FILTER (WHERE running_total - batch_size < budget)"
-        totals = (
-            batch_sizes(tables["counts"], "range_items")
-            .withColumn("budget", _budget_of_port(budgets))
-            .groupBy("port", "budget")
-            .agg(
-                F.expr(f"max(batch_no) {in_budget} AS last_batch_no"),
-                F.expr(f"sum(batch_size) {in_budget} AS total_items"),
-                F.expr(f"sum(range_items) {in_budget} AS range_items"),
-                F.expr("sum(batch_size) AS recorded"),
-            )
-        )
-        cuts = Lookup(totals, ["port"], "recorded")
-        counted = {
-            name: cuts.attach(rows, ["port"], last="last_batch_no").where("batch_no <= last")
-            for name, rows in tables.items()
-        }
-        _, freqs, sketch = self._merged(counted, ("port",))
-        return PortStats(cuts.rows.where("budget IS NOT NULL").drop("recorded"), freqs, sketch)
+        return self._counted(Lookup(_cuts(self.store.read("counts"), budgets), ["port"], "recorded"))
 
     def compact(self, keep: int) -> None:
         """Fold all but each port's last ``keep`` batches into one that carries the highest of their numbers.
@@ -169,16 +209,36 @@ class LineStats:
             counts, freqs, sketch = self._merged(renumbered, BATCH)
             draft.in_parallel(draft.replace, counts=counts, histogram=freqs, sketch=sketch.cells.drop("sketches"))
 
-    def _record(self, lines: DataFrame, tables: Draft) -> None:
-        with cached(without_parsed_text(parse_item_lines(with_batch_no(lines, tables)))) as parsed:
+    def _follow(
+        self,
+        lines: DataFrame,
+        schedule: Schedule,
+        admit: Callable[[DataFrame, Snapshot], DataFrame] = lambda batch, tables: batch,
+        part: str = "",
+    ) -> None:
+        def apply_batch(batch: DataFrame, tables: Draft) -> DataFrame:
+            return self._record(admit(with_batch_no(batch, tables), tables), tables)
+
+        run_stream(lines, self.store, apply_batch, schedule, part=part, on_commit=_log_sizes)
+
+    def _record(self, lines: DataFrame, tables: Draft) -> DataFrame:
+        """Returns the counts that were added."""
+        with cached(without_parsed_text(parse_item_lines(lines))) as parsed:
             items = filter_range(well_formed(parsed, self._strict), self._range)
-            tables.in_parallel(
+            return tables.in_parallel(
                 tables.append,
                 counts=item_counts(parsed, self._range, BATCH).withColumnRenamed("total_items", "batch_size"),
                 histogram=item_frequencies(items, BATCH),
                 sketch=build_sketch(items, self._spec, BATCH).cells,
                 quarantine=malformed(parsed),
-            )
+            )["counts"]
+
+    def _counted(self, cuts: Lookup) -> PortStats:
+        tables = {name: _up_to(rows, cuts, "inner") for name, rows in self._tables(self.store.snapshot()).items()}
+        counts, freqs, sketch = self._merged(tables, ("port",))
+        ends = cuts.rows.select("port", "budget", "last_batch_no")
+        totals = side_by_side([ends, counts.withColumnRenamed("batch_size", "total_items")], ["port"])
+        return PortStats(totals, freqs, sketch)
 
     @staticmethod
     def _tables(snapshot: Snapshot) -> dict[str, DataFrame]:
@@ -192,7 +252,34 @@ class LineStats:
         )
 
 
-def _budget_of_port(budgets: Mapping[int, int]) -> Column:
-    require_positive(budget=min(budgets.values(), default=1))
-    entries = ", ".join(f"{port:d}, {budget:d}" for port, budget in budgets.items())
-    return F.expr(f"CAST(map({entries}) AS MAP<INT, BIGINT>)[port]")
+def _budget_table(spark: SparkSession, budgets: Mapping[int, int]) -> DataFrame:
+    entries = F.from_json(F.lit(json.dumps([*budgets.items()])), "ARRAY<ARRAY<BIGINT>>")
+    listed = spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry"))
+    return listed.selectExpr("int(entry[0]) AS port", "entry[1] AS budget")
+
+
+def _cuts(counts: DataFrame, budgets: DataFrame | int) -> DataFrame:
+    """``port, budget``, the ``last_batch_no`` that counts, the ``total_items`` up to it, and all lines ``recorded``."""
+    if isinstance(budgets, int):
+        require_positive(budget=budgets)
+        sizes = batch_sizes(counts).withColumn("budget", F.lit(budgets).cast("long"))
+    else:
+        sizes = batch_sizes(counts).join(budgets, "port")
+    in_budget = "FILTER (WHERE running_total - batch_size < budget)"
+    return sizes.groupBy("port", "budget").agg(
+        F.expr(f"max(batch_no) {in_budget} AS last_batch_no"),
+        F.expr(f"sum(batch_size) {in_budget} AS total_items"),
+        F.expr("sum(batch_size) AS recorded"),
+    )
+
+
+def _up_to(rows: DataFrame, cuts: Lookup, how: str = "left") -> DataFrame:
+    """The rows whose batch is not past their port's cut. An inner join also drops the ports without a cut."""
+    limited = cuts.attach(rows, ["port"], how, last_batch_no="last_batch_no")
+    return limited.where("last_batch_no IS NULL OR batch_no <= last_batch_no").select(*rows.columns)
+
+
+def _log_sizes(counts: DataFrame) -> None:
+    if logger.isEnabledFor(logging.INFO):
+        for row in counts.select(*BATCH, "batch_size").toLocalIterator():
+            logger.info("port %d, batch %d: %d lines saved", *row)

@@ -3,13 +3,14 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PRIME, AffineHashes
 from trisketch.operators.frequency.histogram import ItemRange
 from trisketch.operators.frequency.sketch import SketchSpec
 from trisketch.sources.streams import socket_lines
-from trisketch.streaming.line_stats import LineStats, PortStats
+from trisketch.streaming.line_stats import Backlog, LineStats, PortStats
 from trisketch.validation import require_positive
 
 DEFAULT_BUDGET = 10_000_000
@@ -48,6 +49,16 @@ class ReportSettings:
         self.budget = budget
         self.strict = strict
 
+    def as_columns(self) -> list[Column]:
+        """``sketch_depth, sketch_width, range_lo, range_hi, top_k``, to be stated beside the figures."""
+        return [
+            F.lit(self.spec.depth).alias("sketch_depth"),
+            F.lit(self.spec.width).alias("sketch_width"),
+            F.lit(self.item_range.lo).cast("long").alias("range_lo"),
+            F.lit(self.item_range.hi).cast("long").alias("range_hi"),
+            F.lit(self.k).alias("top_k"),
+        ]
+
 
 @dataclass(frozen=True)
 class StreamReport:
@@ -71,13 +82,21 @@ def report_stream(
 ) -> StreamReport:
     """Follow a line stream until each of the ``ports`` has reached the budget, keeping its state at ``path``.
 
-    Without an ``interval`` the job also ends with the input. With one, it waits for more.
+    Without an ``interval`` the job also ends with the input. With one, it waits for more. Lines past a
+    port's budget are not kept, so the job refuses to resume with another budget.
     """
-    state = LineStats(lines.sparkSession, path, settings.spec, settings.item_range, settings.strict)
+    spark, spec = lines.sparkSession, settings.spec
+    state = LineStats(spark, path, spec, settings.item_range, settings.strict, budget=settings.budget)
     budgets = dict.fromkeys(ports, settings.budget)
     return StreamReport(state, state.follow_to_budget(lines, budgets, interval), settings.k)
 
 
+def report_backlog(backlog: Backlog, settings: ReportSettings, path: str) -> StreamReport:
+    """Stream each port of a backlog until it has reached the budget or ends, keeping the state at ``path``."""
+    state = LineStats(backlog.table.sparkSession, path, settings.spec, settings.item_range, settings.strict)
+    return StreamReport(state, state.catch_up_to_budget(backlog, settings.budget), settings.k)
+
+
 def report_socket(spark: SparkSession, host: str, port: int, settings: ReportSettings, path: str) -> StreamReport:
     """Follow a live text socket in one-second batches until the budget is reached. ``path`` should be new."""
     return report_stream(socket_lines(spark, host, port), [port], settings, path, LIVE_INTERVAL)

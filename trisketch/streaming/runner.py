@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ class Schedule:
     """When a stream takes its micro-batches, and when it ends.
 
     Without an ``interval`` such as ``"1 second"`` it ends with the input that was there at the start. It also
-    ends once ``until`` holds for the tables after a micro-batch.
+    ends once ``until`` holds for the tables after a micro-batch, and is not resumed if that holds already.
     """
 
     interval: str | None = None
@@ -45,23 +46,30 @@ def run_stream(
     *,
     output_mode: str = "append",
     large_state: bool = False,
+    part: str = "",
+    on_commit: Callable[[Any], None] = lambda outcome: None,
 ) -> Snapshot:
     """Commit the changes that ``apply_batch`` makes for each micro-batch, and return the tables at the end.
 
     The batch number is part of the commit, so a batch that Spark offers again after a stop is recognized.
     Spark's own progress is kept in the same folder, and a later call resumes from it. With ``large_state``,
-    Spark keeps its aggregation state in RocksDB unless the session names a state store.
+    Spark keeps its aggregation state in RocksDB unless the session names a state store. Streams that take turns
+    writing to one store each need a ``part`` of their own. ``on_commit`` gets what ``apply_batch`` returned.
     """
+    load, saved = _LOAD + part, state.snapshot()
+    if schedule.until and saved.has_load(load) and schedule.until(saved):
+        return saved
     finished = threading.Event()
     query = None
 
     def handle(batch: DataFrame, number: int) -> None:
-        if state.snapshot().has_load(_LOAD, number):
+        if state.snapshot().has_load(load, number):
             # Spark's own state moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            with state.commit(_LOAD, number) as tables:
-                apply_batch(batch, tables)
+            with state.commit(load, number) as tables:
+                outcome = apply_batch(batch, tables)
+            on_commit(outcome)
         if schedule.until and schedule.until(state.snapshot()):
             finished.set()
             # Hold this batch open until the stop has been asked for, so that no other begins.
@@ -70,7 +78,7 @@ def run_stream(
 
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{state.root.path}/_progress")
+        .option("checkpointLocation", f"{state.root.path}/_progress{part}")
         .trigger(**({"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}))
         .foreachBatch(handle)
     )
@@ -82,7 +90,7 @@ def run_stream(
             continue
     finally:
         query.stop()
-    if not state.snapshot().has_load(_LOAD):
+    if not state.snapshot().has_load(load):
         with state.commit() as tables:
             apply_batch(_no_rows_like(stream), tables)
     return state.snapshot()
