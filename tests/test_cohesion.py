@@ -1,5 +1,6 @@
 """The operators that iterate until nothing changes, against brute force."""
 
+import logging
 import random
 from collections import defaultdict
 
@@ -46,10 +47,12 @@ def test_a_strip_of_triangles_unravels_down_to_the_clique(spark):
     assert_rows(k_truss(edge_frame(spark, edges), 4), [(*edge, 3) for edge in clique([7, 8, 9, 10, 11])])
 
 
-def test_a_tube_that_unravels_ring_by_ring_is_followed_to_its_end(spark):
+def test_a_tube_that_unravels_ring_by_ring_is_followed_to_its_end(spark, both_paths, caplog):
     tube = [(n, n + step) for n in range(600) for step in (1, 4, 5)]
     edges = tube + clique([-3, -2, -1, 0])
-    assert_rows(k_truss(edge_frame(spark, edges), 4), flat(brute_force.truss(edges, 4)))
+    with caplog.at_level(logging.INFO, "trisketch"):
+        assert_rows(k_truss(edge_frame(spark, edges), 4), flat(brute_force.truss(edges, 4)))
+    assert len(caplog.records) <= 25
 
 
 def test_k_below_three_is_refused(spark):
@@ -57,9 +60,12 @@ def test_k_below_three_is_refused(spark):
         k_truss(edge_frame(spark, []), 2)
 
 
-def test_truss_numbers(spark, both_paths):
+def test_truss_numbers(spark, both_paths, caplog):
     edges = mixed_graph(2) + clique(range(200, 214))
-    assert_rows(truss_numbers(edge_frame(spark, edges)), flat(brute_force.truss_numbers(edges)))
+    with caplog.at_level(logging.INFO, "trisketch"):
+        assert_rows(truss_numbers(edge_frame(spark, edges)), flat(brute_force.truss_numbers(edges)))
+    _, last_frontier, triangles = caplog.records[-1].args
+    assert last_frontier < triangles or len(caplog.records) <= 4
 
 
 def test_two_core_of_a_dirty_graph(spark):
