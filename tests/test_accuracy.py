@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from tests import brute_force
 from tests.brute_force import book, clique, mixed_graph
 from tests.helpers import LONG_MAX, LONG_MIN, edge_frame, frame, item_frame, rows_of, run_sql, settings
-from trisketch.jobs.models import classify_spam_hosts
+from trisketch.jobs.models import classify_spam_hosts, model_quality
 from trisketch.operators.frequency.ranges import estimate_range_counts, quantile_summary
 from trisketch.operators.graph import sampling
 from trisketch.plans import frequencies_sql, graph_structure, graph_structure_sql, item_streams, sketches
@@ -190,3 +190,16 @@ def test_only_train_labels_shape_a_model(spark, tmp_path):
     flipped = scores("flipped", [(host, (host < 8) != (host % 5 == 0)) for host in range(-8, 60)])
     assert [row.spam_probability for row in flipped] == pytest.approx([row.spam_probability for row in honest])
     assert {row.spam_probability for row in scores("one class", [(1, True), (2, True)])} == {0.75}
+
+
+def test_neighbors_are_gathered_only_for_sampled_centers(spark, both_paths):
+    edges = [edge for n in range(0, 4000, 4) for edge in clique(range(n, n + 4))] + mixed_graph(1)
+    sampler = sampling.TriangleSampler(edge_frame(spark, edges), seed=1)
+    assert sampler.neighbor_lists(stride=100).count() < 400
+    assert sorted(map(sorted, sampler.triangles(stride=1).collect())) == sorted(map(list, brute_force.triangles(edges)))
+
+
+def test_the_area_under_the_curve_is_exact_for_close_and_tied_scores(spark):
+    scored = [(0.5 + n // 3 * 1e-9, float(n % 4 == 0 or n > 40)) for n in range(60)]
+    quality = model_quality(frame(spark, scored, "score DOUBLE, label DOUBLE")).first()
+    assert quality.roc_auc == pytest.approx(roc_auc(scored), abs=1e-12)

@@ -10,13 +10,13 @@ from tests import brute_force
 from tests.brute_force import book, clique, mixed_graph, wheel
 from tests.helpers import LONG_MAX, assert_rows, edge_frame, frame
 from trisketch.functions.hashing import AffineHashes
-from trisketch.operators.graph import estimators
+from trisketch.operators.graph import estimators, incremental
 from trisketch.operators.graph.clustering import edge_support
 from trisketch.operators.graph.coloring import TRIPLE, color_triple_edges, triangles_by_color_triple
 from trisketch.operators.graph.estimators import ByColor, ByPartition, Exact, triangle_summary
 from trisketch.operators.graph.groups import BLOCK_MEMBERS, group_cohesion, shared_group_edges
-from trisketch.operators.graph.incremental import edges_near, triangles_with_marks
-from trisketch.operators.graph.neighbors import pair_closure
+from trisketch.operators.graph.incremental import triangles_with_marks
+from trisketch.operators.graph.neighbors import common_neighbors, pair_closure
 from trisketch.operators.graph.triangles import list_triangles, orient
 from trisketch.plans.standard import COLOR_HASHES
 from trisketch.plans.triangle_counts import copurchase_triangles
@@ -134,7 +134,7 @@ def test_a_triangle_with_several_marked_sides_is_found_once(spark, both_paths):
     days = {edge: n for n, edge in enumerate(edges) if n % 5 == 0 or edge == (0, 1000)}
     marks = store(frame(spark, [(*edge, day) for edge, day in days.items()], "src BIGINT, dst BIGINT, day INT"))
     latest = {t: max(days.get(side, -1) for side in clique(t)) for t in brute_force.triangles(edges)}
-    found = triangles_with_marks(edges_near(edge_frame(spark, edges), marks), marks)
+    found = triangles_with_marks(edge_frame(spark, edges), marks)
     assert_rows(found, [(*triangle, day) for triangle, day in latest.items() if day >= 0])
 
 
@@ -159,3 +159,24 @@ def test_a_group_of_several_blocks_yields_each_edge_once(spark):
 
 def test_known_figures_of_the_copurchase_graph(spark, data_root):
     assert copurchase_triangles(spark, str(data_root / "sf0.001")).collect() == [(8899, 125968, 122528.0, 127040)]
+
+
+def test_a_small_batch_at_a_hub_forms_only_its_own_triangles(spark, both_paths, monkeypatch):
+    formed = []
+
+    def watched(*arguments, **options):
+        formed.append(common_neighbors(*arguments, **options))
+        return formed[-1]
+
+    monkeypatch.setattr(incremental, "common_neighbors", watched)
+    edges = edge_frame(spark, brute_force.simple(wheel(0, range(1, 500))))
+    found = triangles_with_marks(edges, store(edge_frame(spark, [(0, 900), (7, 900), (8, 900)])))
+    assert_rows(found, [(0, 7, 900), (0, 8, 900), (7, 8, 900)])
+    assert [rows.count() for rows in formed] == [6]
+
+
+def test_an_adaptive_estimate_searches_no_denser_subgraphs_than_it_needs(spark, monkeypatch):
+    tried, sweep = [], estimators.color_sweep
+    monkeypatch.setattr(estimators, "color_sweep", lambda *given: tried.append(given[1]) or sweep(*given))
+    estimators.adaptive_color_estimate(edge_frame(spark, clique([1, 8192, 16383])), COLOR_HASHES)
+    assert tried == [[64]]

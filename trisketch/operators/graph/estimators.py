@@ -7,7 +7,6 @@ edges into C groups. The subgraphs of all runs and methods are counted together,
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, combinations
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -18,15 +17,9 @@ from trisketch.functions.numeric import median_of, numbers_below, ratio, sums, t
 from trisketch.operators.combine import side_by_side, stack, with_every_number, with_overall
 from trisketch.operators.graph.coloring import monochrome_edges, same_color
 from trisketch.operators.graph.edges import EDGE, edge_count
-from trisketch.operators.graph.sampling import estimate_total
-from trisketch.operators.graph.triangles import CORNERS, OrientedGraph, orient, triangles_by_group
+from trisketch.operators.graph.triangles import CORNERS, OrientedGraph, orient
 from trisketch.validation import require_positive
-from trisketch.workspace import store
-
-# How many successive numbers of colors an adaptive estimate tries with one pass over the edges.
-TRIALS_PER_PASS = 4
-# Up to this many triangles per edge, testing each triangle costs less than searching a method's subgraphs.
-SPARSE_TRIANGLES_PER_EDGE = 8
+from trisketch.workspace import store, store_as_table
 
 
 class Method(Protocol):
@@ -40,9 +33,6 @@ class Method(Protocol):
     def from_subgraphs(self, triangles: Column) -> Column:
         """The figure, as an aggregate over rows that give the ``triangles`` of a ``subgraph``."""
 
-    def from_all_triangles(self) -> Column:
-        """The same figure, as an aggregate over the triangles ``v1, v2, v3`` of the whole graph."""
-
 
 @dataclass(frozen=True)
 class Exact:
@@ -56,9 +46,6 @@ class Exact:
     def from_subgraphs(self, triangles: Column) -> Column:
         return total(triangles)
 
-    def from_all_triangles(self) -> Column:
-        return F.count("*")
-
 
 @dataclass(frozen=True)
 class ByColor:
@@ -82,10 +69,6 @@ class ByColor:
         runs = [total(F.when(F.col("subgraph") == run, triangles)) for run in range(self.subgraphs)]
         return median_of(runs) * self.colors**2
 
-    def from_all_triangles(self) -> Column:
-        runs = [F.count_if(same_color(CORNERS, self.colors, self.hashes, run)) for run in range(self.subgraphs)]
-        return median_of(runs) * self.colors**2
-
 
 @dataclass(frozen=True)
 class ByPartition:
@@ -103,25 +86,20 @@ class ByPartition:
     def from_subgraphs(self, triangles: Column) -> Column:
         return total(triangles) * self.subgraphs**2
 
-    def from_all_triangles(self) -> Column:
-        first, second, third = (edge_group(*side, self.subgraphs, self.seed) for side in combinations(CORNERS, 2))
-        return F.count_if((first == second) & (first == third)) * self.subgraphs**2
-
 
 def triangle_figures(edges: DataFrame, methods: Mapping[str, Method], keys: Sequence[str] = ()) -> DataFrame:
     """One column per named method. A keyed graph in which no method finds a triangle may have no row."""
-    if Exact() in methods.values():
-        graph = orient(edges, keys)
-        if len(methods) == 1 or _is_sparse(graph):
-            figures = (method.from_all_triangles().alias(name) for name, method in methods.items())
-            return graph.triangles().groupBy(*keys).agg(*figures)
-    edges = edges.select(*keys, *EDGE)
-    selected = stack(method.select(edges).withColumn("method", F.lit(n)) for n, method in enumerate(methods.values()))
+    edges, subgraph = edges.select(*keys, *EDGE), [*keys, "method", "subgraph"]
+    whole, parts = [], []
+    for n, method in enumerate(methods.values()):
+        (whole if method == Exact() else parts).append(method.select(edges).withColumn("method", F.lit(n)))
+    graphs = [prepare(stack(rows), subgraph) for prepare, rows in ((orient, whole), (_orient_hashed, parts)) if rows]
+    found = stack(graph.fans().selectExpr(*subgraph, "size(apexes) AS triangles") for graph in graphs)
     figures = (
         method.from_subgraphs(F.when(F.col("method") == n, F.col("triangles"))).alias(name)
         for n, (name, method) in enumerate(methods.items())
     )
-    return triangles_by_group(selected, [*keys, "method", "subgraph"]).groupBy(*keys).agg(*figures)
+    return found.groupBy(*keys).agg(*figures)
 
 
 def triangle_summary(edges: DataFrame, methods: Mapping[str, Method], keys: Sequence[str] = ()) -> DataFrame:
@@ -142,7 +120,7 @@ def estimate_triangles_by_partition(edges: DataFrame, groups: int, seed: int) ->
 
 def repeat_color_estimates(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
     """``run, estimate`` for every hash, with the ``median_estimate`` on each row."""
-    counts = triangles_by_group(ByColor(colors, hashes).select(edges), ["subgraph"])
+    counts = _orient_hashed(ByColor(colors, hashes).select(edges), ["subgraph"]).counts()
     runs = with_every_number(counts, "subgraph", len(hashes)).select(
         F.col("subgraph").alias("run"), (F.col("triangles") * colors**2).alias("estimate")
     )
@@ -163,7 +141,7 @@ def color_sweep(edges: DataFrame, color_counts: Sequence[int], hashes: HashFamil
         graph = orient(edges)
         kept, found = (rows.withColumn("subgraph", every_run) for rows in (graph.edges(), graph.triangles()))
     else:
-        graph = orient(ByColor(coarsest, hashes).select(edges), ["subgraph"])
+        graph = _orient_hashed(ByColor(coarsest, hashes).select(edges), ["subgraph"])
         kept, found = graph.edges(), graph.triangles()
     every_count = F.explode(F.lit(sorted(set(color_counts))))
 
@@ -218,23 +196,23 @@ def adaptive_color_estimate(
     median, spread = F.col("median_estimate"), F.col("max_estimate") - F.col("min_estimate")
     settled = (F.col("colors") == 1) | ((median > 0) & (agreement * spread <= median))
     tried = []
-    for color_counts in batched((start_colors >> n for n in range(start_colors.bit_length())), TRIALS_PER_PASS):
-        trials = store(
-            color_sweep(edges, color_counts, hashes).withColumn("settled", settled),
-            settled_at="max(if(settled, colors, NULL))",
-        )
-        tried.append(trials.rows)
-        if trials.figures["settled_at"]:
+    for halvings in range(start_colors.bit_length()):
+        sweep = color_sweep(edges, [start_colors >> halvings], hashes)
+        trial = store(sweep.withColumn("settled", settled), settled="bool_or(settled)")
+        tried.append(trial.rows)
+        if trial.figures["settled"]:
             break
-    return stack(tried).where(F.col("colors") >= trials.figures["settled_at"])
+    return stack(tried)
 
 
-def _is_sparse(graph: OrientedGraph) -> bool:
-    """A rough sample will do, since this only chooses between two ways to the same figures."""
-    limit = SPARSE_TRIANGLES_PER_EDGE * graph.num_edges
-    return graph.num_candidates <= limit or estimate_total(graph, accuracy=0.5, seed=0) <= limit
+def _orient_hashed(selected: DataFrame, keys: Sequence[str]) -> OrientedGraph:
+    """Orienting reads its input twice. With the selection stored, the whole graph is read and hashed only once."""
+    kept = store_as_table(selected.select(*keys, *EDGE))
+    graph = orient(kept.rows, keys)
+    kept.discard()
+    return graph
 
 
 def _breakdown(edges: DataFrame, part: str, parts: int) -> DataFrame:
-    counts = triangles_by_group(edges, [part]).withColumnRenamed("simple_edges", "num_edges")
+    counts = _orient_hashed(edges, [part]).counts().withColumnRenamed("simple_edges", "num_edges")
     return with_overall(with_every_number(counts, part, parts), estimate=F.sum("triangles") * parts**2)

@@ -12,38 +12,91 @@ from trisketch.functions.hashing import draw_below
 from trisketch.functions.numeric import pair_count, power_of_two_band, ratio_or_zero, sums, total
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.clustering import corners
-from trisketch.operators.graph.edges import EDGE, both_ways, degrees, edge_count, simple_edges
-from trisketch.operators.graph.triangles import OrientedGraph, orient
-from trisketch.operators.skew import Lookup
+from trisketch.operators.graph.edges import EDGE, both_ways, degrees, edge_count, simple_edges, undirected
+from trisketch.operators.graph.triangles import CORNERS, UNRANKED_DEGREE
+from trisketch.operators.skew import Lookup, hot_keys, salted_join
 from trisketch.validation import require_fraction
-from trisketch.workspace import materialize, store
+from trisketch.workspace import materialize, store, store_as_table
 
 # Sample sizes are chosen so that an estimate misses its accuracy with about this probability.
 FAILURE_PROBABILITY = 1e-6
 # The first sample assumes that one candidate in this many closes a triangle.
 _EXPECTED_CANDIDATES_PER_TRIANGLE = 8
 _MAX_SAMPLE_GROWTH = 256
+# Among vertices of degree d, each has d^2 / 6 candidates on average. Taking the geometric mean of d discounts hubs.
+_GUESSED_CANDIDATES = "coalesce(bigint(sum(degree) * exp(sum(degree * ln(degree)) / sum(degree)) / 6), 0)"
+
+
+class TriangleSampler:
+    """Draws the triangles of a raw edge list, each with the same chance, without orienting the whole graph.
+
+    A candidate is a pair of a vertex's higher-ranked neighbors. Each vertex's candidates are numbered, and one is
+    drawn from every stretch of ``stride`` numbers. Its degree bounds how many it has, which tells in advance that
+    most vertices draw none. Neighbors are gathered only for the others.
+    """
+
+    def __init__(self, edges: DataFrame, seed: int):
+        self._edges, self._seed = undirected(edges.select(*EDGE)), seed
+        self._degrees = store(degrees(self._edges), candidates=_GUESSED_CANDIDATES)
+        self._ranks = Lookup(self._degrees.rows.where(F.col("degree") > UNRANKED_DEGREE), ["vertex"], "degree")
+
+    @property
+    def num_vertices(self) -> int:
+        return self._degrees.size
+
+    def estimate_total(self, accuracy: float) -> int:
+        """The number of triangles in all of the graph, to within a relative ``accuracy``."""
+        needed = _triangles_needed(accuracy)
+        stride = max(1, self._degrees.figures["candidates"] // (needed * _EXPECTED_CANDIDATES_PER_TRIANGLE))
+        while True:
+            found = self.triangles(stride).count()
+            if found >= needed or stride == 1:
+                return found * stride
+            stride = max(1, stride * found // (2 * needed), stride // _MAX_SAMPLE_GROWTH)
+
+    def neighbor_lists(self, stride: int) -> DataFrame:
+        """``vertex, ahead`` for the vertices that may draw a candidate."""
+        may_draw = self._draw(stride, F.lit(0).cast("long")) < pair_count(F.col("degree"))
+        centers = Lookup(self._degrees.rows.where(may_draw), ["vertex"], "degree")
+        arcs = centers.attach(both_ways(self._edges), ["vertex"], "inner", degree="degree")
+        own_rank = f"if(degree > {UNRANKED_DEGREE}, degree, 0)"
+        return (
+            self._ranks.attach(arcs, ["neighbor"], rank="degree")
+            .where(f"coalesce(rank, 0) > {own_rank} OR coalesce(rank, 0) = {own_rank} AND neighbor > vertex")
+            .groupBy("vertex")
+            .agg(F.sort_array(F.collect_set("neighbor")).alias("ahead"))
+        )
+
+    def triangles(self, stride: int) -> DataFrame:
+        """The corners ``v1, v2, v3``, in no order, of about one triangle in ``stride``."""
+        drawn = store_as_table(
+            self.neighbor_lists(stride)
+            .withColumn("pairs", pair_count(F.size("ahead")))
+            .selectExpr("*", f"explode(sequence(0L, pairs, {stride}L)) AS start")
+            .withColumn("pair", F.col("start") + self._draw(stride, F.col("start")))
+            .where("pair < pairs")
+            .selectExpr("*", "floor((1 + sqrt(1 + 8 * pair)) / 2) AS later")
+            .selectExpr("vertex", "ahead[pair - later * (later - 1) DIV 2] AS src", "ahead[later] AS dst")
+        )
+
+        def matching(rows: DataFrame, others: DataFrame) -> DataFrame:
+            pairs = others.select(*EDGE).distinct()
+            return salted_join(rows, pairs, EDGE, "left_semi", hot_left=hot_keys(rows, EDGE), right_size=drawn.size)
+
+        return matching(drawn.rows, matching(self._edges, drawn.rows)).toDF(*CORNERS)
+
+    def _draw(self, stride: int, start: Column) -> Column:
+        return draw_below(stride, self._seed, "vertex", start)
 
 
 def approximate_triangle_count(edges: DataFrame, accuracy: float = 0.05, seed: int = 0) -> DataFrame:
     """One row with ``num_edges`` as given and an ``estimate`` of the triangles, within ``accuracy`` of the truth.
 
-    The sample grows until it holds enough triangles, however large the graph. A graph with few triangles ends
-    up being counted exactly.
+    The sample grows until it holds enough triangles, however large the graph. In a graph with few triangles it
+    ends up holding them all.
     """
     require_fraction(accuracy=accuracy)
-    return edge_count(edges).withColumn("estimate", F.lit(float(estimate_total(orient(edges), accuracy, seed))))
-
-
-def estimate_total(graph: OrientedGraph, accuracy: float, seed: int) -> int:
-    """The number of triangles in all of the graph, to within a relative ``accuracy``."""
-    needed = _triangles_needed(accuracy)
-    stride = max(1, graph.num_candidates // (needed * _EXPECTED_CANDIDATES_PER_TRIANGLE))
-    while True:
-        found = _sampled_triangles(graph, stride, seed).count()
-        if found >= needed or stride == 1:
-            return found * stride
-        stride = max(1, stride * found // (2 * needed), stride // _MAX_SAMPLE_GROWTH)
+    return edge_count(edges).withColumn("estimate", F.lit(float(TriangleSampler(edges, seed).estimate_total(accuracy))))
 
 
 def approximate_vertex_triangles(
@@ -55,14 +108,14 @@ def approximate_vertex_triangles(
     the sum of the estimates is within ``total_accuracy`` of it.
     """
     require_fraction(accuracy=accuracy, total_accuracy=total_accuracy)
-    graph = orient(edges)
-    vertices = store(degrees(graph.edges()))
-    triangles = estimate_total(graph, total_accuracy, seed)
+    edges = store_as_table(simple_edges(edges)).rows
+    sampler = TriangleSampler(edges, seed)
+    triangles = sampler.estimate_total(total_accuracy)
     # With n vertices whose counts add up to S, the expected sum of errors is at most sqrt((stride - 1) * n * S).
-    tolerable = 1 + int(accuracy**2 * 3 * triangles / max(vertices.size, 1))
+    tolerable = 1 + int(accuracy**2 * 3 * triangles / max(sampler.num_vertices, 1))
     stride = max(1, min(tolerable, triangles // _triangles_needed(total_accuracy)))
-    found = corners(_sampled_triangles(graph, stride, seed)).withColumn("est_triangles", F.lit(float(stride)))
-    return stack([vertices.rows, found]).groupBy("vertex").agg(*sums("degree", "est_triangles"))
+    found = corners(sampler.triangles(stride)).withColumn("est_triangles", F.lit(float(stride)))
+    return stack([degrees(edges), found]).groupBy("vertex").agg(*sums("degree", "est_triangles"))
 
 
 def approximate_clustering_by_degree(edges: DataFrame, accuracy: float = 0.02, seed: int = 0) -> DataFrame:
@@ -116,23 +169,3 @@ def _neighbor_pairs(edges: DataFrame, centers: DataFrame, seed: int) -> DataFram
 def _triangles_needed(accuracy: float) -> int:
     """The Chernoff bound on the number of independent finds that gives a relative error below ``accuracy``."""
     return math.ceil(3 * math.log(2 / FAILURE_PROBABILITY) / accuracy**2)
-
-
-def _sampled_triangles(graph: OrientedGraph, stride: int, seed: int) -> DataFrame:
-    """The triangles ``v1, v2, v3`` that turn up when one candidate is drawn from every stretch of ``stride``.
-
-    A candidate is a pair from one vertex's neighbor list. Pairs are numbered, so only the drawn ones are formed.
-    """
-    if stride == 1:
-        return graph.triangles()
-    drawn = (
-        graph.adjacency.withColumn("pairs", pair_count(F.size("ahead")))
-        .selectExpr("*", f"explode(sequence(0L, pairs, {stride}L)) AS start")
-        .withColumn("pair", F.col("start") + draw_below(stride, seed, *graph.keys, "vertex", "start"))
-        .where("pair < pairs")
-        .selectExpr("*", "floor((1 + sqrt(1 + 8 * pair)) / 2) AS later")
-        .selectExpr("*", "pair - later * (later - 1) DIV 2 AS earlier")
-        .selectExpr(*graph.keys, "vertex AS src", "ahead[earlier] AS dst", "ahead[later] AS apex")
-    )
-    closed = graph.with_ahead_of_dst(drawn).where("array_contains(ahead, apex)")
-    return closed.selectExpr("src AS v1", "dst AS v2", "apex AS v3")
