@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.operators.graph.clustering import vertex_clustering
 from trisketch.operators.graph.components import connected_components
-from trisketch.operators.graph.edges import both_ways
+from trisketch.operators.graph.edges import both_ways, undirected
 from trisketch.operators.graph.mesh import build_mesh
 from trisketch.operators.graph.triangles import list_triangles
 from trisketch.operators.graph.truss import k_truss
@@ -43,3 +44,17 @@ def truss_communities(edges: DataFrame, k: int) -> DataFrame:
     summary = members.groupBy("component").agg(F.min("vertex").alias("smallest"), F.count("*").alias("size"))
     named = Lookup(summary, ["component"], "size").attach(members, ["component"], community="smallest", size="size")
     return named.select("vertex", "community", "size")
+
+
+def graph_components(edges: DataFrame) -> DataFrame:
+    """Each ``vertex`` with the smallest of its connected component, and that one's vertices, edges and triangles."""
+    members = materialize(connected_components(undirected(edges)).join(vertex_clustering(edges), "vertex"))
+    figures = {
+        "component_id": "min(vertex)",
+        "component_vertices": "count(*)",
+        "component_edges": "sum(degree) DIV 2",
+        "component_triangles": "sum(triangles) DIV 3",
+    }
+    summary = members.groupBy("component").agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
+    components = Lookup(summary, ["component"], "component_vertices")
+    return components.attach(members, ["component"], **{name: name for name in figures}).select("vertex", *figures)

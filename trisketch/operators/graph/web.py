@@ -1,23 +1,49 @@
 """Triangles in directed web graphs: signs of link spam, and change from crawl to crawl."""
 
+from collections.abc import Sequence
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trisketch.functions.numeric import total
+from trisketch.functions.numeric import ratio, sums, total
 from trisketch.operators.combine import side_by_side, stack
 from trisketch.operators.graph.clustering import vertex_clustering
 from trisketch.operators.graph.communities import truss_communities
 from trisketch.operators.graph.edges import EDGE, both_ways, simple_edges
-from trisketch.operators.graph.triangles import triangles_by_group
-from trisketch.operators.skew import Lookup
+from trisketch.operators.graph.mesh import SIDES
+from trisketch.operators.graph.triangles import CORNERS, list_triangles, triangles_by_group
+from trisketch.operators.skew import Lookup, hot_keys, salted_join
 from trisketch.workspace import materialize, store
 
+LINK_PATTERNS = ("cycle", "transitive", "fan_out", "fan_in", "relay", "two_mutual", "all_mutual")
+
 
-def link_directions(links: DataFrame) -> DataFrame:
+def link_directions(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The simple edges of directed links. ``upward`` tells if ``src`` links to ``dst``, ``downward`` the reverse."""
     upward = F.col("upward")
     directed = links.withColumn("upward", F.col("src") < F.col("dst"))
-    return simple_edges(directed, upward=F.bool_or(upward), downward=F.bool_or(~upward))
+    return simple_edges(directed, keys, upward=F.bool_or(upward), downward=F.bool_or(~upward))
+
+
+def directed_triangle_census(links: DataFrame) -> DataFrame:
+    """``crawl_date, pattern, triangles, triangle_share`` for each of the seven ways in which a triangle's links run."""
+    edges = store(link_directions(links, ["crawl_date"]).selectExpr("crawl_date", *EDGE, "int(upward) - int(downward)"))
+    triangles = directed = materialize(list_triangles(edges.rows, ["crawl_date"]))
+    for side, corners in zip(SIDES, combinations(CORNERS, 2)):
+        on = ["crawl_date", *corners]
+        flows = edges.rows.toDF(*on, side)
+        directed = salted_join(directed, flows, on, hot_left=hot_keys(triangles, on), right_size=edges.size)
+    # A side flows 1 toward its greater end, -1 toward the smaller and 0 if mutual. These are the corners' net outflows.
+    outflows = "a + b, c - a, -b - c"
+    pattern = f"""CASE abs(a) + abs(b) + abs(c)
+        WHEN 3 THEN if(greatest({outflows}) = 0, 'cycle', 'transitive')
+        WHEN 2 THEN CASE WHEN 2 IN ({outflows}) THEN 'fan_out' WHEN -2 IN ({outflows}) THEN 'fan_in' ELSE 'relay' END
+        WHEN 1 THEN 'two_mutual' ELSE 'all_mutual' END AS pattern"""
+    every_pattern = links.select("crawl_date").distinct().withColumn("pattern", F.explode(F.lit([*LINK_PATTERNS])))
+    found = stack([every_pattern, directed.selectExpr("crawl_date", pattern, "1 AS triangles")])
+    share = ratio("triangles", F.sum("triangles").over(Window.partitionBy("crawl_date")))
+    return found.groupBy("crawl_date", "pattern").agg(*sums("triangles")).withColumn("triangle_share", share)
 
 
 def host_features(links: DataFrame) -> DataFrame:

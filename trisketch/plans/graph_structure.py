@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.jobs import models
-from trisketch.operators.graph import clustering, communities, cores, groups, neighbors, sampling, truss, web
+from trisketch.operators.graph import clustering, communities, cores, groups, motifs, neighbors, sampling, truss, web
 from trisketch.plans.standard import SEED
 from trisketch.sources.tables import read_table
 from trisketch.workspace import output_folder
@@ -88,3 +88,24 @@ def spam_host_classifier(spark: SparkSession, data_dir: str, output_dir: str | N
 def link_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspected spam farms: groups of hosts that are held together by triangles of mutual links."""
     return web.link_farms(read_table(spark, data_dir, "web_links"))
+
+
+def directed_triangle_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crawl's triangles by the direction of their links, which tells hierarchies from rings and link exchange."""
+    return web.directed_triangle_census(read_table(spark, data_dir, "web_links"))
+
+
+def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's connected component with its size and triangles, to study the main network apart from islands."""
+    return communities.graph_components(read_table(spark, data_dir, "social_edges"))
+
+
+def vertex_four_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of four mutual friends that each person is in, which tell tight groups from chained triangles."""
+    return motifs.vertex_four_cliques(read_table(spark, data_dir, "social_edges"))
+
+
+def membership_butterflies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each circle and each person is among two people who share two circles."""
+    members = read_table(spark, data_dir, "circle_members").toDF("circle", "person")
+    return motifs.vertex_butterflies(members).toDF("side", "node_id", "memberships", "butterflies")

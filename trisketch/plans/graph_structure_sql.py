@@ -67,3 +67,25 @@ SELECT host.vertex AS host_id,
        (SELECT avg(other.clustering) FROM arcs JOIN vertices other ON other.vertex = arcs.neighbor
         WHERE arcs.vertex = host.vertex) AS neighbor_clustering
 FROM vertices host"""
+
+VERTEX_FOUR_CLIQUES = f"""
+WITH {SOCIAL_GRAPH}, {_VERTICES},
+members AS (
+    SELECT unnest([x.v1, x.v2, x.v3, y.v3]) AS vertex
+    FROM triangles x
+    JOIN triangles y ON y.v1 = x.v1 AND y.v2 = x.v2
+    SEMI JOIN edges ON src = x.v3 AND dst = y.v3)
+SELECT vertex, vertices.triangles, coalesce(found, 0) AS four_cliques
+FROM vertices LEFT JOIN (SELECT vertex, count(*) AS found FROM members GROUP BY vertex) USING (vertex)"""
+
+MEMBERSHIP_BUTTERFLIES = """
+WITH members AS MATERIALIZED (SELECT DISTINCT * FROM circle_members WHERE vertex_id IS NOT NULL),
+shared AS MATERIALIZED (
+    SELECT x.circle_id, vertex_id, count(*) OVER (PARTITION BY x.circle_id, y.circle_id) - 1 AS others
+    FROM members x JOIN members y USING (vertex_id) WHERE x.circle_id <> y.circle_id),
+mentions AS (
+    SELECT circle_id, vertex_id, 1 AS is_member, 0 AS others FROM members
+    UNION ALL SELECT circle_id, vertex_id, 0, others FROM shared)
+SELECT side, node_id, sum(is_member)::BIGINT AS memberships, (sum(others) // 2)::BIGINT AS butterflies
+FROM (SELECT unnest(['circle', 'person']) AS side, unnest([circle_id, vertex_id]) AS node_id, * FROM mentions)
+GROUP BY side, node_id"""
