@@ -1,7 +1,9 @@
-"""Every ready-made query that SQL can state, against that statement run by DuckDB."""
+"""The ready-made queries against their SQL, run by DuckDB, and against their definitions in plain Python."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.definitions import DEFINITIONS
 from tests.helpers import QUERIES, STATEMENTS, assert_matches_sql, assert_rows, deliver_table
 from tests.odd_tables import START, write_odd_tables
 from trisketch.sources.tables import SCHEMAS
@@ -22,9 +24,17 @@ def empty_dir(spark, tmp_path_factory):
     return data_dir
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", STATEMENTS | DEFINITIONS)
 def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(odd_dir)), odd_dir, STATEMENTS[name])
+    def read(table, *columns):
+        rows = pq.read_table(odd_dir / f"{table}.parquet", columns=list(columns) or None)
+        return [tuple(row.values()) for row in rows.to_pylist()]
+
+    result = QUERIES[name](spark, str(odd_dir))
+    if name in STATEMENTS:
+        assert_matches_sql(result, odd_dir, STATEMENTS[name])
+    if name in DEFINITIONS:
+        assert_rows(result, DEFINITIONS[name](read))
 
 
 @pytest.mark.parametrize(

@@ -100,6 +100,11 @@ def test_the_range_and_the_column_reach_the_scan(spark, data_root, capsys):
     "name",
     ["count_triangles", "repeat_color_estimates", "range_frequency_stats", "feed_join_size", "sketch_size_sweep"],
 )
-def test_plans_have_no_nested_loops_and_no_python(spark, data_root, capsys, name):
-    plan = plan_of(QUERIES[name](spark, str(data_root / "sf0.001")), capsys)
-    assert not [node for node in ("CartesianProduct", "NestedLoop", "Python") if node in plan]
+def test_no_step_of_a_plan_has_nested_loops_or_python(spark, data_root, capsys, monkeypatch, name):
+    steps, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: steps.append(rows) or write(rows)))
+    steps.append(QUERIES[name](spark, str(data_root / "sf0.001")))
+    plans = "".join(plan_of(step, capsys) for step in steps)
+    assert not [node for node in ("CartesianProduct", "NestedLoop", "Python") if node in plans]
