@@ -11,7 +11,7 @@ BSD = """/* Copyright (c) 2020 Example Makers. All rights reserved.
  * 1. Redistributions of source code must retain the above copyright notice.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-ENDORSEMENT = " * 3. The name of the maker may not be used to endorse or promote\n * products derived from this software."
+ENDORSEMENT = " * 3. The maker's name may not be used to endorse or promote\n * products derived from this software."
 GPL = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
 # the Free Software Foundation, either version 3 of the License, or
