@@ -180,11 +180,12 @@ def _compare(members: DataFrame, texts: DataFrame, spec: NearDuplicates) -> Data
 
     A bucket is a grid of tiles. Each probe takes part in one row of the grid, and each member in one column.
     """
+    shingle_words, threshold = spec.shingle_words, spec.threshold
 
     def link_tile(tile: pa.Table) -> pa.Table:
-        bags = shingle_bags(tile["text"].combine_chunks(), spec.shingle_words)
+        bags = shingle_bags(tile["text"].combine_chunks(), shingle_words)
         probes = np.flatnonzero(tile["is_probe"].to_numpy())
-        pairs = np.array([*spanning_links(bags, tile["class"].to_numpy(), probes, spec.threshold)], np.int64)
+        pairs = np.array([*spanning_links(bags, tile["class"].to_numpy(), probes, threshold)], np.int64)
         src, dst = pairs.reshape(-1, 2).T
         return pa.table({"src": tile["id"].take(src), "dst": tile["id"].take(dst)})
 
