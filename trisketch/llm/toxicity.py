@@ -9,8 +9,10 @@ where n counts pairs, T(w) is the continuation count (the number of distinct wor
 of a count that belongs to the class, and P(w) comes from the continuation counts of both classes together.
 
 Most expressions are too rare for their split between the classes to mean anything, and their noise would drown
-the few words that make a text toxic. So an expression keeps its own split only if that clearly departs from the one
-it backs off to. All others share their counts between the classes, and then speak for neither.
+the few words that make a text toxic. So an expression keeps its own split only if it is clearly toxic, or if it is a
+clearly harmless use of a toxic word. All others share their counts between the classes, and then speak for neither.
+Since a toxic text is mostly ordinary, its model is finally interpolated with the ordinary one. That limits how
+much any word can speak for innocence, for example when copies of one text dominate the toxic counts.
 """
 
 from collections.abc import Iterable, Iterator
@@ -32,9 +34,11 @@ DISCOUNT = 0.75
 # Pairs need more evidence, as they are far more numerous and copies of a text inflate their counts.
 MIN_ODDS_RATIO = 3.0
 WORD_STANDARD_ERRORS = 2.0
-PAIR_STANDARD_ERRORS = 3.0
-# The score is the posterior for a passage of at most this many words with the text's likelihood ratio per word.
-PASSAGE_WORDS = 100
+PAIR_STANDARD_ERRORS = 4.0
+# The weight of the ordinary model within the toxic one.
+ORDINARY_WEIGHT = 0.75
+# The score is a posterior in which a text's likelihood ratio per word counts for up to this many words.
+PASSAGE_WORDS = 250
 
 _COUNTING_BYTES = 8 << 20
 _SCORES = "score DOUBLE, toxic_log_likelihood DOUBLE, ordinary_log_likelihood DOUBLE"
@@ -60,7 +64,9 @@ class ToxicityModel:
         known = find(self.words, hashes)[words.ids]
         context = _previous(known, words, len(self.words))
         seen = self.pair_probability[find(self.pairs, _pair_keys(hashes, words))]
-        return seen + self.backoff[context] * self.word_probability[known]
+        by_class = seen + self.backoff[context] * self.word_probability[known]
+        by_class[:, 1] += ORDINARY_WEIGHT * (by_class[:, 0] - by_class[:, 1])
+        return by_class
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         words = alphanumeric_words(texts)
@@ -69,7 +75,8 @@ class ToxicityModel:
             np.bincount(owners, column, len(texts)) / np.maximum(lengths, 1)
             for column in np.log(self.probabilities(words)).T
         )
-        log_odds = np.log(self.prior / (1 - self.prior)) + (toxic - ordinary) * np.minimum(lengths, PASSAGE_WORDS)
+        evidence = (toxic - ordinary) * lengths * PASSAGE_WORDS / (lengths + PASSAGE_WORDS)
+        log_odds = np.log(self.prior / (1 - self.prior)) + evidence
         names = ["score", "toxic_log_likelihood", "ordinary_log_likelihood"]
         return pa.StructArray.from_arrays([(1 + np.tanh(log_odds / 2)) / 2, toxic, ordinary], names)
 
@@ -141,36 +148,45 @@ def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"key": keys, "count": counts, "toxic": toxic})
 
 
-def _class_shares(toxic: np.ndarray, total: np.ndarray, expected: np.ndarray | float, errors: float) -> np.ndarray:
-    """The observed split where its Wilson interval lies well away from the ``expected`` one, otherwise that one."""
-    observed = np.clip(toxic / total, 0, 1)
-    center = (toxic + errors**2 / 2) / (total + errors**2)
-    margin = errors * np.sqrt(toxic * (1 - observed) + errors**2 / 4) / (total + errors**2)
-    upper, lower = (r * expected / (r * expected + 1 - expected) for r in (MIN_ODDS_RATIO, 1 / MIN_ODDS_RATIO))
-    share = np.where((center - margin > upper) | (center + margin < lower), observed, expected)
-    return np.column_stack([1 - share, share])
+def _clearly_above(part: np.ndarray, total: np.ndarray, expected: np.ndarray | float, errors: float) -> np.ndarray:
+    """Whether the whole Wilson interval of a share lies well above the ``expected`` one."""
+    margin = errors * np.sqrt(part * np.maximum(1 - part / total, 0) + errors**2 / 4)
+    lowest = (part + errors**2 / 2 - margin) / (total + errors**2)
+    return lowest * (1 - expected) > MIN_ODDS_RATIO * expected * (1 - lowest)
+
+
+def _by_class(toxic_share: np.ndarray) -> np.ndarray:
+    return np.column_stack([1 - toxic_share, toxic_share])
 
 
 def _smooth(word_table: pa.Table, pair_table: pa.Table) -> ToxicityModel:
     words, occurrences, toxic, contexts = (column.to_numpy() for column in word_table.columns)
     prior = (toxic.sum() + 1) / (contexts.sum() + 4)
-    word_shares = _class_shares(toxic, contexts, prior, WORD_STANDARD_ERRORS)
+    is_toxic = _clearly_above(toxic, contexts, prior, WORD_STANDARD_ERRORS)
+    word_shares = _by_class(np.where(is_toxic, np.minimum(toxic / contexts, 1), prior))
     shared = np.append(contexts, max(1, np.sum(contexts == 1)))
     discounted = np.vstack([word_shares * (contexts - DISCOUNT)[:, None], [0, 0]])
     freed = DISCOUNT * word_shares.sum(axis=0) + [1 - prior, prior]
-    word_probability = (discounted + freed * (shared / shared.sum())[:, None]) / (discounted.sum(axis=0) + freed)
+    class_totals = discounted.sum(axis=0) + freed
+    word_probability = (discounted + freed * (shared / shared.sum())[:, None]) / class_totals
 
-    pairs, counts, pair_toxic = (column.to_numpy() for column in pair_table.columns[:3])
-    context, word = find(words, pairs >> 32), find(words, pairs & 0xFFFFFFFF)
-    known = np.maximum(context, word) < len(words)
-    pairs, counts, pair_toxic, context, word = (values[known] for values in (pairs, counts, pair_toxic, context, word))
-    pair_shares = _class_shares(pair_toxic, counts, word_shares[word, 1], PAIR_STANDARD_ERRORS)
-    # The pairs that were pruned, and one that was never seen, are shared by the classes and left to the backoff.
+    pairs, context, counts, pair_shares = _kept_pairs(pair_table, words, is_toxic, prior)
+    # The pairs that are not kept, and one that was never seen, are shared by the classes and left to the backoff.
     pruned = np.maximum(np.append(occurrences, 0) - np.bincount(context, counts, len(words) + 1), 0) + 1
     left_over, totals = np.outer(pruned, [1 - prior, prior]), np.outer(pruned, [1 - prior, prior])
     np.add.at(left_over, context, DISCOUNT * pair_shares)
     np.add.at(totals, context, counts[:, None] * pair_shares)
     pair_probability = np.vstack([pair_shares * (counts - DISCOUNT)[:, None] / totals[context], [0, 0]])
-    return ToxicityModel(
-        words, np.float32(word_probability), np.float32(left_over / totals), pairs, np.float32(pair_probability), prior
-    )
+    word_tables = np.float32(word_probability), np.float32(left_over / totals)
+    return ToxicityModel(words, *word_tables, pairs, np.float32(pair_probability), prior)
+
+
+def _kept_pairs(table: pa.Table, words: np.ndarray, is_toxic_word: np.ndarray, prior: float) -> list[np.ndarray]:
+    """The key, first word, count and class shares of the pairs, without those that merely end in a toxic word."""
+    pairs, counts, toxic = (column.to_numpy() for column in table.columns[:3])
+    context, word = find(words, pairs >> 32), find(words, pairs & 0xFFFFFFFF)
+    is_toxic = _clearly_above(toxic, counts, prior, PAIR_STANDARD_ERRORS)
+    is_harmless = _clearly_above(counts - toxic, counts, 0.5, PAIR_STANDARD_ERRORS)
+    kept = (np.maximum(context, word) < len(words)) & (is_harmless | ~np.append(is_toxic_word, False)[word])
+    shares = _by_class(np.where(is_toxic, toxic / counts, prior))
+    return [values[kept] for values in (pairs, context, counts, shares)]
