@@ -47,6 +47,7 @@ def test_a_strip_of_triangles_unravels_down_to_the_clique(spark):
     assert_rows(k_truss(edge_frame(spark, edges), 4), [(*edge, 3) for edge in clique([7, 8, 9, 10, 11])])
 
 
+@pytest.mark.parametrize("both_paths", ["small", pytest.param("large", marks=pytest.mark.exhaustive)], indirect=True)
 def test_a_tube_that_unravels_ring_by_ring_is_followed_to_its_end(spark, both_paths, caplog):
     tube = [(n, n + step) for n in range(600) for step in (1, 4, 5)]
     edges = tube + clique([-3, -2, -1, 0])
@@ -65,7 +66,7 @@ def test_truss_numbers(spark, both_paths, caplog):
     with caplog.at_level(logging.INFO, "trisketch"):
         assert_rows(truss_numbers(edge_frame(spark, edges)), flat(brute_force.truss_numbers(edges)))
     _, last_frontier, triangles = caplog.records[-1].args
-    assert last_frontier < triangles or len(caplog.records) <= 4
+    assert last_frontier < triangles or len(caplog.records) == 1
 
 
 def test_two_core_of_a_dirty_graph(spark):

@@ -54,7 +54,8 @@ def settle_levels(sides: pa.Table) -> pa.Table:
     """Lower the levels of a block's edges until each has as many triangles of at least its level.
 
     A row stands for ``copies`` triangles of ``edge`` whose other sides are ``left`` and ``right``, and which had
-    ``triangle_level`` so far. Edges outside the block are taken to keep their level. Returns ``edge, settled``.
+    ``triangle_level`` so far. Edges outside the block are taken to keep their level. Returns ``edge, settled``, and
+    whether the edge ``spills``: it has lowered a triangle of an edge that the block could not follow up.
     """
     order = np.argsort(sides["edge"].to_numpy())
     edge, left, right, level, triangle_level, copies = (
@@ -64,7 +65,7 @@ def settle_levels(sides: pa.Table) -> pa.Table:
     outside = len(edges)
     partners = [pc.index_in(side, pa.array(edges)).fill_null(outside).to_numpy() for side in (left, right)]
     levels = np.append(level[starts], np.iinfo(np.int64).max)
-    suspects = np.arange(outside)
+    suspects, level_before = np.arange(outside), triangle_level.copy()
     while suspects.size:
         rows, offsets = _rows_of(suspects, starts, sizes)
         for partner in partners:
@@ -78,7 +79,10 @@ def settle_levels(sides: pa.Table) -> pa.Table:
         sunk = rows[triangle_level[rows] > np.repeat(levels[short], sizes[short])]
         disturbed = np.bincount(np.concatenate([partner[sunk] for partner in partners]), minlength=outside)
         suspects = np.flatnonzero(disturbed[:outside])
-    return pa.table({"edge": edges, "settled": levels[:outside]})
+    # An edge whose triangles are only tallied does not know its partners, so it is as good as outside.
+    is_unaware = np.append(left[starts] < 0, True)
+    spills = (np.repeat(levels[:outside], sizes) < level_before) & (is_unaware[partners[0]] | is_unaware[partners[1]])
+    return pa.table({"edge": edges, "settled": levels[:outside], "spills": np.logical_or.reduceat(spills, starts)})
 
 
 def _rows_of(runs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
