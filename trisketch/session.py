@@ -1,6 +1,7 @@
 """Session defaults, and the Spark settings with which the library is tuned. None of them changes a result."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a ``with`` block, except those for which the session has a value of its own."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a table of a few narrow columns may have and still be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "1000000"))

@@ -2,14 +2,14 @@
 
 import threading
 import time
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.session import default_settings
 from trisketch.sources.table_store import Draft, Snapshot, TableStore
 
 _LOAD = "micro_batch"
@@ -82,7 +82,8 @@ def run_stream(
         .trigger(**({"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}))
         .foreachBatch(handle)
     )
-    with _with_defaults(stream.sparkSession, _LARGE_STATE_DEFAULTS if large_state else {}):
+    # A query copies the session's settings when it starts, so the session can be put back right after.
+    with default_settings(stream.sparkSession, _LARGE_STATE_DEFAULTS if large_state else {}):
         query = writer.start()
     try:
         # A query cannot be stopped from within its own batch, so that is done from here.
@@ -105,16 +106,3 @@ def _no_rows_like(stream: DataFrame) -> DataFrame:
     """Stands in for the first batch of a stream that never had one, so that its tables exist all the same."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
     return stream.sparkSession.range(0).select(*nulls)
-
-
-@contextmanager
-def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the session can be put back right after."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,8 +1,10 @@
 """Reports on an item stream from state of a fixed size, for when the exact histogram is too large to keep."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ def heavy_hitters(items: DataFrame, share: float, error: float, path: str, sched
 
     def apply_batch(batch: DataFrame, tables: Draft) -> None:
         arrived = batch.where(F.isnotnull("item")).selectExpr("item", "1L AS freq")
-        leading = merge_frequencies(tables.with_saved("counters", arrived)).orderBy(F.desc("freq")).limit(capacity + 1)
+        counters = tables.with_saved("counters", _summarize_in_tasks(arrived, capacity))
+        leading = merge_frequencies(counters).orderBy(F.desc("freq")).limit(capacity + 1)
         excess = F.when(F.count("*") > capacity, F.min("freq")).otherwise(0)
         kept = with_overall(leading, excess=excess).where("freq > excess")
         length = tables.with_saved("length", arrived.select("freq")).agg(*sums("freq"))
@@ -71,3 +74,18 @@ def sketched_moments(
     distinct = final.read("distinct").selectExpr(*keys, "double(hll_sketch_estimate(registers)) AS distinct_est")
     moments = estimate_second_moment(CountSketch(final.read("cells"), spec, tuple(keys)))
     return side_by_side([moments, distinct], keys).select(*keys, "occurrences", "distinct_est", "f2_est", "f2_est_norm")
+
+
+def _summarize_in_tasks(freqs: DataFrame, capacity: int) -> DataFrame:
+    """A Misra-Gries summary of each partition, so that a task shuffles ``capacity`` rows at most."""
+
+    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = []
+        for batch in batches:
+            merged = pa.Table.from_batches([*kept, batch]).group_by("item").aggregate([("freq", "sum")])
+            item, freq = merged["item"].to_numpy(), merged["freq_sum"].to_numpy()
+            excess = np.sort(freq)[-capacity - 1] if len(freq) > capacity else 0
+            kept = [pa.record_batch([item[freq > excess], freq[freq > excess] - excess], schema=batch.schema)]
+        yield from kept
+
+    return freqs.mapInArrow(summarize, freqs.schema)
