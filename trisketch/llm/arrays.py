@@ -57,3 +57,9 @@ def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray
 def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as Arrow lists."""
     return list_array(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, which would otherwise stay at their largest."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trisketch.llm.arrays import expand, offsets_of, scramble
 from trisketch.llm.frames import highest, pack, unpack
-from trisketch.llm.words import Words, letter_words, per_text, text_chunks
+from trisketch.llm.words import Words, letter_words, per_text, prefer_small_batches, text_chunks
 from trisketch.operators.skew import Lookup
 from trisketch.validation import require_positive
 from trisketch.workspace import store_as_table
@@ -84,6 +84,7 @@ def fit_language_model(
     model's only language is ``und``.
     """
     require_positive(documents_per_language=documents_per_language, max_entries=max_entries)
+    prefer_small_batches(labeled.sparkSession)
     texts = labeled.select(F.col(label_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
     sizes = Lookup(texts.where("lang IS NOT NULL").groupBy("lang").count(), ["lang"], "count")
     counts = store_as_table(

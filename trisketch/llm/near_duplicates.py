@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trisketch.llm.frames import document_key, pack, unpack
 from trisketch.llm.probminhash import TOLERANCE, band_keys, shingle_bags, spanning_links
-from trisketch.llm.words import per_text, text_chunks
+from trisketch.llm.words import per_text, prefer_small_batches, text_chunks
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.components import connected_components
 from trisketch.operators.skew import Lookup
@@ -95,15 +95,15 @@ def _classify(docs: DataFrame, spec: NearDuplicates, id_column: str, text_column
         F.col(text_column).alias("text"),
     )
     sign = partial(band_keys, shingle_words=spec.shingle_words, bands=spec.bands, rows=spec.rows, seed=spec.seed)
-    signed = store_as_table(
-        texts.select(
-            "document",
-            "id",
-            F.expr("unhex(sha2(text, 256)) AS digest"),
-            (F.octet_length("text").cast("long") + _TEXT_OVERHEAD_BYTES).alias("size"),
-            per_text(sign, "text", "ARRAY<BIGINT>").alias("buckets"),
-        )
-    ).rows
+    described = texts.select(
+        "document",
+        "id",
+        F.expr("unhex(sha2(text, 256)) AS digest"),
+        (F.octet_length("text").cast("long") + _TEXT_OVERHEAD_BYTES).alias("size"),
+        per_text(sign, "text", "ARRAY<BIGINT>").alias("buckets"),
+    )
+    prefer_small_batches(docs.sparkSession)
+    signed = store_as_table(described).rows
     distinct = store_as_table(
         signed.groupBy("digest", "size", "buckets").agg(F.min("id").alias("id"), F.count("*").alias("copies")).dropna()
     ).rows

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from trisketch.llm.arrays import expand, list_array, offsets_of, portions
-from trisketch.llm.words import ascii_delimited_words, text_chunks
+from trisketch.llm.arrays import expand, list_array, offsets_of, portions, release_memory
+from trisketch.llm.words import ascii_delimited_words, prefer_small_batches, text_chunks
 from trisketch.operators.skew import hot_keys, salted_join
 from trisketch.session import shuffle_partitions
 from trisketch.validation import require_positive
@@ -49,6 +49,7 @@ def build_index(
     schema = StructType.fromDDL("segment BIGINT, term STRING, gaps ARRAY<INT>")
     schema.add("ids", ArrayType(texts.schema["id"].dataType))
     path = path or temporary_folder(spark).path + "/index"
+    prefer_small_batches(spark)
     texts.mapInArrow(partial(_index_partition, segment_bytes=segment_bytes), schema).write.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
@@ -73,7 +74,9 @@ def find_phrases(index: DataFrame, queries: DataFrame, *, window: int = 13, slop
         raise ValueError(f"slop must not be negative, got {slop}")
 
     def search(postings: pa.Table) -> pa.Table:
-        return _search_segment(postings, window, slop)
+        matches = _search_segment(postings, window, slop)
+        release_memory()
+        return matches
 
     schema = StructType.fromDDL("segment BIGINT, ordinal INT, start BIGINT, stop BIGINT, slop BIGINT")
     schema.add("id", index.schema["ids"].dataType.elementType)
@@ -92,19 +95,24 @@ def find_phrases(index: DataFrame, queries: DataFrame, *, window: int = 13, slop
 def _index_partition(batches: Iterable[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
     segments = (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], segment_bytes))
     for number, texts in enumerate(segments, start=TaskContext.get().partitionId() << 32):
-        words = ascii_delimited_words(texts["text"])
-        sizes = np.bincount(words.ids, minlength=len(words.vocabulary))
-        positions = np.sort(words.ids.astype(np.int64) << 32 | np.arange(len(words.ids))).astype(np.int32)
-        gaps, firsts = np.diff(positions, prepend=np.int32(0)), offsets_of(sizes)[:-1]
-        gaps[firsts] = positions[firsts]
-        yield pa.record_batch(
-            {
-                "segment": np.full(len(sizes) + 1, number),
-                "term": pa.concat_arrays([pa.array([""]), words.vocabulary.cast(pa.string())]),
-                "gaps": list_array(np.append(np.int32(words.lengths), gaps), np.append(len(texts), sizes)),
-                "ids": list_array(texts["id"], np.append(len(texts), 0 * sizes)),
-            }
-        )
+        yield _index_segment(texts, number)
+        release_memory()
+
+
+def _index_segment(texts: pa.RecordBatch, number: int) -> pa.RecordBatch:
+    words = ascii_delimited_words(texts["text"])
+    sizes = np.bincount(words.ids, minlength=len(words.vocabulary))
+    positions = np.sort(words.ids.astype(np.int64) << 32 | np.arange(len(words.ids))).astype(np.int32)
+    gaps, firsts = np.diff(positions, prepend=np.int32(0)), offsets_of(sizes)[:-1]
+    gaps[firsts] = positions[firsts]
+    return pa.record_batch(
+        {
+            "segment": np.full(len(sizes) + 1, number),
+            "term": pa.concat_arrays([pa.array([""]), words.vocabulary.cast(pa.string())]),
+            "gaps": list_array(np.append(np.int32(words.lengths), gaps), np.append(len(texts), sizes)),
+            "ids": list_array(texts["id"], np.append(len(texts), 0 * sizes)),
+        }
+    )
 
 
 class _Postings:

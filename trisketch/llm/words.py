@@ -8,14 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm.arrays import offsets_of, portions
+from trisketch.llm.arrays import offsets_of, portions, release_memory
 
 # A task works on about this much text at a time, and charges each row for the size of its result.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 6 << 20
 
 _SPACE = ord(" ")
 
@@ -65,6 +67,15 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sli
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, chunk_bytes)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session pass rows to Python in small batches from now on, unless it sets their size itself.
+
+    A task holds several copies of a batch outside the heap, and Spark's default allows 64 MB for each.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
@@ -72,7 +83,9 @@ def per_text(
 
     @F.arrow_udf(result_type)
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in text_chunks(texts, chunk_bytes)])
+        results = pa.concat_arrays([compute(texts[chunk]) for chunk in text_chunks(texts, chunk_bytes)])
+        release_memory()
+        return results
 
     return in_chunks(text)
 
