@@ -11,8 +11,9 @@ from trisketch.functions.hashing import DEFAULT_PRIME
 from trisketch.jobs.triangle_files import Mode, compare_estimators_in_files, count_triangles_in_files, ingest_edge_files
 from trisketch.plans import catalog
 from trisketch.session import build_session
-from trisketch.sources.streams import text_lines
-from trisketch.streaming.report import DEFAULT_BUDGET, LIVE_INTERVAL, ReportSettings, report_socket, report_stream
+from trisketch.sources.streams import socket_lines, text_lines
+from trisketch.streaming.report import DEFAULT_BUDGET, LIVE_INTERVAL, ReportSettings, report_progress, report_stream
+from trisketch.streaming.runner import Schedule
 from trisketch.workspace import output_folder
 
 Reports = Iterator[tuple[str, DataFrame]]
@@ -48,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     triangles, estimators = command("triangles", _triangles), command("estimators", _estimators)
-    ingest, stream = command("ingest", _ingest), command("stream", _stream)
+    ingest, stream, progress = command("ingest", _ingest), command("stream", _stream), command("progress", _progress)
     triangles.add_argument("--mode", type=int, choices=list(map(int, Mode)), default=1, help="0 estimates, 1 counts")
     for on_files in (triangles, estimators, ingest):
         on_files.add_argument("path", help="an edge file, a folder of them, or a folder with one folder per data set")
@@ -56,13 +57,15 @@ def build_parser() -> argparse.ArgumentParser:
         on_graphs.add_argument("--colors", type=int, default=4, help="more colors keep fewer edges")
         on_graphs.add_argument("--runs", type=int, default=5, help="how many estimates to take the median of")
         on_graphs.add_argument("--hash", type=_pair, action="append", metavar="A,B", help="a run's hash")
-    for hashed in (triangles, estimators, stream):
+    for hashed in (triangles, estimators, stream, progress):
         hashed.add_argument("--seed", type=int, default=0, help="from which hashes are drawn unless they are given")
         hashed.add_argument("--prime", type=int, default=DEFAULT_PRIME, help="the modulus of the hashes")
-    for parsing in (ingest, stream):
+    for parsing in (ingest, stream, progress):
         parsing.add_argument("--strict", action="store_true", help="fail on a malformed line, do not quarantine it")
     ingest.add_argument("destination", help="the folder for the edge table and the quarantine")
     _add_stream_arguments(stream)
+    _add_stream_arguments(progress)
+    stream.add_argument("--budget", type=int, default=DEFAULT_BUDGET, help="stop with the batch that reaches this")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(catalog()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="the folder that holds the tables")
@@ -74,14 +77,13 @@ def _add_stream_arguments(stream: argparse.ArgumentParser) -> None:
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--socket", metavar="HOST:PORT", help="read a live text socket in one-second batches")
     source.add_argument("--files", help="read a folder of text files, oldest first")
-    stream.add_argument("--wait", action="store_true", help="keep looking for new files until the budget is reached")
+    stream.add_argument("--wait", action="store_true", help="keep looking for new files")
     stream.add_argument("--files-per-batch", type=int, help="how many files make one batch")
     stream.add_argument("--depth", type=int, default=5, help="rows of the sketch")
     stream.add_argument("--width", type=int, default=512, help="buckets in a row")
     stream.add_argument("--lo", type=int, required=True, help="the smallest item to count")
     stream.add_argument("--hi", type=int, required=True, help="the largest item to count")
     stream.add_argument("--top", type=int, default=10, metavar="K", help="how many of the most frequent items to list")
-    stream.add_argument("--budget", type=int, default=DEFAULT_BUDGET, help="stop with the batch that reaches this")
     stream.add_argument("--bucket-hash", type=_pair, action="append", metavar="A,B", help="a row's bucket hash")
     stream.add_argument("--sign-hash", type=_pair, action="append", metavar="A,B", help="a row's sign hash")
     stream.add_argument("--state", help="where to keep the state; name it again to resume a stream of files")
@@ -116,7 +118,34 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> Reports:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Follow a stream of integers up to a budget, then compare a count sketch with the exact figures."""
-    settings = ReportSettings(
+    settings = _report_settings(options, options.budget)
+    lines, port, interval = _line_source(spark, options)
+    report = report_stream(lines, [port], settings, output_folder(spark, options.state), interval)
+    yield "batches", report.state.batch_sizes().orderBy("batch_no")
+    yield "top_items", report.top_items().orderBy("freq_rank", "item")
+    summary = report.summary()
+    yield "summary", summary.select("port", *settings.as_columns(), *summary.columns[1:])
+
+
+def _progress(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Follow a stream of integers with no budget, and publish its exact and sketched figures after every batch."""
+    lines, _, interval = _line_source(spark, options)
+    tables = report_progress(lines, _report_settings(options), output_folder(spark, options.state), Schedule(interval))
+    yield "progress", tables.read("progress").orderBy("batch_no")
+    yield "summary", tables.read("summary")
+
+
+def _line_source(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, int, str | None]:
+    """The stream of lines, the port that labels it, and how often to look for more."""
+    if options.socket:
+        host, _, port = options.socket.rpartition(":")
+        return socket_lines(spark, host, int(port)), int(port), LIVE_INTERVAL
+    lines = text_lines(spark, options.files, port=0, files_per_batch=options.files_per_batch)
+    return lines, 0, LIVE_INTERVAL if options.wait else None
+
+
+def _report_settings(options: argparse.Namespace, budget: int = DEFAULT_BUDGET) -> ReportSettings:
+    return ReportSettings(
         options.depth,
         options.width,
         options.lo,
@@ -126,20 +155,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Reports:
         sign_pairs=options.sign_hash,
         seed=options.seed,
         prime=options.prime,
-        budget=options.budget,
+        budget=budget,
         strict=options.strict,
     )
-    state = output_folder(spark, options.state)
-    if options.socket:
-        host, _, port = options.socket.rpartition(":")
-        report = report_socket(spark, host, int(port), settings, state)
-    else:
-        lines = text_lines(spark, options.files, port=0, files_per_batch=options.files_per_batch)
-        report = report_stream(lines, [0], settings, state, LIVE_INTERVAL if options.wait else None)
-    yield "batches", report.state.batch_sizes().orderBy("batch_no")
-    yield "top_items", report.top_items().orderBy("freq_rank", "item")
-    summary = report.summary()
-    yield "summary", summary.select("port", *settings.as_columns(), *summary.columns[1:])
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> Reports:

@@ -27,7 +27,12 @@ from trisketch.workspace import materialize
 def top_k_estimates(freqs: DataFrame, sketch: CountSketch, k: int) -> DataFrame:
     """``keys, item, freq_rank, freq, est_freq, rel_error`` for the ``k`` most frequent items, ties included."""
     top = top_k_with_ties(freqs, k, sketch.keys).select(*sketch.keys, "item", "freq_rank", "freq")
-    return estimate_frequencies(sketch, top).withColumn("rel_error", F.expr("abs(freq - est_freq) / freq"))
+    return with_estimates(top, sketch)
+
+
+def with_estimates(freqs: DataFrame, sketch: CountSketch) -> DataFrame:
+    """Add the sketch's ``est_freq`` and its ``rel_error`` to rows of a histogram."""
+    return estimate_frequencies(sketch, freqs).withColumn("rel_error", F.expr("abs(freq - est_freq) / freq"))
 
 
 def top_k_error(estimates: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from trisketch.plans.standard import BUCKET_PAIRS, ITEM_RANGE, SIGN_PAIRS, SKETC
 from trisketch.sources.tables import read_table, stream_table
 from trisketch.streaming.line_stats import Backlog, LineStats
 from trisketch.streaming.lines import BATCH, ingest_lines, log_batch_sizes
-from trisketch.streaming.report import DEFAULT_BUDGET, ReportSettings, report_backlog
+from trisketch.streaming.report import DEFAULT_BUDGET, ReportSettings, report_backlog, report_progress
 from trisketch.workspace import output_folder
 
 
@@ -44,6 +44,12 @@ def stream_top_items_job(
     return report_backlog(_backlog(spark, data_dir), _settings(budget), output_folder(spark, output_dir)).top_items()
 
 
+def stream_progress_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each batch's size with its port's exact and sketched figures so far, published while the stream runs."""
+    lines = stream_table(spark, data_dir, "stream_lines")
+    return report_progress(lines, _settings(), output_folder(spark, output_dir)).read("progress")
+
+
 def stream_stop_at_budget(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each port's statistics up to the whole batch that reaches its budget, here three fifths of its lines."""
     backlog = _backlog(spark, data_dir)

@@ -30,6 +30,14 @@ WITH {_report_within("10000000")} SELECT g AS port, * EXCLUDE (g, f2, f2_est) FR
 STREAM_TOP_ITEMS_JOB = f"""
 WITH {_report_within("10000000")} SELECT g AS port, * EXCLUDE (g) FROM estimates WHERE freq_rank <= 10"""
 
+STREAM_PROGRESS_JOB = f"""
+WITH {_LINES},
+so_far AS (SELECT b.port, b.batch_no, item FROM batches b JOIN lines l ON l.port = b.port AND l.batch_no <= b.batch_no),
+{frequency_report("so_far", "struct_pack(port, batch_no)", 512)}
+SELECT port, batch_no, 5 AS sketch_depth, 512 AS sketch_width, 1::BIGINT AS range_lo, 1000000000::BIGINT AS range_hi,
+       10 AS top_k, batch_size, total_items, range_items, distinct_items, f2_norm, f2_est_norm, avg_rel_error
+FROM batches JOIN report ON g = struct_pack(port, batch_no)"""
+
 STREAM_STOP_AT_BUDGET = f"""
 WITH {_report_within("ceil(3 * count(*) / 5)")}
 SELECT port, budget, last_batch_no, total_items, range_items, distinct_items, f2, f2_est

@@ -30,6 +30,7 @@ from trisketch.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
 
+Publisher = Callable[[Draft, DataFrame], None]
 _LAST_BATCH = 2**63 - 1
 
 
@@ -86,9 +87,12 @@ class LineStats:
         self._range = item_range
         self._strict = strict
 
-    def follow(self, lines: DataFrame, schedule: Schedule = CATCH_UP) -> None:
-        """Record a stream of lines, going on where an earlier call stopped. Each saved batch's size is logged."""
-        self._follow(lines, schedule)
+    def follow(self, lines: DataFrame, schedule: Schedule = CATCH_UP, publish: Publisher | None = None) -> None:
+        """Record a stream of lines, going on where an earlier call stopped. Each saved batch's size is logged.
+
+        ``publish`` gets the tables and the counts just added to them. What it writes is part of the same commit.
+        """
+        self._follow(lines, schedule, publish=publish)
 
     def follow_in_stretches(self, backlog: Backlog, stretches: int, stop_after: int | None = None) -> None:
         """Record a backlog in order, one stretch of batch numbers after the other, or only the first few stretches.
@@ -215,9 +219,13 @@ class LineStats:
         schedule: Schedule,
         admit: Callable[[DataFrame, Snapshot], DataFrame] = lambda batch, tables: batch,
         part: str = "",
+        publish: Publisher | None = None,
     ) -> None:
         def apply_batch(batch: DataFrame, tables: Draft) -> DataFrame:
-            return self._record(admit(with_batch_no(batch, tables), tables), tables)
+            counts = self._record(admit(with_batch_no(batch, tables), tables), tables)
+            if publish:
+                publish(tables, counts)
+            return counts
 
         run_stream(lines, self.store, apply_batch, schedule, part=part, on_commit=_log_sizes)
 

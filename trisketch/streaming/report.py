@@ -1,4 +1,4 @@
-"""The stream report: follow streams of integers up to an item budget, then compare sketch and exact figures."""
+"""Reports that compare the sketch of an integer stream with its exact figures, at a budget or after every batch."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -10,7 +10,11 @@ from trisketch.functions.hashing import DEFAULT_PRIME, AffineHashes
 from trisketch.operators.frequency.histogram import ItemRange
 from trisketch.operators.frequency.sketch import SketchSpec
 from trisketch.sources.streams import socket_lines
+from trisketch.sources.table_store import Draft, Snapshot
 from trisketch.streaming.line_stats import Backlog, LineStats, PortStats
+from trisketch.streaming.lines import BATCH
+from trisketch.streaming.progress import batch_progress
+from trisketch.streaming.runner import CATCH_UP, Schedule
 from trisketch.validation import require_positive
 
 DEFAULT_BUDGET = 10_000_000
@@ -97,6 +101,25 @@ def report_backlog(backlog: Backlog, settings: ReportSettings, path: str) -> Str
     return StreamReport(state, state.catch_up_to_budget(backlog, settings.budget), settings.k)
 
 
+def report_progress(lines: DataFrame, settings: ReportSettings, path: str, schedule: Schedule = CATCH_UP) -> Snapshot:
+    """Follow a line stream with no budget, and keep its figures up to date in tables at ``path`` while it runs.
+
+    The table ``progress`` has the settings and the ``batch_progress`` of every batch, and ``summary`` has each port's
+    latest figures. Lines may come in any order: a late one corrects the rows of its batch and of all later ones.
+    """
+
+    def publish(tables: Draft, counts: DataFrame) -> None:
+        figures = batch_progress(tables, counts, settings.spec, settings.k)
+        rows = figures.select(*BATCH, *settings.as_columns(), *figures.drop(*BATCH).columns)
+        tables.upsert("progress", rows, BATCH)
+        latest = F.max_by(F.struct(*rows.drop(*BATCH, "batch_size").columns), "batch_no").alias("latest")
+        tables.replace("summary", tables.read("progress").groupBy("port").agg(latest).select("port", "latest.*"))
+
+    state = LineStats(lines.sparkSession, path, settings.spec, settings.item_range, settings.strict, top_k=settings.k)
+    state.follow(lines, schedule, publish)
+    return state.store.snapshot()
+
+
 def report_socket(spark: SparkSession, host: str, port: int, settings: ReportSettings, path: str) -> StreamReport:
     """Follow a live text socket in one-second batches until the budget is reached. ``path`` should be new."""
     return report_stream(socket_lines(spark, host, port), [port], settings, path, LIVE_INTERVAL)
