@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.jobs import models
 from trisketch.operators.graph import clustering, communities, cores, groups, motifs, neighbors, sampling, truss, web
+from trisketch.operators.graph.recommendations import recommend_edges
 from trisketch.plans.standard import SEED
+from trisketch.sources.table_store import TableStore
 from trisketch.sources.tables import read_table
 from trisketch.workspace import output_folder
 
@@ -54,6 +56,15 @@ def suggestion_acceptance_model(spark: SparkSession, data_dir: str, output_dir:
     return models.predict_acceptance(edges, suggestions, output_folder(spark, output_dir)).read("scores")
 
 
+def friend_recommendation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every person's ten new friendships that would close the most triangles, saved as ``recommendations``."""
+    best = recommend_edges(read_table(spark, data_dir, "social_edges"), k=10)
+    results = TableStore(spark, output_folder(spark, output_dir))
+    with results.commit() as tables:
+        tables.replace("recommendations", best)
+    return results.snapshot().read("recommendations")
+
+
 def prune_to_two_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The social graph without its dangling trees and chains, which keeps every triangle."""
     return cores.two_core(read_table(spark, data_dir, "social_edges"))

@@ -68,6 +68,16 @@ SELECT host.vertex AS host_id,
         WHERE arcs.vertex = host.vertex) AS neighbor_clustering
 FROM vertices host"""
 
+FRIEND_RECOMMENDATION_JOB = f"""
+WITH {SOCIAL_GRAPH},
+pairs AS (
+    SELECT x.vertex, y.vertex AS candidate, count(*) AS common_neighbors
+    FROM arcs x JOIN arcs y USING (neighbor) WHERE x.vertex <> y.vertex GROUP BY ALL)
+SELECT vertex, candidate,
+       row_number() OVER (PARTITION BY vertex ORDER BY common_neighbors DESC, candidate)::INT AS place, common_neighbors
+FROM pairs ANTI JOIN (SELECT vertex, neighbor AS candidate FROM arcs) USING (vertex, candidate)
+QUALIFY place <= 10"""
+
 VERTEX_FOUR_CLIQUES = f"""
 WITH {SOCIAL_GRAPH}, {_VERTICES},
 members AS (
