@@ -98,7 +98,14 @@ def test_the_range_and_the_column_reach_the_scan(spark, data_root, capsys):
 
 @pytest.mark.parametrize(
     "name",
-    ["count_triangles", "repeat_color_estimates", "range_frequency_stats", "feed_join_size", "sketch_size_sweep"],
+    [
+        "count_triangles",
+        "repeat_color_estimates",
+        "range_frequency_stats",
+        "feed_join_size",
+        "sketch_size_sweep",
+        "friend_recommendation_job",
+    ],
 )
 def test_no_step_of_a_plan_has_nested_loops_or_python(spark, data_root, capsys, monkeypatch, name):
     steps, frame_type = [], type(spark.range(0))
