@@ -38,12 +38,36 @@ def test_held_out_texts_are_told_apart_by_words_and_by_phrases(spark, model):
 @pytest.mark.parametrize("max_entries", [1_000_000, 60])
 def test_both_models_are_distributions_after_any_word(spark, max_entries):
     model = fit_toxicity_model(frame(spark, examples(3, 100), LABELED), max_entries=max_entries)
-    assert 0 < len(model.words) <= max_entries and len(model.pairs) <= max_entries
-    candidates = alphanumeric_words(pa.array([" ".join([*WORDS, *INSULTS])]))
-    known = candidates.vocabulary.filter(np.isin(candidates.hashes() >> 33, model.words)).to_pylist()
-    for context in (*known[:3], "turnip", "grubnak", "unheard"):
-        texts = pa.array([f"{context} {word}" for word in (*known, "unheard")])
-        assert model.probabilities(alphanumeric_words(texts))[1::2].sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
+    assert 0 < len(model.head.words) <= max_entries and len(model.head.pairs) <= max_entries
+    known = alphanumeric_words(pa.array([text for text, _ in examples(3, 100)])).vocabulary.to_pylist()
+    contexts, endings = (*known[:3], "turnip", "grubnak", "unheard"), (*known, "unheard")
+    texts = [*contexts, *(f"{context} {word}" for context in contexts for word in endings)]
+    per_word = {
+        row.text: np.array([row.ordinary_log_likelihood, row.toxic_log_likelihood])
+        for row in score_toxicity(numbered(spark, texts), model).collect()
+    }
+    for context in contexts:
+        total = sum(np.exp(2 * per_word[f"{context} {word}"] - per_word[context]) for word in endings)
+        assert total == pytest.approx([1, 1], abs=1e-4)
+
+
+def assert_same_scores(spark, model, max_entries):
+    limited = fit_toxicity_model(frame(spark, examples(1, 400), LABELED), max_entries=max_entries)
+    texts = [*(text for text, _ in examples(2, 50)), None, "", "unheard grubnak unheard of", f"{PHRASE} " * 9]
+    docs = with_clashes(text_frame(spark, [*enumerate(texts), (0, texts[0]), (99, texts[0])]), "digest")
+    expected, found = (score_toxicity(docs, fitted) for fitted in (model, limited))
+    columns = ("doc_id", "score", "toxic_log_likelihood", "ordinary_log_likelihood")
+    np.testing.assert_allclose(*(sorted(rows.select(*columns).collect()) for rows in (found, expected)), atol=1e-6)
+    assert_passed_through(found, "digest")
+
+
+@pytest.mark.parametrize("max_entries", [1, 200])
+def test_scores_do_not_depend_on_how_much_of_the_model_is_in_memory(spark, model, max_entries):
+    assert_same_scores(spark, model, max_entries)
+
+
+def test_scores_stay_the_same_when_no_table_can_be_broadcast(spark, model, large_data_paths):
+    assert_same_scores(spark, model, 60)
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
