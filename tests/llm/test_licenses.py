@@ -1,7 +1,7 @@
 import random
 
 from tests.llm.corpus import assert_passed_through, numbered, prose, text_frame, with_clashes
-from trisketch.llm.license_rules import GRANTS
+from trisketch.llm.license_rules import GRANTS, SENTENCES
 from trisketch.llm.licenses import LicenseCatalog, scan_licenses
 
 # The copyright holder is made up for the test.
@@ -32,6 +32,9 @@ NOTICES = {
     "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If not, ask.": ["MPL-2.0"],
     "Available under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 license.": ["CC-BY-NC-SA-4.0"],
     "Licensed under CC BY-NC 4.0\nLICENSED UNDER THE APACHE LICENSE, VERSION 2.0": ["Apache-2.0", "CC-BY-NC-4.0"],
+    "This file is subject to the terms of the MPL 2.0.": ["MPL-2.0"],
+    "This file is subject to the terms of the GNU GPL v3.": ["GPL-3.0-only"],
+    "This is free and unencumbered software. It is released into the public domain.": ["Unlicense"],
     "Some prose.\nAll rights reserved.": ["LicenseRef-All-Rights-Reserved"],
     "This is not licensed under the MIT License.": [],
     "It was published under Mitchell's name, and compares the Apache License 2.0 with others.": [],
@@ -43,6 +46,28 @@ def test_notices_are_recognized_and_mere_mentions_are_not(spark):
     assert {row.text: row.licenses for row in scan_licenses(numbered(spark, NOTICES)).collect()} == NOTICES
 
 
+def test_the_keyword_screen_lets_every_known_wording_through(spark):
+    verbs = ("Licensed", "Released", "Distributed", "Published", "Available", "Provided")
+    openings = [f"{verb} under" for verb in (*verbs, "Modify it", "Modify this document")]
+    openings += ["Subject to the terms of", "SPDX-License-Identifier:"]
+    texts = [
+        *(f"{opening} {name}" for opening in openings for name in GRANTS),
+        *(wording for wording in SENTENCES.values() if "(" not in wording),
+        *(f"{start} the public domain" for start in ("Dedicated to", "Placed in", "Released into", "This work is in")),
+        "Copyright 2020",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
+        "Without any warranty",
+        "Any express or implied warranties",
+        "Disclaims all warranties",
+    ]
+    screened, unscreened = (
+        scan_licenses(numbered(spark, texts), catalog).collect()
+        for catalog in (LicenseCatalog(), LicenseCatalog(keywords=[""]))
+    )
+    assert {name for row in unscreened for name in row.license_sentences} == set(SENTENCES)
+    assert screened == unscreened
+
+
 def test_sentences_are_listed_in_order_and_unknown_ones_are_marked(spark):
     found = scan_licenses(numbered(spark, [BSD + "Ask us for another licence."])).first().license_sentences
     assert found == ["copyright", "rights-reserved", "bsd-permission", "bsd-source", "bsd-binary", "unknown"]

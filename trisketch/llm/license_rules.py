@@ -34,6 +34,8 @@ KEYWORDS = (
     "endorse",
     "advertising",
     "domain",
+    "subject",
+    "unencumbered",
 )
 
 _GRANT = (
