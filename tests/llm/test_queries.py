@@ -1,13 +1,14 @@
 """The corpus queries on the sample tables."""
 
+import hashlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_rows
-from tests.llm import test_line_dedup, test_near_duplicates
+from tests.helpers import assert_matches_sql, assert_rows, deliver
+from tests.llm import test_centroids, test_line_dedup, test_near_duplicates, test_quality_rules
 from trisketch.llm import queries, queries_sql
 
 
@@ -66,3 +67,24 @@ def test_license_lines_are_found(spark, data_root):
         for doc_id, text in column(data_root / "sf0.01", "documents", "text").items()
     }
     assert_rows(queries.document_licenses(spark, str(data_root / "sf0.01")).drop("license_sentences"), expected.items())
+
+
+def test_embedding_clusters_match_brute_force(spark, data_root, tmp_path):
+    vectors = pq.read_table(data_root / "sf0.01" / "embeddings.parquet").to_pydict()
+    assigned, centroids = test_centroids.brute_force(zip(vectors["vec_id"], vectors["embedding"]), 64, 8, 10, seed=3)
+    inertias = [sum(distance for _, own, distance in assigned if own == cluster) for cluster in range(8)]
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    expected = [(*row, inertias[row[1]], sum(inertias), digests[row[1]]) for row in assigned]
+    assert_rows(queries.embedding_clusters(spark, str(data_root / "sf0.01")), expected)
+    deliver(tmp_path / "embeddings.parquet", [(1, None)], test_centroids.VECTORS)
+    assert queries.embedding_clusters(spark, str(tmp_path)).collect() == []
+
+
+def test_document_quality_matches_brute_force_and_keeps_good_documents(spark, data_root):
+    expected, labels = [], column(data_root / "sf0.01", "labels", "quality")
+    for doc_id, text in column(data_root / "sf0.01", "documents", "text").items():
+        counts, (ratio, *_, reason) = test_quality_rules.plain_statistics(text), test_quality_rules.plain_findings(text)
+        base_failed = counts[0] < 50 or 2 * counts[-1] > counts[0]
+        expected.append((doc_id, *counts, base_failed, not (base_failed or reason), ratio, reason))
+        assert not (reason and labels.get(doc_id))
+    assert_rows(queries.document_quality(spark, str(data_root / "sf0.01")), expected)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch.llm.centroids import assign_clusters, describe_clusters, fit_centroids, quantize
+from trisketch.llm.compression_bands import judge_compression
 from trisketch.llm.decontamination import measure_contamination
 from trisketch.llm.language import fit_language_model, identify_language
 from trisketch.llm.licenses import scan_licenses
@@ -10,9 +12,11 @@ from trisketch.llm.line_dedup import remove_repeated_lines
 from trisketch.llm.mixing import plan_repetitions, repeating_weights, word_count
 from trisketch.llm.near_duplicates import near_duplicate_classes
 from trisketch.llm.positional_index import build_index
+from trisketch.llm.text_statistics import STATISTICS, add_text_statistics
 from trisketch.llm.toxicity import fit_toxicity_model, score_toxicity
 from trisketch.llm.url_filter import ALLOW, BLOCK, judge_urls
-from trisketch.workspace import materialize, store
+from trisketch.llm.words import prefer_small_batches
+from trisketch.workspace import materialize, store, store_as_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_EPOCHS = 1.5
@@ -23,10 +27,12 @@ URL_RULES = (
     ("example.com", "/de/", BLOCK),
     ("org", "/fr/", ALLOW),
 )
+MIN_WORDS = 50
+MAX_REPEAT_PERCENT = 50
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages`` or ``benchmark`` with all the columns that it has."""
+    """Read ``documents``, ``labels``, ``benchmark`` or another corpus table with all the columns that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -94,5 +100,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among eight after ten rounds of k-means, with the inertia and a centroid's digest."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    points = store_as_table(quantize(vectors, dimensions=64).select("vec_id", "point"))
+    centroids = fit_centroids(points.rows, clusters=8, rounds=10, seed=3)
+    assigned = store(assign_clusters(points.rows, centroids).drop("point"), inertia="sum(distance)")
+    points.discard()
+    clusters = describe_clusters(assigned.rows, centroids).selectExpr(
+        "cluster", "inertia AS cluster_inertia", "sha2(array_join(centroid, ','), 256) AS centroid_sha256"
+    )
+    inertia = F.lit(assigned.figures["inertia"]).cast("long").alias("inertia")
+    described = assigned.rows.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", inertia, "centroid_sha256")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is kept: it has enough words, repeats at most half of them and compresses like prose."""
+    prefer_small_batches(spark)
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    verdicts = {"base_failed": base_failed, "kept": ~base_failed & F.isnull("reason")}
+    judged = judge_compression(add_text_statistics(docs)).withColumns(verdicts)
+    return judged.select("doc_id", *STATISTICS, *verdicts, "compression_ratio", "reason")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
