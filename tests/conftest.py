@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import settings
-from trisketch.session import BLOCK_ROWS, BROADCAST_ROWS, SHARD_ROWS, build_session
+from trisketch.session import BLOCK_ROWS, BROADCAST_ROWS, MAX_PIECES, SHARD_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +40,7 @@ def large_data_paths(spark):
         BROADCAST_ROWS: "3",
         SHARD_ROWS: "12",
         BLOCK_ROWS: "400",
+        MAX_PIECES: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
     }

@@ -102,6 +102,20 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def unreadable(paths):
+    """Corrupt files for a ``with`` block, so that whatever opens one of them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def _ordered(rows):
     def key(row):
         exact_first = sorted(row, key=lambda value: value is None or isinstance(value, float))

@@ -9,11 +9,25 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import mixed_graph
-from tests.helpers import LONG_MAX, LONG_MIN, assert_rows, deliver_table, edge_frame, frame, item_frame
+from tests.helpers import (
+    LONG_MAX,
+    LONG_MIN,
+    assert_rows,
+    deliver_table,
+    edge_frame,
+    frame,
+    item_frame,
+    settings,
+    unreadable,
+)
+from trisketch import workspace
 from trisketch.jobs.upserts import EdgeTable, HistogramTable, VertexTriangleTable, split_loads
+from trisketch.operators.frequency.histogram import merge_frequencies
 from trisketch.plans.line_streams import histogram_upsert
+from trisketch.session import MAX_PIECES
 from trisketch.sources import table_store
-from trisketch.sources.table_store import SettingsMismatch, TableStore
+from trisketch.sources.running_tables import RunningTable, rewrite_periods
+from trisketch.sources.table_store import Layout, SettingsMismatch, TableStore
 from trisketch.sources.tables import SCHEMAS
 
 MONDAY, TUESDAY, FRIDAY = (datetime(2025, 3, day) for day in (3, 4, 7))
@@ -54,15 +68,25 @@ def test_the_latest_of_many_commits_is_found(spark, tmp_path):
         TableStore(spark, tmp_path, {"width": 8})
 
 
-def test_upserts_keep_the_latest_row_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_store, "REWRITE_AFTER_UPSERTS", 3)
-    store, expected = TableStore(spark, tmp_path), {}
-    for changes in ({1: "a", 2: "a"}, {2: "b", 3: "b"}, {3: None}, {1: "d"}, {4: "e"}):
-        with store.commit() as tables:
-            tables.upsert("names", frame(spark, changes.items(), "id BIGINT, name STRING"), ["id"])
-        expected |= changes
-        assert_rows(store.read("names"), expected.items())
-    assert len(store.snapshot().unused_folders()) == 4
+def test_a_running_table_is_combined_on_reading_and_now_and_then_on_disk(spark, tmp_path):
+    store, table, expected = TableStore(spark, tmp_path), RunningTable("freqs", merge_frequencies), Counter()
+    for load in ({1: 1, 2: 1}, {2: 2, 3: 2}, {3: 3}, {1: 4}):
+        with settings(spark, {MAX_PIECES: "3"}), store.commit() as tables:
+            assert_rows(table.add(tables, frame(spark, load.items(), "item BIGINT, freq BIGINT")), load.items())
+        expected.update(load)
+        assert_rows(table.read(store.snapshot()), expected.items())
+    assert_rows(store.read("freqs"), [(1, 1), (2, 3), (3, 5), (1, 4)])
+    assert len(store.snapshot().unused_folders()) == 3
+
+
+def test_partitions_may_be_null_negative_or_absent(spark, tmp_path):
+    store, layout = TableStore(spark, tmp_path), Layout({"tens": "item DIV 10"})
+    with store.commit() as tables:
+        assert tables.append("items", item_frame(spark, []), layout).collect() == []
+        tables.append("items", item_frame(spark, [None, -15, 3, LONG_MAX]), layout)
+    assert set(store.snapshot().pieces("items")) == {(None,), (-1,), (0,), (LONG_MAX // 10,)}
+    assert_rows(store.snapshot().read("items", only={(None,), (-1,)}), [(None,), (-15,)])
+    assert_rows(store.snapshot().read("items", F.expr("tens >= 0")), [(3,), (LONG_MAX,)])
 
 
 def test_edge_loads_may_come_in_any_order_fail_midway_and_repeat(spark, tmp_path):
@@ -127,20 +151,29 @@ def folders_read(rows):
 def test_two_hundred_appends_leave_a_few_folders(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     for number in range(200):
-        with store.commit() as tables:
-            tables.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        with settings(spark, {MAX_PIECES: "8"}), store.commit() as tables:
+            RunningTable("numbers").add(tables, spark.range(number, number + 1, numPartitions=1))
     assert folders_read(store.read("numbers")) <= 10
     assert_rows(store.read("numbers"), [(number,) for number in range(200)])
 
 
-def test_small_upserts_and_removals_are_folded_without_rewriting_a_large_table(spark, tmp_path):
-    store, schema = TableStore(spark, tmp_path), "id BIGINT, value BIGINT"
-    with store.commit() as tables:
-        large = tables.replace("values", spark.range(100_000).selectExpr("id", "xxhash64(id) AS value")).inputFiles()
-    for turn in range(20):
-        with store.commit() as tables:
-            removed = frame(spark, [(turn % 5, 0), ((turn + 1) % 5, 0)], schema)
-            tables.upsert("values", frame(spark, [(turn % 5, turn)], schema), ["id"], instead_of=removed)
-    values = store.read("values")
-    assert set(large) < set(values.inputFiles()) and folders_read(values) <= 10
-    assert_rows(values.where("id < 5"), [(1, 16), (2, 17), (3, 18), (4, 19)])
+def test_changes_and_removals_rewrite_only_their_own_partitions_of_a_large_report(spark, tmp_path):
+    saved, layout = TableStore(spark, tmp_path), Layout({"part": "least(item DIV 5, 2)"})
+    with saved.commit() as tables:
+        tables.replace("values", spark.range(100_000).selectExpr("id AS item", "-1L AS value"), layout)
+    large = saved.snapshot().read("values", only={(2,)}).inputFiles()
+    for periods, rows in (([0, 1], [(1, 7)]), ([1, 2], [(1, 8), (2, None)]), (range(3, 10), [])):
+        with saved.commit() as tables:
+            changed = frame(spark, rows, "item BIGINT, value BIGINT")
+            rewrite_periods(tables, "values", layout, workspace.store(item_frame(spark, periods)), changed)
+    values = saved.read("values")
+    assert set(large) < set(values.inputFiles()) and folders_read(values) == 2
+    assert_rows(values.where("item <= 10"), [(1, 8), (2, None), (10, -1)])
+
+
+def test_a_histogram_load_reads_nothing_of_the_saved_table(spark, tmp_path):
+    table = HistogramTable(spark, tmp_path)
+    table.add(item_frame(spark, range(100)), "monday")
+    with unreadable(tmp_path.glob("histogram/*/*.parquet")):
+        table.add(item_frame(spark, [7, 7]), "tuesday")
+    assert_rows(table.read().where("freq > 1"), [(7, 3)])

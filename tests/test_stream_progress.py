@@ -7,7 +7,10 @@ from tests.helpers import assert_matches_sql, assert_rows, deliver_table
 from trisketch.cli import main
 from trisketch.plans.line_streams import stream_progress_job
 from trisketch.plans.line_streams_sql import STREAM_PROGRESS_JOB
-from trisketch.sources.tables import SCHEMAS
+from trisketch.sources.tables import SCHEMAS, stream_table
+from trisketch.streaming import progress
+from trisketch.streaming.line_stats import LineStats
+from trisketch.streaming.report import ReportSettings, report_progress
 
 
 def deliver_lines(data_dir, lines):
@@ -23,10 +26,28 @@ def test_late_lines_correct_their_batch_and_all_later_ones(spark, tmp_path):
         return [(port, batch_no, str(int(draw.paretovariate(0.4)) % 40 * 8191 + draw.randint(0, 2))) for _ in range(60)]
 
     first = [*batch(1, 0), *batch(1, 4), (1, 5, "x"), *batch(1, 7), (2, 1, None), *batch(3, 0)]
-    for lines in (first, [*batch(1, 2), *batch(1, 7), (2, 3, "7"), (2, 3, "7"), (2, 4, "8")]):
+    second = [*batch(1, 2), *batch(1, 7), (2, 3, "7"), (2, 3, "7"), (2, 4, "8")]
+    for lines in (first, second, [(1, 6, "1"), *batch(1, 500), *batch(3, 0)]):
         deliver_lines(tmp_path, lines)
-        progress = stream_progress_job(spark, str(tmp_path), str(tmp_path / "state"))
-        assert_matches_sql(progress, tmp_path, STREAM_PROGRESS_JOB)
+        published = stream_progress_job(spark, str(tmp_path), str(tmp_path / "state"))
+        assert_matches_sql(published, tmp_path, STREAM_PROGRESS_JOB)
+
+
+def test_a_batch_regroups_only_its_own_items_and_ties_take_one_row_per_residue(spark, tmp_path, monkeypatch):
+    formed = {"_histories": [], "_top_of": []}
+
+    def watch(name, step):
+        monkeypatch.setattr(progress, name, lambda *given: formed[name].append((rows := step(*given)).count()) or rows)
+
+    for name in formed:
+        watch(name, getattr(progress, name))
+    settings = ReportSettings(depth=3, width=8, lo=0, hi=10**6, k=5, prime=31)
+    for lines in ([(1, n // 100, str(n)) for n in range(4000)], [(1, 40, "7"), (1, 40, "5000")]):
+        deliver_lines(tmp_path, lines)
+        tables = report_progress(stream_table(spark, str(tmp_path), "stream_lines"), settings, tmp_path / "state")
+    assert formed == {"_histories": [4000, 3], "_top_of": [40 * 31, 31 + 1]}
+    expected = LineStats.open(spark, tmp_path / "state").overall().summary(5)
+    assert_rows(tables.read("summary").select(*expected.columns), expected.collect())
 
 
 def test_the_command_line_logs_and_publishes_every_batch(spark, tmp_path, caplog):

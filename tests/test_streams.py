@@ -16,6 +16,7 @@ from tests.helpers import (
     deliver_table,
     edge_frame,
     run_sql,
+    unreadable,
 )
 from tests.odd_tables import write_odd_tables
 from trisketch.operators.frequency.sketch import SketchSpec
@@ -26,6 +27,7 @@ from trisketch.sources.streams import parquet_stream
 from trisketch.sources.table_store import TableStore
 from trisketch.streaming import hourly, summaries
 from trisketch.streaming.growing_graph import follow_triangle_count
+from trisketch.streaming.running import load_frequencies
 
 NOON = datetime(2025, 3, 3, 12)
 TIMED = "item BIGINT, emitted_at TIMESTAMP_NTZ"
@@ -42,6 +44,7 @@ STREAMED_TABLE = {
     "batch_sizes": "stream_lines",
     "stream_line_ingest": "stream_lines",
     "stream_state_tables": "stream_lines",
+    "stream_recent_report": "stream_lines",
 }
 
 
@@ -104,6 +107,30 @@ def test_a_running_sketch_can_be_loaded_by_other_jobs(spark, resumed):
     assert_rows(published.cells.drop("occurrences"), result.collect())
 
 
+def test_a_running_sketch_is_published_in_one_piece(spark, resumed):
+    assert TableStore(spark, resumed("running_sketch")[2]).snapshot().pieces("cells") == {(): 1}
+
+
+def test_a_running_histogram_is_plain_appended_counts_that_other_jobs_can_load(spark, resumed):
+    result, _, state = resumed("running_frequencies")
+    assert_rows(load_frequencies(spark, state), result.collect())
+    files = f"read_parquet('{state}/histogram/*/*.parquet')"
+    assert_matches_sql(result, state, f"SELECT feed, item, max(freq) AS freq FROM {files} GROUP BY ALL")
+    assert min(run_sql(state, f"SELECT count(*) FROM {files} GROUP BY write_id")[1]) <= (8,)
+
+
+def test_an_hourly_report_neither_reads_nor_rewrites_other_days(spark, tmp_path):
+    def report_after(item, moment):
+        deliver(tmp_path / "in", [(item, moment)], TIMED)
+        stream = parquet_stream(spark, str(tmp_path / "in"), TIMED)
+        return hourly.follow_sliding_top_items(stream, 1, 5, tmp_path / "state").read("report")
+
+    report_after(7, NOON)
+    with unreadable(tmp_path.glob("state/*/*/day=*/*.parquet")):
+        report = report_after(8, NOON + timedelta(days=1))
+    assert_rows(report, [(NOON, 7, 1, 1), (NOON + timedelta(days=1), 8, 1, 1)])
+
+
 def test_the_triangle_estimate_remembers_only_one_color_edges(spark, resumed):
     _, _, state = resumed("stream_triangle_estimate")
     saved = TableStore(spark, state).read("edges").collect()

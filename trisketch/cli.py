@@ -12,6 +12,8 @@ from trisketch.jobs.triangle_files import Mode, compare_estimators_in_files, cou
 from trisketch.plans import catalog
 from trisketch.session import build_session
 from trisketch.sources.streams import socket_lines, text_lines
+from trisketch.streaming.line_stats import LineStats
+from trisketch.streaming.lines import FIRST_BATCH, LAST_BATCH
 from trisketch.streaming.report import DEFAULT_BUDGET, LIVE_INTERVAL, ReportSettings, report_progress, report_stream
 from trisketch.streaming.runner import Schedule
 from trisketch.workspace import output_folder
@@ -66,6 +68,12 @@ def build_parser() -> argparse.ArgumentParser:
     _add_stream_arguments(stream)
     _add_stream_arguments(progress)
     stream.add_argument("--budget", type=int, default=DEFAULT_BUDGET, help="stop with the batch that reaches this")
+    report = command("report", _report)
+    report.add_argument("state", help="the folder in which a stream keeps its state")
+    report.add_argument("--first", type=int, default=FIRST_BATCH, help="the first batch to report on")
+    report.add_argument("--last", type=int, default=LAST_BATCH, help="the last batch to report on")
+    report.add_argument("--port", type=int, action="append", help="a port to report on, instead of all")
+    report.add_argument("--top", type=int, default=10, metavar="K", help="how many of the most frequent items to list")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(catalog()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="the folder that holds the tables")
@@ -135,6 +143,13 @@ def _progress(spark: SparkSession, options: argparse.Namespace) -> Reports:
     yield "summary", tables.read("summary")
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Compare the sketch with the exact figures for a run of batches that a stream has saved."""
+    chosen = LineStats.open(spark, options.state).between(options.first, options.last, options.port)
+    yield "top_items", chosen.top_items(options.top).orderBy("port", "freq_rank", "item")
+    yield "summary", chosen.summary(options.top)
+
+
 def _line_source(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, int, str | None]:
     """The stream of lines, the port that labels it, and how often to look for more."""
     if options.socket:

@@ -1,4 +1,4 @@
-"""Saved tables that are brought up to date load by load. A load writes only the rows it changes.
+"""Saved tables that are brought up to date load by load. A load appends its own rows, and reading combines them.
 
 Each load is one commit, so a load that stops midway has no effect and can simply be run again.
 """
@@ -17,9 +17,10 @@ from trisketch.operators.graph.edges import EDGE, simple_edges
 from trisketch.operators.graph.incremental import triangles_with_marks
 from trisketch.operators.graph.triangles import orient
 from trisketch.operators.skew import hot_keys, salted_join
-from trisketch.sources.table_store import Draft, Snapshot, TableStore
+from trisketch.sources.running_tables import RunningTable
+from trisketch.sources.table_store import TableStore
 from trisketch.validation import require_positive
-from trisketch.workspace import Stored, materialize, store
+from trisketch.workspace import materialize, store
 
 
 class EdgeTable:
@@ -30,9 +31,15 @@ class EdgeTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._store = TableStore(spark, path)
+        self._figures = {
+            "in_base": F.bool_or("in_base"),
+            "first_created_at": F.min("first_created_at"),
+            "last_received_at": F.max("last_received_at"),
+        }
+        self._edges = RunningTable("edges", lambda sightings: simple_edges(sightings, **self._figures))
 
     def read(self) -> DataFrame:
-        return self._store.read("edges")
+        return self._edges.read(self._store.snapshot())
 
     def load_base(self, edges: DataFrame) -> None:
         """Merge in edges ``src, dst`` of the starting graph."""
@@ -44,16 +51,8 @@ class EdgeTable:
         self._merge(arrivals.select(*EDGE, F.lit(False), "created_at", "received_at"))
 
     def _merge(self, sightings: DataFrame) -> None:
-        figures = {
-            "in_base": F.bool_or("in_base"),
-            "first_created_at": F.min("first_created_at"),
-            "last_received_at": F.max("last_received_at"),
-        }
-        changed = simple_edges(sightings.toDF(*EDGE, *figures), **figures)
         with self._store.commit() as tables:
-            if tables.has_table("edges"):
-                changed = simple_edges(_with_saved_matches(tables, "edges", store(changed), EDGE), **figures)
-            tables.upsert("edges", changed, EDGE)
+            self._edges.add(tables, self._edges.combine(sightings.toDF(*EDGE, *self._figures)))
 
 
 class HistogramTable:
@@ -61,22 +60,23 @@ class HistogramTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._store = TableStore(spark, path)
+        self._histogram = RunningTable("histogram", merge_frequencies)
 
     def read(self) -> DataFrame:
-        return self._store.read("histogram")
+        return self._histogram.read(self._store.snapshot())
 
     def start_with(self, items: DataFrame) -> DataFrame:
         """Count in the starting items unless that has been done, and return their histogram as it was saved."""
         if not self._store.snapshot().has_table("start"):
             with self._store.commit() as tables:
-                self._merge(tables, tables.replace("start", item_frequencies(items)))
+                self._histogram.add(tables, tables.replace("start", item_frequencies(items)))
         return self._store.read("start")
 
     def add(self, items: DataFrame, load: str) -> None:
         """Count the items in, unless a load of this name has been added before."""
         if not self._store.snapshot().has_load(load):
             with self._store.commit(load) as tables:
-                self._merge(tables, item_frequencies(items))
+                self._histogram.add(tables, item_frequencies(items))
 
     def add_batches(self, items: DataFrame, batch: Sequence[str]) -> None:
         """Count in whole batches, which the non-null columns ``batch`` identify, except those added before.
@@ -89,12 +89,8 @@ class HistogramTable:
                 done, large = store(tables.read("batches")), hot_keys(freqs, batch)
                 freqs = salted_join(freqs, done.rows, batch, "left_anti", hot_left=large, right_size=done.size)
             freqs = materialize(freqs)
-            tables.append("batches", freqs.select(*batch).distinct())
-            self._merge(tables, merge_frequencies(freqs))
-
-    @staticmethod
-    def _merge(tables: Draft, freqs: DataFrame) -> None:
-        add_to_table(tables, "histogram", freqs, ["item"])
+            RunningTable("batches").add(tables, freqs.select(*batch).distinct())
+            self._histogram.add(tables, merge_frequencies(freqs))
 
 
 class VertexTriangleTable:
@@ -102,9 +98,10 @@ class VertexTriangleTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._store = TableStore(spark, path)
+        self._counts = RunningTable("vertex_triangles", lambda gains: gains.groupBy("vertex").agg(*sums("triangles")))
 
     def read(self) -> DataFrame:
-        return self._store.read("vertex_triangles")
+        return self._counts.read(self._store.snapshot())
 
     def add_edges(self, edges: DataFrame) -> DataFrame:
         """Add edges to the graph, and return ``vertex, triangles_before, triangles_after`` where the count rose.
@@ -115,31 +112,18 @@ class VertexTriangleTable:
             if not tables.has_table("edges"):
                 graph = orient(edges)
                 tables.replace("edges", graph.edges())
-                counts = tables.replace("vertex_triangles", triangles_per_vertex(graph.triangles()))
+                counts = self._counts.add(tables, triangles_per_vertex(graph.triangles()))
                 return counts.selectExpr("vertex", "0L AS triangles_before", "triangles AS triangles_after")
             arrived = store(simple_edges(edges))
             saved = tables.read("edges")
             known = saved.join(arrived.for_join(), list(EDGE), "left_semi")
             new = store(arrived.rows.join(known, list(EDGE), "left_anti"))
-            closed = triangles_with_marks(saved, new)
-            gains = store(triangles_per_vertex(closed).withColumnRenamed("triangles", "gained"))
-            changes = materialize(
-                _with_saved_matches(tables, "vertex_triangles", gains, ("vertex",))
-                .groupBy("vertex")
-                .agg(*sums("triangles", "gained"))
-                .selectExpr("vertex", "triangles AS triangles_before", "triangles + gained AS triangles_after")
-            )
-            tables.append("edges", new.rows)
-            tables.upsert("vertex_triangles", changes.selectExpr("vertex", "triangles_after AS triangles"), ["vertex"])
-            return changes
-
-
-def add_to_table(tables: Draft, name: str, amounts: DataFrame, key: Sequence[str]) -> None:
-    """Add ``amounts``, one row per key, to the numbers in a table. Only the rows of those keys are written."""
-    if tables.has_table(name):
-        figures = sums(*(column for column in amounts.columns if column not in key))
-        amounts = _with_saved_matches(tables, name, store(amounts), key).groupBy(*key).agg(*figures)
-    tables.upsert(name, amounts, key)
+            gains = store(triangles_per_vertex(triangles_with_marks(saved, new)))
+            before = tables.read(self._counts.name).join(gains.for_join().select("vertex"), "vertex", "left_semi")
+            RunningTable("edges").add(tables, new.rows)
+            gained = self._counts.add(tables, gains.rows).withColumnRenamed("triangles", "gained")
+        changes = stack([before, gained]).groupBy("vertex").agg(*sums("triangles", "gained"))
+        return changes.selectExpr("vertex", "triangles AS triangles_before", "triangles + gained AS triangles_after")
 
 
 def split_loads(rows: DataFrame, position: Column, loads: int = 2) -> dict[str, DataFrame]:
@@ -151,8 +135,3 @@ def split_loads(rows: DataFrame, position: Column, loads: int = 2) -> dict[str,
     first, last = (end or 0 for end in rows.agg(F.min(position), F.max(position)).first())
     cuts = [first + (last - first + 1) * n // loads for n in range(loads + 1)]
     return {f"{lo} to {hi - 1}": rows.where(position.between(lo, hi - 1)) for lo, hi in pairwise(cuts) if lo < hi}
-
-
-def _with_saved_matches(tables: Snapshot, name: str, load: Stored, key: Sequence[str]) -> DataFrame:
-    """The rows of a load, and those of the saved table that have the key of one of them."""
-    return stack([load.rows, tables.read(name).join(load.for_join().select(*key), list(key), "left_semi")])

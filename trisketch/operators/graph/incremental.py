@@ -16,16 +16,19 @@ from trisketch.workspace import Stored, materialize
 def triangles_with_marks(edges: DataFrame, marks: Stored, keys: Sequence[str] = ()) -> DataFrame:
     """The triangles that have a side among the ``marks``, each once, as ``keys, v1, v2, v3``.
 
-    Both tables hold simple edges, and a mark is added to ``edges`` or replaces its row there. Every further column of
-    the marks comes back with its greatest value over the triangle's sides. The search starts from each mark's end of
-    lower degree, so it forms no other triangle, and a mark at a hub costs only the degree of its other end.
+    Both tables hold edges with ``src < dst``, and the marks are added to ``edges``. Every further column of the marks
+    counts with its least value over the rows of an edge, and comes back with its greatest over a triangle's sides.
+    The search starts from each mark's end of lower degree, so it forms no other triangle, and a mark at a hub costs
+    only the degree of its other end.
     """
-    key = [*keys, *EDGE]
-    columns = [column for column in marks.rows.columns if column not in key]
-    unmarked = edges.join(marks.for_join().select(*key), key, "left_anti").withColumn("marked", F.lit(False))
-    arcs = both_ways(stack([unmarked, marks.rows.withColumn("marked", F.lit(True))]))
+    columns = [column for column in marks.rows.columns if column not in (*keys, *EDGE)]
+    arcs = both_ways(stack([edges, marks.rows.withColumn("marked", F.lit(True))]))
     wanted, hubs = ends(marks.rows).distinct(), hot_keys(arcs, ["vertex"])
-    nearby = materialize(salted_join(arcs, wanted, ["vertex"], "left_semi", hot_left=hubs, right_size=2 * marks.size))
+    nearby = materialize(
+        salted_join(arcs, wanted, ["vertex"], "left_semi", hot_left=hubs, right_size=2 * marks.size)
+        .groupBy(*keys, "vertex", "neighbor")
+        .agg(F.expr("count(marked) > 0 AS marked"), *(F.min(column).alias(column) for column in columns))
+    )
     # Of a triangle's marked sides, the one opposite the greatest vertex reports it.
     is_reporter = "(neighbor > dst OR NOT src_marked) AND (neighbor > src OR NOT dst_marked)"
     greatest = (F.greatest(column, f"src_{column}", f"dst_{column}").alias(column) for column in columns)

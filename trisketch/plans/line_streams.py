@@ -10,7 +10,7 @@ from trisketch.operators.combine import stack
 from trisketch.plans.standard import BUCKET_PAIRS, ITEM_RANGE, SIGN_PAIRS, SKETCH, TOP_ITEMS
 from trisketch.sources.tables import read_table, stream_table
 from trisketch.streaming.line_stats import Backlog, LineStats
-from trisketch.streaming.lines import BATCH, ingest_lines, log_batch_sizes
+from trisketch.streaming.lines import BATCH, Stretches, ingest_lines, log_batch_sizes
 from trisketch.streaming.report import DEFAULT_BUDGET, ReportSettings, report_backlog, report_progress
 from trisketch.workspace import output_folder
 
@@ -75,6 +75,16 @@ def stream_state_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     return stats.batch_contents()
 
 
+def stream_recent_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 8
+) -> DataFrame:
+    """Each port's frequency report on the latest eight batches, made from only those partitions of the saved tables."""
+    folder = output_folder(spark, output_dir)
+    recorder = LineStats(spark, folder, SKETCH, ITEM_RANGE, stretches=Stretches(8))
+    recorder.follow(stream_table(spark, data_dir, "stream_lines"))
+    return LineStats.open(spark, folder).latest(batches).summary(TOP_ITEMS)
+
+
 def stream_state_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The saved histograms after all but each port's last four batches have been folded into one."""
     stats = _stats(spark, output_folder(spark, output_dir))

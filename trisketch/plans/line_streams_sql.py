@@ -57,6 +57,12 @@ FROM (SELECT *, struct_pack(port, batch_no) AS g FROM batches)
 LEFT JOIN exact USING (g)
 LEFT JOIN (SELECT g, count(*) AS reached, sum(counter * counter) AS squares FROM cells GROUP BY g) USING (g)"""
 
+STREAM_RECENT_REPORT = f"""
+WITH {_LINES},
+recent AS (FROM lines WHERE batch_no > (SELECT max(batch_no)::HUGEINT - 8 FROM lines)),
+{frequency_report("recent", "port", 512)}
+SELECT g AS port, * EXCLUDE (g, f2, f2_est) FROM report"""
+
 STREAM_STATE_COMPACTION = f"""
 WITH {_LINES},
 old AS (FROM batches QUALIFY row_number() OVER (PARTITION BY port ORDER BY batch_no DESC) > 4),

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 BROADCAST_ROWS = "spark.trisketch.broadcastRows"
 SHARD_ROWS = "spark.trisketch.shardRows"
 BLOCK_ROWS = "spark.trisketch.blockRows"
+MAX_PIECES = "spark.trisketch.maxPieces"
 
 DEFAULT_SETTINGS = {
     "spark.app.name": "trisketch",
@@ -52,6 +53,11 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS, "2000000"))
 
 
+def max_pieces(spark: SparkSession) -> int:
+    """The number of appended pieces at which a partition of a running table is rewritten as one."""
+    return int(spark.conf.get(MAX_PIECES, "32"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the deployment has chosen for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

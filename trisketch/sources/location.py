@@ -27,14 +27,10 @@ class Location:
         """The number of names in the absolute path."""
         return self._system.makeQualified(self._handle).depth()
 
-    def size(self) -> int:
-        """The number of bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._handle).getLength()
-
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries below this folder that match a glob pattern."""
-        matches = self._system.globStatus((self / pattern)._handle) or []
-        return sorted(match.getPath().getName() for match in matches)
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to this folder, of the entries below it that match a glob pattern."""
+        found, levels = self._system.globStatus((self / pattern)._handle) or [], pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-levels:]) for entry in found)
 
     def has_match(self, pattern: str) -> bool:
         """Whether any entry below this folder matches a glob pattern."""

@@ -1,39 +1,55 @@
 """A folder of Parquet tables that change together or not at all.
 
-Every write goes to a new subfolder. A commit is one small JSON file that lists the subfolders of each table
-and the loads applied so far. Nothing is overwritten, so a job that stops midway leaves the last commit
-intact, and a reader keeps a consistent view for as long as it needs one. There is one writer at a time.
+A table is only ever appended to or replaced, whole or by partition. Every write goes to a new subfolder, and a commit
+is one small JSON file that lists the folders of each table and the loads applied so far. Nothing is overwritten, so a
+job that stops midway leaves the last commit intact, and a reader keeps a consistent view for as long as it needs one.
+There is one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from trisketch.sources.location import Location
 
-# A table is rewritten in one piece once this many upserts have piled up and amount to this share of its size.
-# The cost of rewriting then stays in proportion to the changes, however large the table grows.
-REWRITE_AFTER_UPSERTS = 8
-REWRITE_AT_SHARE = 0.25
-# Beyond this many appends or upserts, the latest and smallest are folded into one folder, in files of about this size.
-FOLD_AFTER_FOLDERS = 8
-_FILE_BYTES = 128 * 2**20
-# Upserts are numbered in steps of two: an even turn removes its keys, and the odd one after it sets rows.
-_TURN = "_turn"
+Partition = tuple[int | None, ...]
+_WRITE = "write_id"
 
 
 class SettingsMismatch(ValueError):
     """Saved state was made with other settings than those now asked for."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A table's partition columns, each with the SQL of its integer value, and the order of rows within its files.
+
+    A partition column that the rows do not have exists only in folder names and in the filters of readers.
+    """
+
+    partition_by: Mapping[str, str] = field(default_factory=dict)
+    sort_by: Sequence[str] = ()
+
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(value) for name, value in self.partition_by.items()})
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        return set(map(tuple, self.with_partition(rows).select(*self.partition_by).distinct().collect()))
+
+
+UNPARTITIONED = Layout()
+
+
 class Snapshot:
     """The tables as one commit left them."""
 
@@ -57,54 +73,66 @@ class Snapshot:
         """Whether this load, or a later one of the same name, has been committed."""
         return self.last_load(load) >= number
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table. Of rows that were upserted under one key, only the latest is returned."""
+    def read(self, name: str, where: Column | None = None, only: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of a table. Spark skips the partitions that ``where`` rules out, and lists ``only`` those given."""
         if not self.has_table(name):
             raise FileNotFoundError(f"no table {name!r} has been committed at {self._root.path}")
-        table = self._tables[name]
-        base = self._scan(name, table["folders"])
-        if not table["upserts"]:
-            return base
-        upserts = self._scan(name, table["upserts"], StructField(_TURN, IntegerType()))
-        current = _latest(upserts, table["key"]).where(F.col(_TURN) % 2 == 1).drop(_TURN)
-        return base.join(upserts, table["key"], "left_anti").unionByName(current).select(*base.columns)
+        return self._scan(name, [f for f in self._folders(name) if only is None or _partition(f) in only], where)
 
     def with_saved(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with the rows of a table, which need not exist yet."""
         return rows.unionByName(self.read(name)) if self.has_table(name) else rows
 
+    def pieces(self, name: str) -> Counter[Partition]:
+        """How many writes each partition of a table consists of. An unpartitioned table is the partition ``()``."""
+        return Counter(map(_partition, self._folders(name)))
+
     def unused_folders(self) -> list[str]:
         """Data of earlier or unfinished commits, which may be deleted while no job uses the store."""
         return [
             f"{self._root.path}/{name}/{folder}"
-            for name, table in self._tables.items()
-            for folder in sorted(set((self._root / name).names("*")) - {*table["folders"], *table["upserts"]})
+            for name in self._tables
+            for folder in sorted(set(self._written(name, "*")) - set(self._folders(name)))
         ]
 
-    def _scan(self, name: str, folders: Iterable[str], *extra_fields: StructField) -> DataFrame:
-        schema = StructType([*StructType.fromJson(self._tables[name]["schema"]), *extra_fields])
-        return self._root.spark.read.schema(schema).parquet(*(f"{self._root.path}/{name}/{f}" for f in folders))
+    def _folders(self, name: str) -> list[str]:
+        return self._tables[name]["folders"] if self.has_table(name) else []
+
+    def _written(self, name: str, write: str) -> list[str]:
+        levels = (f"{column}=*" for column in self._tables[name]["partition_by"])
+        return (self._root / name).matches("/".join([f"{_WRITE}={write}", *levels]))
+
+    def _scan(self, name: str, folders: Iterable[str], where: Column | None = None) -> DataFrame:
+        table, base = self._tables[name], f"{self._root.path}/{name}"
+        reader = self._root.spark.read.schema(StructType.fromJson(table["schema"]).add(_WRITE, "string"))
+        rows = reader.option("basePath", base).parquet(*(f"{base}/{folder}" for folder in folders))
+        return (rows if where is None else rows.where(where)).select(*table["columns"])
 
 
 class Draft(Snapshot):
     """A snapshot that is being changed. Its writes are visible only to itself until it is committed."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": self._write(name, rows), "upserts": {}}
-        return self.read(name)
+    def replace(
+        self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED, only: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in the place of a whole table, or ``only`` of some partitions, and return them as written."""
+        kept = [] if only is None else [folder for folder in self._folders(name) if _partition(folder) not in only]
+        placed, write = layout.with_partition(rows), uuid.uuid4().hex
+        if order := [*layout.partition_by, *layout.sort_by]:
+            placed = placed.sortWithinPartitions(*order)
+        placed.write.partitionBy(*layout.partition_by).parquet(f"{self._root.path}/{name}/{_WRITE}={write}")
+        described = {"schema": placed.schema.jsonValue(), "columns": rows.columns}
+        self._tables[name] = {**described, "partition_by": list(layout.partition_by), "folders": kept}
+        written = self._written(name, write)
+        kept += written
+        return self._scan(name, written)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> DataFrame:
         """Add ``rows`` to a table, and return them as written."""
-        if not self.has_table(name):
-            return self.replace(name, rows)
-        self._fold(name, self._tables[name]["folders"], lambda folders: self._scan(name, folders))
-        written = self._write(name, rows)
-        self._tables[name]["folders"] |= written
-        return self._scan(name, written)
+        return self.replace(name, rows, layout, only=())
 
     def in_parallel(self, write: Callable[[str, DataFrame], DataFrame], **tables: DataFrame) -> dict[str, DataFrame]:
-        """Apply ``append`` or ``replace`` to several tables at once, so that their Spark jobs overlap."""
+        """Apply a write such as ``append`` to several tables at once, so that their Spark jobs overlap."""
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [
                 pool.submit(inheritable_thread_target(rows.sparkSession)(write), name, rows)
@@ -112,41 +140,6 @@ class Draft(Snapshot):
             ]
         return {name: finished.result() for name, finished in zip(tables, writes)}
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], instead_of: DataFrame | None = None) -> None:
-        """Insert or update ``rows``, one per key, after removing the rows ``instead_of``.
-
-        Only these changes are written; reading lays them over the rest.
-        """
-        if not self.has_table(name):
-            self.replace(name, rows)
-            return
-        table, turn = self._tables[name], StructField(_TURN, IntegerType())
-        table.update(key=list(key), turns=table.get("turns", 0) + 1)
-        changes = rows.withColumn(_TURN, F.lit(2 * table["turns"] + 1))
-        if instead_of is not None:
-            changes = changes.unionByName(instead_of.withColumn(_TURN, F.lit(2 * table["turns"])))
-        self._fold(name, table["upserts"], lambda folders: _latest(self._scan(name, folders, turn), key))
-        table["upserts"] |= self._write(name, changes)
-        pending, settled = sum(table["upserts"].values()), sum(table["folders"].values())
-        if table["turns"] >= REWRITE_AFTER_UPSERTS and pending >= REWRITE_AT_SHARE * settled:
-            self.replace(name, self.read(name))
-
-    def _fold(self, name: str, folders: dict[str, int], read: Callable[[Iterable[str]], DataFrame]) -> None:
-        """A folder is rewritten only with at least as many newer bytes, so a row is rewritten O(log n) times."""
-        if len(folders) < FOLD_AFTER_FOLDERS:
-            return
-        sizes = list(folders.values())
-        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes))
-        if folded := {folder: folders.pop(folder) for folder in list(folders)[first:]}:
-            folders |= self._write(name, read(folded).coalesce(1 + sum(folded.values()) // _FILE_BYTES))
-
-    def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
-        """Write a new subfolder, and return its name with its size in bytes."""
-        folder = uuid.uuid4().hex
-        target = self._root / f"{name}/{folder}"
-        rows.write.parquet(target.path)
-        return {folder: target.size()}
-
 
 class TableStore:
     """The tables at ``path``. ``settings`` are saved with them, and other settings are refused from then on."""
@@ -203,5 +196,6 @@ def save_table(rows: DataFrame, path: str, name: str) -> DataFrame:
         return tables.replace(name, rows)
 
 
-def _latest(upserts: DataFrame, key: Sequence[str]) -> DataFrame:
-    return upserts.groupBy(*key).agg(*(F.max_by(c, _TURN).alias(c) for c in upserts.columns if c not in key))
+def _partition(folder: str) -> Partition:
+    values = (level.partition("=")[2] for level in folder.split("/")[1:])
+    return tuple(int(value) if value.lstrip("-").isdigit() else None for value in values)

@@ -17,6 +17,7 @@ from trisketch.operators.graph.edges import EDGE, simple_edges
 from trisketch.operators.graph.estimators import ByColor, Exact, Method, spread_of
 from trisketch.operators.graph.incremental import triangles_with_marks
 from trisketch.operators.graph.triangles import orient
+from trisketch.sources.running_tables import RunningTable
 from trisketch.sources.table_store import Draft, TableStore
 from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
 from trisketch.workspace import store
@@ -24,6 +25,7 @@ from trisketch.workspace import store
 # The day numbers of an edge of the starting graph, and of an edge that has not arrived.
 _ALWAYS = -(2**31)
 _NEVER = 2**31 - 1
+_EDGES = RunningTable("edges", lambda rows: simple_edges(rows, ["subgraph"], day=F.min("day")))
 
 
 def follow_triangle_count(
@@ -64,7 +66,7 @@ def _follow(base: DataFrame, arrivals: DataFrame, method: Method, path: str, sch
 def _grow(batch: DataFrame, method: Method, tables: Draft) -> None:
     """Merge a micro-batch into the table ``edges``, and move the daily counts in the table ``growth`` to match."""
     key = ["subgraph", *EDGE]
-    arrived = store(simple_edges(method.select(batch), ["subgraph"], day=F.min("day")))
+    arrived = store(_EDGES.combine(method.select(batch)))
     saved = tables.read("edges").withColumn("was", F.col("day"))
     sightings = stack([arrived.rows.withColumn("was", F.lit(_NEVER)), saved.join(arrived.for_join(), key, "left_semi")])
     dated = store(simple_edges(sightings, ["subgraph"], day=F.min("day"), was=F.min("was")).where("day < was"))
@@ -72,7 +74,7 @@ def _grow(batch: DataFrame, method: Method, tables: Draft) -> None:
     days = batch.select("day").distinct().withColumn("subgraph", numbers_below(method.subgraphs))
     changes = stack([tables.read("growth"), days, _moves(dated.rows, "edges"), _moves(triangles, "triangles")])
     tables.replace("growth", changes.groupBy("subgraph", "day").agg(*sums("edges", "triangles")))
-    tables.upsert("edges", dated.rows.select(*key, "day"), key)
+    _EDGES.add(tables, dated.rows.select(*key, "day"))
 
 
 def _moves(rows: DataFrame, tally: str) -> DataFrame:

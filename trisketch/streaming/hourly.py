@@ -1,25 +1,28 @@
 """Reports by hour of event time that stay right however late a row arrives.
 
 A watermark would drop rows depending on the order of reading. These jobs save a histogram per hour instead.
-After each micro-batch they work out again just the part of the report that its hours bear on, and publish
-that in place of what the table ``report`` said before.
+After each micro-batch they work out again just the part of the report that its hours bear on. All their tables
+are partitioned by day, so a micro-batch reads the histograms and rewrites the ``report`` of those days alone.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.clock import hour_number, hour_start, shifted
-from trisketch.operators.frequency.histogram import item_frequencies
+from trisketch.operators.frequency.histogram import item_frequencies, merge_frequencies
 from trisketch.operators.frequency.sketch import SketchSpec
 from trisketch.operators.frequency.windows import SkewRule, hourly_moments, skew_alerts, sliding_top_items
-from trisketch.sources.table_store import Draft, Snapshot, TableStore
+from trisketch.sources.running_tables import RunningTable, rewrite_periods
+from trisketch.sources.table_store import Draft, Layout, Snapshot, TableStore
 from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
 from trisketch.validation import require_positive
 from trisketch.workspace import store
 
+_HISTOGRAM_LAYOUT = Layout({"day": "floor(hour / 24)"}, ["hour"])
+
 
 def follow_hourly_moments(
     items: DataFrame,
@@ -35,9 +38,10 @@ def follow_hourly_moments(
     others and copied to the table ``late_rows``.
     """
     report = _HourlyReport(lambda freqs: hourly_moments(freqs, spec, keys), keys)
+    late_rows = RunningTable("late_rows", layout=_by_day("received_at"))
 
     def apply_batch(batch: DataFrame, tables: Draft) -> None:
-        tables.append("late_rows", batch.where("late").select(*items.columns))
+        late_rows.add(tables, batch.where("late").select(*items.columns))
         report.update(item_frequencies(batch, [*keys, "hour", "late"]), tables)
 
     settings = {"sketch": spec.as_settings(), "grace_minutes": grace_minutes, "keys": keys}
@@ -51,10 +55,7 @@ def follow_sliding_top_items(
     """Report the top ``k`` items of the windows of ``window_hours`` that start at every full hour."""
     require_positive(window_hours=window_hours, k=k)
     report = _HourlyReport(
-        lambda freqs: sliding_top_items(freqs, window_hours, k),
-        period="window_start",
-        reads=range(window_hours),
-        within_period=["item"],
+        lambda freqs: sliding_top_items(freqs, window_hours, k), period="window_start", reads=range(window_hours)
     )
     return report.follow(items, TableStore(items.sparkSession, path, {"window_hours": window_hours, "k": k}), schedule)
 
@@ -69,16 +70,12 @@ def follow_skew_alerts(
 
 @dataclass(frozen=True)
 class _HourlyReport:
-    """A report made from hourly histograms.
-
-    Its rows for one ``period`` read the hours at the offsets ``reads``, and differ in the columns ``within_period``.
-    """
+    """A report made from hourly histograms. Its rows for one ``period`` read the hours at the offsets ``reads``."""
 
     compute: Callable[[DataFrame], DataFrame]
     keys: Sequence[str] = ()
     period: str = "hour_start"
     reads: range = range(1)
-    within_period: Sequence[str] = ()
 
     def follow(self, items: DataFrame, state: TableStore, schedule: Schedule) -> Snapshot:
         hour = [*self.keys, "hour"]
@@ -90,23 +87,22 @@ class _HourlyReport:
 
     def update(self, freqs: DataFrame, tables: Draft) -> None:
         """Save the histograms of a micro-batch, and bring the report up to date."""
-        arrived = tables.append("histograms", freqs.sortWithinPartitions("hour"))
+        labels, layout = freqs.drop("item", "freq").columns, _by_day(self.period)
+        histograms = RunningTable("histograms", lambda rows: merge_frequencies(rows, keys=labels), _HISTOGRAM_LAYOUT)
+        arrived = histograms.add(tables, freqs)
         if not tables.has_table("report"):
-            tables.replace("report", self.compute(arrived))
+            tables.replace("report", self.compute(arrived), layout)
             return
-        hour, period = [*self.keys, "hour"], [*self.keys, self.period]
+        hour = [*self.keys, "hour"]
         stale = store(self._shift(arrived.select(*hour).distinct(), range(-self.reads[-1], 1 - self.reads[0])))
         needed = store(self._shift(stale.rows, self.reads), since="min(hour)", until="max(hour)")
-        # Plain bounds reach the scans, which then skip the row groups and pages of all other hours.
-        bounds = [needed.figures[end] or 0 for end in ("since", "until")]
-        recent = tables.read("histograms").where(F.col("hour").between(*bounds))
-        published = tables.read("report").where(F.col(self.period).between(*map(hour_start, bounds)))
-        periods = stale.for_join().select(*self.keys, hour_start("hour").alias(self.period))
-        recomputed, outdated = (
-            rows.join(periods, period, "left_semi")
-            for rows in (self.compute(recent.join(needed.for_join(), hour, "left_semi")), published)
-        )
-        tables.upsert("report", recomputed, [*period, *self.within_period], instead_of=outdated)
+        # Plain bounds reach the scan, which then also skips the row groups and pages of a day's other hours.
+        in_bounds = F.col("hour").between(*(needed.figures[end] or 0 for end in ("since", "until")))
+        recent = tables.read(histograms.name, in_bounds, _HISTOGRAM_LAYOUT.partitions_of(needed.rows))
+        periods = replace(stale, rows=stale.rows.select(*self.keys, hour_start("hour").alias(self.period)))
+        recomputed = self.compute(recent.join(needed.for_join(), hour, "left_semi"))
+        due = recomputed.join(periods.for_join(), periods.rows.columns, "left_semi").select(*recomputed.columns)
+        rewrite_periods(tables, "report", layout, periods, due)
 
     def _shift(self, hours: DataFrame, offsets: range) -> DataFrame:
         return hours.select(*self.keys, shifted("hour", offsets).alias("hour")).distinct()
@@ -114,3 +110,7 @@ class _HourlyReport:
 
 def _by_hour(items: DataFrame) -> DataFrame:
     return items.dropna(subset=["item", "emitted_at"]).withColumn("hour", hour_number("emitted_at"))
+
+
+def _by_day(timestamp: str) -> Layout:
+    return Layout({"day": f"unix_date(date({timestamp}))"}, [timestamp])

@@ -1,11 +1,14 @@
-"""The length, histogram and sketch of line streams, saved per port and batch and reported up to an item budget."""
+"""The length, histogram and sketch of line streams, saved per port and batch and reported for any run of batches.
+
+The tables are partitioned by port and by stretch of batches, so a report opens only the files that hold its batches.
+"""
 
 import json
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import exact_square, numbers_below, sums, total
@@ -22,16 +25,17 @@ from trisketch.operators.frequency.histogram import (
 from trisketch.operators.frequency.reports import frequency_summary, moment_summary, top_k_estimates
 from trisketch.operators.frequency.sketch import CountSketch, SketchSpec, build_sketch, merge_sketches, row_moments
 from trisketch.operators.skew import Lookup
+from trisketch.sources.running_tables import RunningTable
 from trisketch.sources.table_store import Draft, SettingsMismatch, Snapshot, TableStore
-from trisketch.streaming.lines import BATCH, batch_sizes, with_batch_no
+from trisketch.streaming.lines import BATCH, FIRST_BATCH, LAST_BATCH, Stretches, batch_sizes, with_batch_no
 from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
 from trisketch.validation import require_positive
 from trisketch.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
 
-Publisher = Callable[[Draft, DataFrame], None]
-_LAST_BATCH = 2**63 - 1
+Publisher = Callable[[Draft, Mapping[str, DataFrame]], None]
+_SUMMED_TABLES = ("counts", "histogram", "sketch")
 
 
 @dataclass(frozen=True)
@@ -80,17 +84,35 @@ class LineStats:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, spec: SketchSpec, item_range: ItemRange, strict: bool = False, **settings
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: SketchSpec,
+        item_range: ItemRange,
+        strict: bool = False,
+        stretches: Stretches = Stretches(),
+        **settings,
     ):
-        self.store = TableStore(spark, path, {"sketch": spec.as_settings(), "range": asdict(item_range), **settings})
+        own = {"sketch": spec.as_settings(), "range": asdict(item_range), "stretches": asdict(stretches)}
+        self.store = TableStore(spark, path, {**own, **settings})
+        self.stretches = stretches
         self._spec = spec
         self._range = item_range
         self._strict = strict
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "LineStats":
+        """The statistics that a job has saved at ``path``, with its settings. They can be read while it runs."""
+        saved = dict(TableStore(spark, path).snapshot().settings)
+        if "stretches" not in saved:
+            raise SettingsMismatch(f"no line statistics have been saved at {path}")
+        spec, item_range = SketchSpec.from_settings(saved.pop("sketch")), ItemRange(**saved.pop("range"))
+        return cls(spark, path, spec, item_range, stretches=Stretches(**saved.pop("stretches")), **saved)
+
     def follow(self, lines: DataFrame, schedule: Schedule = CATCH_UP, publish: Publisher | None = None) -> None:
         """Record a stream of lines, going on where an earlier call stopped. Each saved batch's size is logged.
 
-        ``publish`` gets the tables and the counts just added to them. What it writes is part of the same commit.
+        ``publish`` gets the tables and the rows just added to each. What it writes is part of the same commit.
         """
         self._follow(lines, schedule, publish=publish)
 
@@ -105,7 +127,7 @@ class LineStats:
             with self.store.commit() as tables:
                 tables.replace("stretches", backlog.table.agg(bounds.alias("bounds")))
         lines = backlog.stream
-        bounds = [*(self.store.read("stretches").first().bounds or [])[:-1], _LAST_BATCH]
+        bounds = [*(self.store.read("stretches").first().bounds or [])[:-1], LAST_BATCH]
         for number, bound in enumerate(bounds[:stop_after]):
             self._follow(lines.where(F.col("batch_no") <= bound), CATCH_UP, part=f"_stretch_{number}")
             lines = backlog.stream.where(F.col("batch_no") > bound)
@@ -142,7 +164,7 @@ class LineStats:
         all the earlier ones. A budget therefore cannot be raised when the job is resumed.
         """
         sizes = backlog.table.groupBy(*BATCH).agg(F.count("*").alias("batch_size"))
-        cuts = Lookup(_cuts(sizes, budgets), ["port"], "recorded", last="max(last_batch_no)", due="sum(total_items)")
+        cuts = _stored_cuts(sizes, budgets)
         last, due = (cuts.stored.figures[name] or 0 for name in ("last", "due"))
         missing = due
 
@@ -169,17 +191,32 @@ class LineStats:
 
     def batch_contents(self) -> DataFrame:
         """Per batch: ``batch_size, range_items, distinct_items, sketch_cells`` and the sum of ``counter_squares``."""
-        counts, freqs, sketch = self._merged(self._tables(self.store.snapshot()), BATCH)
+        tables = self._tables(self.store.snapshot())
+        counts, freqs, sketch = (self._merge(name, rows, BATCH) for name, rows in tables.items())
         distinct = freqs.groupBy(*BATCH).agg(F.count("*").alias("distinct_items"))
-        cells = sketch.cells.groupBy(*BATCH).agg(
+        cells = sketch.groupBy(*BATCH).agg(
             F.count("*").alias("sketch_cells"), total(exact_square("counter")).alias("counter_squares")
         )
         return side_by_side([counts, distinct, cells], BATCH).fillna(0)
 
     def overall(self) -> PortStats:
         """The statistics of everything recorded."""
-        counts, freqs, sketch = self._merged(self._tables(self.store.snapshot()), ("port",))
-        return PortStats(counts.withColumnRenamed("batch_size", "total_items"), freqs, sketch)
+        return self._by_port(self._tables(self.store.snapshot()))
+
+    def between(
+        self, first: int = FIRST_BATCH, last: int = LAST_BATCH, ports: Iterable[int] | None = None
+    ) -> PortStats:
+        """The statistics of the batches from ``first`` to ``last``, for each of the ``ports`` that has one of them."""
+        wanted = self.stretches.between(first, last)
+        if ports is not None:
+            wanted &= F.col("port").isin(*ports)
+        return self._by_port(self._tables(self.store.snapshot(), wanted))
+
+    def latest(self, batches: int) -> PortStats:
+        """The statistics of so many batch numbers, up to the highest that any port has reached."""
+        require_positive(batches=batches)
+        last = self.store.read("counts").agg(F.max("batch_no")).first()[0] or 0
+        return self.between(max(last - batches + 1, FIRST_BATCH), last)
 
     def within(self, budgets: DataFrame | int) -> PortStats:
         """The statistics of each port that has a budget, up to the whole batch that reaches it.
@@ -187,31 +224,28 @@ class LineStats:
         Later batches are ignored, so the result does not depend on how soon the stream came to a halt.
         The totals also give the ``budget`` and the ``last_batch_no``.
         """
-        return self._counted(Lookup(_cuts(self.store.read("counts"), budgets), ["port"], "recorded"))
+        return self._counted(_stored_cuts(self.store.read("counts"), budgets))
 
     def compact(self, keep: int) -> None:
         """Fold all but each port's last ``keep`` batches into one that carries the highest of their numbers.
 
-        No total changes, and readers see the tables either before or after. A budget can no longer end within
-        the folded batches.
+        No total changes, and readers see the tables either before or after. Neither a budget nor a report can
+        end within the folded batches any more. Stretches that hold only later batches are not rewritten.
         """
         require_positive(keep=keep)
         with self.store.commit() as draft:
-            tables = self._tables(draft)
             age = F.row_number().over(Window.partitionBy("port").orderBy(F.desc("batch_no")))
-            folds = (
-                batch_sizes(tables["counts"])
-                .withColumn("age", age)
-                .groupBy("port")
-                .agg(F.max(F.when(F.col("age") > keep, F.col("batch_no"))).alias("fold"), *sums("batch_size"))
-            )
-            ports = Lookup(folds, ["port"], "batch_size")
-            renumbered = {
-                name: ports.attach(rows, ["port"], fold="fold").withColumn("batch_no", F.greatest("batch_no", "fold"))
-                for name, rows in tables.items()
-            }
-            counts, freqs, sketch = self._merged(renumbered, BATCH)
-            draft.in_parallel(draft.replace, counts=counts, histogram=freqs, sketch=sketch.cells.drop("sketches"))
+            batches = batch_sizes(draft.read("counts")).withColumn("is_old", age > keep)
+            last_old = F.expr("max(batch_no) FILTER (WHERE is_old) AS last_old")
+            ports = Lookup(batches.groupBy("port").agg(last_old, *sums("batch_size")), ["port"], "batch_size")
+            touched = self.stretches.layout.partitions_of(batches.where("is_old"))
+
+            def rewrite(name: str, rows: DataFrame) -> DataFrame:
+                rows = ports.attach(rows, ["port"], last_old="last_old")
+                merged = self._merge(name, rows.withColumn("batch_no", F.greatest("batch_no", "last_old")), BATCH)
+                return draft.replace(name, merged, self.stretches.layout, touched)
+
+            draft.in_parallel(rewrite, **{name: draft.read(name, only=touched) for name in _SUMMED_TABLES})
 
     def _follow(
         self,
@@ -222,42 +256,56 @@ class LineStats:
         publish: Publisher | None = None,
     ) -> None:
         def apply_batch(batch: DataFrame, tables: Draft) -> DataFrame:
-            counts = self._record(admit(with_batch_no(batch, tables), tables), tables)
+            added = self._record(admit(with_batch_no(batch, tables), tables), tables)
             if publish:
-                publish(tables, counts)
-            return counts
+                publish(tables, added)
+            return added["counts"]
 
         run_stream(lines, self.store, apply_batch, schedule, part=part, on_commit=_log_sizes)
 
-    def _record(self, lines: DataFrame, tables: Draft) -> DataFrame:
-        """Returns the counts that were added."""
+    def _record(self, lines: DataFrame, tables: Draft) -> dict[str, DataFrame]:
+        """Returns the rows that were added to each table."""
+
+        def add(name: str, rows: DataFrame) -> DataFrame:
+            table = RunningTable(name, lambda pieces: self._merge(name, pieces, BATCH), self.stretches.layout)
+            return table.add(tables, rows)
+
         with cached(without_parsed_text(parse_item_lines(lines))) as parsed:
             items = filter_range(well_formed(parsed, self._strict), self._range)
             return tables.in_parallel(
-                tables.append,
+                add,
                 counts=item_counts(parsed, self._range, BATCH).withColumnRenamed("total_items", "batch_size"),
                 histogram=item_frequencies(items, BATCH),
                 sketch=build_sketch(items, self._spec, BATCH).cells,
                 quarantine=malformed(parsed),
-            )["counts"]
+            )
 
     def _counted(self, cuts: Lookup) -> PortStats:
-        tables = {name: _up_to(rows, cuts, "inner") for name, rows in self._tables(self.store.snapshot()).items()}
-        counts, freqs, sketch = self._merged(tables, ("port",))
+        last, *ports = (cuts.stored.figures[name] or 0 for name in ("last", "lowest_port", "highest_port"))
+        tables = self._tables(self.store.snapshot(), self.stretches.between(last=last) & F.col("port").between(*ports))
+        counted = self._by_port({name: _up_to(rows, cuts, "inner") for name, rows in tables.items()})
         ends = cuts.rows.select("port", "budget", "last_batch_no")
-        totals = side_by_side([ends, counts.withColumnRenamed("batch_size", "total_items")], ["port"])
-        return PortStats(totals, freqs, sketch)
+        return replace(counted, totals=side_by_side([ends, counted.totals], ["port"]))
 
     @staticmethod
-    def _tables(snapshot: Snapshot) -> dict[str, DataFrame]:
-        return {name: snapshot.read(name) for name in ("counts", "histogram", "sketch")}
-
-    def _merged(self, tables: dict[str, DataFrame], keys: tuple[str, ...]) -> tuple[DataFrame, DataFrame, CountSketch]:
-        return (
-            tables["counts"].groupBy(*keys).agg(*sums("batch_size", "range_items")),
-            merge_frequencies(tables["histogram"], keys=keys),
-            merge_sketches(CountSketch(tables["sketch"], self._spec), keys=keys),
-        )
+    def _tables(snapshot: Snapshot, where: Column | None = None) -> dict[str, DataFrame]:
+        return {name: snapshot.read(name, where) for name in _SUMMED_TABLES}
+
+    def _by_port(self, tables: Mapping[str, DataFrame]) -> PortStats:
+        counts, freqs, cells = (self._merge(name, rows, ["port"]) for name, rows in tables.items())
+        totals = counts.withColumnRenamed("batch_size", "total_items")
+        return PortStats(totals, freqs, CountSketch(cells, self._spec, ("port",)))
+
+    def _merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add up the rows of one of the tables that agree in ``keys``."""
+        match name:
+            case "counts":
+                return rows.groupBy(*keys).agg(*sums("batch_size", "range_items"))
+            case "histogram":
+                return merge_frequencies(rows, keys=keys)
+            case "sketch":
+                return merge_sketches(CountSketch(rows, self._spec), keys=keys).cells.drop("sketches")
+        return rows
 
 
 def _budget_table(spark: SparkSession, budgets: Mapping[int, int]) -> DataFrame:
@@ -281,6 +329,12 @@ def _cuts(counts: DataFrame, budgets: DataFrame | int) -> DataFrame:
     )
 
 
+def _stored_cuts(counts: DataFrame, budgets: DataFrame | int) -> Lookup:
+    """The cuts, with the bounds that prune a scan and the number of lines that are ``due``."""
+    bounds = {"last": "max(last_batch_no)", "lowest_port": "min(port)", "highest_port": "max(port)"}
+    return Lookup(_cuts(counts, budgets), ["port"], "recorded", due="sum(total_items)", **bounds)
+
+
 def _up_to(rows: DataFrame, cuts: Lookup, how: str = "left") -> DataFrame:
     """The rows whose batch is not past their port's cut. An inner join also drops the ports without a cut."""
     limited = cuts.attach(rows, ["port"], how, last_batch_no="last_batch_no")

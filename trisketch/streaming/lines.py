@@ -4,16 +4,41 @@ A line has a ``port``, which labels its stream, and a ``line_text``. It may name
 was received. If not, the micro-batch that delivers it is its batch.
 """
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import sums
 from trisketch.functions.parsing import malformed, parse_item_lines, well_formed, without_parsed_text
-from trisketch.sources.table_store import Draft, Snapshot, TableStore
+from trisketch.sources.running_tables import RunningTable
+from trisketch.sources.table_store import Draft, Layout, Snapshot, TableStore
 from trisketch.streaming.runner import CATCH_UP, Schedule, micro_batches_done, run_stream
+from trisketch.validation import require_positive
 from trisketch.workspace import cached
 
 BATCH = ("port", "batch_no")
+FIRST_BATCH = -(2**63)
+LAST_BATCH = 2**63 - 1
+
+
+@dataclass(frozen=True)
+class Stretches:
+    """The partitioning of a table by port and by ``stretch`` of so many consecutive batch numbers."""
+
+    batches: int = 128
+
+    def __post_init__(self) -> None:
+        require_positive(batches=self.batches)
+
+    @property
+    def layout(self) -> Layout:
+        return Layout({"port": "port", "stretch": f"batch_no DIV {self.batches}"}, ["batch_no"])
+
+    def between(self, first: int = FIRST_BATCH, last: int = LAST_BATCH) -> Column:
+        """A filter for these batches, both included, that prunes the other stretches and the row groups within."""
+        ends = f"BETWEEN bigint({first:d}) DIV {self.batches} AND bigint({last:d}) DIV {self.batches}"
+        return F.expr(f"stretch {ends}") & F.col("batch_no").between(first, last)
 
 
 def ingest_lines(lines: DataFrame, path: str, strict: bool = False, schedule: Schedule = CATCH_UP) -> Snapshot:
@@ -31,9 +56,10 @@ def ingest_lines(lines: DataFrame, path: str, strict: bool = False, schedule: Sc
 
 def log_batch_sizes(lines: DataFrame, path: str, schedule: Schedule = CATCH_UP) -> DataFrame:
     """Count the lines of every batch into the table ``counts``, and return its ``batch_sizes``."""
+    counts = RunningTable("counts", lambda rows: rows.groupBy(*BATCH).agg(*sums("batch_size")), Stretches().layout)
 
     def apply_batch(batch: DataFrame, tables: Draft) -> None:
-        tables.append("counts", with_batch_no(batch, tables).groupBy(*BATCH).agg(F.count("*").alias("batch_size")))
+        counts.add(tables, with_batch_no(batch, tables).groupBy(*BATCH).agg(F.count("*").alias("batch_size")))
 
     labels = lines.select(*(column for column in BATCH if column in lines.columns))
     return batch_sizes(run_stream(labels, TableStore(lines.sparkSession, path), apply_batch, schedule).read("counts"))

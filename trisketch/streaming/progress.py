@@ -1,46 +1,54 @@
 """The exact and sketched figures of line streams as they stand after each batch.
 
-No histogram is copied for each batch. An item keeps its frequency for a span of batches, until it occurs again. Only
-the sketch, the number of items per frequency and the top items are spelled out batch by batch.
+All figures follow from a port's profile: how many ``items`` have each ``freq`` and each alias, which is the residue
+by which a sketch with a small prime knows an item. However many items tie, they take at most one row per residue.
+The profile is carried from one micro-batch to the next, and only the items of the batches that are due move within
+it. A count holds for a span of batches, so only the sketch and the top of the profile are spelled out batch by batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import normalized_moment, sums
-from trisketch.operators.combine import side_by_side
-from trisketch.operators.frequency.reports import top_k_error, with_estimates
-from trisketch.operators.frequency.sketch import CELL, CountSketch, SketchSpec, estimate_second_moment
+from trisketch.operators.combine import side_by_side, stack
+from trisketch.operators.frequency.reports import with_estimates
+from trisketch.operators.frequency.sketch import (
+    CELL,
+    CountSketch,
+    SketchSpec,
+    estimate_second_moment,
+    sketch_frequencies,
+)
 from trisketch.operators.skew import Lookup
-from trisketch.sources.table_store import Snapshot
-from trisketch.streaming.lines import BATCH, batch_sizes
-from trisketch.workspace import materialize
+from trisketch.sources.table_store import Draft, Layout, Snapshot
+from trisketch.streaming.lines import BATCH, Stretches, batch_sizes
+from trisketch.workspace import materialize, store
 
 _STEP = ("port", "step")
+_BY_PORT = Layout({"port": "port"})
 
 
-def batch_progress(tables: Snapshot, changed: DataFrame, spec: SketchSpec, k: int) -> DataFrame:
-    """The figures of each port, for its lowest ``changed`` batch and all later ones, from the tables of ``LineStats``.
+def batch_progress(
+    tables: Draft, added: Mapping[str, DataFrame], spec: SketchSpec, k: int, stretches: Stretches
+) -> DataFrame:
+    """The figures of each port, for the lowest batch just ``added`` to the tables of ``LineStats`` and all later ones.
 
     ``port, batch_no, batch_size`` describe a batch. ``total_items, range_items, distinct_items, f2_norm, f2_est_norm``
     and the ``avg_rel_error`` of the top ``k`` items with ties also cover the port's earlier batches. The ratios are
-    null until an item in range has occurred. The saved histograms of the changed ports are read once.
+    null until an item in range has occurred. The table ``profile`` is brought up to date on the way.
     """
-    batches = Lookup(_numbered(tables.read("counts"), changed), BATCH, "batch_size")
-    histogram, cells = (
-        batches.attach(tables.read(name), BATCH, "inner", step="step", steps="steps")
-        for name in ("histogram", "sketch")
-    )
-    freqs = materialize(_spans(histogram, ["item"], "freq"))
-    sketch = CountSketch(_at_every_step(materialize(_spans(cells, CELL, "counter", "occurrences"))), spec, _STEP)
-    exact = Lookup(_exact_figures(freqs, k), _STEP, "distinct_items")
+    numbered = _numbered(tables.read("counts"), added["counts"])
+    batches = Lookup(numbered, BATCH, "batch_size", since="min(first_due)", earlier="count_if(NOT is_due)")
+    profile = _carry_on(tables, _moves(_histories(tables, batches, stretches), added["histogram"], spec), batches)
+    exact, sketch = Lookup(_exact_figures(profile, k), _STEP, "distinct_items"), _sketches(profile, spec)
+    errors = with_estimates(_top_of(profile, exact), sketch).groupBy(*_STEP)
     figures = [
         batches.rows.where("is_due").select(*_STEP, "batch_no", "batch_size", "total_items", "range_items"),
         exact.rows,
         estimate_second_moment(sketch),
-        top_k_error(with_estimates(_top_items(freqs, exact), sketch), _STEP),
+        errors.agg(F.expr("sum(items * rel_error) / sum(items) AS avg_rel_error")),
     ]
     counts = [*BATCH, "batch_size", "total_items", "range_items", "distinct_items"]
     return (
@@ -65,6 +73,53 @@ def _numbered(counts: DataFrame, changed: DataFrame) -> DataFrame:
     )
 
 
+def _histories(tables: Snapshot, batches: Lookup, stretches: Stretches) -> DataFrame:
+    """All saved counts of the items that occur in a due batch. Earlier batches are only searched for those items."""
+
+    def numbered(freqs: DataFrame) -> DataFrame:
+        return batches.attach(freqs, BATCH, "inner", step="step", is_due="is_due")
+
+    since = stretches.between(first=batches.stored.figures["since"] or 0)
+    due = numbered(tables.read("histogram", since)).where("is_due")
+    if not batches.stored.figures["earlier"]:
+        return due
+    moving = store(due.select("port", "item").distinct())
+    matches = tables.read("histogram").join(moving.for_join(), ["port", "item"], "left_semi")
+    return stack([due, numbered(matches).where("NOT is_due")])
+
+
+def _moves(histories: DataFrame, arrived: DataFrame, spec: SketchSpec) -> DataFrame:
+    """Each item leaves the frequency at which it was last counted, in the step before or in the carried profile."""
+    item = Window.partitionBy("port", "item")
+    counts = stack([histories, arrived.selectExpr("port", "item", "1L AS step", "freq AS arrived")])
+    carried = F.sum(F.expr("gain - arrived")).over(item)
+    return (
+        counts.repartition("port", "item")
+        .groupBy(*_STEP, "item")
+        .agg(F.expr("coalesce(sum(freq), 0) AS gain"), *sums("arrived"))
+        .withColumns({"now": F.sum("gain").over(item.orderBy("step")), "carried": carried})
+        .withColumn("is_first", F.row_number().over(item.orderBy("step")) == 1)
+        .selectExpr(
+            "port",
+            f"pmod(item, {spec.small_prime}) AS item" if spec.small_prime else "item",
+            "stack(3, step, now, 1, step, now - gain, -1, 1L, if(is_first, carried, 0), -1) AS (step, freq, items)",
+        )
+        .where("freq > 0")
+    )
+
+
+def _carry_on(tables: Draft, moves: DataFrame, batches: Lookup) -> DataFrame:
+    """The spans of the changed ports' profiles. Their last step is saved for the next micro-batch."""
+    changed = _BY_PORT.partitions_of(batches.rows) if tables.has_table("profile") else set()
+    if changed:
+        moves = stack([moves, tables.read("profile", only=changed).withColumn("step", F.lit(1))])
+    ports = Lookup(batches.rows.groupBy("port", "steps").agg(*sums("batch_size")), ["port"], "batch_size")
+    profile = materialize(_spans(ports.attach(moves, ["port"], steps="steps"), ["item", "freq"], "items"))
+    latest = profile.where("last_step = steps AND items > 0").select("port", "item", "freq", "items")
+    tables.replace("profile", latest, _BY_PORT, changed)
+    return profile
+
+
 def _spans(changes: DataFrame, key: Sequence[str], *amounts: str) -> DataFrame:
     """Each key's running ``amounts``, which hold from ``step`` through ``last_step``, and the first one's ``gain``."""
     so_far = Window.partitionBy(*key, "port").orderBy("step")
@@ -81,15 +136,20 @@ def _at_every_step(spans: DataFrame) -> DataFrame:
     return spans.withColumn("step", F.explode(F.sequence("step", "last_step")))
 
 
-def _exact_figures(freqs: DataFrame, k: int) -> DataFrame:
+def _sketches(profile: DataFrame, spec: SketchSpec) -> CountSketch:
+    """A sketch is linear, so it changes by the sketch of the occurrences that the profile gains."""
+    changes = sketch_frequencies(profile.withColumn("freq", F.expr("freq * gain")), spec, [*_STEP, "steps"]).cells
+    return CountSketch(_at_every_step(materialize(_spans(changes, CELL, "counter", "occurrences"))), spec, _STEP)
+
+
+def _exact_figures(profile: DataFrame, k: int) -> DataFrame:
     """Per step, ``distinct_items``, ``f2`` and the ``cutoff``: the lowest frequency among the top ``k`` items.
 
     They follow from the number of items per frequency. N occurrences have at most sqrt(2N) distinct frequencies.
     """
-    moves = freqs.selectExpr(*_STEP, "steps", "stack(2, freq, 1, freq - gain, -1) AS (freq, items)").where("freq > 0")
     ahead = F.sum("items").over(Window.partitionBy(*_STEP).orderBy(F.desc("freq"))) - F.col("items")
     return (
-        _at_every_step(_spans(moves, ["freq"], "items").where("items > 0"))
+        _at_every_step(_spans(profile.withColumn("items", F.col("gain")), ["freq"], "items").where("items > 0"))
         .withColumn("is_top", ahead < k)
         .groupBy(*_STEP)
         .agg(
@@ -100,10 +160,11 @@ def _exact_figures(freqs: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _top_items(freqs: DataFrame, exact: Lookup) -> DataFrame:
+def _top_of(profile: DataFrame, exact: Lookup) -> DataFrame:
     """The cutoff never falls once there are k items, so a span that begins below it stays below it."""
 
     def reaching_cutoff(rows: DataFrame) -> DataFrame:
         return exact.attach(rows, _STEP, cutoff="cutoff").where("freq >= cutoff").drop("cutoff")
 
-    return reaching_cutoff(_at_every_step(reaching_cutoff(freqs))).select(*_STEP, "item", "freq")
+    top = reaching_cutoff(_at_every_step(reaching_cutoff(profile.where("items > 0"))))
+    return top.select(*_STEP, "item", "freq", "items")

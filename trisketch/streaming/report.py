@@ -1,7 +1,7 @@
 """Reports that compare the sketch of an integer stream with its exact figures, at a budget or after every batch."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import DEFAULT_PRIME, AffineHashes
 from trisketch.operators.frequency.histogram import ItemRange
 from trisketch.operators.frequency.sketch import SketchSpec
+from trisketch.sources.running_tables import rewrite_periods
 from trisketch.sources.streams import socket_lines
 from trisketch.sources.table_store import Draft, Snapshot
 from trisketch.streaming.line_stats import Backlog, LineStats, PortStats
@@ -16,6 +17,7 @@ from trisketch.streaming.lines import BATCH
 from trisketch.streaming.progress import batch_progress
 from trisketch.streaming.runner import CATCH_UP, Schedule
 from trisketch.validation import require_positive
+from trisketch.workspace import store
 
 DEFAULT_BUDGET = 10_000_000
 LIVE_INTERVAL = "1 second"
@@ -108,12 +110,14 @@ def report_progress(lines: DataFrame, settings: ReportSettings, path: str, sched
     latest figures. Lines may come in any order: a late one corrects the rows of its batch and of all later ones.
     """
 
-    def publish(tables: Draft, counts: DataFrame) -> None:
-        figures = batch_progress(tables, counts, settings.spec, settings.k)
-        rows = figures.select(*BATCH, *settings.as_columns(), *figures.drop(*BATCH).columns)
-        tables.upsert("progress", rows, BATCH)
-        latest = F.max_by(F.struct(*rows.drop(*BATCH, "batch_size").columns), "batch_no").alias("latest")
-        tables.replace("summary", tables.read("progress").groupBy("port").agg(latest).select("port", "latest.*"))
+    def publish(tables: Draft, added: Mapping[str, DataFrame]) -> None:
+        figures = batch_progress(tables, added, settings.spec, settings.k, state.stretches)
+        due = store(figures.select(*BATCH, *settings.as_columns(), *figures.drop(*BATCH).columns))
+        batches = replace(due, rows=due.rows.select(*BATCH))
+        rewrite_periods(tables, "progress", state.stretches.layout, batches, due.rows)
+        candidates = tables.with_saved("summary", due.rows.drop("batch_no", "batch_size"))
+        latest = F.max_by(F.struct(*candidates.columns[1:]), "total_items").alias("latest")
+        tables.replace("summary", candidates.groupBy("port").agg(latest).select("port", "latest.*"))
 
     state = LineStats(lines.sparkSession, path, settings.spec, settings.item_range, settings.strict, top_k=settings.k)
     state.follow(lines, schedule, publish)

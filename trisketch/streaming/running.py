@@ -6,14 +6,14 @@ Nothing expires, so there is no watermark, and the order of arrival does not mat
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import sums
-from trisketch.jobs.upserts import add_to_table
 from trisketch.operators.combine import stack
 from trisketch.operators.frequency.histogram import ItemRange, item_counts, item_frequencies
-from trisketch.operators.frequency.sketch import CELL, CountSketch, SketchSpec, build_sketch
+from trisketch.operators.frequency.sketch import CountSketch, SketchSpec, build_sketch
+from trisketch.sources.running_tables import RunningTable
 from trisketch.sources.table_store import Draft, TableStore
 from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
 
@@ -23,21 +23,29 @@ def running_counts(
 ) -> DataFrame:
     """Keep the table ``counts``: ``keys, total_items, range_items``."""
     state = TableStore(items.sparkSession, path, {"range": asdict(item_range), "keys": keys})
-
-    def publish(counts: DataFrame, tables: Draft) -> None:
-        tables.replace("counts", counts)
-
-    final = run_stream(item_counts(items, item_range, keys), state, publish, schedule, output_mode="complete")
-    return final.read("counts")
+    return _publish_whole(item_counts(items, item_range, keys), state, "counts", schedule)
 
 
 def running_frequencies(
     items: DataFrame, path: str, keys: Sequence[str] = (), schedule: Schedule = CATCH_UP
 ) -> DataFrame:
-    """Keep the table ``histogram``: ``keys, item, freq``."""
-    state = TableStore(items.sparkSession, path, {"keys": keys})
+    """Keep the histogram ``keys, item, freq`` where ``load_frequencies`` can read it, also while the stream runs.
+
+    A micro-batch appends the counts that it has changed. Counts only rise, so an item's greatest is its current one.
+    """
+    state, histogram = TableStore(items.sparkSession, path, {"keys": keys}), _rising_counts(keys)
+
+    def publish(changed: DataFrame, tables: Draft) -> None:
+        histogram.add(tables, changed)
+
     freqs = item_frequencies(items, keys)
-    return _upsert_changes(freqs, state, "histogram", [*keys, "item"], schedule, large_state=True)
+    return histogram.read(run_stream(freqs, state, publish, schedule, output_mode="update", large_state=True))
+
+
+def load_frequencies(spark: SparkSession, path: str) -> DataFrame:
+    """The histogram that ``running_frequencies`` has published at ``path``, as of its last micro-batch."""
+    saved = TableStore(spark, path).snapshot()
+    return _rising_counts(saved.settings["keys"]).read(saved)
 
 
 def running_sketch(
@@ -45,43 +53,38 @@ def running_sketch(
 ) -> CountSketch:
     """Keep one sketch per key where ``load_sketch`` can read it. The state is one row per cell, none per item."""
     state = TableStore(items.sparkSession, path, {"sketch": spec.as_settings(), "keys": keys})
-    cells = _upsert_changes(build_sketch(items, spec, keys).cells, state, "cells", [*keys, *CELL], schedule)
+    cells = _publish_whole(build_sketch(items, spec, keys).cells, state, "cells", schedule)
     return CountSketch(cells, spec, tuple(keys))
 
 
 def deduplicated_frequencies(messages: DataFrame, path: str, schedule: Schedule = CATCH_UP) -> DataFrame:
     """``item, freq, deliveries``, where ``freq`` counts each message once however often it is delivered.
 
-    A message is a pair ``message_id, item``. It may come again at any time, so Spark's state keeps them all. Only the
-    items that a micro-batch changes are written to the table ``histogram``.
+    A message is a pair ``message_id, item``. It may come again at any time, so Spark's state keeps them all. Only
+    what a micro-batch adds to each item is appended to the table ``histogram``.
     """
     messages = messages.where(F.isnotnull("item")).selectExpr("message_id", "item", "current_timestamp() AS batch")
     # In a stream the current time is that of the micro-batch, so a message is new if it has been seen at only one.
     # Unlike dropping duplicates, this aggregate combines a flood of copies before the shuffle.
     sightings = messages.groupBy("message_id", "item").agg(F.expr("bigint(min(batch) = max(batch)) AS freq"))
     changes = stack([sightings, messages.selectExpr("item", "1L AS deliveries")])
+    histogram = RunningTable("histogram", lambda rows: rows.groupBy("item").agg(*sums("freq", "deliveries")))
 
     def apply_batch(batch: DataFrame, tables: Draft) -> None:
-        add_to_table(tables, "histogram", batch.groupBy("item").agg(*sums("freq", "deliveries")), ["item"])
+        histogram.add(tables, histogram.combine(batch))
 
     state = TableStore(messages.sparkSession, path)
-    return run_stream(changes, state, apply_batch, schedule, output_mode="update", large_state=True).read("histogram")
+    return histogram.read(run_stream(changes, state, apply_batch, schedule, output_mode="update", large_state=True))
 
 
-def _upsert_changes(
-    aggregate: DataFrame,
-    state: TableStore,
-    name: str,
-    key: Sequence[str],
-    schedule: Schedule,
-    large_state: bool = False,
-) -> DataFrame:
-    final = run_stream(
-        aggregate,
-        state,
-        lambda changed, tables: tables.upsert(name, changed, key),
-        schedule,
-        output_mode="update",
-        large_state=large_state,
-    )
-    return final.read(name)
+def _rising_counts(keys: Sequence[str]) -> RunningTable:
+    return RunningTable("histogram", lambda rows: rows.groupBy(*keys, "item").agg(F.max("freq").alias("freq")))
+
+
+def _publish_whole(aggregate: DataFrame, state: TableStore, name: str, schedule: Schedule) -> DataFrame:
+    """For aggregates whose size does not grow with the stream."""
+
+    def publish(rows: DataFrame, tables: Draft) -> None:
+        tables.replace(name, rows)
+
+    return run_stream(aggregate, state, publish, schedule, output_mode="complete").read(name)
