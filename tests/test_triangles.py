@@ -13,10 +13,11 @@ from trisketch.functions.hashing import AffineHashes
 from trisketch.operators.graph import estimators, incremental
 from trisketch.operators.graph.clustering import edge_support
 from trisketch.operators.graph.coloring import TRIPLE, color_triple_edges, triangles_by_color_triple
-from trisketch.operators.graph.estimators import ByColor, ByPartition, Exact, triangle_summary
+from trisketch.operators.graph.estimators import triangle_summary
 from trisketch.operators.graph.groups import BLOCK_MEMBERS, group_cohesion, shared_group_edges
 from trisketch.operators.graph.incremental import triangles_with_marks
 from trisketch.operators.graph.neighbors import common_neighbors, pair_closure
+from trisketch.operators.graph.subgraphs import ByColor, ByPartition, Exact
 from trisketch.operators.graph.triangles import list_triangles, orient
 from trisketch.plans.standard import COLOR_HASHES
 from trisketch.plans.triangle_counts import copurchase_triangles

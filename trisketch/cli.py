@@ -8,9 +8,11 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.functions.hashing import DEFAULT_PRIME
+from trisketch.jobs.triangle_costs import compare_triangle_costs
 from trisketch.jobs.triangle_files import Mode, compare_estimators_in_files, count_triangles_in_files, ingest_edge_files
 from trisketch.plans import catalog
 from trisketch.session import build_session
+from trisketch.sources.edge_files import read_edges
 from trisketch.sources.streams import socket_lines, text_lines
 from trisketch.streaming.line_stats import LineStats
 from trisketch.streaming.lines import FIRST_BATCH, LAST_BATCH
@@ -55,11 +57,13 @@ def build_parser() -> argparse.ArgumentParser:
     triangles.add_argument("--mode", type=int, choices=list(map(int, Mode)), default=1, help="0 estimates, 1 counts")
     for on_files in (triangles, estimators, ingest):
         on_files.add_argument("path", help="an edge file, a folder of them, or a folder with one folder per data set")
-    for on_graphs in (triangles, estimators):
+    costs = command("costs", _costs)
+    costs.add_argument("path", help="an edge file, or a folder of files that make up one graph")
+    for on_graphs in (triangles, estimators, costs):
         on_graphs.add_argument("--colors", type=int, default=4, help="more colors keep fewer edges")
         on_graphs.add_argument("--runs", type=int, default=5, help="how many estimates to take the median of")
         on_graphs.add_argument("--hash", type=_pair, action="append", metavar="A,B", help="a run's hash")
-    for hashed in (triangles, estimators, stream, progress):
+    for hashed in (triangles, estimators, costs, stream, progress):
         hashed.add_argument("--seed", type=int, default=0, help="from which hashes are drawn unless they are given")
         hashed.add_argument("--prime", type=int, default=DEFAULT_PRIME, help="the modulus of the hashes")
     for parsing in (ingest, stream, progress):
@@ -112,6 +116,11 @@ def _estimators(spark: SparkSession, options: argparse.Namespace) -> Reports:
     yield "estimators", compare_estimators_in_files(spark, options.path, **_coloring(options))
 
 
+def _costs(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Time the exact count and both estimators on one graph."""
+    yield "costs", compare_triangle_costs(read_edges(spark, options.path), **_coloring(options))
+
+
 def _coloring(options: argparse.Namespace) -> dict[str, object]:
     numbers = {name: getattr(options, name) for name in ("colors", "runs", "seed", "prime")}
     return {**numbers, "hash_pairs": options.hash}

@@ -15,6 +15,8 @@ from trisketch.validation import require_positive
 DEFAULT_PRIME = 8191
 # The largest prime for which a * x + b stays well within 64 bits.
 MAX_PRIME = 2**31 - 1
+# Up to this prime, a * x + b is exact in doubles. Those are faster, as Spark does not check them for overflow.
+_MAX_PRIME_IN_DOUBLES = 2**26
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,9 @@ class AffineHashes:
 
     def bucket(self, value: str, buckets: int | str, member: int | str = 0) -> Column:
         """The bucket of column ``value``, or null. ``buckets`` and ``member`` are numbers or column names."""
-        a, b = (f"array({', '.join(f'{n}L' for n in side)})[{_term(member)}]" for side in zip(*self.pairs))
-        residue = f"({a} * pmod({_term(value)}, {self.prime}) + {b}) % {self.prime}"
+        kind = "D" if self.prime <= _MAX_PRIME_IN_DOUBLES else "L"
+        a, b = (f"array({', '.join(f'{n}{kind}' for n in side)})[{_term(member)}]" for side in zip(*self.pairs))
+        residue = f"bigint({a} * pmod({_term(value)}, {self.prime}) + {b}) % {self.prime}"
         return F.expr(f"int({residue} % {_term(buckets)})")
 
 
@@ -80,10 +83,13 @@ class MixingHashes:
 HashFamily = AffineHashes | MixingHashes
 
 
-def edge_group(src: str, dst: str, groups: int, seed: int) -> Column:
+def edge_group(src: Column | str, dst: Column | str, groups: int, seed: int) -> Column:
     """The group of an edge, in either direction. MD5 lets any other tool reproduce the split."""
-    label = F.concat_ws(",", F.lit(seed), F.least(src, dst), F.greatest(src, dst))
-    return (F.conv(F.substring(F.md5(label), 1, 8), 16, 10).cast("bigint") % groups).cast("int")
+    digest = F.md5(F.concat_ws(",", F.lit(seed), F.least(src, dst), F.greatest(src, dst)))
+    if 16 % groups == 0:
+        # Only the last of the eight digits matters then, and converting them all would cost more than the hash.
+        return F.instr(F.lit("123456789abcdef"), F.substring(digest, 8, 1)) % groups
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % groups).cast("int")
 
 
 def draw_below(bound: Column | int, seed: int, *identity: Column | str) -> Column:

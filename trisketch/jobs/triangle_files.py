@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PRIME, AffineHashes
 from trisketch.functions.parsing import REASONS, malformed, parse_edge_lines, well_formed, without_parsed_text
-from trisketch.operators.graph.estimators import ByColor, ByPartition, Exact, Method, triangle_figures
+from trisketch.operators.graph.edges import EDGE
+from trisketch.operators.graph.estimators import triangle_figures
+from trisketch.operators.graph.subgraphs import ByColor, ByPartition, Exact, Method, is_needed
 from trisketch.operators.skew import Lookup
 from trisketch.sources.edge_files import read_edge_lines
 from trisketch.sources.table_store import Snapshot, TableStore, save_table
@@ -43,7 +45,7 @@ def count_triangles_in_files(
 
     The runs use the first of the given hash pairs, or else pairs drawn from the seed.
     """
-    coloring = _coloring(colors, runs, hash_pairs, seed, prime)
+    coloring = coloring_of(colors, runs, hash_pairs, seed, prime)
     if Mode(mode) is Mode.EXACT:
         return dataset_report(read_edge_lines(spark, path), {"triangles": Exact()})
     return dataset_report(read_edge_lines(spark, path), {"estimate": coloring}, colors=colors, runs=runs)
@@ -61,7 +63,7 @@ def compare_estimators_in_files(
 ) -> DataFrame:
     """A ``dataset_report`` with the median ``color_estimate`` and a ``partition_estimate`` with as many groups."""
     methods = {
-        "color_estimate": _coloring(colors, runs, hash_pairs, seed, prime),
+        "color_estimate": coloring_of(colors, runs, hash_pairs, seed, prime),
         "partition_estimate": ByPartition(colors, seed),
     }
     return dataset_report(read_edge_lines(spark, path), methods, colors=colors, runs=runs)
@@ -74,15 +76,14 @@ def dataset_report(lines: DataFrame, methods: Mapping[str, Method], **parameters
     ``rejection`` names such a line with its file and the reason. The other data sets are ``ok``. A data set
     without any line has no row.
     """
-    bad_line = F.when(F.isnotnull("reason"), F.struct("file_name", "line_text", "reason"))
-    parsed = materialize(parse_edge_lines(lines).select("dataset", "src", "dst", bad_line.alias("bad_line")))
-    sizes = parsed.groupBy("dataset").agg(F.count("*").alias("num_edges"))
+    parsed = materialize(_needed_lines(lines, list(methods.values())))
+    sizes = parsed.groupBy("dataset").agg(F.sum("lines").alias("num_edges"))
     rejections = parsed.where("bad_line IS NOT NULL").groupBy("dataset").agg(F.min("bad_line").alias("rejection"))
     status = F.expr("if(rejection IS NULL, 'ok', 'rejected')")
     datasets = Lookup(sizes.join(rejections, "dataset", "left").withColumn("status", status), ["dataset"], "num_edges")
     for row in datasets.rows.where("status = 'rejected'").toLocalIterator():
         logger.warning("data set %r is rejected: %s has the line %.200r (%s)", row.dataset, *row.rejection)
-    accepted = datasets.attach(parsed.drop("bad_line"), ["dataset"], status="status").where("status = 'ok'")
+    accepted = datasets.attach(parsed.select("dataset", *EDGE), ["dataset"], status="status").where("status = 'ok'")
     return datasets.rows.join(triangle_figures(accepted, methods, ["dataset"]), "dataset", "left").select(
         "dataset",
         "status",
@@ -127,7 +128,22 @@ def ingest_edge_files(spark: SparkSession, path: str, destination: str, strict:
     return target.snapshot()
 
 
-def _coloring(colors: int, runs: int, hash_pairs: HashPairs | None, seed: int, prime: int) -> ByColor:
+def coloring_of(colors: int, runs: int, hash_pairs: HashPairs | None, seed: int, prime: int) -> ByColor:
+    """So many runs, with the first of the given hash pairs or else with pairs drawn from the seed."""
     require_positive(colors=colors, runs=runs)
     hashes = AffineHashes.draw(runs, seed, prime) if hash_pairs is None else AffineHashes(hash_pairs, prime)
     return ByColor(colors, hashes.first(runs))
+
+
+def _needed_lines(lines: DataFrame, methods: Sequence[Method]) -> DataFrame:
+    """``dataset, src, dst, bad_line`` and the ``lines`` that each row stands for, from one scan that checks them all.
+
+    If the methods sample, a sound line that none of them keeps is only counted, within the task that reads it.
+    """
+    bad_line = F.when(F.isnotnull("reason"), F.struct("file_name", "line_text", "reason")).alias("bad_line")
+    parsed, is_kept = parse_edge_lines(lines).select("dataset", *EDGE, bad_line), is_needed(methods)
+    if is_kept is None:
+        return parsed.withColumn("lines", F.lit(1))
+    ends = {"src": F.expr("if(is_kept, least(src, dst), NULL)"), "dst": F.expr("if(is_kept, greatest(src, dst), NULL)")}
+    blanked = parsed.withColumn("is_kept", is_kept).withColumns(ends)
+    return blanked.groupBy(*parsed.columns).agg(F.count("*").alias("lines"))

@@ -1,105 +1,31 @@
 """Triangle estimates from subgraphs in which a triangle survives with probability 1 / C^2.
 
 Coloring keeps the edges whose ends share one of C colors (Pagh and Tsourakakis, 2012). Partitioning splits the
-edges into C groups. The subgraphs of all runs and methods are counted together, as one keyed graph.
+edges into C groups. The subgraphs of all runs and methods are searched together, as ``subgraphs`` explains.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import HashFamily, edge_group
-from trisketch.functions.numeric import median_of, numbers_below, ratio, sums, total
+from trisketch.functions.hashing import HashFamily
+from trisketch.functions.numeric import numbers_below, ratio, sums
 from trisketch.operators.combine import side_by_side, stack, with_every_number, with_overall
-from trisketch.operators.graph.coloring import monochrome_edges, same_color
+from trisketch.operators.graph.coloring import monochrome_edges
 from trisketch.operators.graph.edges import EDGE, edge_count
-from trisketch.operators.graph.triangles import CORNERS, OrientedGraph, orient
+from trisketch.operators.graph.subgraphs import ByColor, ByPartition, Method, search_subgraphs
+from trisketch.operators.graph.triangles import CORNERS, orient
 from trisketch.validation import require_positive
-from trisketch.workspace import store, store_as_table
-
-
-class Method(Protocol):
-    """A way to get a triangle figure from the counts in a number of ``subgraphs``."""
-
-    subgraphs: int
-
-    def select(self, edges: DataFrame) -> DataFrame:
-        """The edges of all its subgraphs, each with the number of its ``subgraph``."""
-
-    def from_subgraphs(self, triangles: Column) -> Column:
-        """The figure, as an aggregate over rows that give the ``triangles`` of a ``subgraph``."""
-
-
-@dataclass(frozen=True)
-class Exact:
-    """Count in the whole graph."""
-
-    subgraphs = 1
-
-    def select(self, edges: DataFrame) -> DataFrame:
-        return edges.withColumn("subgraph", F.lit(0))
-
-    def from_subgraphs(self, triangles: Column) -> Column:
-        return total(triangles)
-
-
-@dataclass(frozen=True)
-class ByColor:
-    """Color the vertices once per hash, and take the median of the runs' estimates, zeros included."""
-
-    colors: int
-    hashes: HashFamily
-
-    def __post_init__(self) -> None:
-        require_positive(colors=self.colors)
-
-    @property
-    def subgraphs(self) -> int:
-        return len(self.hashes)
-
-    def select(self, edges: DataFrame) -> DataFrame:
-        runs = edges.withColumn("subgraph", numbers_below(self.subgraphs))
-        return runs.where(same_color(EDGE, self.colors, self.hashes, "subgraph"))
-
-    def from_subgraphs(self, triangles: Column) -> Column:
-        runs = [total(F.when(F.col("subgraph") == run, triangles)) for run in range(self.subgraphs)]
-        return median_of(runs) * self.colors**2
-
-
-@dataclass(frozen=True)
-class ByPartition:
-    """Split the edges into ``subgraphs`` groups, and scale up the triangles that lie within one group."""
-
-    subgraphs: int
-    seed: int
-
-    def __post_init__(self) -> None:
-        require_positive(groups=self.subgraphs)
-
-    def select(self, edges: DataFrame) -> DataFrame:
-        return edges.withColumn("subgraph", edge_group(*EDGE, self.subgraphs, self.seed))
-
-    def from_subgraphs(self, triangles: Column) -> Column:
-        return total(triangles) * self.subgraphs**2
+from trisketch.workspace import store
 
 
 def triangle_figures(edges: DataFrame, methods: Mapping[str, Method], keys: Sequence[str] = ()) -> DataFrame:
     """One column per named method. A keyed graph in which no method finds a triangle may have no row."""
-    edges, subgraph = edges.select(*keys, *EDGE), [*keys, "method", "subgraph"]
-    whole, parts = [], []
-    for n, method in enumerate(methods.values()):
-        (whole if method == Exact() else parts).append(method.select(edges).withColumn("method", F.lit(n)))
-    graphs = [prepare(stack(rows), subgraph) for prepare, rows in ((orient, whole), (_orient_hashed, parts)) if rows]
-    found = stack(graph.fans().selectExpr(*subgraph, "size(apexes) AS triangles") for graph in graphs)
-    figures = (
-        method.from_subgraphs(F.when(F.col("method") == n, F.col("triangles"))).alias(name)
-        for n, (name, method) in enumerate(methods.items())
-    )
-    return found.groupBy(*keys).agg(*figures)
+    search = search_subgraphs(edges, list(methods.values()), keys)
+    figures = (method.figure(own).alias(name) for (name, method), own in zip(methods.items(), search.triangles))
+    return search.counts.select(*keys, *figures)
 
 
 def triangle_summary(edges: DataFrame, methods: Mapping[str, Method], keys: Sequence[str] = ()) -> DataFrame:
@@ -109,22 +35,34 @@ def triangle_summary(edges: DataFrame, methods: Mapping[str, Method], keys: Sequ
 
 def estimate_triangles_by_color(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
     """One coloring, as ``color, num_edges, triangles`` for every color, with the ``estimate`` on each row."""
-    return _breakdown(monochrome_edges(edges, colors, hashes), "color", colors)
+    counts = orient(monochrome_edges(edges, colors, hashes), ["color"]).counts()
+    by_color = with_every_number(counts.withColumnRenamed("simple_edges", "num_edges"), "color", colors)
+    return with_overall(by_color, estimate=F.sum("triangles") * colors**2)
 
 
 def estimate_triangles_by_partition(edges: DataFrame, groups: int, seed: int) -> DataFrame:
     """One split, as ``edge_group, num_edges, triangles`` for every group, with the ``estimate`` on each row."""
-    grouped = ByPartition(groups, seed).select(edges).withColumnRenamed("subgraph", "edge_group")
-    return _breakdown(grouped, "edge_group", groups)
+    method = ByPartition(groups, seed)
+    search = search_subgraphs(edges, [method])
+    [triangles] = search.triangles
+    by_group = F.posexplode(F.array(*triangles)).alias("edge_group", "triangles")
+    num_edges = F.lit(search.graph.part_edges).cast("ARRAY<BIGINT>")[F.col("edge_group")].alias("num_edges")
+    listed = search.counts.select(by_group, method.figure(triangles).alias("estimate"))
+    return listed.select("edge_group", num_edges, "triangles", "estimate")
 
 
 def repeat_color_estimates(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
     """``run, estimate`` for every hash, with the ``median_estimate`` on each row."""
-    counts = _orient_hashed(ByColor(colors, hashes).select(edges), ["subgraph"]).counts()
-    runs = with_every_number(counts, "subgraph", len(hashes)).select(
-        F.col("subgraph").alias("run"), (F.col("triangles") * colors**2).alias("estimate")
-    )
-    return with_overall(runs, median_estimate=F.median("estimate"))
+    method = ByColor(colors, hashes)
+    search = search_subgraphs(edges, [method])
+    [triangles] = search.triangles
+    by_run = F.posexplode(F.array(*(found * colors**2 for found in triangles))).alias("run", "estimate")
+    return search.counts.select(by_run, method.figure(triangles).alias("median_estimate"))
+
+
+def median_triangle_estimate(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
+    """One row with the median ``estimate`` over the hashes. A run that finds no triangle takes part with 0."""
+    return triangle_figures(edges, {"estimate": ByColor(colors, hashes)})
 
 
 def color_sweep(edges: DataFrame, color_counts: Sequence[int], hashes: HashFamily) -> DataFrame:
@@ -134,15 +72,9 @@ def color_sweep(edges: DataFrame, color_counts: Sequence[int], hashes: HashFamil
     once, under the greatest common divisor, and then tested against every count.
     """
     require_positive(colors=min(color_counts))
-    coarsest = math.gcd(*color_counts)
+    graph = orient(edges.where(ByColor(math.gcd(*color_counts), hashes).keeps()))
     every_run = numbers_below(len(hashes))
-    if coarsest**2 <= len(hashes):
-        # Searching all the runs' subgraphs would be more work than searching the graph itself.
-        graph = orient(edges)
-        kept, found = (rows.withColumn("subgraph", every_run) for rows in (graph.edges(), graph.triangles()))
-    else:
-        graph = _orient_hashed(ByColor(coarsest, hashes).select(edges), ["subgraph"])
-        kept, found = graph.edges(), graph.triangles()
+    kept, found = (rows.withColumn("subgraph", every_run) for rows in (graph.edges(), graph.triangles()))
     every_count = F.explode(F.lit(sorted(set(color_counts))))
 
     def survivors(rows: DataFrame, vertices: Sequence[str], tally: str) -> DataFrame:
@@ -203,16 +135,3 @@ def adaptive_color_estimate(
         if trial.figures["settled"]:
             break
     return stack(tried)
-
-
-def _orient_hashed(selected: DataFrame, keys: Sequence[str]) -> OrientedGraph:
-    """Orienting reads its input twice. With the selection stored, the whole graph is read and hashed only once."""
-    kept = store_as_table(selected.select(*keys, *EDGE))
-    graph = orient(kept.rows, keys)
-    kept.discard()
-    return graph
-
-
-def _breakdown(edges: DataFrame, part: str, parts: int) -> DataFrame:
-    counts = _orient_hashed(edges, [part]).counts().withColumnRenamed("simple_edges", "num_edges")
-    return with_overall(with_every_number(counts, part, parts), estimate=F.sum("triangles") * parts**2)

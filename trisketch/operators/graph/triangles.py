@@ -50,7 +50,7 @@ class OrientedGraph:
 
         The candidates for an edge's apexes are the neighbors that follow ``dst`` in the list of ``src``.
         """
-        lists, spark = self.adjacency, self.adjacency.sparkSession
+        lists, spark = self.adjacency.where("size(ahead) > 1"), self.adjacency.sparkSession
         if self.size_in_rows <= broadcast_rows(spark) and self.num_candidates > shard_rows(spark):
             # No later shuffle will spread the search, and Spark packs such compact lists into very few partitions.
             lists = lists.repartition(spark.sparkContext.defaultParallelism, "vertex")
@@ -86,7 +86,19 @@ def sorted_corners(a: str, b: str, c: str) -> list[Column]:
 
 
 def orient(edges: DataFrame, keys: Sequence[str] = ()) -> OrientedGraph:
-    """Prepare a raw edge list, or one for each value of the non-null ``keys``, for finding triangles.
+    """Prepare a raw edge list, or one for each value of the non-null ``keys``, for finding triangles."""
+    gathered, ranks = gather_neighbors(edges, keys)
+    adjacency = store(
+        gathered,
+        edges="coalesce(sum(size(ahead)), 0)",
+        candidates="coalesce(sum(size(ahead) * (size(ahead) - 1L) DIV 2), 0)",
+    )
+    counts = (adjacency.figures[name] for name in ("size", "edges", "candidates"))
+    return OrientedGraph(adjacency.rows, tuple(keys), ranks, *counts)
+
+
+def gather_neighbors(edges: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Lookup]:
+    """The lists ``vertex, keys, ahead`` of a raw edge list, and the ranks by which they are ordered.
 
     Any ranking gives the same triangles. So degrees are taken over the raw rows of all keys together, and
     repeats are left to the one shuffle that gathers the neighbors.
@@ -108,13 +120,7 @@ def orient(edges: DataFrame, keys: Sequence[str] = ()) -> OrientedGraph:
         arcs = arcs.repartition("vertex", *keys)
     in_rank_order = F.sort_array(F.collect_set(F.struct("rank", "neighbor")))["neighbor"]
     # Spark sorts fastest when the first column tells most rows apart, so the vertex goes before the keys.
-    adjacency = store(
-        arcs.groupBy("vertex", *keys).agg(in_rank_order.alias("ahead")),
-        edges="coalesce(sum(size(ahead)), 0)",
-        candidates="coalesce(sum(size(ahead) * (size(ahead) - 1L) DIV 2), 0)",
-    )
-    counts = (adjacency.figures[name] for name in ("size", "edges", "candidates"))
-    return OrientedGraph(adjacency.rows, tuple(keys), ranks, *counts)
+    return arcs.groupBy("vertex", *keys).agg(in_rank_order.alias("ahead")), ranks
 
 
 def list_triangles(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trisketch.jobs.triangle_costs import compare_triangle_costs
 from trisketch.operators.combine import side_by_side
 from trisketch.operators.graph import coloring, estimators, sampling, triangles, web
 from trisketch.operators.graph.edges import edge_count
-from trisketch.operators.graph.estimators import ByColor, ByPartition, Exact, triangle_summary
+from trisketch.operators.graph.estimators import triangle_summary
 from trisketch.operators.graph.groups import shared_group_edges
-from trisketch.plans.standard import COLOR_HASHES, COLORS, SEED
+from trisketch.operators.graph.subgraphs import ByColor, ByPartition, Exact
+from trisketch.plans.standard import COLOR_HASHES, COLOR_PAIRS, COLORS, SEED
 from trisketch.sources.table_store import save_table
 from trisketch.sources.tables import read_table
 from trisketch.workspace import materialize, output_folder
@@ -57,6 +59,17 @@ def repeat_color_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimators.repeat_color_estimates(read_table(spark, data_dir, "social_edges"), COLORS, COLOR_HASHES)
 
 
+def median_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The social graph's triangles as one figure: the median of five coloring estimates, found in one search."""
+    return estimators.median_triangle_estimate(read_table(spark, data_dir, "social_edges"), COLORS, COLOR_HASHES)
+
+
+def triangle_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time and the error of the exact count and of both estimators with eight colors, each run by itself."""
+    edges = read_table(spark, data_dir, "social_edges")
+    return compare_triangle_costs(edges, colors=8, runs=3, hash_pairs=COLOR_PAIRS, seed=SEED)
+
+
 def compare_triangle_estimators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the social edge list beside its median coloring estimate and its partition estimate."""
     return triangle_summary(read_table(spark, data_dir, "social_edges"), _ESTIMATORS)

@@ -78,6 +78,9 @@ REPEAT_COLOR_ESTIMATES = f"""
 WITH {SOCIAL_GRAPH}, {_RUN_ESTIMATES}
 SELECT run, estimate, median(estimate) OVER () AS median_estimate FROM run_estimates"""
 
+MEDIAN_TRIANGLE_ESTIMATE = f"""
+WITH {SOCIAL_GRAPH}, {_RUN_ESTIMATES} SELECT median(estimate) AS estimate FROM run_estimates"""
+
 COMPARE_TRIANGLE_ESTIMATORS = f"""
 WITH {SOCIAL_GRAPH}, {_RUN_ESTIMATES}, {GROUPED_TRIANGLES}
 SELECT (SELECT count(*) FROM social_edges) AS num_edges, {_BOTH_ESTIMATES}"""

@@ -14,8 +14,9 @@ from trisketch.functions.clock import day_number
 from trisketch.functions.numeric import numbers_below, sums
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, simple_edges
-from trisketch.operators.graph.estimators import ByColor, Exact, Method, spread_of
+from trisketch.operators.graph.estimators import spread_of
 from trisketch.operators.graph.incremental import triangles_with_marks
+from trisketch.operators.graph.subgraphs import ByColor, Exact
 from trisketch.operators.graph.triangles import orient
 from trisketch.sources.running_tables import RunningTable
 from trisketch.sources.table_store import Draft, TableStore
@@ -45,7 +46,7 @@ def follow_triangle_estimate(
     return growth.groupBy("arrival_date").agg(F.sum("total_edges").alias("kept_edges"), *spread_of(estimate))
 
 
-def _follow(base: DataFrame, arrivals: DataFrame, method: Method, path: str, schedule: Schedule) -> DataFrame:
+def _follow(base: DataFrame, arrivals: DataFrame, method: Exact | ByColor, path: str, schedule: Schedule) -> DataFrame:
     """Per ``subgraph`` of the method and ``arrival_date``: the new and the total edges and triangles."""
     state = TableStore(base.sparkSession, path, {"method": type(method).__name__, **asdict(method)})
     if not state.snapshot().has_load("base"):
@@ -63,7 +64,7 @@ def _follow(base: DataFrame, arrivals: DataFrame, method: Method, path: str, sch
     )
 
 
-def _grow(batch: DataFrame, method: Method, tables: Draft) -> None:
+def _grow(batch: DataFrame, method: Exact | ByColor, tables: Draft) -> None:
     """Merge a micro-batch into the table ``edges``, and move the daily counts in the table ``growth`` to match."""
     key = ["subgraph", *EDGE]
     arrived = store(_EDGES.combine(method.select(batch)))
