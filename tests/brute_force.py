@@ -1,7 +1,7 @@
 """Small graphs, and the graph definitions worked out in the plainest way."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 from tests.helpers import LONG_MAX, LONG_MIN
@@ -100,3 +100,28 @@ def triangle_communities(edges):
 def link_farms(links):
     mutual = set(links) & {(dst, src) for src, dst in links}
     return [(host, min(farm), len(farm)) for farm in merge_overlapping(truss(mutual, 4)) for host in farm]
+
+
+def community_roles(edges):
+    adjacent = neighbors(edges)
+    closed = {vertex: own | {vertex} for vertex, own in adjacent.items()}
+    strong = {
+        v: {w for w in own if 4 * len(closed[v] & closed[w]) ** 2 >= len(closed[v]) * len(closed[w])}
+        for v, own in adjacent.items()
+    }
+    cores = {vertex for vertex in strong if len(strong[vertex]) >= 3}
+    named = {core: min(group) for group in merge_overlapping({v} | strong[v] & cores for v in cores) for core in group}
+    named |= {v: min(map(named.get, strong[v] & cores)) for v in strong.keys() - cores if strong[v] & cores}
+    sizes = Counter(named.values())
+    for vertex, own in adjacent.items():
+        if vertex in named:
+            yield vertex, "core" if vertex in cores else "border", named[vertex], sizes[named[vertex]]
+        else:
+            yield vertex, "bridge" if len({named[w] for w in own if w in named}) > 1 else "outlier", None, None
+
+
+def friend_groups(edges):
+    adjacent = neighbors(edges)
+    for vertex, friends in adjacent.items():
+        for group in merge_overlapping({friend} | adjacent[friend] & friends for friend in friends):
+            yield vertex, min(group), len(group), sum(len(adjacent[member] & group) for member in group) // 2

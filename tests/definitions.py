@@ -251,3 +251,25 @@ def stream_sliding_top_items(read):
 def stream_deduplicated_frequencies(read):
     messages = histograms(row for row in read("stream_items", "item", "message_id") if None not in row)
     return [(item, len(deliveries), deliveries.total()) for item, deliveries in messages.items()]
+
+
+@definition
+def community_roles_job(read):
+    return brute_force.community_roles(read("social_edges"))
+
+
+@definition
+def friend_groups(read):
+    return brute_force.friend_groups(read("social_edges"))
+
+
+@definition
+def heavy_item_ranges(read):
+    freqs = all_items(read)
+    unclaimed, occurrences = Counter(freqs), freqs.total()
+    for width in (2**level for level in range(64)):
+        for lo, items in histograms((item // width * width, item) for item in freqs).items():
+            own = sum(unclaimed[item] for item in items)
+            if 100 * own >= occurrences:
+                yield lo, lo + width - 1, sum(map(freqs.get, items)), own, own / occurrences
+                unclaimed.subtract({item: unclaimed[item] for item in items})

@@ -26,6 +26,7 @@ from trisketch.sources.sketches import load_sketch
 from trisketch.sources.streams import parquet_stream
 from trisketch.sources.table_store import TableStore
 from trisketch.streaming import hourly, summaries
+from trisketch.streaming.bursts import follow_triangle_bursts
 from trisketch.streaming.growing_graph import follow_triangle_count
 from trisketch.streaming.running import load_frequencies
 
@@ -41,6 +42,7 @@ STREAMED_TABLE = {
     "stream_skew_alerts": "stream_items",
     "stream_triangle_count": "edge_arrivals",
     "stream_triangle_estimate": "edge_arrivals",
+    "stream_triangle_bursts": "edge_arrivals",
     "batch_sizes": "stream_lines",
     "stream_line_ingest": "stream_lines",
     "stream_state_tables": "stream_lines",
@@ -201,6 +203,20 @@ def test_triangles_of_batches_out_of_order_match_brute_force(spark, both_paths,
     assert_rows(growth.select("arrival_date", "total_triangles"), expected)
 
 
+def test_a_late_row_can_make_a_burst_and_undo_it_by_a_microsecond(spark, tmp_path):
+    schema, day, tick = "src BIGINT, dst BIGINT, created_at TIMESTAMP_NTZ", timedelta(days=1), timedelta(microseconds=1)
+
+    def triangles_after(*rows):
+        deliver(tmp_path / "in", rows, schema)
+        stream = parquet_stream(spark, str(tmp_path / "in"), schema)
+        return follow_triangle_bursts(edge_frame(spark, [(4, 1), (2, 4)]), stream, tmp_path / "state").collect()
+
+    slow = [*((*edge, NOON + 2 * day) for edge in brute_force.clique([1, 2, 3, 4])), (1, 2, NOON), (1, 3, NOON)]
+    assert triangles_after(*slow) == [(1, 2, 3, NOON, NOON + 2 * day, False)]
+    assert triangles_after((3, 2, NOON + day), (2, 3, None)) == [(1, 2, 3, NOON, NOON + day, True)]
+    assert triangles_after((2, 1, NOON - tick)) == [(1, 2, 3, NOON - tick, NOON + day, False)]
+
+
 def test_deduplication_publishes_counts_and_no_second_copy_of_the_messages(resumed):
     _, _, state = resumed("stream_deduplicated_frequencies")
     assert {path.name for path in state.iterdir()} == {"_commits", "_progress", "histogram"}

@@ -52,6 +52,12 @@ def graph_transitivity(edges: DataFrame) -> DataFrame:
 
 def edge_support(edges: DataFrame) -> DataFrame:
     """``src, dst, support, overlap``: an edge's triangles, also as a share of all other neighbors of its ends."""
+    others = F.expr("src_degree + dst_degree - 2 - support")
+    return supported_edges(edges).select(*EDGE, "support", ratio_or_zero("support", others).alias("overlap"))
+
+
+def supported_edges(edges: DataFrame) -> DataFrame:
+    """The simple edges with their number of triangles as ``support``, and with ``src_degree`` and ``dst_degree``."""
     graph = orient(edges)
     sides = (
         graph.fans()
@@ -59,9 +65,4 @@ def edge_support(edges: DataFrame) -> DataFrame:
         .selectExpr("stack(3, src, dst, src, apex, dst, apex) AS (src, dst)", "1 AS support")
     )
     supported = stack([graph.edges(), undirected(sides)]).groupBy(*EDGE).agg(*sums("support"))
-    others = F.expr("src_degree + dst_degree - 2 - support")
-    return (
-        Lookup(degrees(graph.edges()), ["vertex"], "degree")
-        .attach_to_ends(supported, "degree")
-        .select(*EDGE, "support", ratio_or_zero("support", others).alias("overlap"))
-    )
+    return Lookup(degrees(graph.edges()), ["vertex"], "degree").attach_to_ends(supported, "degree")

@@ -13,13 +13,15 @@ from trisketch.operators.skew import hot_keys, salted_join
 from trisketch.workspace import Stored, materialize
 
 
-def triangles_with_marks(edges: DataFrame, marks: Stored, keys: Sequence[str] = ()) -> DataFrame:
+def triangles_with_marks(
+    edges: DataFrame, marks: Stored, keys: Sequence[str] = (), least: Sequence[str] = ()
+) -> DataFrame:
     """The triangles that have a side among the ``marks``, each once, as ``keys, v1, v2, v3``.
 
     Both tables hold edges with ``src < dst``, and the marks are added to ``edges``. Every further column of the marks
-    counts with its least value over the rows of an edge, and comes back with its greatest over a triangle's sides.
-    The search starts from each mark's end of lower degree, so it forms no other triangle, and a mark at a hub costs
-    only the degree of its other end.
+    counts with its least value over the rows of an edge, and comes back with its greatest over a triangle's sides,
+    unless it is named in ``least``. The search starts from each mark's end of lower degree, so it forms no other
+    triangle, and a mark at a hub costs only the degree of its other end.
     """
     columns = [column for column in marks.rows.columns if column not in (*keys, *EDGE)]
     arcs = both_ways(stack([edges, marks.rows.withColumn("marked", F.lit(True))]))
@@ -31,6 +33,6 @@ def triangles_with_marks(edges: DataFrame, marks: Stored, keys: Sequence[str] =
     )
     # Of a triangle's marked sides, the one opposite the greatest vertex reports it.
     is_reporter = "(neighbor > dst OR NOT src_marked) AND (neighbor > src OR NOT dst_marked)"
-    greatest = (F.greatest(column, f"src_{column}", f"dst_{column}").alias(column) for column in columns)
+    over_sides = ((F.least if c in least else F.greatest)(c, f"src_{c}", f"dst_{c}").alias(c) for c in columns)
     closed = common_neighbors(marks.rows, nearby, keys=keys).where(is_reporter)
-    return closed.select(*keys, *sorted_corners(*EDGE, "neighbor"), *greatest)
+    return closed.select(*keys, *sorted_corners(*EDGE, "neighbor"), *over_sides)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trisketch.operators import ranking
 from trisketch.operators.combine import side_by_side
 from trisketch.operators.frequency import histogram
+from trisketch.operators.frequency.heavy_ranges import heavy_ranges
 from trisketch.operators.frequency.ranges import range_statistics
 from trisketch.plans.standard import ITEM_RANGE
 from trisketch.sources.tables import read_table
@@ -44,3 +45,8 @@ def top_items_by_source(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
 def range_frequency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact count, distinct count and second moment of every range that ``item_ranges`` asks for."""
     return range_statistics(item_frequencies(spark, data_dir), read_table(spark, data_dir, "item_ranges"))
+
+
+def heavy_item_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of items, narrow or wide, that draw a hundredth of the traffic beyond the heavy ranges within them."""
+    return heavy_ranges(read_table(spark, data_dir, "stream_items"), one_in=100)

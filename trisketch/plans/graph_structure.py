@@ -3,10 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.jobs import models
-from trisketch.operators.graph import clustering, communities, cores, groups, motifs, neighbors, sampling, truss, web
+from trisketch.operators.graph import (
+    clustering,
+    communities,
+    cores,
+    groups,
+    motifs,
+    neighbors,
+    roles,
+    sampling,
+    truss,
+    web,
+)
 from trisketch.operators.graph.recommendations import recommend_edges
 from trisketch.plans.standard import SEED
-from trisketch.sources.table_store import TableStore
+from trisketch.sources.table_store import TableStore, save_table
 from trisketch.sources.tables import read_table
 from trisketch.workspace import output_folder
 
@@ -85,6 +96,17 @@ def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.triangle_communities(read_table(spark, data_dir, "social_edges"))
 
 
+def community_roles_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every person as a core or border of a community, or else as a bridge or outlier, saved as ``roles``."""
+    assigned = roles.community_roles(read_table(spark, data_dir, "social_edges"))
+    return save_table(assigned, output_folder(spark, output_dir), "roles")
+
+
+def friend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's friends split into the separate groups that know one another, from which circles are proposed."""
+    return roles.friend_groups(read_table(spark, data_dir, "social_edges"))
+
+
 def host_spam_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link and triangle figures of every web host over all crawls, on which spam detection rests."""
     return web.host_features(read_table(spark, data_dir, "web_links"))

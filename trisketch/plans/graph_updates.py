@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.functions.clock import day_number
 from trisketch.jobs.upserts import EdgeTable, VertexTriangleTable, split_loads
-from trisketch.operators.graph.estimators import ByColor
+from trisketch.operators.graph.subgraphs import ByColor
 from trisketch.plans.standard import COLOR_HASHES
 from trisketch.sources.tables import read_table, stream_table
+from trisketch.streaming.bursts import follow_triangle_bursts
 from trisketch.streaming.growing_graph import follow_triangle_count, follow_triangle_estimate
 from trisketch.workspace import output_folder
 
@@ -37,3 +38,9 @@ def stream_triangle_estimate(spark: SparkSession, data_dir: str, output_dir: str
     """Five estimates of the growing graph's triangles, day by day, each of which remembers an eighth of the edges."""
     base, arrivals = read_table(spark, data_dir, "social_edges"), stream_table(spark, data_dir, "edge_arrivals")
     return follow_triangle_estimate(base, arrivals, ByColor(8, COLOR_HASHES), output_folder(spark, output_dir))
+
+
+def stream_triangle_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The triangles of three new friendships with their first and last time, flagged if they formed within a day."""
+    base, arrivals = read_table(spark, data_dir, "social_edges"), stream_table(spark, data_dir, "edge_arrivals")
+    return follow_triangle_bursts(base, arrivals, output_folder(spark, output_dir))

@@ -45,3 +45,16 @@ trials AS (
 SELECT day AS arrival_date, sum(kept_edges)::BIGINT AS kept_edges,
        min(estimate) AS min_estimate, median(estimate) AS median_estimate, max(estimate) AS max_estimate
 FROM trials GROUP BY day"""
+
+STREAM_TRIANGLE_BURSTS = f"""
+WITH {_SIGHTINGS},
+new_pairs AS MATERIALIZED (
+    SELECT least(src, dst) AS src, greatest(src, dst) AS dst, min(created_at) AS time
+    FROM sightings GROUP BY 1, 2 HAVING time IS NOT NULL AND NOT bool_or(in_base)),
+{graph("new_pairs")}
+SELECT v1, v2, v3, least(x.time, y.time, z.time) AS opened_at, greatest(x.time, y.time, z.time) AS closed_at,
+       closed_at <= opened_at + INTERVAL 24 HOUR AS is_burst
+FROM triangles
+JOIN new_pairs x ON (x.src, x.dst) = (v1, v2)
+JOIN new_pairs y ON (y.src, y.dst) = (v1, v3)
+JOIN new_pairs z ON (z.src, z.dst) = (v2, v3)"""
