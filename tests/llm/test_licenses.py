@@ -1,4 +1,5 @@
 import random
+import re
 
 from tests.llm.corpus import assert_passed_through, numbered, prose, text_frame, with_clashes
 from trisketch.llm.license_rules import GRANTS, SENTENCES
@@ -38,8 +39,63 @@ NOTICES = {
     "Some prose.\nAll rights reserved.": ["LicenseRef-All-Rights-Reserved"],
     "This is not licensed under the MIT License.": [],
     "It was published under Mitchell's name, and compares the Apache License 2.0 with others.": [],
+    "SPDX-License-Identifier: Apache-2.0 AND CC-BY-NC-4.0": ["Apache-2.0", "CC-BY-NC-4.0"],
+    "SPDX-License-Identifier: MIT OR GPL-3.0-only": ["GPL-3.0-only", "MIT"],
+    "SPDX-License-Identifier: (Zlib AND GPL-2.0+ WITH Linux-syscall-note) OR MIT-0 OR MIT\nthis or isc": [
+        "GPL-2.0-or-later",
+        "MIT",
+        "MIT-0",
+    ],
+    "Licensed under the MIT License or the Apache License 2.0, at your option.": ["Apache-2.0", "MIT"],
+    "This isn't licensed under the MIT License.": [],
+    "This program is licensed under version 3 of the GNU General Public License.": ["GPL-3.0-only"],
+    "You may combine it with a work licensed under version 3 of the GNU Affero General Public License.": [],
+    "License: MIT": ["MIT"],
+    '{"name": "demo", "license": "(ISC OR 0BSD)"}': ["0BSD", "ISC"],
+    "   GNU LESSER GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007\n\nIts terms follow.": ["LGPL-3.0-only"],
+    "How to Apply These Terms to Your New Programs\n\n" + GPL: ["GPL-3.0-only"],
+    "All rights reserved. Use of this source code is governed by a BSD-style license.": ["LicenseRef-BSD-Style"],
+    "All rights reserved. See the Example Community License for your rights.": [],
     **{f"// SPDX-License-Identifier: {name}\ncode": [name] for name in GRANTS},
 }
+GNU_TITLES = [
+    *(("", "3, 29 June 2007"), ("", "2, June 1991"), ("Affero", "3, 19 November 2007")),
+    *(("Lesser", "3, 29 June 2007"), ("Lesser", "2.1, February 1999"), ("Library", "2, June 1991")),
+]
+SPELLINGS = {
+    **{name: name for name in GRANTS},
+    "the MIT License": "MIT",
+    "the Apache Licence, Version 2.0": "Apache-2.0",
+    "version 2 of the GNU General Public License": "GPL-2.0-only",
+    "the GNU Lesser General Public License v2.1 or later": "LGPL-2.1-or-later",
+    "GPLv3+": "GPL-3.0-or-later",
+    "the simplified BSD license": "BSD-2-Clause",
+    "a Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+}
+OPENINGS = ["is licensed under", "is dual-licensed under either", "is governed by", "is available under the terms of"]
+NON_GRANTS = ["isn't licensed under", "is not governed by", "is no longer available under", "compares"]
+
+
+def plain_scan(text):
+    found = set()
+    for sentence in " ".join(text.replace("#", " ").split()).split(". "):
+        if any(opening in sentence for opening in OPENINGS):
+            longest_first = "|".join(map(re.escape, sorted(SPELLINGS, key=len, reverse=True)))
+            found.update(map(SPELLINGS.get, re.findall(longest_first, sentence)))
+    return sorted(found)
+
+
+def test_generated_notices_match_a_plain_scanner(spark):
+    draw = random.Random(1)
+
+    def sentence():
+        first, *others = draw.sample(sorted(SPELLINGS), draw.randint(1, 4))
+        listed = first + "".join(draw.choice([", ", " or ", " and ", ", or under ", " and/or "]) + n for n in others)
+        return f"{prose(draw, 3)} {draw.choice(OPENINGS + NON_GRANTS)} {listed}."
+
+    notices = (" ".join(sentence() for _ in range(draw.randint(1, 3))).split() for _ in range(400))
+    texts = ["".join(word + draw.choice(["\n# ", *" " * 9]) for word in words) for words in notices]
+    assert [row.licenses for row in scan_licenses(numbered(spark, texts)).collect()] == list(map(plain_scan, texts))
 
 
 def test_notices_are_recognized_and_mere_mentions_are_not(spark):
@@ -52,7 +108,13 @@ def test_the_keyword_screen_lets_every_known_wording_through(spark):
     openings += ["Subject to the terms of", "SPDX-License-Identifier:"]
     texts = [
         *(f"{opening} {name}" for opening in openings for name in GRANTS),
-        *(wording for wording in SENTENCES.values() if "(" not in wording),
+        *(wording for name, wording in SENTENCES.items() if "(" not in wording and not name.startswith("title")),
+        *(f"GNU {kind} General Public License, Version {version}" for kind, version in GNU_TITLES),
+        "GNU Free Documentation License, Version 1.3, 3 November 2008",
+        "Apache License, Version 2.0, January 2004",
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+        "How to Apply These Terms to Your New Libraries",
+        "How to use this License for your documents",
         *(f"{start} the public domain" for start in ("Dedicated to", "Placed in", "Released into", "This work is in")),
         "Copyright 2020",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",

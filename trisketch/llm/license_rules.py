@@ -3,10 +3,22 @@
 Patterns apply to normalized sentences: lower-case words and numbers with single spaces between them.
 """
 
+# A grant that is a mere label. Every further name of a list is rewritten as one, and so becomes a sentence of its own.
+LABEL = "license identifier"
+
+# What only the punctuation tells, applied in order before that goes.
+MARKS = (
+    (r"(?<=\d)\+", "-or-later"),
+    (r"n['\u2019]t\b", " not"),
+    (r"((?:licen[cs]e-identifier:|\G(?!^)).*?) (?:and|or) ", f"$1 {LABEL} "),
+    (r"\blicen[cs]es?[\"'*]* *[:=]", f"{LABEL} "),
+)
+
 # Spellings that mean the same, applied in order after punctuation is gone.
-EQUIVALENTS = (
+_SPELLINGS = (
     (r"licenc", "licens"),
     (r"\b(a?gpl|lgpl|mpl|epl)v?(\d)", "$1 $2"),
+    (r"\bversion (\d(?: \d)?(?: or later)?) of the ((?:gnu )?[al]?gpl|(?:\w+ ){1,4}?license)\b", "the $2 $1"),
     (r"\b(?:version |ver |v ?)(\d)", "$1"),
     (r"\baffero general public license", "agpl"),
     (r"\b(?:lesser|library) general public license", "lgpl"),
@@ -35,14 +47,16 @@ KEYWORDS = (
     "advertising",
     "domain",
     "subject",
+    "governed",
+    "apply",
     "unencumbered",
 )
 
 _GRANT = (
-    r"(?:(?<!not )(?<!not be )(?<!never )(?<!no longer )"
-    r"(?:licensed|released|distributed|published|available|provided|modify it|modify this document) under"
-    r"|subject to the terms of|spdx license identifier)"
-    r"(?: the terms(?: and conditions)? of)?(?: the| an?)?(?: gnu)? "
+    r"(?:(?<!not )(?<!not be )(?<!not been )(?<!never )(?<!no longer )(?<!with a work )"
+    r"(?:(?:licensed|released|distributed|published|available|provided|modify it|modify this document) under"
+    rf"|subject to the terms of|governed by)|{LABEL})"
+    r"(?: the terms(?: and conditions)? of)?(?: either(?: of)?| both)?(?: the| an?)?(?: gnu)? "
 )
 _LATER = r"(?: 0)?(?: of the license)? or (?:at your option )?(?:any )?later"
 
@@ -53,14 +67,19 @@ GRANTS = {
     "MIT-0": r"mit (?:0|no attribution)",
     "MIT": r"mit",
     "ISC": r"isc",
+    "0BSD": r"0bsd",
+    "BSD-4-Clause": r"(?:bsd 4 clause|(?:4 clause|original) bsd)",
     "BSD-3-Clause": r"(?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
     "BSD-2-Clause": r"(?:bsd 2 clause|(?:2 clause|simplified) bsd)",
+    "LicenseRef-BSD-Style": r"(?:licenseref )?bsd",
     "AGPL-3.0-or-later": rf"agpl 3{_LATER}",
     "AGPL-3.0-only": r"agpl 3",
     "LGPL-3.0-or-later": rf"lgpl 3{_LATER}",
     "LGPL-3.0-only": r"lgpl 3",
     "LGPL-2.1-or-later": rf"lgpl 2 1{_LATER}",
     "LGPL-2.1-only": r"lgpl 2 1",
+    "LGPL-2.0-or-later": rf"lgpl 2{_LATER}",
+    "LGPL-2.0-only": r"lgpl 2",
     "GPL-3.0-or-later": rf"gpl 3{_LATER}",
     "GPL-3.0-only": r"gpl 3",
     "GPL-2.0-or-later": rf"gpl 2{_LATER}",
@@ -81,7 +100,31 @@ GRANTS = {
     },
 }
 
+# What may follow a license's name, and what may lead from there to the next name of a list.
+_NAME = rf"(?>(?:{'|'.join(GRANTS.values())})\b)"
+_AFTER_NAME = r"(?: (?:\d+|only|or later|version|licenses?|style|international|with(?: \w+){1,3} exception)\b){0,8}+"
+_BEFORE_NAME = r"(?: (?:and|or|alternatively|at your (?:option|choice)|under|the terms of|the|an?|gnu)\b){0,8}+"
+EQUIVALENTS = (
+    *_SPELLINGS,
+    (rf"((?:\b{_GRANT}|\G(?!^)){_NAME}{_AFTER_NAME}){_BEFORE_NAME} (?={_NAME})", f"$1 {LABEL} "),
+)
+
+# The titles under which the licenses' full texts stand.
+TITLES = {
+    "AGPL-3.0-only": r"agpl 3 19 november 2007",
+    "LGPL-3.0-only": r"lgpl 3 29 june 2007",
+    "LGPL-2.1-only": r"lgpl 2 1 february 1999",
+    "LGPL-2.0-only": r"lgpl 2 june 1991",
+    "GPL-3.0-only": r"gpl 3 29 june 2007",
+    "GPL-2.0-only": r"gpl 2 june 1991",
+    "GFDL-1.3-only": r"gfdl 1 3 3 november 2008",
+    "Apache-2.0": r"apache license 2 0 january 2004",
+    "BSL-1.0": r"boost software license 1 0 august 17th 2003",
+}
+
 SENTENCES = {
+    **{f"title:{name}": wording for name, wording in TITLES.items()},
+    "sample-notice": r"(?:how to apply these terms to your new|how to use this license for your documents)",
     **{f"grant:{name}": _GRANT + wording for name, wording in GRANTS.items()},
     "copyright": r"copyright (?:c )?\d{4}",
     "rights-reserved": r"all rights reserved",
@@ -113,8 +156,11 @@ RULES = (
     ("0BSD", ("isc-permission",)),
     ("Unlicense", ("unencumbered", "public-domain")),
     ("LicenseRef-Public-Domain", ("public-domain",)),
+    # A full text ends with a sample notice that speaks of later versions, which is no grant.
+    *((name, ("sample-notice", f"grant:{name.replace('only', 'or-later')}")) for name in TITLES if "only" in name),
+    *((name, (f"title:{name}",)) for name in TITLES),
     *((name, (f"grant:{name}",)) for name in GRANTS),
 )
 
-# These apply only to a text that no other rule fits, as many open licenses begin by reserving all rights.
+# Many open licenses begin by reserving all rights, so these apply only to a text that speaks of no other license.
 FALLBACK_RULES = (("LicenseRef-All-Rights-Reserved", ("rights-reserved",)),)

@@ -35,14 +35,18 @@ class LicenseCatalog:
     fallback_rules: Sequence[Rule] = license_rules.FALLBACK_RULES
     equivalents: Sequence[tuple[str, str]] = license_rules.EQUIVALENTS
     keywords: Sequence[str] = license_rules.KEYWORDS
+    marks: Sequence[tuple[str, str]] = license_rules.MARKS
 
 
 def scan_licenses(docs: DataFrame, catalog: LicenseCatalog = LicenseCatalog(), text_column: str = "text") -> DataFrame:
     """Add ``licenses``, sorted SPDX identifiers, and the ``license_sentences`` that were found, in the text's order.
 
     A sentence that mentions a license but is not known is listed as ``unknown``, which marks texts worth a look.
-    Every row is scanned by itself and whole, without a shuffle. A text that is null, empty or without a notice gets
-    empty arrays. A license stated twice is listed once. The added columns replace those of the same name.
+    Every license of a list or an SPDX expression is reported, whether it is joined by "and" or by "or".
+
+    Every row is scanned by itself and whole, without a shuffle, and an empty table stays empty. A text that is null,
+    empty or without a notice gets empty arrays. A license stated twice is listed once. The added columns replace
+    those of the same name.
     """
     # Generators keep the optimizer from copying these expressions to every place where their results are used.
     texts = pack(docs, text=F.explode(F.array(F.lower(text_column))))
@@ -57,13 +61,13 @@ def _sentence_ids(text: Column, catalog: LicenseCatalog) -> Column:
         return reduce(or_, (passage.contains(keyword) for keyword in catalog.keywords))
 
     sentences = F.transform(F.filter(F.split(text, _SENTENCE_END), is_legal), lambda s: _normalize(s, catalog))
-    identifiers = F.flatten(F.transform(sentences, lambda sentence: _identify(sentence, catalog)))
+    clauses = F.flatten(F.transform(sentences, lambda sentence: F.split(sentence, f" (?={license_rules.LABEL} )")))
+    identifiers = F.flatten(F.transform(clauses, lambda clause: _identify(clause, catalog)))
     return F.when(is_legal(text), identifiers).otherwise(F.array())
 
 
 def _normalize(sentence: Column, catalog: LicenseCatalog) -> Column:
-    sentence = F.regexp_replace(F.regexp_replace(sentence, r"(?<=\d)\+", " or later"), r"[^\p{L}\p{N}]+", " ")
-    for spelling, standard in catalog.equivalents:
+    for spelling, standard in (*catalog.marks, (r"[^\p{L}\p{N}]+", " "), *catalog.equivalents):
         sentence = F.regexp_replace(sentence, spelling, standard)
     return sentence
 
@@ -85,7 +89,8 @@ def _identify(sentence: Column, catalog: LicenseCatalog) -> Column:
 def _match_rules(sentences: Column, catalog: LicenseCatalog) -> Column:
     sequence = F.concat(F.lit("<"), F.array_join(F.array_remove(sentences, UNKNOWN), "><"), F.lit(">"))
     stated, implied = (_apply_rules(sequence, rules) for rules in (catalog.rules, catalog.fallback_rules))
-    return F.sort_array(F.array_distinct(F.when(F.size(stated) > 0, stated).otherwise(implied)))
+    speaks_of_another = (F.size(stated) > 0) | F.array_contains(sentences, UNKNOWN)
+    return F.sort_array(F.array_distinct(F.when(speaks_of_another, stated).otherwise(implied)))
 
 
 def _apply_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
