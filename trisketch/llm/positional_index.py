@@ -7,6 +7,7 @@ segment's directory: its positions are the ends of the texts, and its ``ids`` na
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from trisketch.llm.arrays import expand, list_array, offsets_of, portions, release_memory
-from trisketch.llm.words import ascii_delimited_words, prefer_small_batches, text_chunks
+from trisketch.llm.words import ascii_delimited_words, text_chunks
+from trisketch.operators.combine import stack
 from trisketch.operators.skew import hot_keys, salted_join
 from trisketch.session import shuffle_partitions
 from trisketch.validation import require_positive
-from trisketch.workspace import temporary_folder
+from trisketch.workspace import store, temporary_folder
 
 SEGMENT_BYTES = 8 << 20
+# Queries are sent to the tasks in blocks that exceed this many words by less than one segment.
+BLOCK_WORDS = 2_000_000
 
 # A task looks for this many phrases at a time, and follows this many of their possible starts at a time.
 _PHRASES_AT_ONCE = 50_000
@@ -49,7 +53,6 @@ def build_index(
     schema = StructType.fromDDL("segment BIGINT, term STRING, gaps ARRAY<INT>")
     schema.add("ids", ArrayType(texts.schema["id"].dataType))
     path = path or temporary_folder(spark).path + "/index"
-    prefer_small_batches(spark)
     texts.mapInArrow(partial(_index_partition, segment_bytes=segment_bytes), schema).write.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
@@ -60,36 +63,45 @@ def indexed_texts(index: DataFrame) -> DataFrame:
     return listed.selectExpr("segment", "ordinal", "text.ids AS id", "bigint(text.gaps) AS n_words")
 
 
-def find_phrases(index: DataFrame, queries: DataFrame, *, window: int = 13, slop: int = 0) -> DataFrame:
+def find_phrases(
+    index: DataFrame, queries: DataFrame, *, window: int = 13, slop: int = 0, block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """Where the texts of ``index`` hold ``window`` consecutive words of a text of the index ``queries``.
 
     A query with fewer words is one phrase. A match has the words in order with at most ``slop`` others among them.
     Overlapping matches of one query are merged into a row ``segment, ordinal, id, query_id, start, stop, slop``: the
     words from ``start`` up to ``stop``, counted from 0, with the least slop that any of them needed.
 
-    Only the postings of the queries' terms are moved. Each task intersects one segment of either side.
+    Only the postings of the queries' terms are moved, and only once, however many queries there are and however they
+    are partitioned. The queries are packed into blocks of a counted size, and each block is sent to the tasks.
     """
-    require_positive(window=window)
+    require_positive(window=window, block_words=block_words)
     if slop < 0:
         raise ValueError(f"slop must not be negative, got {slop}")
-
-    def search(postings: pa.Table) -> pa.Table:
-        matches = _search_segment(postings, window, slop)
-        release_memory()
-        return matches
-
     schema = StructType.fromDDL("segment BIGINT, ordinal INT, start BIGINT, stop BIGINT, slop BIGINT")
     schema.add("id", index.schema["ids"].dataType.elementType)
     schema.add("query_id", queries.schema["ids"].dataType.elementType)
-    query_postings = queries.agg(F.expr("coalesce(sum(size(gaps)), 0)")).first()[0]
-    wanted = queries.selectExpr("term", "segment AS query_segment", "gaps AS query_gaps", "ids AS query_ids")
-    return (
-        salted_join(index, wanted, ["term"], hot_left=hot_keys(index, ["term"]), right_size=query_postings)
-        .repartition(shuffle_partitions(index.sparkSession), "segment", "query_segment")
-        .groupBy("segment", "query_segment")
-        .applyInArrow(search, schema)
-        .select("segment", "ordinal", "id", "query_id", "start", "stop", "slop")
-    )
+    sizes = queries.groupBy("segment").agg(F.sum(F.size("gaps")).alias("words")).toArrow().sort_by("segment")
+    segments = _wanted_postings(index, queries).repartition(shuffle_partitions(index.sparkSession), "segment")
+
+    def matches_of(numbers: list[int]) -> DataFrame:
+        block = _Queries.of(queries.where(F.col("segment").between(numbers[0], numbers[-1])).toArrow())
+
+        def search(postings: pa.Table) -> pa.Table:
+            matches = _search_segment(postings, block, window, slop)
+            release_memory()
+            return matches
+
+        return segments.groupBy("segment").applyInArrow(search, schema)
+
+    blocks = (sizes["segment"][some].to_pylist() for some in portions(sizes["words"].to_numpy(), block_words))
+    found = stack([*map(matches_of, blocks)] or [index.sparkSession.createDataFrame([], schema).limit(0)])
+    return found.select("segment", "ordinal", "id", "query_id", "start", "stop", "slop")
+
+
+def _wanted_postings(index: DataFrame, queries: DataFrame) -> DataFrame:
+    terms, common = store(queries.select("term").distinct()), hot_keys(index, ["term"])
+    return salted_join(index, terms.rows, ["term"], "left_semi", hot_left=common, right_size=terms.size)
 
 
 def _index_partition(batches: Iterable[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -134,12 +146,33 @@ class _Postings:
         return self._keys[np.searchsorted(self._keys, terms << 32 | positions)] - (terms << 32)
 
 
-def _search_segment(rows: pa.Table, window: int, slop: int) -> pa.Table:
-    corpus, queries = _Postings(rows["gaps"]), _Postings(rows["query_gaps"])
+@dataclass(frozen=True)
+class _Queries:
+    """The ``words`` of many queries laid end to end, as places in a ``vocabulary``, with their lengths and ids."""
+
+    vocabulary: pa.Array
+    words: np.ndarray
+    lengths: np.ndarray
+    ids: pa.Array
+
+    @classmethod
+    def of(cls, segments: pa.Table) -> "_Queries":
+        rows = segments.sort_by("segment")
+        is_directory = pc.equal(rows["term"], "")
+        directories, lists = rows.filter(is_directory), rows.filter(pc.invert(is_directory))
+        postings, terms = _Postings(lists["gaps"]), lists["term"].combine_chunks().dictionary_encode()
+        in_order = np.lexsort([postings.positions, lists["segment"].to_numpy()[postings.terms]])
+        lengths, ids = (pc.list_flatten(directories[name]).combine_chunks() for name in ("gaps", "ids"))
+        return cls(terms.dictionary, terms.indices.to_numpy()[postings.terms[in_order]], lengths.to_numpy(), ids)
+
+
+def _search_segment(rows: pa.Table, queries: _Queries, window: int, slop: int) -> pa.Table:
+    corpus = _Postings(rows["gaps"])
+    sequence = pc.index_in(queries.vocabulary, rows["term"]).fill_null(-1).to_numpy().astype(np.int64)[queries.words]
     directory = pc.index(rows["term"], "").as_py()
     text_ends = corpus.of(directory)
     spans = np.zeros((4, 0), np.int64)
-    for query, terms, offsets in _phrases(queries, directory, window):
+    for query, terms, offsets in _phrases(sequence, queries.lengths, window):
         for phrase, start in _intersect(corpus, terms, offsets, slop):
             stop = _follow(corpus, terms, offsets, phrase, start)
             extra = stop - start - offsets[phrase, -1] - 1
@@ -156,18 +189,14 @@ def _search_segment(rows: pa.Table, window: int, slop: int) -> pa.Table:
             "stop": stop - origin,
             "slop": extra,
             "id": rows["ids"][directory].values.take(ordinal),
-            "query_id": rows["query_ids"][directory].values.take(query),
+            "query_id": queries.ids.take(query),
         }
     )
 
 
-def _phrases(queries: _Postings, directory: int, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _phrases(sequence: np.ndarray, lengths: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The query, terms and term offsets of the phrases whose words all occur. A short phrase repeats its last word."""
-    ends = queries.of(directory)
-    lengths, is_word = np.diff(ends, prepend=0), queries.terms != directory
-    sequence = np.full(ends[-1], -1)
-    sequence[queries.positions[is_word]] = queries.terms[is_word]
-    query, first = expand(ends - lengths, np.maximum(lengths - window + 1, np.minimum(lengths, 1)))
+    query, first = expand(offsets_of(lengths)[:-1], np.maximum(lengths - window + 1, np.minimum(lengths, 1)))
     for some in portions(np.ones(len(query), np.int64), _PHRASES_AT_ONCE):
         offsets = np.minimum(np.arange(min(window, lengths.max())), lengths[query[some], None] - 1)
         terms = sequence[first[some, None] + offsets]
