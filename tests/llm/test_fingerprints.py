@@ -1,14 +1,17 @@
+import math
 import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from tests.helpers import frame
 from tests.llm.corpus import assert_passed_through, numbered, prose, text_frame, vocabulary, with_clashes
 from trisketch.llm.fingerprints import as_hex, fingerprint_documents, likeness, weighted_samples
 
+GOLDEN = 0x9E3779B97F4A7C15
 PAIRS = [
     ("a b c d", "c d e f"),
     ("a " * 9 + "b", "a " + "b " * 9),
@@ -18,6 +21,32 @@ PAIRS = [
 ]
 
 
+def plain_fingerprint(text, samples=64, seed=0):
+    """Ioffe's sampling term by term, with the random numbers of SplitMix64."""
+
+    def mixed(bits):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            bits = (bits ^ bits >> shift) * factor % 2**64
+        return bits
+
+    def draw(word, count, sample):
+        keys = (mixed((mixed(seed) + GOLDEN * n) % 2**64) for n in (2 * sample, 2 * sample + 1))
+        term = xxhash.xxh3_64_intdigest(word.encode())
+        u, v = ([(mixed(term ^ key) // 2 ** (21 * n) % 2**21 + 0.5) / 2**21 for n in range(3)] for key in keys)
+        r, c, beta = -math.log(u[0] * u[1]), -math.log(v[0] * v[1]), u[2]
+        t = math.floor(math.log(count) / r + beta)
+        return c / (math.exp(r * (t - beta)) * math.exp(r)), (term + t * GOLDEN) % 2**31
+
+    counts = Counter(text.split())
+    return [min((draw(*term, sample) for term in counts.items()), default=(0, 0))[1] for sample in range(samples)]
+
+
+def test_fingerprints_match_sampling_term_by_term(spark):
+    texts = ["", "é語 é語 x", *(text for pair in PAIRS for text in pair)]
+    printed = fingerprint_documents(numbered(spark, texts)).collect()
+    assert [row.fingerprint for row in printed] == list(map(plain_fingerprint, texts))
+
+
 @pytest.mark.parametrize("texts", PAIRS, ids=range(len(PAIRS)))
 def test_samples_collide_at_the_rate_of_the_generalized_jaccard_similarity(texts):
     first, second = (Counter(text.split()) for text in texts)

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from tests.helpers import frame, rows_of
+from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpus import assert_passed_through, with_clashes
 from trisketch.llm.mixing import mix_sources, plan_repetitions, repeating_weights, water_fill
 
@@ -23,6 +23,40 @@ def test_excess_is_shared_again_until_nothing_overflows(spark):
     assert targets(spark, sources, 9999) == pytest.approx({"a": 10, "b": 30, "c": 500, "d": 500, "e": 0, "f": 0})
 
 
+def plain_targets(weights, capacities, total):
+    clamped = {}
+    while True:
+        free = {name: weight for name, weight in weights.items() if name not in clamped}
+        shared = {name: (total - sum(clamped.values())) * weight / sum(free.values()) for name, weight in free.items()}
+        overflowing = {name: capacities[name] for name in shared if shared[name] > capacities[name]}
+        if not overflowing:
+            return clamped | shared
+        clamped |= overflowing
+
+
+def test_targets_and_copies_match_brute_force(spark):
+    draw = random.Random(2)
+    weights = {f"source {n}": draw.uniform(0.1, 9) for n in range(25)}
+    rows = [(n, draw.choices(list(weights), range(1, 26))[0], "w " * draw.randint(1, 50)) for n in range(1500)]
+    docs, sizes = frame(spark, rows, DOCS), Counter()
+    for _, source, text in rows:
+        sizes[source] += len(text.split())
+    wanted = plain_targets(weights, {name: 2 * sizes[name] for name in weights}, 1.5 * sizes.total())
+    lots = dict(docs.selectExpr("doc_id", "shiftrightunsigned(xxhash64(0, doc_id), 11)").collect())
+    missing, expected = {name: wanted[name] % size for name, size in sizes.items()}, []
+    for doc_id, source, text in sorted(rows, key=lambda row: lots[row[0]]):
+        copies = int(wanted[source] // sizes[source]) + (len(text.split()) / 2 < missing[source])
+        missing[source] -= len(text.split())
+        expected.append((doc_id, sizes[source], float(wanted[source]), copies))
+    planned = plan_repetitions(docs, frame(spark, weights.items(), WEIGHTS), epochs=1.5)
+    assert_rows(planned.select("doc_id", "source_size", "target", "copies"), expected)
+
+
+def test_an_empty_table(spark):
+    docs = frame(spark, [], DOCS)
+    assert mix_sources(docs, repeating_weights(docs, (5, 2, 1))).collect() == []
+
+
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
     docs = frame(spark, [(0, source, "") for source in (None, "é", "a", "Z", "a", "😀", "\uffee")], DOCS)
     weights = dict(repeating_weights(docs, (5, 2, 1)).collect())

@@ -24,8 +24,8 @@ _DRAW_BITS = 21
 def fingerprint_documents(docs: DataFrame, *, samples: int = 64, seed: int = 0, text_column: str = "text") -> DataFrame:
     """Add ``fingerprint``, an array of ``samples`` integers that depends only on the words of the text and the seed.
 
-    Every row is done by itself and on its whole text, without a shuffle. Texts that are null or have no words all
-    get a fingerprint of zeros. The added column replaces one of the same name.
+    Every row is done by itself and on its whole text, without a shuffle, and an empty table stays empty. Texts that
+    are null or have no words all get a fingerprint of zeros. The added column replaces one of the same name.
     """
     require_positive(samples=samples)
     sample = partial(weighted_samples, samples=samples, seed=seed)
