@@ -1,4 +1,7 @@
+import math
 import random
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +9,8 @@ import pytest
 
 from tests.helpers import frame
 from tests.llm.corpus import assert_passed_through, numbered, prose, text_frame, vocabulary, with_clashes
-from trisketch.llm.toxicity import fit_toxicity_model, score_toxicity
+from trisketch.llm import toxicity
+from trisketch.llm.toxicity import fit_toxicity_model, label_documents, score_toxicity
 from trisketch.llm.words import alphanumeric_words
 
 # The insults are made up for the test. The two words of the phrase are harmless on their own.
@@ -24,6 +28,48 @@ def examples(seed, count):
         yield (f" {draw.choice([*INSULTS, PHRASE])} " if toxic else " ").join(stretches), int(toxic)
 
 
+class PlainKneserNey:
+    def __init__(self, labeled):
+        self.counts = Counter(pair for text, _ in labeled for pair in pairwise([None, *text.split()]))
+        toxic = Counter(pair for text, label in labeled if label for pair in pairwise([None, *text.split()]))
+        self.continuations, toxic_continuations, self.followers = Counter(), Counter(), defaultdict(list)
+        for pair, count in self.counts.items():
+            self.continuations[pair[1]] += 1
+            toxic_continuations[pair[1]] += toxic[pair] / count
+            self.followers[pair[0]].append(pair)
+        self.prior, self.shares = (toxic_continuations.total() + 1) / (len(self.counts) + 4), {}
+        for word, count in self.continuations.items():
+            is_toxic = self.is_above(toxic_continuations[word], count, self.prior, 2)
+            self.shares[word] = toxic_continuations[word] / count if is_toxic else self.prior
+        for pair, count in self.counts.items():
+            backed_off = self.prior if self.is_above(count - toxic[pair], count, 0.5, 4) else self.shares[pair[1]]
+            self.shares[pair] = toxic[pair] / count if self.is_above(toxic[pair], count, self.prior, 4) else backed_off
+
+    @staticmethod
+    def is_above(part, n, expected, z):
+        p = min(part / n, 1)
+        lowest = (p + z * z / (2 * n) - z * math.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+        return lowest / (1 - lowest) > 3 * expected / (1 - expected)
+
+    def interpolate(self, event, events, counts, label, lower):
+        def share(toxic_share):
+            return toxic_share if label else 1 - toxic_share
+
+        total = sum(share(self.shares[seen]) * counts[seen] for seen in events) + share(self.prior)
+        kept = {seen: share(self.shares[seen]) * (counts[seen] - 0.75) / total for seen in events}
+        return kept.get(event, 0) + (1 - sum(kept.values())) * lower
+
+    def probability(self, pair, label):
+        unknown = max(list(self.continuations.values()).count(1), 1)
+        shared = self.continuations.get(pair[1], unknown) / (len(self.counts) + unknown)
+        word = self.interpolate(pair[1], self.continuations, self.continuations, label, shared)
+        return self.interpolate(pair, self.followers[pair[0]], self.counts, label, word)
+
+    def per_word(self, text):
+        both = [[self.probability(pair, label) for label in (0, 1)] for pair in pairwise([None, *text.split()])]
+        return np.log([(ordinary, 0.75 * ordinary + 0.25 * toxic) for ordinary, toxic in both]).mean(axis=0)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_toxicity_model(frame(spark, [*examples(1, 400), (None, 1), ("", 0), ("grubnak", None)], LABELED))
@@ -35,10 +81,8 @@ def test_held_out_texts_are_told_apart_by_words_and_by_phrases(spark, model):
     assert all(row.toxic_log_likelihood > row.ordinary_log_likelihood for row in scored if row.toxic)
 
 
-@pytest.mark.parametrize("max_entries", [1_000_000, 60])
-def test_both_models_are_distributions_after_any_word(spark, max_entries):
-    model = fit_toxicity_model(frame(spark, examples(3, 100), LABELED), max_entries=max_entries)
-    assert 0 < len(model.head.words) <= max_entries and len(model.head.pairs) <= max_entries
+def test_both_models_are_distributions_after_any_word(spark):
+    model = fit_toxicity_model(frame(spark, examples(3, 100), LABELED))
     known = alphanumeric_words(pa.array([text for text, _ in examples(3, 100)])).vocabulary.to_pylist()
     contexts, endings = (*known[:3], "turnip", "grubnak", "unheard"), (*known, "unheard")
     texts = [*contexts, *(f"{context} {word}" for context in contexts for word in endings)]
@@ -51,23 +95,33 @@ def test_both_models_are_distributions_after_any_word(spark, max_entries):
         assert total == pytest.approx([1, 1], abs=1e-4)
 
 
-def assert_same_scores(spark, model, max_entries):
-    limited = fit_toxicity_model(frame(spark, examples(1, 400), LABELED), max_entries=max_entries)
-    texts = [*(text for text, _ in examples(2, 50)), None, "", "unheard grubnak unheard of", f"{PHRASE} " * 9]
-    docs = with_clashes(text_frame(spark, [*enumerate(texts), (0, texts[0]), (99, texts[0])]), "digest")
-    expected, found = (score_toxicity(docs, fitted) for fitted in (model, limited))
-    columns = ("doc_id", "score", "toxic_log_likelihood", "ordinary_log_likelihood")
-    np.testing.assert_allclose(*(sorted(rows.select(*columns).collect()) for rows in (found, expected)), atol=1e-6)
-    assert_passed_through(found, "digest")
-
-
-@pytest.mark.parametrize("max_entries", [1, 200])
-def test_scores_do_not_depend_on_how_much_of_the_model_is_in_memory(spark, model, max_entries):
-    assert_same_scores(spark, model, max_entries)
-
-
-def test_scores_stay_the_same_when_no_table_can_be_broadcast(spark, model, large_data_paths):
-    assert_same_scores(spark, model, 60)
+def test_log_likelihoods_equal_a_plain_model_and_need_no_shuffle(spark, large_data_paths, capsys):
+    labeled = [*examples(1, 400), *((f"harmless grubnak {n}", 0) for n in range(80))]
+    fitted, plain = fit_toxicity_model(frame(spark, labeled + labeled[:50], LABELED)), PlainKneserNey(labeled)
+    assert len(fitted.pairs) == len(plain.counts) and plain.shares["harmless", "grubnak"] < plain.shares["grubnak"]
+    texts = [*(text for text, _ in examples(2, 15)), "unheard grubnak unheard of", "harmless grubnak", f"{PHRASE} " * 9]
+    scored = score_toxicity(numbered(spark, texts), fitted)
+    for row in scored.collect():
+        found = row.ordinary_log_likelihood, row.toxic_log_likelihood
+        assert found == pytest.approx(plain.per_word(row.text), abs=1e-6)
+    scored.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_the_sample_keeps_its_bounds_whatever_the_layout_and_however_many_copies(spark):
+    rows = [*((f"{n:010}", n % 10 == 0) for n in range(3000)), *[("0123456789", False)] * 2000, ("x" * 5001, True)]
+    texts = frame(spark, rows, "text STRING, toxic BOOLEAN")
+    first, again = (sorted(toxicity._sample(laid, 5000, seed=1).collect()) for laid in (texts, texts.repartition(3)))
+    sizes = Counter(row.toxic for row in first)
+    assert first == again and 460 <= sizes[False] <= 500 and sizes[True] == 300
+    docs, labels = numbered(spark, [text for text, _ in rows]), spark.range(5000).selectExpr("id AS doc_id", "id < 40")
+    sizes = Counter(row.toxic for row in label_documents(docs, labels.toDF("doc_id", "toxic"), 400).collect())
+    assert 340 <= sizes[False] <= 460 and sizes[True] == 40
+
+
+def test_no_two_words_of_a_large_vocabulary_share_their_counts(spark):
+    model = fit_toxicity_model(frame(spark, [(" ".join(map(str, range(300_000))), 0)], LABELED))
+    assert len(model.words) == 300_001
 
 
 def test_odd_rows_and_clashing_columns(spark, model):

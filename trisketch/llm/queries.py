@@ -13,7 +13,7 @@ from trisketch.llm.mixing import plan_repetitions, repeating_weights, word_count
 from trisketch.llm.near_duplicates import near_duplicate_classes
 from trisketch.llm.positional_index import build_index
 from trisketch.llm.text_statistics import STATISTICS, add_text_statistics
-from trisketch.llm.toxicity import fit_toxicity_model, score_toxicity
+from trisketch.llm.toxicity import fit_toxicity_model, label_documents, score_toxicity
 from trisketch.llm.url_filter import ALLOW, BLOCK, judge_urls
 from trisketch.llm.words import prefer_small_batches
 from trisketch.workspace import materialize, store, store_as_table
@@ -47,10 +47,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of the fifth that is ``held_out``."""
+    prefer_small_batches(spark)
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _in_fold(0, 5)
-    labels = store(read_corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic").distinct())
-    scored = score_toxicity(docs, fit_toxicity_model(docs.join(labels.for_join(), "doc_id")))
+    labeled = label_documents(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, fit_toxicity_model(labeled))
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
 
 

@@ -8,14 +8,11 @@ With discount D, the model of class c gives word w after word v the probability
 where n counts pairs, T(w) is the continuation count (the number of distinct words seen before w), s_c is the share
 of a count that belongs to the class, and P(w) comes from the continuation counts of both classes together.
 
-Most expressions are too rare for their split between the classes to mean anything, and their noise would drown
-the few words that make a text toxic. So an expression keeps its own split only if it is clearly toxic, or if it is a
-clearly harmless use of a toxic word. All others share their counts between the classes, and then speak for neither.
-Since a toxic text is mostly ordinary, its model is finally interpolated with the ordinary one. That limits how
-much any word can speak for innocence, for example when copies of one text dominate the toxic counts.
-
-A pair seen only once is discounted in full, so its count goes to the backoff. Every word and every other pair is
-smoothed on the cluster. A pair is stored as its gain: what it adds to the logarithm of the backoff term alone.
+Most expressions are too rare for their split between the classes to mean anything, and their noise would drown the
+few words that make a text toxic. So the split backs off too. A pair has its own only if it is clearly toxic or clearly
+harmless, and otherwise takes that of its last word. A word has its own only if it is clearly toxic, and otherwise
+takes that of the whole sample. Since a toxic text is mostly ordinary, its model is finally interpolated with the
+ordinary one, which limits how much any word can speak for innocence.
 """
 
 import math
@@ -24,21 +21,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trisketch.llm.arrays import find, list_array, release_memory
-from trisketch.llm.frames import highest, pack, unpack
+from trisketch.functions.hashing import draw_below
+from trisketch.llm.arrays import find, release_memory
+from trisketch.llm.frames import pack, unpack
 from trisketch.llm.words import Words, alphanumeric_words, per_text, text_chunks
-from trisketch.operators.combine import stack
-from trisketch.operators.skew import hot_keys, salted_join
-from trisketch.session import default_settings
 from trisketch.validation import require_positive
-from trisketch.workspace import Stored, StoredTable, join_side, store_as_table
+from trisketch.workspace import store
 
 DISCOUNT = 0.75
 # An expression keeps its own split if its odds differ by this factor, with so many standard errors to spare.
-# Pairs need more evidence, as they are far more numerous and copies of a text inflate their counts.
+# Pairs need more evidence, as they are far more numerous and near copies of a text inflate their counts.
 MIN_ODDS_RATIO = 3.0
 WORD_STANDARD_ERRORS = 2.0
 PAIR_STANDARD_ERRORS = 4.0
@@ -47,101 +42,77 @@ ORDINARY_WEIGHT = 0.75
 # The score is a posterior in which a text's likelihood ratio per word counts for up to this many words.
 PASSAGE_WORDS = 250
 
-_COUNTING_BYTES = 8 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CLASSES = ("ordinary", "toxic")
-_CONTEXT, _WORD = "shiftright(key, 32)", "key & 4294967295"
-_KEYS = "ARRAY<STRUCT<key: BIGINT, times: INT>>"
-_SUMS = f"length BIGINT, ordinary DOUBLE, toxic DOUBLE, open_backoffs {_KEYS}, open_gains {_KEYS}"
-# The Bloom filter has up to about this many integers. A key sets two bits in one, chosen by these remainders.
-_FILTER_SLOTS = 1 << 21
-_FILTER_MODULI = (59, 61)
+# The hash that stands for the start of a text.
+_START = 0
+# A sample is made of whole levels, each of which holds about 2% more texts than the one before.
+_LEVELS_PER_DOUBLING = 32
 
 
 @dataclass(frozen=True)
-class ModelHead:
-    """Sorted hashes of the most frequent words and pairs, with tables of one column per class (ordinary, toxic).
+class ToxicityModel:
+    """The sorted 64-bit hashes of all ``words`` and the numbers of all ``pairs``, with tables of a column per class.
 
-    The last row of each table stands for everything unknown. ``tail_filter`` is a Bloom filter of the model's other
-    entries. It never misses one, so it only spares the lookups of keys that the model does not have.
+    ``discounted`` is the first term of a pair's probability. The last row of each table stands for all that is unknown.
     """
 
     words: np.ndarray
     word_probability: np.ndarray
     backoff: np.ndarray
     pairs: np.ndarray
-    pair_gain: np.ndarray
-    tail_filter: np.ndarray
-
-    def sums(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's log-likelihoods as far as they are known here, and its pairs whose backoff or gain is not."""
-        words = alphanumeric_words(texts)
-        hashes, owners = _word_hashes(words), words.owners()
-        keys, places = _pair_keys(hashes, words), find(self.words, hashes)
-        known, seen = places[words.ids], find(self.pairs, keys)
-        is_rare = self._may_be_in_tail(hashes, places == len(self.words))[words.ids]
-        open_backoff = is_rare | _previous(is_rare, words, False)
-        open_gain = self._may_be_in_tail(keys, seen == len(self.pairs))
-
-        backed_off = np.float64(self.backoff[_previous(known, words, len(self.words))]) * self.word_probability[known]
-        sums = (
-            np.bincount(owners, np.where(open_backoff, 0, np.log(probability)) + gain, len(texts)).astype(np.float64)
-            for probability, gain in zip(_interpolate(*backed_off.T), self.pair_gain[seen].T)
-        )
-        left_open = (_tally(owners[chosen], keys[chosen], len(texts)) for chosen in (open_backoff, open_gain))
-        names = ["length", *_CLASSES, "open_backoffs", "open_gains"]
-        return pa.StructArray.from_arrays([words.lengths, *sums, *left_open], names)
-
-    def _may_be_in_tail(self, keys: np.ndarray, missing: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(keys), bool)
-        if len(self.tail_filter):
-            wanted = keys[missing]
-            first, second = (1 << wanted % modulus for modulus in _FILTER_MODULI)
-            found[missing] = (first | second) & ~self.tail_filter[wanted % len(self.tail_filter)] == 0
-        return found
+    discounted: np.ndarray
+    prior: float
 
+    def log_likelihoods(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``length`` in words, and its log-likelihood under the ``ordinary`` and the ``toxic`` model."""
+        split = alphanumeric_words(texts)
+        context, word = _pairs_of(split, find(self.words, _hashes(split)))
+        # A search for sorted numbers stays within the processor's caches.
+        distinct, place = np.unique(context << 32 | word, return_inverse=True)
+        pair = find(self.pairs, distinct)[place]
+        ordinary, toxic = (self.discounted[pair] + self.backoff[context] * self.word_probability[word]).T
+        likelihoods, owners = (ordinary, toxic + ORDINARY_WEIGHT * (ordinary - toxic)), split.owners()
+        sums = (np.bincount(owners, np.log(own), len(texts)).astype(np.float64) for own in likelihoods)
+        return pa.StructArray.from_arrays([split.lengths, *sums], ["length", *_CLASSES])
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The ``head`` that every task holds, with the tables of all words and of the pairs that the head lacks."""
 
-    head: ModelHead
-    words: Stored
-    tail_pairs: Stored
-    prior: float
+def label_documents(docs: DataFrame, labels: DataFrame, rows_per_class: int = 50_000, seed: int = 0) -> DataFrame:
+    """``text, toxic`` for a seeded sample of about ``rows_per_class`` of the labels ``doc_id, toxic``.
+
+    Sampling the labels first keeps them few enough to broadcast, so the documents are never shuffled. Labels that are
+    null or have no document give no row, and either table may be empty.
+    """
+    require_positive(rows_per_class=rows_per_class)
+    labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    sizes = dict(labels.groupBy("toxic").count().collect())
+    class_size = F.when(F.col("toxic"), sizes.get(True, 1)).otherwise(sizes.get(False, 1))
+    drawn = store(labels.where(draw_below(class_size, seed, "doc_id") < rows_per_class).distinct())
+    return docs.select("doc_id", "text").join(drawn.for_join(), "doc_id").drop("doc_id")
 
 
 def fit_toxicity_model(
-    labeled: DataFrame, *, max_entries: int = 1_000_000, text_column: str = "text", label_column: str = "toxic"
+    labeled: DataFrame,
+    *,
+    bytes_per_class: int = 8 << 20,
+    seed: int = 0,
+    text_column: str = "text",
+    label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Count the word pairs of all labeled texts on the cluster, and build the two models from the counts.
+    """Learn from a seeded sample of whole texts that holds at most ``bytes_per_class`` of either label.
 
-    Up to ``max_entries`` of the most frequent words, and as many pairs, are held in memory. The rest stays in tables
-    that last until the application ends, so the limit changes no score. Rows with a null label or without words teach
-    nothing, and repeated rows count again. With nothing to learn from, every text scores 0.25.
+    That is the only bound. The model keeps every word and pair of the sample, and takes about twice its size in each
+    task. Equal texts with one label count once. Rows with a null label or without words teach nothing, and neither
+    does a text that is larger than the bound. With nothing to learn from, every text scores 0.25.
     """
-    require_positive(max_entries=max_entries)
+    require_positive(bytes_per_class=bytes_per_class)
     texts = labeled.select(F.col(text_column).alias("text"), F.col(label_column).cast("boolean").alias("toxic"))
-    pairs = (
-        texts.dropna()
-        .mapInArrow(_count_pairs, "key BIGINT, count BIGINT, toxic BIGINT")
-        .groupBy("key")
-        .agg(F.sum("count").alias("count"), F.sum("toxic").alias("toxic"))
-    )
-    # Each distinct pair adds 1 to the continuation count of its word, split as its occurrences are.
-    words = pairs.groupBy(F.expr(f"{_WORD} AS key")).agg(
-        F.sum("count").alias("count"), F.expr("sum(toxic / count) AS toxic"), F.count("*").alias("contexts")
+    model = _smooth(
+        _sample(texts.dropna(), bytes_per_class, seed)
+        .mapInArrow(_list_pairs, "context BIGINT, word BIGINT, toxic BOOLEAN")
+        .groupBy("context", "word")
+        .agg(F.expr("int(count(*)) AS count"), F.expr("int(count_if(toxic)) AS toxic"))
+        .toArrow()
     )
-    counts = _store(
-        words.unionByName(pairs.where("count > 1"), allowMissingColumns=True),
-        all_contexts="coalesce(sum(contexts), 0)",
-        toxic_contexts="coalesce(sum(if(contexts IS NULL, 0, toxic)), 0)",
-        unknown_contexts="greatest(count_if(contexts = 1), 1)",
-    )
-    prior = (counts.figures["toxic_contexts"] + 1) / (counts.figures["all_contexts"] + 4)
-    word_table, pair_table, unknown = _smooth(counts, prior)
-    counts.discard()
-    model = _split_model(word_table, pair_table, unknown, prior, max_entries)
     release_memory()
     return model
 
@@ -149,229 +120,101 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``score`` from 0 to 1, and the ``toxic_log_likelihood`` and ``ordinary_log_likelihood`` per word.
 
-    Every row is scored by itself, on its whole text and by the whole model. Entries beyond the model's head are
-    joined, and if there are none, nothing is shuffled. A text that is null or has no words has log-likelihoods of 0
-    and scores the prior. The added columns replace those of the same name.
+    Every row is scored by itself, on its whole text and without a shuffle, so repeated rows score alike and an empty
+    table stays empty. A text that is null or has no words has log-likelihoods of 0 and scores the prior. The added
+    columns replace those of the same name.
     """
-    sums = per_text(model.head.sums, text_column, _SUMS)
-    if len(model.head.tail_filter):
-        digest = F.unhex(F.md5(F.coalesce(text_column, F.lit(""))))
-        texts = docs.select(digest.alias("digest"), sums.alias("sums"))
-        begun = _store(texts.select(F.monotonically_increasing_id().alias("number"), "digest", "sums.*"))
-        finished = _add_tail(begun.rows, model)
-        begun.discard()
-        summed = pack(docs, digest=digest).join(finished.rows, "digest", "left")
-    else:
-        summed = pack(docs, sums=sums).select("row", "sums.*")
-    length = F.col("length")
+    sums = per_text(model.log_likelihoods, text_column, "length BIGINT, ordinary DOUBLE, toxic DOUBLE")
+    summed, length = pack(docs, sums=sums).select("row", "sums.*"), F.col("length")
     ordinary, toxic = (F.col(name) / F.greatest(length, F.lit(1)) for name in _CLASSES)
     evidence = (toxic - ordinary) * length * PASSAGE_WORDS / (length + PASSAGE_WORDS)
     score = (1 + F.tanh((evidence + math.log(model.prior / (1 - model.prior))) / 2)) / 2
     return unpack(summed, score=score, toxic_log_likelihood=toxic, ordinary_log_likelihood=ordinary)
 
 
-def _add_tail(begun: DataFrame, model: ToxicityModel) -> StoredTable:
-    """The ``length`` and the whole log-likelihoods of each distinct text, from the results of ``ModelHead.sums``.
-
-    A text's keys travel with its ``number``, which takes far less room than its ``digest``.
-    """
-
-    def summed(rows: DataFrame, logarithms: Iterable[Column]) -> StoredTable:
-        sums = (F.sum(F.col("times") * value) for value in logarithms)
-        return _store(rows.groupBy("number").agg(*_named("{}", sums)))
-
-    gains = begun.select("number", F.inline("open_gains")).join(model.tail_pairs.for_join(), "key")
-    parts = [summed(gains, _columns("{}_gain"))]
-    if model.words.size > len(model.head.words):
-        rare = _with_words(begun.select("number", F.inline("open_backoffs")), model.words.rows, model.words.size)
-        factors = zip(_columns("{}_backoff"), _columns("{}_probability"), model.head.word_probability[-1].tolist())
-        backed_off = (
-            F.coalesce(backoff, F.lit(1.0)) * F.coalesce(probability, F.lit(unknown))
-            for backoff, probability, unknown in factors
-        )
-        parts.append(summed(rare, map(F.log, _interpolate(*backed_off))))
-    terms = stack([begun.select("number", *_CLASSES), *(part.rows for part in parts)])
-    totals = terms.groupBy("number").agg(*_named("{}", map(F.sum, _CLASSES)))
-    distinct = begun.groupBy("digest", "length").agg(F.min("number").alias("number"))
-    finished = _store(distinct.join(totals, "number").drop("number"))
-    for part in parts:
-        part.discard()
-    return finished
-
-
-def _store(rows: DataFrame, **figures: str) -> StoredTable:
-    """Store a step's result, and let Spark free the step's shuffle files before the next one writes its own."""
-    with default_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
-        return store_as_table(rows, **figures)
-
-
-def _word_hashes(words: Words) -> np.ndarray:
-    """31 bits, so that a pair fits in one integer."""
-    return (words.hashes() >> 33).astype(np.int64)
+def _sample(texts: DataFrame, bound: int, seed: int) -> DataFrame:
+    """Each text draws a level. A class keeps the distinct texts of its lowest levels, as far as they fit the bound."""
+    drawn = texts.withColumns({"lot": draw_below(2**62, seed, "text") + 1, "size": F.octet_length("text")})
+    candidates = drawn.where(F.col("size") <= bound).withColumn("level", F.floor(_LEVELS_PER_DOUBLING * F.log2("lot")))
+    highest = dict(
+        candidates.drop("text")
+        .distinct()
+        .groupBy("toxic", "level")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("so_far", F.sum("size").over(Window.partitionBy("toxic").orderBy("level")))
+        .where(F.col("so_far") <= bound)
+        .groupBy("toxic")
+        .max("level")
+        .collect()
+    )
+    limit = F.when(F.col("toxic"), highest.get(True, -1)).otherwise(highest.get(False, -1))
+    return candidates.where(F.col("level") <= limit).select("text", "toxic").distinct()
 
 
-def _previous(values: np.ndarray, words: Words, at_start: int) -> np.ndarray:
-    before = np.roll(values, 1)
-    before[words.offsets[:-1][words.lengths > 0]] = at_start
-    return before
+def _hashes(words: Words) -> np.ndarray:
+    """Those of the vocabulary, followed by that of the start."""
+    return np.append(words.hashes().view(np.int64), _START)
 
 
-def _pair_keys(hashes: np.ndarray, words: Words) -> np.ndarray:
-    tokens = hashes[words.ids]
-    return _previous(tokens, words, -1) << 32 | tokens
+def _pairs_of(words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every word, the value of the one before it and its own, from a table that is laid out like ``_hashes``."""
+    own = values[words.ids]
+    before = np.roll(own, 1)
+    before[words.offsets[:-1][words.lengths > 0]] = values[-1]
+    return before, own
 
 
-def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in text_chunks(batch["text"], _COUNTING_BYTES):
+        for chunk in text_chunks(batch["text"]):
             words = alphanumeric_words(batch["text"][chunk])
-            pairs = _pair_keys(_word_hashes(words), words)
-            is_toxic = np.repeat(batch["toxic"][chunk].to_numpy(zero_copy_only=False), words.lengths)
-            keys, counts = np.unique(pairs, return_counts=True)
-            toxic = np.bincount(np.searchsorted(keys, pairs[is_toxic]), minlength=len(keys))
-            yield pa.record_batch({"key": keys, "count": counts, "toxic": toxic})
-
-
-def _tally(owners: np.ndarray, keys: np.ndarray, texts: int) -> pa.ListArray:
-    """The distinct keys of each text, with the number of ``times`` that they occur in it."""
-    distinct, ids = np.unique(keys, return_inverse=True)
-    entries, times = np.unique(owners << 32 | ids, return_counts=True)
-    tallies = pa.StructArray.from_arrays([distinct[entries & 0xFFFFFFFF], times.astype(np.int32)], ["key", "times"])
-    return list_array(tallies, np.bincount(entries >> 32, minlength=texts))
-
-
-def _interpolate(ordinary: np.ndarray | Column, toxic: np.ndarray | Column) -> list[np.ndarray | Column]:
-    return [ordinary, toxic + ORDINARY_WEIGHT * (ordinary - toxic)]
+            columns = [*_pairs_of(words, _hashes(words)), batch["toxic"][chunk].take(words.owners())]
+            yield pa.record_batch(columns, ["context", "word", "toxic"])
 
 
-def _columns(pattern: str) -> list[Column]:
-    return [F.col(pattern.format(name)).cast("double") for name in _CLASSES]
+def _smooth(counts: pa.Table) -> ToxicityModel:
+    words = np.union1d(counts["word"].unique(), [_START])
+    pairs = find(words, counts["context"].to_numpy()) << 32 | find(words, counts["word"].to_numpy())
+    order = np.argsort(pairs)
+    pairs, count, toxic = (values[order] for values in (pairs, counts["count"].to_numpy(), counts["toxic"].to_numpy()))
+    context, word, rows = (pairs >> 32).astype(np.int32), pairs.astype(np.int32), len(words) + 1
 
-
-def _named(pattern: str, values: Iterable[Column], kind: str = "double") -> list[Column]:
-    return [value.cast(kind).alias(pattern.format(name)) for name, value in zip(_CLASSES, values)]
-
-
-def _clearly_above(part: Column, total: Column, expected: float, errors: float) -> Column:
+    # Each distinct pair adds 1 to the continuation count of its word, split as its occurrences are.
+    contexts, toxic_contexts = np.bincount(word, minlength=rows), np.bincount(word, toxic / count, rows)
+    prior = (toxic_contexts.sum() + 1) / (len(pairs) + 4)
+    seen = np.flatnonzero(contexts)
+    word_share = np.full(rows, prior)
+    is_toxic = seen[_clearly_above(toxic_contexts[seen], contexts[seen], prior, WORD_STANDARD_ERRORS)]
+    word_share[is_toxic] = np.minimum(toxic_contexts[is_toxic] / contexts[is_toxic], 1)
+    pair_share = np.where(_clearly_above(count - toxic, count, 0.5, PAIR_STANDARD_ERRORS), prior, word_share[word])
+    pair_share = np.where(_clearly_above(toxic, count, prior, PAIR_STANDARD_ERRORS), toxic / count, pair_share)
+
+    # All unknown words together are taken to be as likely as those that were seen in only one context.
+    shared = np.append(contexts[:-1], max(np.count_nonzero(contexts == 1), 1))
+    own, rest = _discount(np.zeros_like(seen), 1, contexts[seen], word_share[seen], prior)
+    word_probability = rest * (shared / shared.sum())[:, None]
+    word_probability[seen] += own
+    discounted, backoff = _discount(context, rows, count, pair_share, prior)
+    return ToxicityModel(words, word_probability, backoff, pairs, np.pad(discounted, [(0, 1), (0, 0)]), float(prior))
+
+
+def _clearly_above(part: np.ndarray, total: np.ndarray, expected: float, errors: float) -> np.ndarray:
     """Whether the whole Wilson interval of a share lies well above the ``expected`` one."""
-    margin = errors * F.sqrt(part * F.greatest(1 - part / total, F.lit(0)) + errors**2 / 4)
+    margin = errors * np.sqrt(part * np.maximum(1 - part / total, 0) + errors**2 / 4)
     lowest = (part + errors**2 / 2 - margin) / (total + errors**2)
     return lowest * (1 - expected) > MIN_ODDS_RATIO * expected * (1 - lowest)
 
 
-def _shares(is_toxic: Column, own_share: Column, prior: float) -> list[Column]:
-    toxic_share = F.when(is_toxic, F.least(own_share, F.lit(1))).otherwise(prior)
-    return _named("{}_share", [1 - toxic_share, toxic_share])
+def _discount(
+    group: np.ndarray, groups: int, count: np.ndarray, toxic_share: np.ndarray, prior: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """By class, the probability that each count keeps within its group, and what each group leaves to the backoff.
 
-
-def _smooth(counts: Stored, prior: float) -> tuple[StoredTable, StoredTable, list[float]]:
-    """The tables of all words and pairs, and the probabilities of an unknown word."""
-    toxic, contexts, shares = F.col("toxic"), F.col("contexts"), _columns("{}_share")
-    is_toxic = _clearly_above(toxic, contexts, prior, WORD_STANDARD_ERRORS)
-    words = counts.rows.where("contexts IS NOT NULL").select(
-        "key", "count", "contexts", is_toxic.alias("is_toxic"), *_shares(is_toxic, toxic / contexts, prior)
-    )
-    discounted = [share * (contexts - DISCOUNT) for share in shares]
-    toxic_words, *sums = words.agg(
-        F.count_if("is_toxic"), *(F.coalesce(F.sum(value), F.lit(0)) for value in (*shares, *discounted))
-    ).first()
-    freed = DISCOUNT * np.array(sums[:2]) + [1 - prior, prior]
-    class_totals, unknown_contexts = freed + sums[2:], counts.figures["unknown_contexts"]
-    per_context = freed / (counts.figures["all_contexts"] + unknown_contexts)
-    probabilities = (
-        (own + shared * contexts) / total
-        for own, shared, total in zip(discounted, per_context.tolist(), class_totals.tolist())
-    )
-
-    pairs = _kept_pairs(counts.rows, words, toxic_words, prior)
-    words = words.select("key", "count", *_named("{}_probability", probabilities, "float"))
-    word_table = _store(_with_backoff(words, pairs, prior), repeated="count_if(count > 1)")
-    return word_table, _store(_gains(pairs, word_table)), list(per_context * unknown_contexts / class_totals)
-
-
-def _kept_pairs(counts: DataFrame, words: DataFrame, toxic_words: int, prior: float) -> DataFrame:
-    """The key, count and class shares of the pairs of two words, without those that merely end in a toxic word."""
-    toxic, count = F.col("toxic"), F.col("count")
-    is_toxic = _clearly_above(toxic, count, prior, PAIR_STANDARD_ERRORS)
-    is_harmless = _clearly_above(count - toxic, count, 0.5, PAIR_STANDARD_ERRORS)
-    endings = join_side(words.where("is_toxic").selectExpr("key AS ending"), toxic_words)
-    pairs = counts.where("contexts IS NULL AND key >= 0").join(endings, F.expr(_WORD) == F.col("ending"), "left")
-    kept = pairs.where(is_harmless | F.isnull("ending"))
-    return kept.select("key", "count", *_shares(is_toxic, toxic / count, prior))
-
-
-def _with_backoff(words: DataFrame, pairs: DataFrame, prior: float) -> DataFrame:
-    """Add each class's ``total`` count after a word, and the part of it that is left to the ``backoff``."""
-    shares = _columns("{}_share")
-    followers = pairs.groupBy(F.expr(f"{_CONTEXT} AS key")).agg(
-        F.sum("count").alias("followed"),
-        *_named("{}_freed", (F.sum(DISCOUNT * share) for share in shares)),
-        *_named("{}_count", (F.sum(F.col("count") * share) for share in shares)),
-    )
-    # The pairs that are not kept, and one that was never seen, are shared by the classes and left to the backoff.
-    others = F.greatest(F.col("count") - F.col("followed"), F.lit(0)) + 1
-    shared = [others * (1 - prior), others * prior]
-    totals = [rest + own for rest, own in zip(shared, _columns("{}_count"))]
-    backoffs = ((rest + freed) / total for rest, freed, total in zip(shared, _columns("{}_freed"), totals))
-    followed = words.join(followers, "key", "left").fillna(0)
-    return followed.select(*words.columns, *_named("{}_total", totals), *_named("{}_backoff", backoffs, "float"))
-
-
-def _gains(pairs: DataFrame, words: Stored) -> DataFrame:
-    # Both words of a repeated pair are repeated themselves.
-    pairs = _with_words(pairs, words.rows.where("count > 1"), words.figures["repeated"])
-    backed_off = [backoff * word for backoff, word in zip(_columns("{}_backoff"), _columns("{}_probability"))]
-    whole = (
-        share * (F.col("count") - DISCOUNT) / total + rest
-        for share, total, rest in zip(_columns("{}_share"), _columns("{}_total"), backed_off)
-    )
-    gains = (F.log(seen / unseen) for seen, unseen in zip(_interpolate(*whole), _interpolate(*backed_off)))
-    return pairs.select("key", "count", *_named("{}_gain", gains, "float"))
-
-
-def _with_words(pairs: DataFrame, words: DataFrame, size: int) -> DataFrame:
-    """Add the probabilities of each pair's second word and the totals and backoffs of its first, or else nulls."""
-    for part, kinds in ((_WORD, ["probability"]), (_CONTEXT, ["total", "backoff"])):
-        table = words.selectExpr("key AS word", *(f"{name}_{kind}" for kind in kinds for name in _CLASSES))
-        hot = hot_keys(words.selectExpr("key AS word", "count"), ["word"], "count")
-        keyed = pairs.withColumn("word", F.expr(part))
-        pairs = salted_join(keyed, table, ["word"], "left", hot_left=hot, right_size=size).drop("word")
-    return pairs
-
-
-def _split_model(words: Stored, pairs: Stored, unknown: list[float], prior: float, max_entries: int) -> ToxicityModel:
-    def by_class(table: pa.Table, kind: str, last_row: list[float]) -> np.ndarray:
-        known = np.column_stack([table[f"{name}_{kind}"].to_numpy() for name in _CLASSES])
-        return np.vstack([known, np.float32(last_row)])
-
-    (head_words, tail_words), (head_pairs, tail_pairs) = (_split(table, max_entries) for table in (words, pairs))
-    head = ModelHead(
-        head_words["key"].to_numpy(),
-        by_class(head_words, "probability", unknown),
-        by_class(head_words, "backoff", [1, 1]),
-        head_pairs["key"].to_numpy(),
-        by_class(head_pairs, "gain", [0, 0]),
-        _bloom_filter(tail_words, tail_pairs),
-    )
-    return ToxicityModel(head, words, tail_pairs, prior)
-
-
-def _split(table: Stored, limit: int) -> tuple[pa.Table, Stored]:
-    """At most ``limit`` of the most frequent entries, sorted by key, and all the others."""
-    entries = table.rows.drop(*(f"{name}_total" for name in _CLASSES))
-    head = highest(entries, "count", limit).toArrow().sort_by("key")
-    tail = entries.where(F.col("count") < int(head["count"].to_numpy().min())) if len(head) else entries
-    return head, Stored(tail, {"size": table.size - len(head)})
-
-
-def _bloom_filter(*tables: Stored) -> np.ndarray:
-    """The filter of the tables' keys, which is empty only if they all are."""
-    size = sum(table.size for table in tables)
-    if not size:
-        return np.zeros(0, np.int64)
-    slots = np.zeros(min(size, _FILTER_SLOTS) | 1, np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(key % {modulus}))" for modulus in _FILTER_MODULI)
-    keys = stack([table.rows.select("key") for table in tables])
-    filled = keys.groupBy(F.expr(f"key % {len(slots)} AS slot")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-    slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-    return slots
+    A group also holds one event that was never seen, which the classes share and which is left to the backoff in full.
+    """
+    kept, left = np.zeros((len(count), 2), np.float32), np.zeros((groups, 2))
+    for column, (share, unseen) in enumerate([(1 - toxic_share, 1 - prior), (toxic_share, prior)]):
+        total = np.bincount(group, share * count, groups) + unseen
+        kept[:, column] = share * (count - DISCOUNT) / total[group]
+        left[:, column] = (DISCOUNT * np.bincount(group, share, groups) + unseen) / total
+    return kept, left
