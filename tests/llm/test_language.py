@@ -1,12 +1,16 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import frame
 from tests.llm.corpus import assert_passed_through, numbered, prose, text_frame, vocabulary, with_clashes
 from trisketch.llm.language import UNSEEN_FREQUENCY, fit_language_model, identify_language, keep_identified
+from trisketch.llm.words import letter_words
 
 ALPHABETS = {"xa": "aeioutnrs", "xb": "äöeichtzs", "xc": "абвгдеж"}
 LABELED = "lang STRING, text STRING"
@@ -52,12 +56,17 @@ def test_scores_match_brute_force_at_every_level_of_backoff(spark, model):
 
 
 def test_a_small_model_from_a_sample_identifies_texts_of_unseen_words(spark, large_data_paths):
-    model = fit_language_model(frame(spark, examples(3, 60), LABELED), documents_per_language=20, max_entries=2000)
-    assert len(model.features) <= 2000
+    model = fit_language_model(frame(spark, examples(3, 60), LABELED), documents_per_language=20)
     held_out = identify_language(frame(spark, examples(4, 30), LABELED), model).collect()
     assert all(row.lang_pred == row.lang for row in held_out)
 
 
+def test_a_model_of_over_a_million_entries_is_kept_whole(spark):
+    words = ["".join(letters) for letters in product("abcdefgh", "abcdefghijklm", *["nopqrstuvw"] * 4)]
+    model = fit_language_model(frame(spark, [("xa", " ".join(words[n::20])) for n in range(20)], LABELED))
+    assert len(words) > 10**6 and np.isin(letter_words(pa.array(words)).hashes().view(np.int64), model.features).all()
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     long_text = examples(1, 1, 20_000)[0][1] + " " + examples(1, 1, 80_000)[2][1]
     rows = [(1, None), (2, ""), (None, "12 ?! \u0301"), (3, long_text), (3, long_text), (4, "語")]

@@ -23,15 +23,3 @@ def unpack(packed: DataFrame, /, *names: str, **columns: Column) -> DataFrame:
 def document_key(id_column: str, text_column: str) -> Column:
     """A join key that is never null, sorts by id with nulls first, and tells apart texts that share an id."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
-
-
-def highest(table: DataFrame, grade: str, limit: int) -> DataFrame:
-    """The rows of the highest grades that together hold at most ``limit`` rows, for pruning a model to a fixed size.
-
-    ``grade`` must take few distinct values, as counts do: N occurrences have at most sqrt(2N) distinct counts.
-    """
-    for value, rows in sorted(table.groupBy(F.col(grade).alias("grade")).count().collect(), reverse=True):
-        limit -= rows
-        if limit < 0:
-            return table.where(F.col(grade) > value)
-    return table

@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.llm.arrays import expand, offsets_of, scramble
-from trisketch.llm.frames import highest, pack, unpack
-from trisketch.llm.words import Words, letter_words, per_text, prefer_small_batches, text_chunks
+from trisketch.llm.frames import pack, unpack
+from trisketch.llm.words import Words, letter_words, per_text, text_chunks
 from trisketch.operators.skew import Lookup
 from trisketch.validation import require_positive
 from trisketch.workspace import store_as_table
 
 UNDETERMINED = "und"
 NGRAM_ORDERS = (4, 3, 2, 1)
-# The relative frequency that a language is taken to have for a word or n-gram that it lacks.
+# The relative frequency that a language is taken to have for a word or n-gram that it lacks, or has less often.
 UNSEEN_FREQUENCY = 1e-7
 
 _WORD_ORDER = 0
@@ -73,18 +73,16 @@ def fit_language_model(
     labeled: DataFrame,
     *,
     documents_per_language: int = 10_000,
-    max_entries: int = 1_000_000,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
     """Learn the frequencies of words and n-grams from a sample of about ``documents_per_language`` whole texts.
 
-    The sample is chosen by a hash of the text, and equal texts count once. The model keeps the ``max_entries``
-    highest frequencies. Rows with a null label or without letters teach nothing. With nothing to learn from, the
-    model's only language is ``und``.
+    The sample is chosen by a hash of the text, and equal texts count once. It is the only bound: the model keeps every
+    word and n-gram of the sample, at 16 bytes each in every task. Rows with a null label or without letters teach
+    nothing. With nothing to learn from, the model's only language is ``und``.
     """
-    require_positive(documents_per_language=documents_per_language, max_entries=max_entries)
-    prefer_small_batches(labeled.sparkSession)
+    require_positive(documents_per_language=documents_per_language)
     texts = labeled.select(F.col(label_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
     sizes = Lookup(texts.where("lang IS NOT NULL").groupBy("lang").count(), ["lang"], "count")
     counts = store_as_table(
@@ -97,14 +95,13 @@ def fit_language_model(
     )
     kind = ["lang", "order"]
     totals = counts.rows.groupBy(*kind).agg(F.sum("count").alias("total"), F.count("*").alias("features"))
-    gains = (
+    entries = (
         Lookup(totals, kind, "features")
         .attach(counts.rows, kind, total="total")
-        .selectExpr("lang", "feature", f"float(ln(count / total / {UNSEEN_FREQUENCY})) AS gain")
-        .where("gain > 0")
-        .withColumn("grade", F.floor(F.col("gain") * 100))
+        .selectExpr("lang", "feature", f"float(ln(greatest(count / total / {UNSEEN_FREQUENCY}, 1))) AS gain")
+        .toArrow()
+        .sort_by("feature")
     )
-    entries = highest(gains, "grade", max_entries).drop("grade").toArrow().sort_by("feature")
     counts.discard()
     languages = sorted(entries["lang"].unique().to_pylist()) or [UNDETERMINED]
     language = pc.index_in(entries["lang"], pa.array(languages)).to_numpy()
@@ -114,8 +111,9 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred`` and its ``score``: the posterior for an average word, which is low for mixed texts.
 
-    Every row is judged by itself and on its whole text, without a shuffle. A text that is null or has no letter is
-    ``und`` with score 0. A tie goes to the language that sorts first. The added columns replace those of their name.
+    Every row is judged by itself and on its whole text, without a shuffle, and an empty table stays empty. A text
+    that is null or has no letter is ``und`` with score 0. A tie goes to the language that sorts first. The added
+    columns replace those of their name.
     """
     predicted = pack(docs, found=per_text(model.predict, text_column, _PREDICTION))
     return unpack(predicted.select("row", "found.*"), "lang_pred", "score")
