@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, frame
 from tests.llm.corpus import assert_passed_through, numbered, prose, text_frame, with_clashes
 from trisketch.llm.near_duplicates import NearDuplicates, drop_near_duplicates, near_duplicate_classes
 from trisketch.llm.probminhash import probability_jaccard, shingle_bags, signatures
@@ -85,3 +85,15 @@ def test_odd_rows_and_clashing_columns(spark):
     kept = drop_near_duplicates(docs)
     assert_rows(kept.select("doc_id", "text"), {case[:2] for case in cases if case[0] == case[2]})
     assert_passed_through(kept, "id", "document", "stays", "class_id")
+
+
+def test_ids_may_be_strings_and_other_versions_of_a_text_match_too(spark):
+    text, schema = prose(random.Random(3), 100), "doc_id STRING, text STRING"
+    rows = [("b", text), ("a", f"{text} more"), ("c", text), ("d", "cut"), ("e", "own"), (None, "nameless")]
+    docs = frame(spark, rows, schema)
+    kept = drop_near_duplicates(docs, versions=frame(spark, [("d", f"cut {text}"), ("e", "own words")], schema))
+    assert_rows(kept.select("doc_id"), [("a",), ("e",), (None,)])
+
+
+def test_an_empty_table(spark):
+    assert near_duplicate_classes(numbered(spark, [])).collect() == []

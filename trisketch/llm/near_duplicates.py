@@ -20,10 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from trisketch.llm.frames import document_key, pack, unpack
 from trisketch.llm.probminhash import TOLERANCE, band_keys, shingle_bags, spanning_links
-from trisketch.llm.words import per_text, prefer_small_batches, text_chunks
+from trisketch.llm.words import per_text, text_chunks
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.components import connected_components
 from trisketch.operators.skew import Lookup
@@ -59,25 +60,33 @@ class NearDuplicates:
 def near_duplicate_classes(
     docs: DataFrame, spec: NearDuplicates = NearDuplicates(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The integer id of each row with its ``class_id``: the lowest id that a chain of similar texts leads to.
+    """The id of each row with its ``class_id``: the lowest id that a chain of similar texts leads to.
 
     Texts are similar if the probability Jaccard similarity of their counted word shingles reaches the threshold.
     Case and punctuation are ignored. A text without words matches only its exact copies, and a null text nothing.
 
     Repeated rows each get their row. Different texts whose lowest id is the same fall in one class. A row with a null
     id takes the class of an exact copy that has an id, and otherwise a null class. An empty table gives an empty
-    result. Other columns are ignored.
+    result. Other columns are ignored. Ids that are not integers are told apart by a 64-bit hash.
     """
     classes = _classify(docs, spec, id_column, text_column)
     return classes.select(F.col("document.id").alias(id_column), "class_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, spec: NearDuplicates = NearDuplicates(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    spec: NearDuplicates = NearDuplicates(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    versions: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that have the lowest id of their class or no class. Of rows equal in id and text, one."""
+    """The rows, unchanged, that have the lowest id of their class or no class. Of rows equal in id and text, one.
+
+    ``versions`` may give the documents further texts, such as those from before a cleaning, by which they match too.
+    """
+    texts = stack(rows.select(id_column, text_column) for rows in (docs, versions) if rows is not None)
     copies = Lookup(
-        _classify(docs, spec, id_column, text_column)
+        _classify(texts, spec, id_column, text_column)
         .groupBy("document", F.expr("coalesce(document.id = class_id, class_id IS NULL) AS stays"))
         .count()
         .where("count > 1 OR NOT stays"),
@@ -89,9 +98,11 @@ def drop_near_duplicates(
 
 
 def _classify(docs: DataFrame, spec: NearDuplicates, id_column: str, text_column: str) -> DataFrame:
+    is_numbered = isinstance(docs.select(id_column).schema[0].dataType, IntegralType)
+    number = F.col(id_column).cast("long") if is_numbered else F.when(F.isnotnull(id_column), F.xxhash64(id_column))
     texts = docs.select(
         document_key(id_column, text_column).alias("document"),
-        F.col(id_column).cast("long").alias("id"),
+        number.alias("id"),
         F.col(text_column).alias("text"),
     )
     sign = partial(band_keys, shingle_words=spec.shingle_words, bands=spec.bands, rows=spec.rows, seed=spec.seed)
@@ -102,7 +113,6 @@ def _classify(docs: DataFrame, spec: NearDuplicates, id_column: str, text_column
         (F.octet_length("text").cast("long") + _TEXT_OVERHEAD_BYTES).alias("size"),
         per_text(sign, "text", "ARRAY<BIGINT>").alias("buckets"),
     )
-    prefer_small_batches(docs.sparkSession)
     signed = store_as_table(described).rows
     distinct = store_as_table(
         signed.groupBy("digest", "size", "buckets").agg(F.min("id").alias("id"), F.count("*").alias("copies")).dropna()
@@ -117,13 +127,14 @@ def _classify(docs: DataFrame, spec: NearDuplicates, id_column: str, text_column
         "copies",
     )
     found = class_of_text.attach(signed.select("document", "id", "digest"), ["digest"], shared="class")
-    return found.selectExpr("document", "coalesce(shared, id) AS class_id")
+    classes = found.selectExpr("document", "document.id", "coalesce(shared, id) AS class")
+    return (classes if is_numbered else _named_by_lowest(classes)).selectExpr("document", "class AS class_id")
 
 
 def _link_buckets(members: DataFrame, texts: DataFrame, spec: NearDuplicates) -> DataFrame:
     """``id, class`` for the texts that are similar to another in one of their buckets."""
-    buckets = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("count"))
-    leaders = Lookup(buckets.where("count > 1"), ["bucket"], "count")
+    buckets = members.groupBy("bucket").agg(*map(F.expr, ("min(id) AS leader", "max(id) AS last", "count(*) AS count")))
+    leaders = Lookup(buckets.where("leader < last"), ["bucket"], "count")
     members = store_as_table(leaders.attach(members, ["bucket"], "inner", leader="leader")).rows
     stars = store(members.selectExpr("leader AS bucket", "id", "size").distinct())
     texts = store_as_table(texts.join(stars.for_join().select("id"), "id", "left_semi").distinct()).rows
@@ -220,4 +231,4 @@ def _components(*links: Stored) -> Stored:
 def _named_by_lowest(classes: DataFrame) -> DataFrame:
     lowest = classes.groupBy("class").agg(F.min("id").alias("lowest"), F.count("*").alias("count"))
     named = Lookup(lowest, ["class"], "count").attach(classes, ["class"], lowest="lowest")
-    return named.selectExpr("id", "lowest AS class")
+    return named.withColumn("class", F.col("lowest")).select(*classes.columns)

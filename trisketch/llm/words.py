@@ -70,7 +70,8 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sli
 def prefer_small_batches(spark: SparkSession) -> None:
     """Have the session pass rows to Python in small batches from now on, unless it sets their size itself.
 
-    A task holds several copies of a batch outside the heap, and Spark's default allows 64 MB for each.
+    A task holds several copies of a batch outside the heap, and Spark's default allows 64 MB for each. Operators leave
+    the session alone, so this is for whole jobs to call.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
