@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.llm.decontamination import drop_contaminated
-from trisketch.llm.frames import pack, unpack
+from trisketch.llm.frames import document_key, pack, unpack
 from trisketch.llm.language import fit_language_model, keep_identified
 from trisketch.llm.line_dedup import remove_repeated_lines
 from trisketch.llm.mixing import mix_sources, repeating_weights
 from trisketch.llm.near_duplicates import drop_near_duplicates
 from trisketch.llm.queries import MAX_EPOCHS, MIX_EPOCHS, SOURCE_WEIGHTS, read_corpus_table
-from trisketch.workspace import store_as_table
+from trisketch.llm.words import prefer_small_batches
+from trisketch.workspace import store, store_as_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,6 +24,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Texts that are null, have no letter or are an even mix of languages go. A null ``lang`` is no reason to go. If no
     document has a label, only the texts without a letter go.
     """
+    prefer_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -37,20 +39,41 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact or near copies. Null texts are copies of nothing."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the lowest id of each group of exact or near copies. Null texts are copies of nothing.
+
+    Line dedup leaves of a near copy just the lines in which it differs. So a document that has lost lines is compared
+    both as it is and as the table ``documents`` has it.
+    """
+    prefer_small_batches(spark)
+    return drop_near_duplicates(docs, versions=_other_versions(docs, read_corpus_table(spark, sf_dir, "documents")))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth of their words or more in passages of the table ``benchmark``."""
+    """Drop the documents that have a twentieth of their words or more in passages of the table ``benchmark``.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out the documents until the sources have their target weights. ``epoch`` numbers the copies."""
+    """Repeat or thin out the documents until the sources have their target weights. ``epoch`` numbers the copies.
+
+    A null source is a source like any other, a null text has no words, and rows that share an id get equal copies.
+    The columns ``source_size``, ``target``, ``copies`` and ``epoch`` are added, in place of any of those names.
+    """
     return mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS), epochs=MIX_EPOCHS, max_epochs=MAX_EPOCHS)
 
 
+def _other_versions(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The originals whose id has another text among the documents. Only ids and hashes are compared."""
+    key = document_key("doc_id", "text")
+    now, before = docs.select(key.alias("now")).distinct(), originals.select(key.alias("document")).distinct()
+    changed = store(before.join(now, F.expr("document.id = now.id AND document <> now"), "left_semi"))
+    return originals.select("doc_id", "text", key.alias("document")).join(changed.for_join(), "document", "left_semi")
+
+
 STAGES = [
     ("language_id", filter_languages),
     ("line_dedup", deduplicate_lines),
