@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.helpers import deliver, frame
 from tests.llm.corpus import DOCUMENTS, assert_passed_through, prose, with_clashes
+from trisketch.llm import queries
 from trisketch.workspace import store_as_table
 
 ITEM = prose(random.Random(0), 20)
@@ -32,6 +33,7 @@ def test_each_stage_removes_its_own_kind_of_document_among_odd_rows(spark, folde
     }
     rows = [(doc_id, text, "xa", "web", None) for doc_id, text in texts.items()]
     rows += [rows[-1], (None, prose(draw, 30), None, None, None)]
+    deliver(folder / "documents.parquet", rows, DOCUMENTS)
     docs = with_clashes(frame(spark, rows, DOCUMENTS), "score", "n_lines", "n_removed", "document", "class_id")
     columns, survivors = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
@@ -52,3 +54,13 @@ def test_each_stage_removes_its_own_kind_of_document_among_odd_rows(spark, folde
 def test_an_empty_corpus_passes_through_every_stage(spark, folder):
     deliver(folder / "documents.parquet", [], DOCUMENTS)
     assert corpus_pipeline.run(spark, str(folder)).collect() == []
+
+
+def test_no_near_copy_survives_as_the_lines_in_which_it_differs(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    docs = queries.read_corpus_table(spark, folder, "documents")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        given, docs = docs, store_as_table(stage(spark, docs, folder)).rows
+    copies = {row.doc_id for row in queries.near_duplicates(spark, folder).where("is_duplicate").collect()}
+    before, after = ({row.doc_id for row in rows.select("doc_id").collect()} for rows in (given, docs))
+    assert before & copies and after == before - copies
