@@ -79,12 +79,19 @@ def dataset_report(lines: DataFrame, methods: Mapping[str, Method], **parameters
     parsed = materialize(_needed_lines(lines, list(methods.values())))
     sizes = parsed.groupBy("dataset").agg(F.sum("lines").alias("num_edges"))
     rejections = parsed.where("bad_line IS NOT NULL").groupBy("dataset").agg(F.min("bad_line").alias("rejection"))
-    status = F.expr("if(rejection IS NULL, 'ok', 'rejected')")
-    datasets = Lookup(sizes.join(rejections, "dataset", "left").withColumn("status", status), ["dataset"], "num_edges")
-    for row in datasets.rows.where("status = 'rejected'").toLocalIterator():
-        logger.warning("data set %r is rejected: %s has the line %.200r (%s)", row.dataset, *row.rejection)
-    accepted = datasets.attach(parsed.select("dataset", *EDGE), ["dataset"], status="status").where("status = 'ok'")
-    return datasets.rows.join(triangle_figures(accepted, methods, ["dataset"]), "dataset", "left").select(
+    judged = sizes.join(rejections, "dataset", "left").withColumn("status", F.expr("nvl2(rejection, 'rejected', 'ok')"))
+    datasets = Lookup(judged, ["dataset"], "num_edges", rejected="count(rejection)", first="min(dataset)")
+    edges = parsed.select("dataset", *EDGE)
+    if datasets.stored.figures["rejected"]:
+        for row in datasets.rows.where("status = 'rejected'").toLocalIterator():
+            logger.warning("data set %r is rejected: %s has the line %.200r (%s)", row.dataset, *row.rejection)
+        edges = datasets.attach(edges, ["dataset"], status="status").where("status = 'ok'")
+    if datasets.stored.size == 1:
+        # A single graph need not carry its name through every shuffle and join.
+        figures = triangle_figures(edges, methods).withColumn("dataset", F.lit(datasets.stored.figures["first"]))
+    else:
+        figures = triangle_figures(edges, methods, ["dataset"])
+    return datasets.rows.join(figures, "dataset", "left").select(
         "dataset",
         "status",
         "num_edges",

@@ -15,12 +15,18 @@ from trisketch.functions.numeric import sums, total
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, degrees, undirected
 from trisketch.operators.skew import Lookup, salted_join
-from trisketch.session import broadcast_rows, shard_rows
+from trisketch.session import broadcast_rows, default_settings, shard_rows
 from trisketch.workspace import store
 
 CORNERS = ("v1", "v2", "v3")
 # Vertices up to this degree rank lowest and are ordered by id alone, which keeps the table of ranks small.
 UNRANKED_DEGREE = 32
+GATHER_SETTINGS = {
+    # Sorted arcs are then collected in one step, instead of in two that each sort them again.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+    # The JVM never compiles a longer method, so the code of a filter with many hashes has to be split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 _ENTRIES_PER_ROW = 4
 
 
@@ -87,12 +93,13 @@ def sorted_corners(a: str, b: str, c: str) -> list[Column]:
 
 def orient(edges: DataFrame, keys: Sequence[str] = ()) -> OrientedGraph:
     """Prepare a raw edge list, or one for each value of the non-null ``keys``, for finding triangles."""
-    gathered, ranks = gather_neighbors(edges, keys)
-    adjacency = store(
-        gathered,
-        edges="coalesce(sum(size(ahead)), 0)",
-        candidates="coalesce(sum(size(ahead) * (size(ahead) - 1L) DIV 2), 0)",
-    )
+    with default_settings(edges.sparkSession, GATHER_SETTINGS):
+        gathered, ranks = gather_neighbors(edges, keys)
+        adjacency = store(
+            gathered,
+            edges="coalesce(sum(size(ahead)), 0)",
+            candidates="coalesce(sum(size(ahead) * (size(ahead) - 1L) DIV 2), 0)",
+        )
     counts = (adjacency.figures[name] for name in ("size", "edges", "candidates"))
     return OrientedGraph(adjacency.rows, tuple(keys), ranks, *counts)
 
@@ -117,7 +124,7 @@ def gather_neighbors(edges: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     )
     if not (ranks.is_skewed and ranks.stored.fits_broadcast):
         # No edge can have a flood of copies here, so building partial lists before the shuffle would gain nothing.
-        arcs = arcs.repartition("vertex", *keys)
+        arcs = arcs.repartition("vertex", *keys).sortWithinPartitions("vertex", *keys)
     in_rank_order = F.sort_array(F.collect_set(F.struct("rank", "neighbor")))["neighbor"]
     # Spark sorts fastest when the first column tells most rows apart, so the vertex goes before the keys.
     return arcs.groupBy("vertex", *keys).agg(in_rank_order.alias("ahead")), ranks
