@@ -15,8 +15,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
-            # The jobs are too short for the optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            # Tasks of a few rows would otherwise spend much of their time clearing memory.
+            "spark.buffer.pageSize": "1m",
             # A zone with daylight saving shows up any use of local time.
             "spark.sql.session.timeZone": "America/New_York",
         }

@@ -67,4 +67,6 @@ def test_on_empty_tables(spark, empty_dir, name):
     if name in STATEMENTS:
         assert_matches_sql(result, empty_dir, STATEMENTS[name])
     else:
-        assert result.collect() == ([(0, 0.0)] if name == "approx_triangle_count" else [])
+        costs = [(method, 0, 8, runs, 0.0, None) for method, runs in (("exact", 3), ("coloring", 3), ("partition", 1))]
+        expected = {"approx_triangle_count": [(0, 0.0)], "triangle_cost_job": costs}
+        assert_rows(result.drop("mean_ms"), expected.get(name, []))
