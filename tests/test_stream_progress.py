@@ -61,3 +61,12 @@ def test_the_command_line_logs_and_publishes_every_batch(spark, tmp_path, caplog
     assert_rows(spark.read.parquet(f"{tmp_path}/out/progress"), expected)
     assert_rows(spark.read.parquet(f"{tmp_path}/out/summary"), [(0, 3, 4, 1, 5, 2, 6, 4, 1, 1.0, 1.0, 0.0)])
     assert "port 0, batch 1: 3 lines saved" in caplog.messages
+
+
+def test_under_a_wide_prime_the_latest_figures_equal_the_report_on_all_batches(spark, tmp_path):
+    draw, settings = random.Random(6), ReportSettings(depth=2, width=8, lo=-99, hi=10**18, k=3, prime=2**31 - 1)
+    for batches in ([3, 5], [4, 6]):
+        deliver_lines(tmp_path, [(1, n, str(draw.randint(-2, 9) ** 15)) for n in batches * 30])
+        tables = report_progress(stream_table(spark, str(tmp_path), "stream_lines"), settings, tmp_path / "state")
+    expected = LineStats.open(spark, tmp_path / "state").overall().summary(3)
+    assert_rows(tables.read("summary").select(*expected.columns), expected.collect())

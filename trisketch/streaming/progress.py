@@ -4,6 +4,7 @@ All figures follow from a port's profile: how many ``items`` have each ``freq``
 by which a sketch with a small prime knows an item. However many items tie, they take at most one row per residue.
 The profile is carried from one micro-batch to the next, and only the items of the batches that are due move within
 it. A count holds for a span of batches, so only the sketch and the top of the profile are spelled out batch by batch.
+Under wider hashes an item is its own alias, and the profile is as large as the histogram.
 """
 
 from collections.abc import Mapping, Sequence
