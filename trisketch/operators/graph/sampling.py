@@ -20,73 +20,104 @@ from trisketch.workspace import materialize, store, store_as_table
 
 # Sample sizes are chosen so that an estimate misses its accuracy with about this probability.
 FAILURE_PROBABILITY = 1e-6
-# The first sample assumes that one candidate in this many closes a triangle.
-_EXPECTED_CANDIDATES_PER_TRIANGLE = 8
+# The first sample assumes that so many candidates are worth one independently found triangle.
+_EXPECTED_CANDIDATES_PER_TRIANGLE = 24
 _MAX_SAMPLE_GROWTH = 256
-# Among vertices of degree d, each has d^2 / 6 candidates on average. Taking the geometric mean of d discounts hubs.
-_GUESSED_CANDIDATES = "coalesce(bigint(sum(degree) * exp(sum(degree * ln(degree)) / sum(degree)) / 6), 0)"
+# Degrees are estimated from one edge in this many.
+_DEGREE_STRIDE = 8
+# A vertex that is chosen by chance draws this many candidates if all its neighbors rank above it.
+_DRAWS_PER_LIST = 12
 
 
 class TriangleSampler:
-    """Draws the triangles of a raw edge list, each with the same chance, without orienting the whole graph.
+    """Draws the triangles of a raw edge list, each with the same chance, without shuffling the whole graph.
 
-    A candidate is a pair of a vertex's higher-ranked neighbors. Each vertex's candidates are numbered, and one is
-    drawn from every stretch of ``stride`` numbers. Its degree bounds how many it has, which tells in advance that
-    most vertices draw none. Neighbors are gathered only for the others.
+    A candidate is a pair of a vertex's higher-ranked neighbors. Gathering neighbors is the costly step, so few
+    vertices are chosen and each draws several candidates: one in ``spacing``, after it was chosen with a chance of
+    ``spacing`` in ``stride``. Ranks and spacings rest on estimated degrees, whose errors add variance but no bias.
     """
 
     def __init__(self, edges: DataFrame, seed: int):
         self._edges, self._seed = undirected(edges.select(*EDGE)), seed
-        self._degrees = store(degrees(self._edges), candidates=_GUESSED_CANDIDATES)
-        self._ranks = Lookup(self._degrees.rows.where(F.col("degree") > UNRANKED_DEGREE), ["vertex"], "degree")
-
-    @property
-    def num_vertices(self) -> int:
-        return self._degrees.size
+        self._num_rows = edges.count()
+        thinned = degrees(self._edges.where(draw_below(_DEGREE_STRIDE, seed, F.lit("degree"), *EDGE) == 0))
+        is_ranked = f"degree > {UNRANKED_DEGREE}"
+        estimated = store(
+            thinned.withColumn("degree", F.col("degree") * _DEGREE_STRIDE),
+            ends=f"coalesce(sum(if({is_ranked}, 0, degree)), 0)",
+            paths=f"coalesce(sum(if({is_ranked}, 0, degree * (degree - {_DEGREE_STRIDE}))), 0)",
+        )
+        self._typical_unranked_degree = 1 + estimated.figures["paths"] // max(estimated.figures["ends"], 1)
+        logs = "coalesce(sum(bigint(degree * ln(degree))), 0)"
+        self._ranks = Lookup(estimated.rows.where(is_ranked), ["vertex"], "degree", logs=logs)
 
     def estimate_total(self, accuracy: float) -> int:
-        """The number of triangles in all of the graph, to within a relative ``accuracy``."""
+        """The number of triangles in all of the graph, to within a relative ``accuracy``.
+
+        The first sample is the pilot. It stands if its own variance is low enough, and otherwise sizes the next.
+        """
         needed = _triangles_needed(accuracy)
-        stride = max(1, self._degrees.figures["candidates"] // (needed * _EXPECTED_CANDIDATES_PER_TRIANGLE))
+        stride = max(1, self._guess_candidates() // (needed * _EXPECTED_CANDIDATES_PER_TRIANGLE))
         while True:
-            found = self.triangles(stride).count()
-            if found >= needed or stride == 1:
+            found, variance = self._tally(stride)
+            worth = found**2 // max(variance, 1)
+            if worth >= needed or stride == 1:
                 return found * stride
-            stride = max(1, stride * found // (2 * needed), stride // _MAX_SAMPLE_GROWTH)
-
-    def neighbor_lists(self, stride: int) -> DataFrame:
-        """``vertex, ahead`` for the vertices that may draw a candidate."""
-        may_draw = self._draw(stride, F.lit(0).cast("long")) < pair_count(F.col("degree"))
-        centers = Lookup(self._degrees.rows.where(may_draw), ["vertex"], "degree")
-        arcs = centers.attach(both_ways(self._edges), ["vertex"], "inner", degree="degree")
-        own_rank = f"if(degree > {UNRANKED_DEGREE}, degree, 0)"
+            stride = max(1, stride * worth // (2 * needed), stride // _MAX_SAMPLE_GROWTH)
+
+    def neighbor_lists(self, stride: int, independent: bool = False) -> DataFrame:
+        """``vertex, spacing, ahead`` for the chosen vertices, which for ``independent`` draws are all of them."""
+        # Salting cannot separate equal rows.
+        edges = self._edges if self._ranks.stored.fits_broadcast else self._edges.distinct()
+        src_is_lower = "coalesce(src_degree, 0) <= coalesce(dst_degree, 0)"
+        # A degree that is guessed too low makes the draws clump, so the guess for unranked vertices is generous.
+        unranked_degree = min(2 * self._typical_unranked_degree + _DEGREE_STRIDE, UNRANKED_DEGREE)
+        arcs = self._ranks.attach_to_ends(edges, "degree").selectExpr(
+            f"if({src_is_lower}, src, dst) AS vertex",
+            f"if({src_is_lower}, dst, src) AS neighbor",
+            f"coalesce(if({src_is_lower}, src_degree, dst_degree), {unranked_degree}) AS degree",
+        )
+        spacing = stride if independent else f"least({stride}, double(degree) * degree / {2 * _DRAWS_PER_LIST})"
         return (
-            self._ranks.attach(arcs, ["neighbor"], rank="degree")
-            .where(f"coalesce(rank, 0) > {own_rank} OR coalesce(rank, 0) = {own_rank} AND neighbor > vertex")
-            .groupBy("vertex")
+            arcs.withColumn("spacing", F.expr(f"bigint({spacing})"))
+            .where(draw_below(stride, self._seed, "vertex") < F.col("spacing"))
+            .groupBy("vertex", "spacing")
             .agg(F.sort_array(F.collect_set("neighbor")).alias("ahead"))
         )
 
     def triangles(self, stride: int) -> DataFrame:
-        """The corners ``v1, v2, v3``, in no order, of about one triangle in ``stride``."""
+        """The corners ``v1, v2, v3``, in no order, of about one triangle in ``stride``, each drawn by itself."""
+        return self._closed(self.neighbor_lists(stride, independent=True)).select("vertex", *EDGE).toDF(*CORNERS)
+
+    def _guess_candidates(self) -> int:
+        """Among vertices of degree d, each has d^2 / 6 candidates. Taking the geometric mean of d discounts hubs."""
+        figures = self._ranks.stored.figures
+        ends = max(2 * self._num_rows, figures["total"], 1)
+        logs = figures["logs"] + (ends - figures["total"]) * math.log(self._typical_unranked_degree)
+        return int(ends * math.exp(logs / ends) / 6)
+
+    def _tally(self, stride: int) -> tuple[int, int]:
+        """The triangles of one sample and the variance of that number. Those of a vertex left to chance go together."""
+        by_vertex = self._closed(self.neighbor_lists(stride)).groupBy("vertex", "spacing").count()
+        variance = F.expr(f"if(spacing < {stride}, count * count, count)")
+        return tuple(by_vertex.agg(total("count"), total(variance)).first())
+
+    def _closed(self, lists: DataFrame) -> DataFrame:
+        """Number each list's candidates, draw one from every stretch of ``spacing``, and keep those that are edges."""
         drawn = store_as_table(
-            self.neighbor_lists(stride)
-            .withColumn("pairs", pair_count(F.size("ahead")))
-            .selectExpr("*", f"explode(sequence(0L, pairs, {stride}L)) AS start")
-            .withColumn("pair", F.col("start") + self._draw(stride, F.col("start")))
+            lists.withColumn("pairs", pair_count(F.size("ahead")))
+            .selectExpr("*", "explode(sequence(0L, pairs, spacing)) AS start")
+            .withColumn("pair", F.col("start") + draw_below(F.col("spacing"), self._seed, "vertex", "start"))
             .where("pair < pairs")
             .selectExpr("*", "floor((1 + sqrt(1 + 8 * pair)) / 2) AS later")
-            .selectExpr("vertex", "ahead[pair - later * (later - 1) DIV 2] AS src", "ahead[later] AS dst")
+            .selectExpr("vertex", "spacing", "ahead[pair - later * (later - 1) DIV 2] AS src", "ahead[later] AS dst")
         )
 
         def matching(rows: DataFrame, others: DataFrame) -> DataFrame:
             pairs = others.select(*EDGE).distinct()
             return salted_join(rows, pairs, EDGE, "left_semi", hot_left=hot_keys(rows, EDGE), right_size=drawn.size)
 
-        return matching(drawn.rows, matching(self._edges, drawn.rows)).toDF(*CORNERS)
-
-    def _draw(self, stride: int, start: Column) -> Column:
-        return draw_below(stride, self._seed, "vertex", start)
+        return matching(drawn.rows, matching(self._edges, drawn.rows))
 
 
 def approximate_triangle_count(edges: DataFrame, accuracy: float = 0.05, seed: int = 0) -> DataFrame:
@@ -109,13 +140,13 @@ def approximate_vertex_triangles(
     """
     require_fraction(accuracy=accuracy, total_accuracy=total_accuracy)
     edges = store_as_table(simple_edges(edges)).rows
-    sampler = TriangleSampler(edges, seed)
+    sampler, vertices = TriangleSampler(edges, seed), store(degrees(edges))
     triangles = sampler.estimate_total(total_accuracy)
     # With n vertices whose counts add up to S, the expected sum of errors is at most sqrt((stride - 1) * n * S).
-    tolerable = 1 + int(accuracy**2 * 3 * triangles / max(sampler.num_vertices, 1))
+    tolerable = 1 + int(accuracy**2 * 3 * triangles / max(vertices.size, 1))
     stride = max(1, min(tolerable, triangles // _triangles_needed(total_accuracy)))
     found = corners(sampler.triangles(stride)).withColumn("est_triangles", F.lit(float(stride)))
-    return stack([degrees(edges), found]).groupBy("vertex").agg(*sums("degree", "est_triangles"))
+    return stack([vertices.rows, found]).groupBy("vertex").agg(*sums("degree", "est_triangles"))
 
 
 def approximate_clustering_by_degree(edges: DataFrame, accuracy: float = 0.02, seed: int = 0) -> DataFrame:
@@ -167,5 +198,5 @@ def _neighbor_pairs(edges: DataFrame, centers: DataFrame, seed: int) -> DataFram
 
 
 def _triangles_needed(accuracy: float) -> int:
-    """The Chernoff bound on the number of independent finds that gives a relative error below ``accuracy``."""
-    return math.ceil(3 * math.log(2 / FAILURE_PROBABILITY) / accuracy**2)
+    """Bernstein's bound on the number of independent finds that a sample must be worth to reach ``accuracy``."""
+    return math.ceil(2 * (1 + _DRAWS_PER_LIST * accuracy / 3) * math.log(2 / FAILURE_PROBABILITY) / accuracy**2)
