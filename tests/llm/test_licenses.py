@@ -56,10 +56,19 @@ NOTICES = {
     "How to Apply These Terms to Your New Programs\n\n" + GPL: ["GPL-3.0-only"],
     "All rights reserved. Use of this source code is governed by a BSD-style license.": ["LicenseRef-BSD-Style"],
     "All rights reserved. See the Example Community License for your rights.": [],
+    "The contents of this file are subject to the Mozilla Public License\nVersion 1.1.": ["MPL-1.1"],
+    "GNU Free Documentation License\n  Version 1.2, November 2002\n\nIts terms follow.": ["GFDL-1.2-only"],
+    "The intent of this document is to state the conditions under which a\nPackage may be copied.": ["Artistic-1.0"],
+    "Available under the Artistic License or the GNU GPL, version 1 or later.": ["Artistic-1.0", "GPL-1.0-or-later"],
+    "Licensed under the Elastic License 2.0 and the Server Side Public License, v 1.": ["Elastic-2.0", "SSPL-1.0"],
+    "Licensed under MIT and the PolyForm Noncommercial License 1.0.0.": ["MIT", "PolyForm-Noncommercial-1.0.0"],
+    "Published under a Creative Commons Attribution-NonCommercial 2.5 license.": ["CC-BY-NC-2.5"],
+    "This file is not subject to the Business Source License.": [],
+    "The author took some artistic license with the dates.": [],
     **{f"// SPDX-License-Identifier: {name}\ncode": [name] for name in GRANTS},
 }
 GNU_TITLES = [
-    *(("", "3, 29 June 2007"), ("", "2, June 1991"), ("Affero", "3, 19 November 2007")),
+    *(("", "3, 29 June 2007"), ("", "2, June 1991"), ("", "1, February 1989"), ("Affero", "3, 19 November 2007")),
     *(("Lesser", "3, 29 June 2007"), ("Lesser", "2.1, February 1999"), ("Library", "2, June 1991")),
 ]
 SPELLINGS = {
@@ -111,6 +120,7 @@ def test_the_keyword_screen_lets_every_known_wording_through(spark):
         *(wording for name, wording in SENTENCES.items() if "(" not in wording and not name.startswith("title")),
         *(f"GNU {kind} General Public License, Version {version}" for kind, version in GNU_TITLES),
         "GNU Free Documentation License, Version 1.3, 3 November 2008",
+        "GNU Free Documentation License, Version 1.2, November 2002",
         "Apache License, Version 2.0, January 2004",
         "Boost Software License - Version 1.0 - August 17th, 2003",
         "How to Apply These Terms to Your New Libraries",

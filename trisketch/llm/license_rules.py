@@ -26,6 +26,8 @@ _SPELLINGS = (
     (r"\bfree documentation license", "gfdl"),
     (r"\bmozilla public license", "mpl"),
     (r"\beclipse public license", "epl"),
+    (r"\bcommon development and distribution license(?: cddl)?", "cddl"),
+    (r"\beuropean union public license(?: eupl)?", "eupl"),
     (r"\bcreative commons", "cc"),
     (r"\bcc attribution", "cc by"),
     (r"\bnon ?commercial", "nc"),
@@ -55,7 +57,7 @@ KEYWORDS = (
 _GRANT = (
     r"(?:(?<!not )(?<!not be )(?<!not been )(?<!never )(?<!no longer )(?<!with a work )"
     r"(?:(?:licensed|released|distributed|published|available|provided|modify it|modify this document) under"
-    rf"|subject to the terms of|governed by)|{LABEL})"
+    rf"|subject to|governed by)|{LABEL})"
     r"(?: the terms(?: and conditions)? of)?(?: either(?: of)?| both)?(?: the| an?)?(?: gnu)? "
 )
 _LATER = r"(?: 0)?(?: of the license)? or (?:at your option )?(?:any )?later"
@@ -84,19 +86,33 @@ GRANTS = {
     "GPL-3.0-only": r"gpl 3",
     "GPL-2.0-or-later": rf"gpl 2{_LATER}",
     "GPL-2.0-only": r"gpl 2",
+    "GPL-1.0-only": rf"gpl 1(?!{_LATER})",
     "GPL-1.0-or-later": r"gpl",
     "GFDL-1.3-or-later": rf"gfdl 1 3{_LATER}",
     "GFDL-1.3-only": r"gfdl 1 3",
+    "GFDL-1.2-or-later": rf"gfdl 1 2{_LATER}",
+    "GFDL-1.2-only": r"gfdl 1 2",
     "MPL-2.0": r"mpl 2",
+    "MPL-1.1": r"mpl 1 1",
     "EPL-2.0": r"epl 2",
     "EPL-1.0": r"epl 1",
+    "CDDL-1.1": r"cddl 1 1",
+    "CDDL-1.0": r"cddl 1 0",
+    "EUPL-1.2": r"eupl 1 2",
+    "EUPL-1.1": r"eupl 1 1",
+    "Artistic-2.0": r"artistic(?: license)? 2",
+    "Artistic-1.0": r"artistic (?:license|1)",
+    "SSPL-1.0": r"(?:server side public license|sspl)",
+    "BUSL-1.1": r"(?:business source license|busl)",
+    "Elastic-2.0": r"elastic(?: license)? 2",
+    "PolyForm-Noncommercial-1.0.0": r"polyform nc",
     "BSL-1.0": r"(?:boost software license|bsl 1 0)",
     "Unlicense": r"unlicense",
     "CC0-1.0": r"(?:cc )?cc ?(?:0|zero)",
     **{
-        f"CC-{terms}-{version}.0": f"cc {terms.lower().replace('-', ' ')}(?: license)? {version} 0"
+        f"CC-{terms}-{major}.{minor}": f"cc {terms.lower().replace('-', ' ')}(?: license)? {major} {minor}"
         for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-        for version in (4, 3, 2)
+        for major, minor in ((4, 0), (3, 0), (2, 5), (2, 0))
     },
 }
 
@@ -117,7 +133,9 @@ TITLES = {
     "LGPL-2.0-only": r"lgpl 2 june 1991",
     "GPL-3.0-only": r"gpl 3 29 june 2007",
     "GPL-2.0-only": r"gpl 2 june 1991",
+    "GPL-1.0-only": r"gpl 1 february 1989",
     "GFDL-1.3-only": r"gfdl 1 3 3 november 2008",
+    "GFDL-1.2-only": r"gfdl 1 2 november 2002",
     "Apache-2.0": r"apache license 2 0 january 2004",
     "BSL-1.0": r"boost software license 1 0 august 17th 2003",
 }
@@ -139,6 +157,7 @@ SENTENCES = {
     "bsd-binary": r"redistributions in binary form must reproduce",
     "bsd-advertising": r"all advertising materials mentioning features or use of this software",
     "bsd-endorsement": r"be used to endorse or promote products derived from this software",
+    "artistic-intent": r"the intent of this document is to state the conditions under which a package may be copied",
     "no-warranty": r"(?:without (?:any )?warrant(?:y|ies)|any express or implied warranties|disclaims all warranties)",
 }
 
@@ -154,6 +173,7 @@ RULES = (
     ("MIT", ("mit-permission",)),
     ("ISC", ("isc-permission", "isc-notice")),
     ("0BSD", ("isc-permission",)),
+    ("Artistic-1.0", ("artistic-intent",)),
     ("Unlicense", ("unencumbered", "public-domain")),
     ("LicenseRef-Public-Domain", ("public-domain",)),
     # A full text ends with a sample notice that speaks of later versions, which is no grant.
