@@ -3,7 +3,7 @@
 import logging
 import random
 
-from tests.helpers import assert_matches_sql, assert_rows, deliver_table
+from tests.helpers import assert_matches_sql, assert_rows, deliver_table, unreadable
 from trisketch.cli import main
 from trisketch.plans.line_streams import stream_progress_job
 from trisketch.plans.line_streams_sql import STREAM_PROGRESS_JOB
@@ -33,6 +33,34 @@ def test_late_lines_correct_their_batch_and_all_later_ones(spark, tmp_path):
         assert_matches_sql(published, tmp_path, STREAM_PROGRESS_JOB)
 
 
+def test_new_batches_open_no_file_of_an_earlier_stretch(spark, tmp_path, large_data_paths):
+    draw, state = random.Random(7), tmp_path / "state"
+
+    def publish(*batches):
+        deliver_lines(tmp_path, [(*batch, str(draw.randint(0, 30))) for batch in batches for _ in range(40)])
+        return stream_progress_job(spark, str(tmp_path), str(state))
+
+    publish((1, 0), (1, 130), (1, 300), (2, 5), (2, 140), (3, 400))
+    settled = ("port=*/stretch=0", "port=1/stretch=1", "port=3")
+    with unreadable([path for folder in settled for path in state.glob(f"*/*/{folder}/**/*.parquet")]):
+        publish((1, 301), (2, 141), (4, 900))
+        published = publish((1, 299), (2, 141))
+    assert_matches_sql(published, tmp_path, STREAM_PROGRESS_JOB)
+
+
+def test_progress_catches_up_with_batches_that_were_only_recorded(spark, tmp_path):
+    settings = ReportSettings(depth=3, width=8, lo=0, hi=99, k=2)
+    deliver_lines(tmp_path, [(port, n % 3, str(n % 7)) for port in (1, 2) for n in range(40)])
+    recorder = LineStats(spark, tmp_path / "late", settings.spec, settings.item_range, top_k=settings.k)
+    recorder.follow(stream_table(spark, str(tmp_path), "stream_lines"))
+    deliver_lines(tmp_path, [(1, 3, "5"), (1, 3, "50")])
+    late, always = (
+        report_progress(stream_table(spark, str(tmp_path), "stream_lines"), settings, tmp_path / name).read("progress")
+        for name in ("late", "always")
+    )
+    assert_rows(late, always.collect())
+
+
 def test_a_batch_regroups_only_its_own_items_and_ties_take_one_row_per_residue(spark, tmp_path, monkeypatch):
     formed = {"_histories": [], "_top_of": []}
 

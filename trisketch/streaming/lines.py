@@ -4,6 +4,7 @@ A line has a ``port``, which labels its stream, and a ``line_text``. It may name
 was received. If not, the micro-batch that delivers it is its batch.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.numeric import sums
 from trisketch.functions.parsing import malformed, parse_item_lines, well_formed, without_parsed_text
 from trisketch.sources.running_tables import RunningTable
-from trisketch.sources.table_store import Draft, Layout, Snapshot, TableStore
+from trisketch.sources.table_store import Draft, Layout, Partition, Snapshot, TableStore
 from trisketch.streaming.runner import CATCH_UP, Schedule, micro_batches_done, run_stream
 from trisketch.validation import require_positive
 from trisketch.workspace import cached
@@ -40,6 +41,13 @@ class Stretches:
         ends = f"BETWEEN bigint({first:d}) DIV {self.batches} AND bigint({last:d}) DIV {self.batches}"
         return F.expr(f"stretch {ends}") & F.col("batch_no").between(first, last)
 
+    def onward_from(self, batches: DataFrame, partitions: Iterable[Partition]) -> set[Partition]:
+        """Those of the ``partitions`` that can hold one of the ``batches``, or a later batch of the same port."""
+        touched = self.layout.partitions_of(batches.dropna(subset=list(BATCH)))
+        lowest = dict(sorted(touched, reverse=True))
+        numbered = (partition for partition in partitions if None not in partition)
+        return {(port, stretch) for port, stretch in numbered if port in lowest and stretch >= lowest[port]}
+
 
 def ingest_lines(lines: DataFrame, path: str, strict: bool = False, schedule: Schedule = CATCH_UP) -> Snapshot:
     """Append each line once, either parsed to the table ``items`` or unchanged to the table ``quarantine``.

@@ -5,15 +5,19 @@ by which a sketch with a small prime knows an item. However many items tie, they
 The profile is carried from one micro-batch to the next, and only the items of the batches that are due move within
 it. A count holds for a span of batches, so only the sketch and the top of the profile are spelled out batch by batch.
 Under wider hashes an item is its own alias, and the profile is as large as the histogram.
+
+Each port's length and each item's total are carried too. What came before the due batches is the total less those
+batches, so the files of earlier stretches are neither listed nor opened, however old the stream is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import normalized_moment, sums
 from trisketch.operators.combine import side_by_side, stack
+from trisketch.operators.frequency.histogram import merge_frequencies
 from trisketch.operators.frequency.reports import with_estimates
 from trisketch.operators.frequency.sketch import (
     CELL,
@@ -23,12 +27,14 @@ from trisketch.operators.frequency.sketch import (
     sketch_frequencies,
 )
 from trisketch.operators.skew import Lookup
-from trisketch.sources.table_store import Draft, Layout, Snapshot
-from trisketch.streaming.lines import BATCH, Stretches, batch_sizes
+from trisketch.sources.running_tables import RunningTable
+from trisketch.sources.table_store import Draft, Layout, Partition, Snapshot
+from trisketch.streaming.lines import BATCH, Stretches
 from trisketch.workspace import materialize, store
 
 _STEP = ("port", "step")
 _BY_PORT = Layout({"port": "port"})
+_ITEM_TOTALS = RunningTable("item_totals", lambda freqs: merge_frequencies(freqs, keys=["port"]), _BY_PORT)
 
 
 def batch_progress(
@@ -38,15 +44,23 @@ def batch_progress(
 
     ``port, batch_no, batch_size`` describe a batch. ``total_items, range_items, distinct_items, f2_norm, f2_est_norm``
     and the ``avg_rel_error`` of the top ``k`` items with ties also cover the port's earlier batches. The ratios are
-    null until an item in range has occurred. The table ``profile`` is brought up to date on the way.
+    null until an item in range has occurred.
+
+    The tables ``profile``, ``port_totals`` and ``item_totals`` are brought up to date on the way. If they do not
+    exist yet, all the batches recorded so far are due.
     """
-    numbered = _numbered(tables.read("counts"), added["counts"])
-    batches = Lookup(numbered, BATCH, "batch_size", since="min(first_due)", earlier="count_if(NOT is_due)")
-    profile = _carry_on(tables, _moves(_histories(tables, batches, stretches), added["histogram"], spec), batches)
+    is_carried = tables.has_table(_ITEM_TOTALS.name)
+    counts, arrived = (added[name] if is_carried else tables.read(name) for name in ("counts", "histogram"))
+    recent = stretches.onward_from(counts, tables.pieces("counts"))
+    ports = {(port,) for port, _ in recent} if is_carried else set()
+    numbered = _numbered(tables.read("counts", only=recent), counts, _add_to_port_totals(tables, counts))
+    batches = Lookup(numbered, BATCH, "batch_size")
+    profile = _carry_on(tables, _moves(_histories(tables, batches, recent, ports), arrived, spec), batches, ports)
+    _ITEM_TOTALS.add(tables, _ITEM_TOTALS.combine(arrived))
     exact, sketch = Lookup(_exact_figures(profile, k), _STEP, "distinct_items"), _sketches(profile, spec)
     errors = with_estimates(_top_of(profile, exact), sketch).groupBy(*_STEP)
     figures = [
-        batches.rows.where("is_due").select(*_STEP, "batch_no", "batch_size", "total_items", "range_items"),
+        batches.rows.select(*_STEP, "batch_no", "batch_size", "total_items", "range_items"),
         exact.rows,
         estimate_second_moment(sketch),
         errors.agg(F.expr("sum(items * rel_error) / sum(items) AS avg_rel_error")),
@@ -59,65 +73,77 @@ def batch_progress(
     )
 
 
-def _numbered(counts: DataFrame, changed: DataFrame) -> DataFrame:
-    """The batches of the changed ports. Those that are due take ``step`` 1 to ``steps``; earlier ones join step 1."""
+def _add_to_port_totals(tables: Draft, counts: DataFrame) -> DataFrame:
+    """Each port's number of ``lines`` and of ``occurrences`` of items in range, with the new ``counts`` included."""
+    gains = counts.selectExpr("port", "batch_size AS lines", "range_items AS occurrences")
+    totals = tables.with_saved("port_totals", gains).groupBy("port").agg(*sums("lines", "occurrences"))
+    return tables.replace("port_totals", totals)
+
+
+def _numbered(counts: DataFrame, changed: DataFrame, totals: DataFrame) -> DataFrame:
+    """The batches that are due, as ``step`` 1 to ``steps`` of their port, with the port's counts up to each."""
     port = Window.partitionBy("port")
-    so_far = port.orderBy("batch_no")
-    return (
-        batch_sizes(counts, "range_items")
-        .withColumnRenamed("running_total", "total_items")
-        .join(changed.groupBy("port").agg(F.min("batch_no").alias("first_due")), "port")
-        .withColumn("is_due", F.expr("batch_no >= first_due"))
-        .withColumn("range_items", F.sum("range_items").over(so_far))
-        .withColumn("step", F.greatest(F.count_if("is_due").over(so_far), F.lit(1)))
-        .withColumn("steps", F.max("step").over(port))
-    )
+    in_order = port.orderBy("batch_no")
 
+    def so_far(overall: str, amount: str) -> Column:
+        return F.col(overall) - F.sum(amount).over(port) + F.sum(amount).over(in_order)
 
-def _histories(tables: Snapshot, batches: Lookup, stretches: Stretches) -> DataFrame:
-    """All saved counts of the items that occur in a due batch. Earlier batches are only searched for those items."""
+    return (
+        counts.join(changed.groupBy("port").agg(F.min("batch_no").alias("first_due")), "port")
+        .where("batch_no >= first_due")
+        .groupBy(*BATCH)
+        .agg(*sums("batch_size", "range_items"))
+        .join(totals, "port")
+        .select(
+            *BATCH,
+            "batch_size",
+            so_far("lines", "batch_size").alias("total_items"),
+            so_far("occurrences", "range_items").alias("range_items"),
+            F.count("*").over(in_order).alias("step"),
+            F.count("*").over(port).alias("steps"),
+        )
+    )
 
-    def numbered(freqs: DataFrame) -> DataFrame:
-        return batches.attach(freqs, BATCH, "inner", step="step", is_due="is_due")
 
-    since = stretches.between(first=batches.stored.figures["since"] or 0)
-    due = numbered(tables.read("histogram", since)).where("is_due")
-    if not batches.stored.figures["earlier"]:
+def _histories(
+    tables: Snapshot, batches: Lookup, recent: Collection[Partition], ports: Collection[Partition]
+) -> DataFrame:
+    """The ``freq`` of each item in each due batch, and the total at which those items were ``carried`` until now."""
+    due = batches.attach(tables.read("histogram", only=recent), BATCH, "inner", step="step")
+    if not ports:
         return due
     moving = store(due.select("port", "item").distinct())
-    matches = tables.read("histogram").join(moving.for_join(), ["port", "item"], "left_semi")
-    return stack([due, numbered(matches).where("NOT is_due")])
+    totals = tables.read(_ITEM_TOTALS.name, only=ports).join(moving.for_join(), ["port", "item"], "left_semi")
+    return stack([due, totals.selectExpr("port", "item", "1L AS step", "freq AS carried")])
 
 
 def _moves(histories: DataFrame, arrived: DataFrame, spec: SketchSpec) -> DataFrame:
     """Each item leaves the frequency at which it was last counted, in the step before or in the carried profile."""
     item = Window.partitionBy("port", "item")
-    counts = stack([histories, arrived.selectExpr("port", "item", "1L AS step", "freq AS arrived")])
-    carried = F.sum(F.expr("gain - arrived")).over(item)
+    counts = stack([histories, arrived.selectExpr("port", "item", "1L AS step", "freq AS arrived", "0L AS carried")])
+    before_due = F.sum(F.expr("carried + arrived - freq")).over(item)
     return (
         counts.repartition("port", "item")
         .groupBy(*_STEP, "item")
-        .agg(F.expr("coalesce(sum(freq), 0) AS gain"), *sums("arrived"))
-        .withColumns({"now": F.sum("gain").over(item.orderBy("step")), "carried": carried})
-        .withColumn("is_first", F.row_number().over(item.orderBy("step")) == 1)
+        .agg(*sums("freq", "arrived", "carried"))
+        .withColumn("now", before_due + F.sum("freq").over(item.orderBy("step")))
         .selectExpr(
-            "port",
+            *_STEP,
             f"pmod(item, {spec.small_prime}) AS item" if spec.small_prime else "item",
-            "stack(3, step, now, 1, step, now - gain, -1, 1L, if(is_first, carried, 0), -1) AS (step, freq, items)",
+            "stack(2, now, 1, if(step = 1, carried, now - freq), -1) AS (freq, items)",
         )
         .where("freq > 0")
     )
 
 
-def _carry_on(tables: Draft, moves: DataFrame, batches: Lookup) -> DataFrame:
-    """The spans of the changed ports' profiles. Their last step is saved for the next micro-batch."""
-    changed = _BY_PORT.partitions_of(batches.rows) if tables.has_table("profile") else set()
+def _carry_on(tables: Draft, moves: DataFrame, batches: Lookup, changed: Collection[Partition]) -> DataFrame:
+    """The spans of the ``changed`` ports' profiles. Their last step is saved for the next micro-batch."""
     if changed:
         moves = stack([moves, tables.read("profile", only=changed).withColumn("step", F.lit(1))])
     ports = Lookup(batches.rows.groupBy("port", "steps").agg(*sums("batch_size")), ["port"], "batch_size")
     profile = materialize(_spans(ports.attach(moves, ["port"], steps="steps"), ["item", "freq"], "items"))
     latest = profile.where("last_step = steps AND items > 0").select("port", "item", "freq", "items")
-    tables.replace("profile", latest, _BY_PORT, changed)
+    tables.replace("profile", latest, _BY_PORT, changed if tables.has_table(_ITEM_TOTALS.name) else None)
     return profile
 
 
