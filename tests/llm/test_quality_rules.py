@@ -4,9 +4,11 @@ import base64
 import math
 import random
 import re
+from bisect import bisect_right
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pytest
 import zstandard
 
@@ -19,6 +21,7 @@ from trisketch.llm.compression_bands import (
     fit_bands,
     judge_compression,
     keep_in_bands,
+    narrow_bands,
 )
 from trisketch.llm.text_statistics import add_text_statistics
 
@@ -35,24 +38,55 @@ def plain_statistics(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def plain_findings(text):
+def plain_band(size, limits):
+    size = min(max(size, limits[0][0]), limits[-1][0])
+    below, above = next(pair for pair in pairwise(limits) if size <= pair[1][0])
+    way = math.log(size / below[0]) / math.log(above[0] / below[0])
+    return [below[n] + way * (above[n] - below[n]) for n in (1, 2)]
+
+
+def plain_findings(text, limits=PROSE_LIMITS):
     def ratio(data):
         return min(len(zstandard.ZstdCompressor(3, write_content_size=False).compress(data)) / max(len(data), 1), 1.0)
 
-    def outside(data):
-        size = min(max(len(data), PROSE_LIMITS[0][0]), PROSE_LIMITS[-1][0])
-        below, above = next(pair for pair in pairwise(PROSE_LIMITS) if size <= pair[1][0])
-        way = math.log(size / below[0]) / math.log(above[0] / below[0])
-        low, high = (below[n] + way * (above[n] - below[n]) for n in (1, 2))
+    def outside(data, limits=PROSE_LIMITS):
+        low, high = plain_band(len(data), limits)
         return ratio(data) < low, ratio(data) > high
 
     data = (text or "").encode()
     chunks = [data[: start + 1024][-1024:] for start in range(0, len(data), 1024)] if len(data) > 1024 else []
     bad = [sum(outside(chunk)[side] for chunk in chunks) for side in (0, 1)]
-    failed = [*outside(data), *(4 * count > len(chunks) for count in bad)]
+    failed = [*outside(data, limits), *(4 * count > len(chunks) for count in bad)]
     return ratio(data), len(chunks), *bad, REASONS[failed.index(True)] if any(failed) else None
 
 
+def plain_narrow_limits(texts):
+    def quantile(weights, share):
+        ratios = sorted(weights)
+        ends = list(accumulate(map(weights.get, ratios)))
+        place = share * (ends[-1] - 1)
+        below, above = (ratios[bisect_right(ends, whole(place))] for whole in (math.floor, math.ceil))
+        return below + place % 1 * (above - below)
+
+    judged = [(len(text.encode()), plain_findings(text)) for text in texts if text]
+    passed = [(size, math.floor(1000 * ratio) / 1000) for size, (ratio, *_, reason) in judged if not reason]
+    per_size, classes, limits = Counter(size for size, _ in passed), [Counter() for _ in range(63)], []
+    for (size, ratio), count in Counter(passed).items():
+        classes[round(2 * math.log2(size))][ratio] += count * 2**20 // per_size[size]
+    for number, weights in enumerate(classes):
+        low, high = plain_band(2 ** (number / 2), PROSE_LIMITS)
+        if lengths := weights.total() / 2**20:
+            first, third = quantile(weights, 0.25), quantile(weights, 0.75)
+            low = (4 * low + lengths * max(low, first - 1.5 * (third - first))) / (4 + lengths)
+            high = (4 * high + lengths * min(high, third + 3 * (third - first))) / (4 + lengths)
+        limits.append((2 ** (number / 2), low, high))
+    return limits
+
+
+def articles(draw, count, words=WORDS):
+    return [prose(draw, draw.randint(150, 900), words) for _ in range(count)]
+
+
 def noise(draw, length):
     return base64.b64encode(draw.randbytes(length)).decode()[:length]
 
@@ -100,6 +134,28 @@ def test_bands_fitted_to_another_kind_of_text_keep_held_out_ones(spark):
     assert fit_bands(numbered(spark, [])) == CompressionBands()
 
 
+def test_narrowed_limits_match_brute_force_on_odd_rows_under_any_partitioning(spark):
+    draw = random.Random(6)
+    texts = [None, "", "é", noise(draw, 900), *articles(draw, 300), *articles(draw, 2) * 9, prose(draw, 50_000, WORDS)]
+    docs = with_clashes(numbered(spark, texts), "length", "found", "ratio")
+    bands = narrow_bands(docs)
+    np.testing.assert_allclose(bands.limits, plain_narrow_limits(texts))
+    assert bands == narrow_bands(docs.repartition(7))
+    assert bands.band_of_chunks() == CompressionBands().band_of_chunks()
+    assert narrow_bands(numbered(spark, [None, ""])) == narrow_bands(docs.limit(0)) == CompressionBands()
+    with pytest.raises(ValueError, match="base_weight"):
+        narrow_bands(docs, base_weight=0)
+
+
+def test_narrowed_bands_catch_monotonous_texts_even_if_copies_of_one_are_half_of_the_corpus(spark):
+    draw = random.Random(7)
+    monotonous = articles(draw, 30, WORDS[:60])
+    bands = narrow_bands(numbered(spark, [*articles(draw, 600), *monotonous, *monotonous[:1] * 630]))
+    good, junk = (numbered(spark, articles(draw, 100, words)) for words in (WORDS, WORDS[:60]))
+    assert keep_in_bands(junk).count() == 100 and keep_in_bands(junk, bands).isEmpty()
+    assert keep_in_bands(good, bands).count() == 100
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = prose(random.Random(5), 100_000, WORDS) + " spam" * 100_000
     docs = with_clashes(text_frame(spark, [(1, None), (None, ""), (2, long_text), (2, long_text)]), "found", "reason")

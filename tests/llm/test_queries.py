@@ -82,9 +82,15 @@ def test_embedding_clusters_match_brute_force(spark, data_root, tmp_path):
 
 def test_document_quality_matches_brute_force_and_keeps_good_documents(spark, data_root):
     expected, labels = [], column(data_root / "sf0.01", "labels", "quality")
-    for doc_id, text in column(data_root / "sf0.01", "documents", "text").items():
-        counts, (ratio, *_, reason) = test_quality_rules.plain_statistics(text), test_quality_rules.plain_findings(text)
+    texts, caught = column(data_root / "sf0.01", "documents", "text"), []
+    limits = test_quality_rules.plain_narrow_limits(texts.values())
+    for doc_id, text in texts.items():
+        counts = test_quality_rules.plain_statistics(text)
+        ratio, *_, reason = test_quality_rules.plain_findings(text, limits)
         base_failed = counts[0] < 50 or 2 * counts[-1] > counts[0]
         expected.append((doc_id, *counts, base_failed, not (base_failed or reason), ratio, reason))
         assert not (reason and labels.get(doc_id))
+        if labels.get(doc_id) == 0 and not base_failed:
+            caught.append(reason is not None)
+    assert np.mean(caught) > 0.5
     assert_rows(queries.document_quality(spark, str(data_root / "sf0.01")), expected)

@@ -40,6 +40,10 @@ _FINDINGS = {
     "reason": "STRING",
 }
 _FINDINGS_TYPE = ", ".join(map(" ".join, _FINDINGS.items()))
+# Lengths are classed by half a doubling, which takes so many classes up to the longest string that Spark can hold.
+_LENGTH_CLASSES = 63
+# The texts of one length share this weight. Whole numbers keep the quartiles the same under any partitioning.
+_LENGTH_WEIGHT = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -47,13 +51,15 @@ class CompressionBands:
     """The ratios of compressed to plain UTF-8 size that pass, both ends included. A ratio is never above 1.
 
     Between two lengths of ``limits`` the band is interpolated on a logarithmic scale, and beyond them it stays as at
-    the nearest. A text also fails if more than ``max_chunk_share`` of its chunks lie on one side of their band.
+    the nearest. A text also fails if more than ``max_chunk_share`` of its chunks lie on one side of the ``chunk_band``,
+    which by default is that of a text as long as a chunk.
     """
 
-    limits: Sequence[tuple[int, float, float]] = PROSE_LIMITS
+    limits: Sequence[tuple[float, float, float]] = PROSE_LIMITS
     chunk_bytes: int = 1024
     max_chunk_share: float = 0.25
     level: int = 3
+    chunk_band: tuple[float, float] | None = None
 
     def __post_init__(self):
         lengths = [length for length, _, _ in self.limits]
@@ -65,6 +71,10 @@ class CompressionBands:
         lengths, *ends = np.array(self.limits).T
         return [np.interp(np.log(np.maximum(sizes, 1)), np.log(lengths), end) for end in ends]
 
+    def band_of_chunks(self) -> tuple[float, float]:
+        """The lowest and the highest ratio that passes for a chunk."""
+        return self.chunk_band or tuple(map(float, self.band_at(self.chunk_bytes)))
+
     def findings(self, texts: pa.Array) -> pa.StructArray:
         """The columns that ``judge_compression`` adds."""
         compress = zstandard.ZstdCompressor(self.level, write_content_size=False).compress
@@ -76,7 +86,7 @@ class CompressionBands:
         starts = np.minimum(number * width, sizes[owner] - width).tolist()
         packed = np.array([len(compress(encoded[n][at : at + width])) for n, at in zip(owner.tolist(), starts)])
 
-        (low, high), (chunk_low, chunk_high) = self.band_at(sizes), self.band_at(width)
+        (low, high), (chunk_low, chunk_high) = self.band_at(sizes), self.band_of_chunks()
         outside = (packed / width < chunk_low, np.minimum(packed / width, 1) > chunk_high)
         bad_chunks = [np.bincount(owner[side], minlength=len(texts)) for side in outside]
         failed = np.array([ratio < low, ratio > high, *(bad > self.max_chunk_share * chunks for bad in bad_chunks)])
@@ -130,3 +140,53 @@ def fit_bands(
         for length, (low, high), _ in ends.where(F.col("texts") >= max(min_texts, 1)).collect()
     )
     return replace(base, limits=tuple(limits)) if limits else base
+
+
+def narrow_bands(
+    docs: DataFrame,
+    base: CompressionBands = CompressionBands(),
+    *,
+    fences: tuple[float, float] = (1.5, 3.0),
+    base_weight: float = 4.0,
+    text_column: str = "text",
+) -> CompressionBands:
+    """Narrow the bands of whole texts to what is usual among all the ``docs`` that ``base`` passes. Needs no labels.
+
+    Bands that admit any prose also admit junk that stands out clearly from the prose of one corpus. So each class of
+    lengths gets Tukey's ``fences``: so many interquartile ranges below the lower and above the upper quartile. The
+    upper one is wider because names and accents make good text compress worse. A corpus that mixes scripts or kinds of
+    text should be narrowed part by part, or its minorities count as outliers.
+
+    Every length in bytes has the same weight, so no number of copies can take over a class. ``base`` weighs as much as
+    ``base_weight`` lengths, which leaves the bands wide where examples are few. Null and empty texts teach nothing,
+    and an empty table changes no band. Only a count per length and ratio is shuffled, and one row per class collected.
+    """
+    if min(fences) < 0 or base_weight <= 0:
+        raise ValueError("fences must not be negative, and base_weight must be positive")
+    classes = _quartiles_by_class(docs, base, text_column).collect()
+    if not classes:
+        return base
+    examples, first, third = np.zeros((3, _LENGTH_CLASSES))
+    for number, weight, quartiles in classes:
+        examples[number], (first[number], third[number]) = weight, quartiles
+    lengths, trust = 2 ** (np.arange(_LENGTH_CLASSES) / 2), examples / (examples + base_weight)
+    low, high = base.band_at(lengths)
+    low += trust * np.maximum(first - fences[0] * (third - first) - low, 0)
+    high += trust * np.minimum(third + fences[1] * (third - first) - high, 0)
+    limits = tuple(zip(lengths.tolist(), low.tolist(), high.tolist()))
+    return replace(base, limits=limits, chunk_band=base.band_of_chunks())
+
+
+def _quartiles_by_class(docs: DataFrame, base: CompressionBands, text_column: str) -> DataFrame:
+    found = per_text(base.findings, text_column, _FINDINGS_TYPE)
+    # The verdict is counted and not filtered on, since a filter would have Spark compress every text twice.
+    passed = F.count_if(F.isnull("found.reason") & (F.col("length") > 0))
+    return (
+        docs.select(F.octet_length(text_column).alias("length"), found.alias("found"))
+        .groupBy("length", F.expr("floor(1000 * found.compression_ratio) / 1000 AS ratio"))
+        .agg(passed.alias("texts"))
+        .where("texts > 0")
+        .selectExpr("*", f"texts * {_LENGTH_WEIGHT} DIV sum(texts) OVER (PARTITION BY length) AS weight")
+        .groupBy(F.expr("int(round(2 * log2(length))) AS class"))
+        .agg(F.sum("weight") / _LENGTH_WEIGHT, F.percentile("ratio", [0.25, 0.75], F.col("weight")))
+    )

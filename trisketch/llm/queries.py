@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.llm.centroids import assign_clusters, describe_clusters, fit_centroids, quantize
-from trisketch.llm.compression_bands import judge_compression
+from trisketch.llm.compression_bands import judge_compression, narrow_bands
 from trisketch.llm.decontamination import measure_contamination
 from trisketch.llm.language import fit_language_model, identify_language
 from trisketch.llm.licenses import scan_licenses
@@ -120,12 +120,12 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is kept: it has enough words, repeats at most half of them and compresses like prose."""
+    """Whether each document is kept: it has enough words, repeats at most half and compresses like its peers."""
     prefer_small_batches(spark)
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     verdicts = {"base_failed": base_failed, "kept": ~base_failed & F.isnull("reason")}
-    judged = judge_compression(add_text_statistics(docs)).withColumns(verdicts)
+    judged = judge_compression(add_text_statistics(docs), narrow_bands(docs)).withColumns(verdicts)
     return judged.select("doc_id", *STATISTICS, *verdicts, "compression_ratio", "reason")
 
 
