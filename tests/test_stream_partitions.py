@@ -13,7 +13,7 @@ from trisketch.session import MAX_PIECES
 from trisketch.sources.streams import parquet_stream
 from trisketch.sources.table_store import SettingsMismatch
 from trisketch.streaming.line_stats import LineStats
-from trisketch.streaming.lines import Stretches
+from trisketch.streaming.lines import FIRST_BATCH, LAST_BATCH, Stretches, Windows
 
 LINES = "port INT, batch_no BIGINT, line_text STRING"
 ITEMS = [(port, batch, 1 + (port * batch + n) % 7) for port in (1, 2) for batch in range(-5, 12) for n in (0, 0, 1)]
@@ -53,6 +53,52 @@ def test_a_report_reads_only_its_own_port_and_stretches(spark, stats, tmp_path,
     assert f"GreaterThanOrEqual(batch_no,{first}), LessThanOrEqual(batch_no,{last})" in plan
 
 
+@pytest.mark.parametrize("windows", [Windows(3, every=3), Windows(6, every=2)])
+def test_windows_add_up_their_batches_and_read_no_other_stretch(spark, stats, tmp_path, windows):
+    wanted = [
+        (port, number, item)
+        for port, batch, item in ITEMS
+        for number in range(-9, 9)
+        if -3 <= batch <= 6 and 0 <= batch - number * windows.every < windows.batches
+    ]
+    sketch = build_sketch(frame(spark, wanted, "port INT, n BIGINT, item BIGINT"), SKETCH, ["port", "n"])
+    with unreadable(files_outside(tmp_path, "stretch=(0|1)/")):
+        cut = stats.in_windows(windows, first=-3, last=6)
+        assert_rows(cut.totals, [(*key, lines, lines) for key, lines in Counter(row[:2] for row in wanted).items()])
+        assert_rows(cut.freqs, [(*key, freq) for key, freq in Counter(wanted).items()])
+        assert_rows(cut.sketch.cells, sketch.cells.collect())
+
+
+def test_windows_reach_both_ends_of_the_batch_numbers_and_need_whole_steps(spark):
+    windows, ends = Windows(2, every=1), frame(spark, [(FIRST_BATCH,), (LAST_BATCH,)], "batch_no BIGINT")
+    numbers = windows.with_earlier_ones(ends.select(windows.last_with("batch_no").alias("n")), "n")
+    assert_rows(numbers, [(FIRST_BATCH,), (LAST_BATCH - 1,), (LAST_BATCH,)])
+    with pytest.raises(ValueError, match="multiple"):
+        Windows(5, every=2)
+
+
+@pytest.mark.parametrize(("before", "border"), [(-2, 0), (6, 1)])
+def test_expiry_opens_only_the_stretch_on_the_border(spark, stats, tmp_path, before, border):
+    stats.add(frame(spark, [(1, -5, "x"), (1, 7, "y")], LINES), "malformed")
+    earlier_reader = stats.overall()
+    with unreadable(files_outside(tmp_path, f"stretch={border}/")):
+        stats.expire(before)
+    kept = [row for row in ITEMS if row[1] >= before]
+    assert_rows(stats.overall().freqs, histogram(kept))
+    assert_rows(stats.overall().sketch.occurrences(), Counter(row[0] for row in kept).items())
+    assert_rows(stats.store.read("quarantine").select("line_text"), [("y",)])
+    assert_rows(earlier_reader.freqs, histogram(ITEMS))
+
+
+def test_the_command_line_reports_on_windows_and_expires_batches(spark, stats, tmp_path):
+    main(["report", str(tmp_path), "--first=8", "--port=1", "--window=4", "--every=2", f"--output={tmp_path}/out"])
+    summary = spark.read.parquet(f"{tmp_path}/out/summary")
+    assert_rows(summary.select("window_no", "total_items"), [(3, 6), (4, 12), (5, 6)])
+    for before, left in ((11, [(1, 11, 3, 3), (2, 11, 3, 3)]), (99, [])):
+        main(["expire", str(tmp_path), f"--before={before}", f"--output={tmp_path}/{before}"])
+        assert_rows(spark.read.parquet(f"{tmp_path}/{before}/batches"), left)
+
+
 def test_a_budget_reads_no_histogram_or_sketch_of_a_later_stretch(stats, tmp_path):
     with unreadable(files_outside(tmp_path, "/counts/|stretch=(-1|0)/")):
         counted = stats.within(20)

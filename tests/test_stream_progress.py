@@ -48,6 +48,15 @@ def test_new_batches_open_no_file_of_an_earlier_stretch(spark, tmp_path, large_d
     assert_matches_sql(published, tmp_path, STREAM_PROGRESS_JOB)
 
 
+def test_progress_goes_on_counting_batches_that_have_expired(spark, tmp_path):
+    deliver_lines(tmp_path, [(1, n % 4, str(n % 7)) for n in range(40)])
+    stream_progress_job(spark, str(tmp_path), str(tmp_path / "state"))
+    LineStats.open(spark, tmp_path / "state").expire(before=3)
+    deliver_lines(tmp_path, [(1, 3, "5"), (1, 4, "5"), (1, 4, "50")])
+    published = stream_progress_job(spark, str(tmp_path), str(tmp_path / "state"))
+    assert_matches_sql(published, tmp_path, STREAM_PROGRESS_JOB)
+
+
 def test_progress_catches_up_with_batches_that_were_only_recorded(spark, tmp_path):
     settings = ReportSettings(depth=3, width=8, lo=0, hi=99, k=2)
     deliver_lines(tmp_path, [(port, n % 3, str(n % 7)) for port in (1, 2) for n in range(40)])

@@ -15,7 +15,7 @@ from trisketch.session import build_session
 from trisketch.sources.edge_files import read_edges
 from trisketch.sources.streams import socket_lines, text_lines
 from trisketch.streaming.line_stats import LineStats
-from trisketch.streaming.lines import FIRST_BATCH, LAST_BATCH
+from trisketch.streaming.lines import FIRST_BATCH, LAST_BATCH, Windows
 from trisketch.streaming.report import DEFAULT_BUDGET, LIVE_INTERVAL, ReportSettings, report_progress, report_stream
 from trisketch.streaming.runner import Schedule
 from trisketch.workspace import output_folder
@@ -72,8 +72,12 @@ def build_parser() -> argparse.ArgumentParser:
     _add_stream_arguments(stream)
     _add_stream_arguments(progress)
     stream.add_argument("--budget", type=int, default=DEFAULT_BUDGET, help="stop with the batch that reaches this")
-    report = command("report", _report)
-    report.add_argument("state", help="the folder in which a stream keeps its state")
+    report, expire = command("report", _report), command("expire", _expire)
+    for on_state in (report, expire):
+        on_state.add_argument("state", help="the folder in which a stream keeps its state")
+    expire.add_argument("--before", type=int, required=True, help="the first batch to keep")
+    report.add_argument("--window", type=int, metavar="BATCHES", help="report on each window of so many batches")
+    report.add_argument("--every", type=int, metavar="BATCHES", help="how far apart windows begin, if they overlap")
     report.add_argument("--first", type=int, default=FIRST_BATCH, help="the first batch to report on")
     report.add_argument("--last", type=int, default=LAST_BATCH, help="the last batch to report on")
     report.add_argument("--port", type=int, action="append", help="a port to report on, instead of all")
@@ -154,9 +158,22 @@ def _progress(spark: SparkSession, options: argparse.Namespace) -> Reports:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Compare the sketch with the exact figures for a run of batches that a stream has saved."""
-    chosen = LineStats.open(spark, options.state).between(options.first, options.last, options.port)
-    yield "top_items", chosen.top_items(options.top).orderBy("port", "freq_rank", "item")
-    yield "summary", chosen.summary(options.top)
+    stats, wanted = LineStats.open(spark, options.state), (options.first, options.last, options.port)
+    if options.window is not None:
+        chosen = stats.in_windows(Windows(options.window, options.every or options.window), *wanted)
+    elif options.every is not None:
+        raise ValueError("--every needs --window")
+    else:
+        chosen = stats.between(*wanted)
+    yield "top_items", chosen.top_items(options.top).orderBy(*chosen.sketch.keys, "freq_rank", "item")
+    yield "summary", chosen.summary(options.top).orderBy(*chosen.sketch.keys)
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Forget the old batches of a stream that is not running, and list those that are left."""
+    stats = LineStats.open(spark, options.state)
+    stats.expire(options.before)
+    yield "batches", stats.batch_sizes().orderBy("port", "batch_no")
 
 
 def _line_source(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, int, str | None]:

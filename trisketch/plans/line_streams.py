@@ -10,7 +10,7 @@ from trisketch.operators.combine import stack
 from trisketch.plans.standard import BUCKET_PAIRS, ITEM_RANGE, SIGN_PAIRS, SKETCH, TOP_ITEMS
 from trisketch.sources.tables import read_table, stream_table
 from trisketch.streaming.line_stats import Backlog, LineStats
-from trisketch.streaming.lines import BATCH, Stretches, ingest_lines, log_batch_sizes
+from trisketch.streaming.lines import BATCH, Stretches, Windows, ingest_lines, log_batch_sizes
 from trisketch.streaming.report import DEFAULT_BUDGET, ReportSettings, report_backlog, report_progress
 from trisketch.workspace import output_folder
 
@@ -85,6 +85,15 @@ def stream_recent_report(
     return LineStats.open(spark, folder).latest(batches).summary(TOP_ITEMS)
 
 
+def stream_window_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = Windows(8, every=4)
+) -> DataFrame:
+    """Each port's frequency report on eight batches at a time, four apart, which shows how skew and error drift."""
+    stats = _stats(spark, output_folder(spark, output_dir))
+    stats.follow(stream_table(spark, data_dir, "stream_lines"))
+    return stats.in_windows(windows).summary(TOP_ITEMS)
+
+
 def stream_state_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The saved histograms after all but each port's last four batches have been folded into one."""
     stats = _stats(spark, output_folder(spark, output_dir))

@@ -63,6 +63,13 @@ recent AS (FROM lines WHERE batch_no > (SELECT max(batch_no)::HUGEINT - 8 FROM l
 {frequency_report("recent", "port", 512)}
 SELECT g AS port, * EXCLUDE (g, f2, f2_est) FROM report"""
 
+STREAM_WINDOW_REPORTS = f"""
+WITH {_LINES},
+starts AS (SELECT *, batch_no::HUGEINT - age AS first_batch_no FROM lines, range(8) ages(age)),
+windowed AS (SELECT port, (first_batch_no // 4)::BIGINT AS window_no, item FROM starts WHERE first_batch_no % 4 = 0),
+{frequency_report("windowed", "struct_pack(port, window_no)", 512)}
+SELECT g.port, g.window_no, * EXCLUDE (g, f2, f2_est) FROM report"""
+
 STREAM_STATE_COMPACTION = f"""
 WITH {_LINES},
 old AS (FROM batches QUALIFY row_number() OVER (PARTITION BY port ORDER BY batch_no DESC) > 4),

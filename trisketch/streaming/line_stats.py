@@ -26,8 +26,8 @@ from trisketch.operators.frequency.reports import frequency_summary, moment_summ
 from trisketch.operators.frequency.sketch import CountSketch, SketchSpec, build_sketch, merge_sketches, row_moments
 from trisketch.operators.skew import Lookup
 from trisketch.sources.running_tables import RunningTable
-from trisketch.sources.table_store import Draft, SettingsMismatch, Snapshot, TableStore
-from trisketch.streaming.lines import BATCH, FIRST_BATCH, LAST_BATCH, Stretches, batch_sizes, with_batch_no
+from trisketch.sources.table_store import Draft, Partition, SettingsMismatch, Snapshot, TableStore
+from trisketch.streaming.lines import BATCH, FIRST_BATCH, LAST_BATCH, Stretches, Windows, batch_sizes, with_batch_no
 from trisketch.streaming.runner import CATCH_UP, Schedule, run_stream
 from trisketch.validation import require_positive
 from trisketch.workspace import cached, materialize
@@ -48,7 +48,10 @@ class Backlog:
 
 @dataclass(frozen=True)
 class PortStats:
-    """Per port: ``totals`` with ``total_items`` and ``range_items``, the histogram and the sketch of the same lines."""
+    """``totals`` with ``total_items`` and ``range_items``, the histogram and the sketch of the same lines.
+
+    All three have the keys of the sketch: the port, and the window if the batches were cut into windows.
+    """
 
     totals: DataFrame
     freqs: DataFrame
@@ -56,7 +59,7 @@ class PortStats:
 
     def summary(self, k: int) -> DataFrame:
         """The counts, the exact and sketched second moment, and the mean error over the top ``k`` items."""
-        counts = self.totals.select("port", "total_items", "range_items")
+        counts = self.totals.select(*self.sketch.keys, "total_items", "range_items")
         return frequency_summary(counts, materialize(self.freqs), self.sketch, k)
 
     def top_items(self, k: int) -> DataFrame:
@@ -69,10 +72,11 @@ class PortStats:
 
     def moments_by_row(self) -> DataFrame:
         """The exact figures of each port beside the ``row_moment`` of each ``sketch_row``."""
-        moment = second_moment(self.freqs, ["port"]).select("port", "distinct_items", "f2")
-        exact = side_by_side([self.totals, moment], ["port"])
+        keys = self.sketch.keys
+        moment = second_moment(self.freqs, keys).select(*keys, "distinct_items", "f2")
+        exact = side_by_side([self.totals, moment], keys)
         rows = exact.withColumn("sketch_row", numbers_below(self.sketch.spec.depth))
-        return rows.join(row_moments(self.sketch).drop("occurrences"), ["port", "sketch_row"], "left").fillna(0)
+        return rows.join(row_moments(self.sketch).drop("occurrences"), [*keys, "sketch_row"], "left").fillna(0)
 
 
 class LineStats:
@@ -207,10 +211,25 @@ class LineStats:
         self, first: int = FIRST_BATCH, last: int = LAST_BATCH, ports: Iterable[int] | None = None
     ) -> PortStats:
         """The statistics of the batches from ``first`` to ``last``, for each of the ``ports`` that has one of them."""
-        wanted = self.stretches.between(first, last)
-        if ports is not None:
-            wanted &= F.col("port").isin(*ports)
-        return self._by_port(self._tables(self.store.snapshot(), wanted))
+        return self._by_port(self._chosen(first, last, ports))
+
+    def in_windows(
+        self, windows: Windows, first: int = FIRST_BATCH, last: int = LAST_BATCH, ports: Iterable[int] | None = None
+    ) -> PortStats:
+        """Like ``between``, but by port and ``window_no``, for every window that holds one of those batches.
+
+        Each batch is read once. Batches that lie in the same windows are added up before they are copied to them.
+        """
+        keys = ("port", "window_no")
+
+        def spread(name: str, rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn("window_no", windows.last_with("batch_no"))
+            if not windows.overlap:
+                return rows
+            return windows.with_earlier_ones(self._merge(name, rows, keys), "window_no")
+
+        chosen = self._chosen(first, last, ports)
+        return self._by_port({name: spread(name, rows) for name, rows in chosen.items()}, keys)
 
     def latest(self, batches: int) -> PortStats:
         """The statistics of so many batch numbers, up to the highest that any port has reached."""
@@ -247,6 +266,25 @@ class LineStats:
 
             draft.in_parallel(rewrite, **{name: draft.read(name, only=touched) for name in _SUMMED_TABLES})
 
+    def expire(self, before: int) -> None:
+        """Forget the batches numbered below ``before``, with their quarantined lines. None of them may still get lines.
+
+        Reports and budgets then cover only the later batches, while published progress goes on counting from the
+        start of the stream. Only the stretch that ``before`` lies in is read. No file is deleted: the snapshot's
+        ``unused_folders`` lists those that can go.
+        """
+        border = self.stretches.number_of(before)
+        with self.store.commit() as draft:
+
+            def old(name: str) -> set[Partition]:
+                return {(port, n) for port, n in draft.pieces(name) if n is not None and n <= border}
+
+            def rewrite(name: str, rows: DataFrame) -> DataFrame:
+                return draft.replace(name, rows, self.stretches.layout, old(name))
+
+            names, later = (*_SUMMED_TABLES, "quarantine"), self.stretches.between(first=before)
+            draft.in_parallel(rewrite, **{name: draft.read(name, later, only=old(name)) for name in names})
+
     def _follow(
         self,
         lines: DataFrame,
@@ -291,10 +329,16 @@ class LineStats:
     def _tables(snapshot: Snapshot, where: Column | None = None) -> dict[str, DataFrame]:
         return {name: snapshot.read(name, where) for name in _SUMMED_TABLES}
 
-    def _by_port(self, tables: Mapping[str, DataFrame]) -> PortStats:
-        counts, freqs, cells = (self._merge(name, rows, ["port"]) for name, rows in tables.items())
+    def _chosen(self, first: int, last: int, ports: Iterable[int] | None) -> dict[str, DataFrame]:
+        wanted = self.stretches.between(first, last)
+        if ports is not None:
+            wanted &= F.col("port").isin(*ports)
+        return self._tables(self.store.snapshot(), wanted)
+
+    def _by_port(self, tables: Mapping[str, DataFrame], keys: tuple[str, ...] = ("port",)) -> PortStats:
+        counts, freqs, cells = (self._merge(name, rows, keys) for name, rows in tables.items())
         totals = counts.withColumnRenamed("batch_size", "total_items")
-        return PortStats(totals, freqs, CountSketch(cells, self._spec, ("port",)))
+        return PortStats(totals, freqs, CountSketch(cells, self._spec, keys))
 
     def _merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add up the rows of one of the tables that agree in ``keys``."""

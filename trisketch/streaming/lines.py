@@ -36,6 +36,10 @@ class Stretches:
     def layout(self) -> Layout:
         return Layout({"port": "port", "stretch": f"batch_no DIV {self.batches}"}, ["batch_no"])
 
+    def number_of(self, batch_no: int) -> int:
+        """The stretch that a batch lies in. Like SQL's division, this rounds toward zero."""
+        return batch_no // self.batches if batch_no >= 0 else -(-batch_no // self.batches)
+
     def between(self, first: int = FIRST_BATCH, last: int = LAST_BATCH) -> Column:
         """A filter for these batches, both included, that prunes the other stretches and the row groups within."""
         ends = f"BETWEEN bigint({first:d}) DIV {self.batches} AND bigint({last:d}) DIV {self.batches}"
@@ -49,6 +53,33 @@ class Stretches:
         return {(port, stretch) for port, stretch in numbered if port in lowest and stretch >= lowest[port]}
 
 
+@dataclass(frozen=True)
+class Windows:
+    """Runs of so many ``batches``, of which run n begins with batch ``n * every``."""
+
+    batches: int
+    every: int
+
+    def __post_init__(self) -> None:
+        require_positive(batches=self.batches, every=self.every)
+        if self.batches % self.every:
+            raise ValueError(f"a window of {self.batches} batches must be a multiple of its step, {self.every}")
+
+    @property
+    def overlap(self) -> int:
+        """How many earlier windows are still open when one begins."""
+        return self.batches // self.every - 1
+
+    def last_with(self, batch_no: str) -> Column:
+        """The number of the last window that holds the batch in this column."""
+        return F.expr(f"{batch_no} DIV {self.every} - int({batch_no} % {self.every} < 0)")
+
+    def with_earlier_ones(self, rows: DataFrame, window_no: str) -> DataFrame:
+        """Rows that carry the number of their last window, once for each of their windows."""
+        numbers = F.expr(f"sequence(coalesce(try_subtract({window_no}, {self.overlap}), {FIRST_BATCH}L), {window_no})")
+        return rows.withColumn(window_no, F.explode(numbers))
+
+
 def ingest_lines(lines: DataFrame, path: str, strict: bool = False, schedule: Schedule = CATCH_UP) -> Snapshot:
     """Append each line once, either parsed to the table ``items`` or unchanged to the table ``quarantine``.
 
