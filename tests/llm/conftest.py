@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import settings
 
@@ -8,3 +9,11 @@ def uncoalesced(spark):
     """Keeps a small shuffle in many partitions, as a large one would be."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """The frames that are marked for a broadcast."""
+    frames, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: frames.append(rows) or broadcast(rows))
+    return frames

@@ -6,6 +6,7 @@ import pytest
 from tests.helpers import assert_rows
 from tests.llm.corpus import assert_passed_through, numbered, prose, text_frame, with_clashes
 from trisketch.llm.line_dedup import remove_repeated_lines
+from trisketch.operators import sieve
 
 
 def is_within(first, second, edits):
@@ -68,3 +69,10 @@ def test_odd_rows_and_clashing_columns(spark):
     cleaned = remove_repeated_lines(docs)
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), [(case[0], *case[2:]) for case in cases])
     assert_passed_through(cleaned, "line", "lines", "document")
+
+
+def test_broadcasts_do_not_grow_with_the_repeated_lines(spark, broadcasts, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_WORDS", 8)
+    text = "\n".join(edited_texts(3, [12, 20, 40]))
+    assert_rows(remove_repeated_lines(numbered(spark, [text, text])), brute_force([text, text], 1))
+    assert max(rows.count() for rows in broadcasts) <= 8

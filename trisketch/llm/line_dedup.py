@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.llm.frames import document_key, pack, unpack
-from trisketch.operators.skew import Lookup
-from trisketch.workspace import join_side, store, store_as_table
+from trisketch.operators.sieve import sift
+from trisketch.operators.skew import Lookup, salted_join
+from trisketch.session import broadcast_rows
+from trisketch.workspace import store, store_as_table
 
 # Windows end up about this wide. All lines are first cut in two; the few that remain are cut into many parts.
 WINDOW_WIDTH = 16
@@ -26,6 +28,8 @@ _LINES = r"split(text, '\n')"
 _HAS_CONTENT = r"line RLIKE '\\S'"
 # The one character that no line contains.
 _GAP = r"'\n'"
+# The bytes that a narrow row, a document's key with its empty list, and one line number take in a broadcast.
+_NARROW_ROW_BYTES, _DOCUMENT_BYTES, _NUMBER_BYTES = 32, 160, 4
 
 
 def remove_repeated_lines(
@@ -71,7 +75,7 @@ def _repeated_places(texts: DataFrame, max_edits: int) -> DataFrame:
     same_line = ["content", "check"]
     earliest = [F.min("place").alias("place"), F.count("*").alias("count")]
     repeats = Lookup(lines.groupBy(*same_line).agg(*earliest).where("count > 1"), same_line, "count")
-    exact = repeats.attach(lines, same_line, "inner", first="place").where("first < place").select("place")
+    exact = _matching(lines, repeats, "place AS first").where("first < place").select("place")
     if not max_edits:
         return exact
     if max_edits == 1:
@@ -88,12 +92,23 @@ def _repeated_places(texts: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _with_line_numbers(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Join each text to the ``line_numbers`` of its places, which are broadcast only if their total is small."""
+    """Join each text to the ``line_numbers`` of its places, which are broadcast only if they take few bytes."""
     numbers = store(
         places.groupBy("place.document").agg(F.collect_set("place.number").alias("line_numbers")),
         places="coalesce(sum(size(line_numbers)), 0)",
     )
-    return texts.join(join_side(numbers.rows, numbers.figures["places"]), "document", how)
+    size = _DOCUMENT_BYTES * numbers.size + _NUMBER_BYTES * numbers.figures["places"]
+    if size <= _NARROW_ROW_BYTES * broadcast_rows(texts.sparkSession):
+        return texts.join(F.broadcast(numbers.rows), "document", how)
+    if how == "inner":
+        texts = sift(texts, numbers, ["document"])
+    return texts.join(numbers.rows.hint("merge"), "document", how)
+
+
+def _matching(rows: DataFrame, table: Lookup, *columns: str) -> DataFrame:
+    """The rows whose key is in the table, with its ``columns``. It grows with the corpus, so it is never broadcast."""
+    likely, partners = sift(rows, table.stored, table.key), table.rows.selectExpr(*table.key, *columns)
+    return salted_join(likely, partners, table.key, hot_left=table.hot_keys(*table.key), strategy="merge")
 
 
 def _windows(text: str, context: str, parts: int) -> Column:
@@ -117,7 +132,7 @@ def _contested(windows: DataFrame) -> DataFrame:
     contexts = windows.groupBy("context").agg(
         F.count("*").alias("count"), F.expr("min(content) < max(content) AND min(longer) = 0 AS is_contested")
     )
-    return Lookup(contexts.where("is_contested"), ["context"], "count").attach(windows, ["context"], "inner")
+    return _matching(windows, Lookup(contexts.where("is_contested"), ["context"], "count"))
 
 
 def _between(text: str) -> str:
@@ -163,13 +178,16 @@ def _variants(windows: DataFrame, max_edits: int) -> DataFrame:
 def _join_variants(variants: DataFrame, max_edits: int) -> DataFrame:
     """Each line beside the ``earlier`` ones that lead its keys. A key has at most ``max_edits + 1`` leaders."""
     leaders = variants.groupBy("key", F.col("closed").alias("also_closed")).agg(F.min("place").alias("earlier"))
-    pairs = variants.join(leaders, "key").where(f"earlier < place AND deletions + also_closed <= {max_edits}")
-    return pairs.select("place", "earlier", "head", "tail").distinct()
+    pairs = variants.join(leaders.hint("merge"), "key")
+    close = pairs.where(f"earlier < place AND deletions + also_closed <= {max_edits}")
+    return close.select("place", "earlier", "head", "tail").distinct()
 
 
 def _verify(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """Compare the lines themselves. Edit distance takes quadratic time, so their equal ends are set aside first."""
     distance = f"levenshtein({_between('line')}, {_between('other')})"
+    # Lines that are nearly equal compress so well that Spark would take their files for small enough to broadcast.
+    lines = lines.hint("merge")
     return (
         pairs.join(lines, "place")
         .join(lines.selectExpr("place AS earlier", "line AS other"), "earlier")
