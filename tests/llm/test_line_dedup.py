@@ -76,3 +76,10 @@ def test_broadcasts_do_not_grow_with_the_repeated_lines(spark, broadcasts, monke
     text = "\n".join(edited_texts(3, [12, 20, 40]))
     assert_rows(remove_repeated_lines(numbered(spark, [text, text])), brute_force([text, text], 1))
     assert max(rows.count() for rows in broadcasts) <= 8
+
+
+def test_broadcasts_do_not_grow_with_the_documents_that_lose_lines(spark, broadcasts, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_WORDS", 8)
+    texts = edited_texts(4, [12, 20, 40]) + ["a line that no other text has"]
+    assert_rows(remove_repeated_lines(numbered(spark, texts)), brute_force(texts, 1))
+    assert max(rows.count() for rows in broadcasts) <= 8

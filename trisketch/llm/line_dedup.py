@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.llm.frames import document_key, pack, unpack
-from trisketch.operators.sieve import sift
+from trisketch.operators.combine import stack
+from trisketch.operators.sieve import sift, sifted_out
 from trisketch.operators.skew import Lookup, salted_join
-from trisketch.session import broadcast_rows
 from trisketch.workspace import store, store_as_table
 
 # Windows end up about this wide. All lines are first cut in two; the few that remain are cut into many parts.
@@ -28,8 +28,6 @@ _LINES = r"split(text, '\n')"
 _HAS_CONTENT = r"line RLIKE '\\S'"
 # The one character that no line contains.
 _GAP = r"'\n'"
-# The bytes that a narrow row, a document's key with its empty list, and one line number take in a broadcast.
-_NARROW_ROW_BYTES, _DOCUMENT_BYTES, _NUMBER_BYTES = 32, 160, 4
 
 
 def remove_repeated_lines(
@@ -92,17 +90,10 @@ def _repeated_places(texts: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _with_line_numbers(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Join each text to the ``line_numbers`` of its places, which are broadcast only if they take few bytes."""
-    numbers = store(
-        places.groupBy("place.document").agg(F.collect_set("place.number").alias("line_numbers")),
-        places="coalesce(sum(size(line_numbers)), 0)",
-    )
-    size = _DOCUMENT_BYTES * numbers.size + _NUMBER_BYTES * numbers.figures["places"]
-    if size <= _NARROW_ROW_BYTES * broadcast_rows(texts.sparkSession):
-        return texts.join(F.broadcast(numbers.rows), "document", how)
-    if how == "inner":
-        texts = sift(texts, numbers, ["document"])
-    return texts.join(numbers.rows.hint("merge"), "document", how)
+    """Join each text to the ``line_numbers`` of its places. Only texts that are likely to have any are shuffled."""
+    numbers = store(places.groupBy("place.document").agg(F.collect_set("place.number").alias("line_numbers")))
+    joined = sift(texts, numbers, ["document"]).join(numbers.rows.hint("merge"), "document", how)
+    return joined if how == "inner" else stack([joined, sifted_out(texts, numbers, ["document"])])
 
 
 def _matching(rows: DataFrame, table: Lookup, *columns: str) -> DataFrame:

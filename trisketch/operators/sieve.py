@@ -10,14 +10,24 @@ from trisketch.workspace import Stored
 # Broadcast, so many 64-bit words take about 10 MB. Beyond some million keys they let more and more rows through.
 MAX_WORDS = 250_000
 _BITS_PER_KEY = 3
+_KEYS_PER_WORD = 3
 
 
 def sift(rows: DataFrame, table: Stored, on: Sequence[str]) -> DataFrame:
     """All rows whose key is in the table, and a few others. The columns ``on`` must have the same types in both."""
-    word = F.pmod(F.xxhash64(*on), F.lit(min(max(table.size, 1), MAX_WORDS)))
+    return _join_words(rows, table, on, "left_semi")
+
+
+def sifted_out(rows: DataFrame, table: Stored, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows that ``sift`` leaves out. None of their keys is in the table."""
+    return _join_words(rows, table, on, "left_anti")
+
+
+def _join_words(rows: DataFrame, table: Stored, on: Sequence[str], how: str) -> DataFrame:
+    word = F.pmod(F.xxhash64(*on), F.lit(min(table.size // _KEYS_PER_WORD + 1, MAX_WORDS)))
     words = table.rows.groupBy(word.alias("_word")).agg(F.bit_or(_bits(on)).alias("_bits"))
     is_set = F.col("_bits").bitwiseAND(_bits(on)) == _bits(on)
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & is_set, "left_semi")
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & is_set, how)
 
 
 def _bits(key: Sequence[str]) -> Column:
