@@ -5,7 +5,9 @@ import pytest
 import corpus_pipeline
 from tests.helpers import deliver, frame
 from tests.llm.corpus import DOCUMENTS, assert_passed_through, prose, with_clashes
+from tests.watching import bytes_added, shuffle_files
 from trisketch.llm import queries
+from trisketch.operators import sieve
 from trisketch.workspace import store_as_table
 
 ITEM = prose(random.Random(0), 20)
@@ -64,3 +66,13 @@ def test_no_near_copy_survives_as_the_lines_in_which_it_differs(spark, data_root
     copies = {row.doc_id for row in queries.near_duplicates(spark, folder).where("is_duplicate").collect()}
     before, after = ({row.doc_id for row in rows.select("doc_id").collect()} for rows in (given, docs))
     assert before & copies and after == before - copies
+
+
+def test_line_dedup_broadcasts_a_fixed_amount_and_leaves_no_shuffles_behind(spark, folder, broadcasts, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_WORDS", 8)
+    docs = spark.range(3000).selectExpr("id AS doc_id", r"concat(md5(string(id)), '\nthe same footer') AS text")
+    before = shuffle_files(spark)
+    cleaned = corpus_pipeline.deduplicate_lines(spark, docs, str(folder))
+    assert bytes_added(spark, before) < 100_000
+    assert sorted(cleaned.groupBy("n_chars").count().collect()) == [(32, 2999), (48, 1)]
+    assert max(rows.count() for rows in broadcasts) <= 8

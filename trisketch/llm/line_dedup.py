@@ -17,6 +17,7 @@ from trisketch.llm.frames import document_key, pack, unpack
 from trisketch.operators.combine import stack
 from trisketch.operators.sieve import sift, sifted_out
 from trisketch.operators.skew import Lookup, salted_join
+from trisketch.session import FREE_SHUFFLES, default_settings
 from trisketch.workspace import store, store_as_table
 
 # Windows end up about this wide. All lines are first cut in two; the few that remain are cut into many parts.
@@ -46,7 +47,8 @@ def remove_repeated_lines(
     if max_edits < 0:
         raise ValueError(f"max_edits must not be negative, got {max_edits}")
     texts = pack(docs, document=document_key(id_column, text_column), text=F.col(text_column))
-    marked = _with_line_numbers(texts, _repeated_places(texts.drop("row"), max_edits), "left")
+    with default_settings(docs.sparkSession, FREE_SHUFFLES):
+        marked = _with_line_numbers(texts, _repeated_places(texts.drop("row"), max_edits), "left")
     remaining = rf"""transform(array({_LINES}), lines ->
         array_join(transform(array_except(sequence(0, size(lines) - 1), line_numbers), i -> lines[i]), '\n'))[0]"""
     return unpack(
