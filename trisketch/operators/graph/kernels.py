@@ -1,6 +1,6 @@
-"""The two steps that run in NumPy, each on one bounded block of rows that Spark hands to a task.
+"""The steps that run in NumPy, each on one bounded block of rows that Spark hands to a task.
 
-Both only hurry a distributed loop along, by following a cascade as far as the block reaches.
+They only hurry a distributed job along, by following a cascade as far as the block reaches.
 """
 
 import sys
@@ -38,16 +38,49 @@ def local_leaders(edges: pa.Table, seed: int) -> pa.RecordBatch:
     priority = ((priority ^ (priority >> np.uint64(32))) * _ODD_MULTIPLIER).view(np.int64)
     by_priority = np.argsort(priority)
     ends = np.argsort(by_priority)[ends.reshape(2, -1)]
-    parent = np.arange(len(vertices))
+    leaders = by_priority[_lowest_connected(ends, len(vertices))]
+    columns = {"vertex": vertices[by_priority], "leader": vertices[leaders], "priority": priority[leaders]}
+    return pa.record_batch(columns)
+
+
+def local_groups(ties: pa.Table) -> pa.Table:
+    """``vertex, neighbor, group, support, is_implied`` from one ``block`` of ties ``src, dst`` among neighbors.
+
+    A tie of a neighbor to itself only lists it. No two blocks give the same number to a group.
+    """
+    vertex, src, dst = (ties[name].to_numpy() for name in ("vertex", "src", "dst"))
+    (vertices, owners), (neighbors, ends) = _numbered(vertex), _numbered(np.stack([src, dst]))
+    arcs, ends = _numbered(owners.astype(np.int64) * len(neighbors) + ends)
+    is_implied = np.zeros(len(arcs), bool)
+    is_implied[ends[0][dst < np.minimum(vertex, src)]] = True
+    is_implied[ends[1][src < np.minimum(vertex, dst)]] = True
+    columns = {
+        "vertex": vertices[arcs // len(neighbors)],
+        "neighbor": neighbors[arcs % len(neighbors)],
+        "group": np.int64(ties["block"][0].as_py() << 32) + _lowest_connected(ends, len(arcs)),
+        "support": np.bincount(ends[:, src != dst].ravel(), minlength=len(arcs)),
+        "is_implied": is_implied,
+    }
+    # Sorted by group, the rows take much less room in a table.
+    return pa.table(columns).sort_by("group")
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and the place of each given value among them."""
+    encoded = pa.array(values.ravel()).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(values.shape)
+
+
+def _lowest_connected(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each number below ``count``, the lowest that the pairs in the columns of ``ends`` connect it to."""
+    parent = np.arange(count, dtype=ends.dtype)
     while ends.size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(parent, grandparent := parent[parent]):
             parent = grandparent
         ends = parent[ends]
         ends = ends[:, ends[0] != ends[1]]
-    leaders = by_priority[parent]
-    columns = {"vertex": vertices[by_priority], "leader": vertices[leaders], "priority": priority[leaders]}
-    return pa.record_batch(columns)
+    return parent
 
 
 def settle_levels(sides: pa.Table) -> pa.Table:

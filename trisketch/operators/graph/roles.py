@@ -10,7 +10,7 @@ from trisketch.operators.combine import side_by_side, stack
 from trisketch.operators.graph.clustering import supported_edges
 from trisketch.operators.graph.components import connected_components
 from trisketch.operators.graph.edges import EDGE, both_ways
-from trisketch.operators.graph.mesh import build_mesh
+from trisketch.operators.graph.neighborhoods import grouped_neighbors
 from trisketch.operators.graph.triangles import orient
 from trisketch.operators.skew import Lookup, salted_join
 from trisketch.validation import require_positive
@@ -53,21 +53,11 @@ def community_roles(edges: DataFrame, similarity: Fraction = Fraction(1, 2), min
 def friend_groups(edges: DataFrame) -> DataFrame:
     """``vertex, group_id, members, triangles``: the connected parts of the graph among each vertex's neighbors.
 
-    A group is named after its smallest member, and ``triangles`` counts those of the vertex with two members. No
-    neighborhood is gathered. The groups of all vertices are the components of one graph, whose nodes are the two
-    directions of each edge, and in which a triangle links the two that leave each of its corners.
+    A group is named after its smallest member, and ``triangles`` counts those of the vertex with two members.
     """
-    graph = orient(edges)
-    mesh = build_mesh(graph.triangles())
-    links = mesh.triangles.selectExpr("stack(3, a, b, ~a, c, ~b, ~c) AS (src, dst)")
-    arcs = mesh.edges.selectExpr("stack(2, edge, src, dst, ~edge, dst, src) AS (arc, vertex, neighbor)", "support")
-    groups = (
-        arcs.join(connected_components(links).withColumnRenamed("vertex", "arc"), "arc")
-        .groupBy("component", "vertex")
-        .agg(*map(F.expr, ("min(neighbor) AS group_id", "count(*) AS members", "sum(support) DIV 2 AS triangles")))
-    )
-    lone = both_ways(graph.edges().join(mesh.edges, list(EDGE), "left_anti"))
-    return groups.drop("component").union(lone.selectExpr("vertex", "neighbor", "1L", "0L"))
+    figures = ("min(neighbor) AS group_id", "count(*) AS members", "sum(support) DIV 2 AS triangles")
+    arcs = grouped_neighbors(orient(edges), with_lone=True)
+    return arcs.groupBy("group", "vertex").agg(*map(F.expr, figures)).drop("group")
 
 
 def _core_communities(strong: DataFrame, vertices: Lookup) -> DataFrame:

@@ -1,5 +1,6 @@
 """Session defaults, and the Spark settings with which the library is tuned. None of them changes a result."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 BROADCAST_ROWS = "spark.trisketch.broadcastRows"
 SHARD_ROWS = "spark.trisketch.shardRows"
 BLOCK_ROWS = "spark.trisketch.blockRows"
+TASK_ROWS = "spark.trisketch.taskRows"
 MAX_PIECES = "spark.trisketch.maxPieces"
 
 DEFAULT_SETTINGS = {
@@ -63,3 +65,11 @@ def max_pieces(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the deployment has chosen for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use every core and to leave each a bounded share of so many ``rows`` to sort or aggregate.
+
+    Spark sizes partitions by their compressed bytes, which says little about rows that multiply after the shuffle.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / int(spark.conf.get(TASK_ROWS, "1000000"))))
