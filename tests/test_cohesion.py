@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.brute_force import clique, mixed_graph, path
 from tests.helpers import LONG_MAX, LONG_MIN, assert_rows, edge_frame, run_sql
+from tests.watching import stored_steps
 from trisketch.operators.graph.communities import triangle_communities
 from trisketch.operators.graph.components import connected_components
 from trisketch.operators.graph.cores import two_core
@@ -95,6 +96,12 @@ def test_triangle_communities(spark, both_paths):
     assert_rows(triangle_communities(edge_frame(spark, edges)), brute_force.triangle_communities(edges))
 
 
+def test_triangle_communities_store_no_row_per_triangle(spark, monkeypatch):
+    edges, steps = clique(range(40)) + clique(range(39, 45)), stored_steps(spark, monkeypatch)
+    assert_rows(triangle_communities(edge_frame(spark, edges)), [(0, 1, 40, 780, 9880), (39, 40, 6, 15, 20)])
+    assert max(step.count() for step in steps) <= 2 * len(edges)
+
+
 def test_link_farms_need_mutual_links_and_join_at_a_shared_host(spark):
     mutual = clique([1, 2, 3, 4]) + clique([4, 5, 6, 7]) + clique([-9, 20, 21, 22]) + clique([30, 31, 32]) + [(7, 20)]
     links = mutual + [(dst, src) for src, dst in mutual] + clique([40, 41, 42, 43]) + [(1, 1), (2, None)]

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from trisketch.operators.graph.clustering import vertex_clustering
 from trisketch.operators.graph.components import connected_components
-from trisketch.operators.graph.edges import both_ways, undirected
-from trisketch.operators.graph.mesh import build_mesh
-from trisketch.operators.graph.triangles import list_triangles
+from trisketch.operators.graph.edges import undirected
+from trisketch.operators.graph.neighborhoods import grouped_neighbors
+from trisketch.operators.graph.triangles import orient
 from trisketch.operators.graph.truss import k_truss
 from trisketch.operators.skew import Lookup
 from trisketch.workspace import materialize
@@ -17,15 +17,19 @@ def triangle_communities(edges: DataFrame) -> DataFrame:
     """One row per set of triangles that are chained by shared edges, named after its smallest edge.
 
     The columns are ``first_src, first_dst, vertices, num_edges, triangles``. Communities are the components
-    of a graph whose nodes are the edges. Each triangle links its own three, so triangles are never paired.
+    of a graph whose nodes are the connected groups among each vertex's neighbors, and in which an edge links its
+    groups at both ends. The two sides at a triangle's smallest corner imply the link of the third, which is left out.
     """
-    mesh = build_mesh(list_triangles(edges))
-    links = mesh.triangles.selectExpr("a AS src", "explode(array(b, c)) AS dst")
-    labeled = mesh.edges.join(connected_components(links).withColumnRenamed("vertex", "edge"), "edge")
+    arcs = grouped_neighbors(orient(edges), with_lone=False)
+    sides = arcs.where("NOT is_implied").groupBy(F.least("vertex", "neighbor"), F.greatest("vertex", "neighbor"))
+    links = sides.agg(F.min("group").alias("src"), F.max("group").alias("dst"))
+    figures = F.min("neighbor").alias("neighbor"), F.sum("support").alias("support")
     return (
-        both_ways(labeled)
+        arcs.groupBy("group", "vertex")
+        .agg(*figures, F.count("*").alias("degree"))
+        .join(connected_components(links).withColumnRenamed("vertex", "group"), "group")
         .groupBy("component", "vertex")
-        .agg(F.min("neighbor").alias("neighbor"), F.count("*").alias("degree"), F.sum("support").alias("support"))
+        .agg(*figures, F.sum("degree").alias("degree"))
         .groupBy("component")
         .agg(
             F.min("vertex").alias("first_src"),
