@@ -1,7 +1,7 @@
 """Peeling off the edges that lie in too few triangles, wave by wave, with joins and counts alone.
 
-While the fallen edges are too many to broadcast, each wave rewrites the mesh without them and their triangles. Once
-they are few, the mesh is only scanned, and nothing but the sides of lost triangles is shuffled.
+A wave only scans the mesh against a bitmap of the edges that have just fallen. Nothing but the sides of the triangles
+lost in that wave is shuffled or written, so all waves together move about as many rows as triangles are lost.
 """
 
 import logging
@@ -9,10 +9,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.functions.numeric import sums
+from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE
-from trisketch.operators.graph.mesh import SIDES, Mesh, attach_to_sides
-from trisketch.operators.skew import Lookup
-from trisketch.workspace import StoredTable, join_side, store_as_table
+from trisketch.operators.graph.mesh import SIDES, EdgeSet, Mesh, count_sides
+from trisketch.workspace import StoredTable, join_side, store_as_table, together
 
 logger = logging.getLogger(__name__)
 
@@ -30,11 +31,12 @@ class Peeling:
 
     def mark_fallen(self, edges: DataFrame) -> None:
         """Take ``edge, support`` as all the fallen edges of the mesh as it was last compacted."""
-        self._fallen = Lookup(edges.select("edge", "support"), ["edge"], "support")
+        self._fallen = [_store_edges(edges)]
+        self._losses: list[StoredTable] = []
 
     def run(self) -> bool:
         """Peel until no further edge falls and return True, or return False as soon as the cascade turns out slow."""
-        waves = [self._fallen.stored.size]
+        waves = [self._fallen[-1].size]
         while waves[-1]:
             logger.info("peeling wave %d removes %d edges", len(waves), waves[-1])
             if len(waves) > WAVES_PER_HALVING and 2 * waves[-1] > waves[-1 - WAVES_PER_HALVING]:
@@ -58,24 +60,33 @@ class Peeling:
         return self._standing(self._marked_triangles()).drop("edge")
 
     def _next_wave(self) -> int:
-        if not self._fallen.stored.fits_broadcast:
-            self.compact()
-            return self._fallen.stored.size
-        before, counted = self._fallen.stored.size, self._with_remaining(self._marked_triangles(), "inner")
-        short = store_as_table(counted.where(F.col("remaining") < self._least).select("edge", "support"))
-        self.mark_fallen(short.rows)
-        short.discard()
-        return short.size - before
+        *earlier, newest = self._fallen
+        lost = _edge_set([newest]).mark(self._mesh.triangles, SIDES, "is_lost").where("is_lost")
+        if earlier:
+            lost = _edge_set(earlier).mark(lost, SIDES, "was_lost").where("NOT was_lost")
+        losses = _store_edges(count_sides(lost))
+        ledger = [self._mesh.edges.select("edge", "support")]
+        if self._losses:
+            ledger.append(together(self._losses).selectExpr("edge", "-support AS support"))
+        before = _edge_set([losses]).mark(stack(ledger), ["edge"], "is_hit").where("is_hit")
+        counted = stack([before, losses.rows.toDF("edge", "lost")]).groupBy("edge").agg(*sums("support", "lost"))
+        self._fallen.append(_store_edges(counted.where(f"support >= {self._least} AND support - lost < {self._least}")))
+        self._losses.append(losses)
+        return self._fallen[-1].size
 
     def _marked_triangles(self) -> DataFrame:
-        marked = attach_to_sides(self._mesh.triangles, self._fallen, ["support"])
-        return marked.selectExpr(*SIDES, "coalesce(a_support, b_support, c_support) IS NOT NULL AS is_lost")
-
-    def _with_remaining(self, triangles: DataFrame, how: str) -> DataFrame:
-        losses = triangles.where("is_lost").select(F.explode(F.array(*SIDES)).alias("edge")).groupBy("edge").count()
-        counted = self._mesh.edges.join(join_side(losses, 3 * self._fallen.stored.figures["total"]), "edge", how)
-        return counted.withColumn("remaining", F.expr("support - coalesce(count, 0)"))
+        return _edge_set(self._fallen).mark(self._mesh.triangles, SIDES, "is_lost")
 
     def _standing(self, triangles: DataFrame) -> DataFrame:
-        standing = self._with_remaining(triangles, "left").where("remaining > 0")
-        return standing.selectExpr("edge", *EDGE, "remaining AS support")
+        losses = count_sides(triangles.where("is_lost")).toDF("edge", "lost")
+        most = 3 * sum(wave.figures["sides"] for wave in self._fallen)
+        counted = self._mesh.edges.join(join_side(losses, most), "edge", "left")
+        return counted.selectExpr("edge", *EDGE, "support - coalesce(lost, 0) AS support").where("support > 0")
+
+
+def _store_edges(edges: DataFrame) -> StoredTable:
+    return store_as_table(edges.select("edge", "support"), sides="coalesce(sum(support), 0)")
+
+
+def _edge_set(tables: list[StoredTable]) -> EdgeSet:
+    return EdgeSet(together(tables), sum(table.size for table in tables))
