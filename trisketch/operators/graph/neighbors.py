@@ -11,11 +11,19 @@ from trisketch.operators.graph.edges import EDGE, both_ways, ends, simple_edges
 from trisketch.operators.skew import Lookup, salted_join
 from trisketch.workspace import materialize, store
 
+# The word and the bit that stand for a neighbor in the signature of a vertex.
+_WORD, _BIT = "pmod(hash(neighbor) >> 6, 2)", "pmod(hash(neighbor), 64)"
+
 
 def degree_lookup(arcs: DataFrame, pairs: DataFrame) -> Lookup:
-    """The ``degree`` of every vertex of the arcs or the pairs, weighted by how often it occurs in both."""
-    mentions = stack([arcs.select("vertex", F.lit(1).alias("degree")), ends(pairs)])
-    return Lookup(mentions.groupBy("vertex").agg(*sums("degree"), F.count("*").alias("rows")), ["vertex"], "rows")
+    """The ``degree`` of every vertex of the arcs or the pairs, weighted by how often it occurs in both.
+
+    Its ``signature`` has one of 128 bits set for each neighbor, and so rules out most vertices that are none.
+    """
+    mentions = stack([arcs.select("vertex", "neighbor", F.lit(1).alias("degree")), ends(pairs)])
+    words = (F.expr(f"bit_or(if(degree = 1 AND {_WORD} = {n}, shiftleft(1L, {_BIT}), 0L))") for n in range(2))
+    figures = *sums("degree"), F.count("*").alias("rows"), F.array(*words).alias("signature")
+    return Lookup(mentions.groupBy("vertex").agg(*figures), ["vertex"], "rows")
 
 
 def common_neighbors(
@@ -25,16 +33,20 @@ def common_neighbors(
 
     ``arcs`` holds distinct ``keys, vertex, neighbor``, and any other column of it is added as ``src_<column>`` and
     ``dst_<column>``. Only the end with fewer arcs is expanded, and each of its neighbors is looked up at the other
-    end, so pairing a vertex with a hub costs no more than the vertex's own degree.
+    end, so pairing a vertex with a hub costs no more than the vertex's own degree. A neighbor that the other end's
+    signature rules out is dropped before it is shuffled there.
     """
     degrees = degrees or degree_lookup(arcs, pairs)
     size = degrees.stored.figures["total"]
     carried = [column for column in arcs.columns if column not in (*keys, "vertex", "neighbor")]
-    connected = degrees.attach_to_ends(pairs, "degree").where("least(src_degree, dst_degree) > 0")
-    sided = connected.selectExpr(
+    described = pairs
+    for end in EDGE:
+        described = degrees.attach(described, [end], **{f"{end}_{name}": name for name in ("degree", "signature")})
+    sided = described.where("least(src_degree, dst_degree) > 0").selectExpr(
         *pairs.columns,
         "if(src_degree <= dst_degree, src, dst) AS light",
         "if(src_degree <= dst_degree, dst, src) AS heavy",
+        "if(src_degree <= dst_degree, dst_signature, src_signature) AS signature",
     )
     from_light, from_heavy = (
         arcs.withColumnsRenamed({"vertex": end, **{column: f"{end}_{column}" for column in carried}})
@@ -43,6 +55,7 @@ def common_neighbors(
     opening, closing = ["light", *keys], ["heavy", "neighbor", *keys]
     many_pairs, many_arcs = (degrees.hot_keys_among(rows, opening) for rows in (sided, from_light))
     paths = salted_join(sided, from_light, opening, hot_left=many_pairs, hot_right=many_arcs, right_size=size)
+    paths = paths.where(f"getbit(signature[{_WORD}], {_BIT}) = 1").drop("signature")
     closed = salted_join(paths, from_heavy, closing, hot_left=degrees.hot_keys_among(paths, closing), right_size=size)
     by_end = (f"if({end} = light, light_{c}, heavy_{c}) AS {end}_{c}" for c in carried for end in EDGE)
     return closed.selectExpr(*pairs.columns, "neighbor", *by_end)
