@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.combine import stack
-from trisketch.operators.graph.edges import EDGE, both_ways, ends
+from trisketch.operators.graph.edges import EDGE, both_ways, ends, simple_edges
 from trisketch.operators.graph.neighbors import common_neighbors
 from trisketch.operators.graph.triangles import sorted_corners
-from trisketch.operators.skew import hot_keys, salted_join
-from trisketch.workspace import Stored, materialize
+from trisketch.operators.sieve import sift
+from trisketch.workspace import Stored, materialize, store
 
 
 def triangles_with_marks(
@@ -25,12 +25,11 @@ def triangles_with_marks(
     """
     columns = [column for column in marks.rows.columns if column not in (*keys, *EDGE)]
     arcs = both_ways(stack([edges, marks.rows.withColumn("marked", F.lit(True))]))
-    wanted, hubs = ends(marks.rows).distinct(), hot_keys(arcs, ["vertex"])
-    nearby = materialize(
-        salted_join(arcs, wanted, ["vertex"], "left_semi", hot_left=hubs, right_size=2 * marks.size)
-        .groupBy(*keys, "vertex", "neighbor")
-        .agg(F.expr("count(marked) > 0 AS marked"), *(F.min(column).alias(column) for column in columns))
-    )
+    wanted = store(ends(marks.rows).select(F.col("vertex").cast(arcs.schema["vertex"].dataType)).distinct())
+    # Both arcs of an edge are combined before the shuffle, and are stored as one row.
+    sightings = sift(arcs, wanted, ["vertex"]).withColumnsRenamed({"vertex": "src", "neighbor": "dst"})
+    figures = {"marked": F.expr("count(marked) > 0"), **{column: F.min(column) for column in columns}}
+    nearby = sift(both_ways(materialize(simple_edges(sightings, keys, **figures))), wanted, ["vertex"])
     # Of a triangle's marked sides, the one opposite the greatest vertex reports it.
     is_reporter = "(neighbor > dst OR NOT src_marked) AND (neighbor > src OR NOT dst_marked)"
     over_sides = ((F.least if c in least else F.greatest)(c, f"src_{c}", f"dst_{c}").alias(c) for c in columns)
