@@ -15,6 +15,7 @@ from trisketch.operators.frequency.histogram import merge_frequencies
 from trisketch.operators.frequency.reports import moment_summary
 from trisketch.operators.frequency.sketch import SketchSpec, sketch_frequencies
 from trisketch.operators.ranking import top_k_with_ties
+from trisketch.session import tasks_for
 from trisketch.validation import require_positive
 from trisketch.workspace import materialize
 
@@ -51,7 +52,7 @@ def hourly_moments(freqs: DataFrame, spec: SketchSpec, keys: Sequence[str] = ())
 def sliding_top_items(freqs: DataFrame, window_hours: int, k: int) -> DataFrame:
     """``window_start, item, freq_rank, freq`` for the top ``k`` items of a window that starts at every hour."""
     # With an item's hours in one place, they are copied into their windows after the shuffle and not before.
-    spread = freqs.repartition("item").withColumn("window", shifted("hour", range(1 - window_hours, 1)))
+    spread = _by_item(freqs, window_hours).withColumn("window", shifted("hour", range(1 - window_hours, 1)))
     top = top_k_with_ties(materialize(merge_frequencies(spread, keys=["window"])), k, ["window"])
     return top.select(hour_start("window").alias("window_start"), "item", "freq_rank", "freq")
 
@@ -75,6 +76,11 @@ def skew_alerts(freqs: DataFrame, rule: SkewRule, keys: Sequence[str] = ()) -> D
     )
 
 
+def _by_item(freqs: DataFrame, copies: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Bring each item's hours together, in partitions that have room for so many ``copies`` of every row."""
+    return freqs.repartition(tasks_for(freqs.sparkSession, copies * freqs.count()), *keys, "item")
+
+
 def _moments_with_baseline(freqs: DataFrame, baseline_hours: int, keys: Sequence[str]) -> DataFrame:
     """The length, second moment and top item of each hour, and the length and second moment of its baseline.
 
