@@ -7,6 +7,7 @@ from itertools import combinations
 from tests import brute_force
 from tests.brute_force import clique, mixed_graph, path
 from tests.helpers import assert_rows, deliver_table, edge_frame
+from tests.watching import stored_steps
 from trisketch.operators.graph.communities import graph_components
 from trisketch.operators.graph.motifs import vertex_four_cliques
 from trisketch.plans.graph_structure import membership_butterflies
@@ -30,6 +31,12 @@ def test_four_cliques_around_hubs(spark, large_data_paths):
     assert_rows(vertex_four_cliques(edge_frame(spark, edges)), expected)
 
 
+def test_four_cliques_store_nothing_but_one_row_per_vertex(spark, monkeypatch):
+    steps = stored_steps(spark, monkeypatch)
+    assert_rows(vertex_four_cliques(edge_frame(spark, clique(range(12)))), [(n, 55, 165) for n in range(12)])
+    assert max(step.count() for step in steps) <= 12
+
+
 def test_butterflies_with_hubs_on_both_sides(spark, large_data_paths, tmp_path):
     draw = random.Random(1)
     rows = [(draw.choice([0, 1, draw.randrange(30)]), draw.choice([0, None, draw.randrange(60)])) for _ in range(900)]

@@ -8,27 +8,32 @@ from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import both_ways, degrees, ends
 from trisketch.operators.graph.triangles import orient
 from trisketch.operators.skew import Lookup, salted_join
+from trisketch.session import tasks_for
 from trisketch.workspace import materialize, store
 
 
 def vertex_four_cliques(edges: DataFrame) -> DataFrame:
     """``vertex, triangles, four_cliques`` for every vertex.
 
-    A clique is found once, as a common neighbor ahead of the triangle of its three lowest-ranked vertices.
+    A clique is found once, at its lowest-ranked vertex: the other three are a triangle among that vertex's neighbors
+    ahead, whose edges are its fans. So the fans are shuffled once, and no list of neighbors a second time.
     """
     graph = orient(edges)
-    fans = materialize(graph.fans().where("size(apexes) > 0"))
-    triangles = fans.selectExpr("*", "posexplode(apexes) AS (position, apex)")
-    probes = triangles.where("position + 1 < size(apexes)").selectExpr(
-        "src", "dst", "apex", "slice(apexes, position + 2, size(apexes)) AS candidates"
+    # The first three are the corners of a triangle, and each of the others makes it a clique.
+    members = "posexplode(concat(array(src, dst, apex), lasts)) AS (position, vertex)"
+    mentions = (
+        graph.fans()
+        .where("size(apexes) > 0")
+        .repartition(tasks_for(edges.sparkSession, graph.num_edges), "src")
+        .groupBy("src")
+        .agg(F.expr("map_from_entries(collect_list(struct(dst, apexes))) AS fans"))
+        .selectExpr("*", "explode(fans) AS (dst, apexes)")
+        .selectExpr("*", "explode(apexes) AS apex")
+        .selectExpr("*", "coalesce(array_intersect(apexes, try_element_at(fans, apex)), array()) AS lasts")
+        .selectExpr("size(lasts) AS cliques", members)
+        .selectExpr("vertex", "int(position < 3) AS triangles", "if(position < 3, cliques, 1) AS four_cliques")
     )
-    cliques = graph.with_ahead_of(probes, "apex").selectExpr("*", "explode(array_intersect(ahead, candidates)) AS last")
-    mentions = [
-        ends(graph.edges()),
-        triangles.selectExpr("explode(array(src, dst, apex)) AS vertex", "1 AS triangles"),
-        cliques.selectExpr("explode(array(src, dst, apex, last)) AS vertex", "1 AS four_cliques"),
-    ]
-    return stack(mentions).groupBy("vertex").agg(*sums("triangles", "four_cliques"))
+    return stack([ends(graph.edges()), mentions]).groupBy("vertex").agg(*sums("triangles", "four_cliques"))
 
 
 def vertex_butterflies(edges: DataFrame) -> DataFrame:
