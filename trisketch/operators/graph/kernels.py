@@ -32,15 +32,29 @@ def contract_blocks(batches: Iterable[pa.RecordBatch], block_rows: int, seed: in
 
 def local_leaders(edges: pa.Table, seed: int) -> pa.RecordBatch:
     """``vertex, leader, priority``: the vertex of lowest random priority that each is connected to in this block."""
-    numbered = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
-    vertices, ends = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
-    priority = (vertices ^ seed).view(np.uint64) * _ODD_MULTIPLIER
-    priority = ((priority ^ (priority >> np.uint64(32))) * _ODD_MULTIPLIER).view(np.int64)
-    by_priority = np.argsort(priority)
-    ends = np.argsort(by_priority)[ends.reshape(2, -1)]
-    leaders = by_priority[_lowest_connected(ends, len(vertices))]
-    columns = {"vertex": vertices[by_priority], "leader": vertices[leaders], "priority": priority[leaders]}
-    return pa.record_batch(columns)
+    ids = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).to_numpy()
+    vertices, ends = _by_priority(ids, seed)
+    leaders = vertices[_lowest_connected(ends.reshape(2, -1), len(vertices))]
+    return pa.record_batch({"vertex": vertices, "leader": leaders, "priority": _priority(leaders, seed)})
+
+
+def _priority(vertices: np.ndarray, seed: int) -> np.ndarray:
+    """A different random number for every id."""
+    priority = (vertices ^ seed).view(np.uint64)
+    priority *= _ODD_MULTIPLIER
+    priority ^= priority >> np.uint64(32)
+    priority *= _ODD_MULTIPLIER
+    return priority.view(np.int64)
+
+
+def _by_priority(ids: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids by priority, and each given id's place among them. Sorting needs less memory than hashing."""
+    order = np.argsort(_priority(ids, seed)).astype(np.int32)
+    ids = ids[order]
+    is_new = np.append(True, ids[1:] != ids[:-1])
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ids[is_new], places
 
 
 def local_groups(ties: pa.Table) -> pa.Table:
