@@ -5,6 +5,7 @@ import random
 from tests import brute_force
 from tests.brute_force import clique, mixed_graph, path, wheel
 from tests.helpers import assert_rows, edge_frame
+from tests.watching import stored_steps
 from trisketch.operators.graph.roles import community_roles, friend_groups
 
 
@@ -19,6 +20,13 @@ def test_every_role_around_hubs_and_chained_communities(spark, large_data_paths)
     assert_rows(community_roles(edge_frame(spark, edges)), expected)
 
 
+def test_weak_edges_are_not_stored(spark, monkeypatch):
+    edges = clique(range(5)) + [(left, right) for left in range(100, 130) for right in range(200, 230)]
+    steps = stored_steps(spark, monkeypatch)
+    assert_rows(community_roles(edge_frame(spark, edges)), list(brute_force.community_roles(edges)))
+    assert max(step.count() for step in steps) <= len(brute_force.neighbors(edges))
+
+
 def test_a_hubs_friends_form_one_group_along_a_path_of_any_length(spark, large_data_paths):
     edges = wheel(-100, range(2000, 2400)) + path([-100, 2500, 2501, -100, 2502]) + mixed_graph(5)
     assert_rows(friend_groups(edge_frame(spark, edges)), brute_force.friend_groups(edges))

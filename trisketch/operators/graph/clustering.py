@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.numeric import pair_count, ratio, ratio_or_zero, sums, total
 from trisketch.operators.combine import stack
 from trisketch.operators.graph.edges import EDGE, degrees, ends, undirected
-from trisketch.operators.graph.triangles import CORNERS, orient
+from trisketch.operators.graph.triangles import CORNERS, OrientedGraph, orient
 from trisketch.operators.skew import Lookup
 
 
@@ -53,12 +53,11 @@ def graph_transitivity(edges: DataFrame) -> DataFrame:
 def edge_support(edges: DataFrame) -> DataFrame:
     """``src, dst, support, overlap``: an edge's triangles, also as a share of all other neighbors of its ends."""
     others = F.expr("src_degree + dst_degree - 2 - support")
-    return supported_edges(edges).select(*EDGE, "support", ratio_or_zero("support", others).alias("overlap"))
+    return supported_edges(orient(edges)).select(*EDGE, "support", ratio_or_zero("support", others).alias("overlap"))
 
 
-def supported_edges(edges: DataFrame) -> DataFrame:
+def supported_edges(graph: OrientedGraph) -> DataFrame:
     """The simple edges with their number of triangles as ``support``, and with ``src_degree`` and ``dst_degree``."""
-    graph = orient(edges)
     sides = (
         graph.fans()
         .select(*EDGE, F.explode("apexes").alias("apex"))

@@ -5,16 +5,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.numeric import EXACT
+from trisketch.functions.numeric import EXACT, sums
 from trisketch.operators.combine import side_by_side, stack
 from trisketch.operators.graph.clustering import supported_edges
 from trisketch.operators.graph.components import connected_components
-from trisketch.operators.graph.edges import EDGE, both_ways
+from trisketch.operators.graph.edges import EDGE, both_ways, ends
 from trisketch.operators.graph.neighborhoods import grouped_neighbors
 from trisketch.operators.graph.triangles import orient
+from trisketch.operators.sieve import sift
 from trisketch.operators.skew import Lookup, salted_join
 from trisketch.validation import require_positive
-from trisketch.workspace import materialize
+from trisketch.workspace import materialize, store
 
 
 def community_roles(edges: DataFrame, similarity: Fraction = Fraction(1, 2), min_strong: int = 3) -> DataFrame:
@@ -28,22 +29,28 @@ def community_roles(edges: DataFrame, similarity: Fraction = Fraction(1, 2), min
     require_positive(min_strong=min_strong)
     shared, first, second = (F.expr(n).cast(EXACT) for n in ("support + 2", "src_degree + 1", "dst_degree + 1"))
     is_strong = shared * shared * similarity.denominator**2 >= first * second * similarity.numerator**2
-    rated = materialize(supported_edges(edges).select(*EDGE, is_strong.alias("is_strong")))
-    arcs, is_core = both_ways(rated), (F.count_if("is_strong") >= min_strong).alias("is_core")
-    vertices = Lookup(arcs.groupBy("vertex").agg(F.count("*").alias("degree"), is_core), ["vertex"], "degree")
+    # A neighborhood is no smaller than its shared part, so many edges are weak whatever their other end's degree.
+    may_be_strong = shared * similarity.denominator**2 >= first * similarity.numerator**2
+    graph = orient(edges)
+    strong = materialize(supported_edges(graph).where(may_be_strong & is_strong).select(*EDGE))
+    mentions = stack([ends(graph.edges()).withColumn("degree", F.lit(1)), ends(strong).withColumn("strong", F.lit(1))])
+    is_core = (F.count("strong") >= min_strong).alias("is_core")
+    vertices = Lookup(mentions.groupBy("vertex").agg(*sums("degree"), is_core), ["vertex"], "degree")
 
     def passed_along(paths: DataFrame, members: DataFrame) -> DataFrame:
         hubs, size = vertices.hot_keys("vertex"), vertices.stored.size
         passed = salted_join(paths, members, ["vertex"], hot_left=hubs, right_size=size)
         return passed.selectExpr("neighbor AS vertex", "community_id")
 
-    cores = materialize(_core_communities(rated.where("is_strong"), vertices))
+    cores = materialize(_core_communities(strong, vertices))
     members = materialize(
-        stack([cores.withColumn("role", F.lit("core")), passed_along(arcs.where("is_strong"), cores)])
+        stack([cores.withColumn("role", F.lit("core")), passed_along(both_ways(strong), cores)])
         .groupBy("vertex")
         .agg(F.expr("count(role) > 0 AS is_core"), F.min("community_id").alias("community_id"))
     )
     sizes = Lookup(members.groupBy("community_id").count(), ["community_id"], "count")
+    outsiders = store(vertices.rows.select("vertex").join(members, "vertex", "left_anti").toDF("neighbor"))
+    arcs = sift(both_ways(graph.edges()), outsiders, ["neighbor"])
     spans = passed_along(arcs, members).groupBy("vertex").agg(F.expr("min(community_id) < max(community_id) AS spans"))
     facts = [vertices.rows.select("vertex"), sizes.attach(members, ["community_id"], community_size="count"), spans]
     role = "CASE WHEN is_core THEN 'core' WHEN NOT is_core THEN 'border' WHEN spans THEN 'bridge' ELSE 'outlier' END"
