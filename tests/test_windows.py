@@ -19,3 +19,11 @@ def test_sliding_windows_get_more_tasks_as_the_histograms_grow(spark, monkeypatc
         steps.append(windows.sliding_top_items(histograms(spark), window_hours=3, k=1))
     assert re.search(r"hashpartitioning\(item#\d+L, 66\), REPARTITION_BY_NUM", plans_of(steps, capsys))
     assert_rows(steps[-1].groupBy("freq").count(), [(50, 3), (1, 2199)])
+
+
+def test_baselines_get_more_tasks_as_the_histograms_grow(spark, monkeypatch, capsys):
+    steps = stored_steps(spark, monkeypatch)
+    with settings(spark, {TASK_ROWS: "100"}):
+        steps.append(windows.skew_alerts(histograms(spark), windows.SkewRule()))
+    assert re.search(r"hashpartitioning\(item#\d+L, 66\), REPARTITION_BY_NUM", plans_of(steps, capsys))
+    assert_rows(steps[-1].drop("hour_start"), [(50, 1.0, 1 / 2199, 0)])

@@ -89,7 +89,7 @@ def _moments_with_baseline(freqs: DataFrame, baseline_hours: int, keys: Sequence
     """
     own, enters, leaves = "hour, freq, 0L", "hour + 1, 0L, freq", f"hour + {baseline_hours + 1}, 0L, -freq"
     per_item = (
-        freqs.repartition(*keys, "item")
+        _by_item(freqs, 3, keys)
         .selectExpr(*keys, "item", f"stack(3, {own}, {enters}, {leaves}) AS (hour, freq, shift)")
         .groupBy(*keys, "item", "hour")
         .agg(*sums("freq", "shift"))
