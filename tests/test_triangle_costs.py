@@ -1,10 +1,14 @@
 """Timed runs on a graph with more ranks than can be broadcast."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests import brute_force
 from tests.helpers import edge_frame, settings
 from tests.test_ranks import CROWD, FEW_RANKS
 from tests.watching import plans_of, stored_steps
 from trisketch.jobs.triangle_costs import compare_triangle_costs
+from trisketch.operators.graph import subgraphs
 
 
 def test_no_timed_run_shuffles_the_edges_to_their_ranks(spark, monkeypatch, capsys):
@@ -13,3 +17,16 @@ def test_no_timed_run_shuffles_the_edges_to_their_ranks(spark, monkeypatch, caps
         costs = compare_triangle_costs(edge_frame(spark, CROWD), colors=2, runs=1)
         assert "hashpartitioning(src#" not in plans_of(steps, capsys)
     assert costs.where("method = 'exact'").first()["triangles"] == len(brute_force.triangles(CROWD))
+
+
+def test_a_large_file_is_loaded_in_small_splits(spark, monkeypatch, tmp_path):
+    # The padding is made up for the test, to give a few edges a file of 80 MB.
+    src, dst = zip(*CROWD)
+    padded = pa.table({"src": src, "dst": dst, "padding": [bytes(40_000)] * len(CROWD)})
+    pq.write_table(padded, tmp_path / "edges.parquet", row_group_size=100, use_dictionary=False, compression="none")
+    given, gather = [], subgraphs.gather_neighbors
+    monkeypatch.setattr(subgraphs, "gather_neighbors", lambda rows, keys: given.append(rows) or gather(rows, keys))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        compare_triangle_costs(spark.read.parquet(str(tmp_path)), colors=2, runs=1)
+    shares = [rows for _, rows in given[0].selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(shares) == len(CROWD) and max(shares) < len(CROWD) / 2

@@ -11,6 +11,8 @@ from trisketch.functions.hashing import DEFAULT_PRIME, AffineHashes
 from trisketch.jobs.triangle_files import HashPairs, coloring_of
 from trisketch.operators.graph.estimators import triangle_figures
 from trisketch.operators.graph.subgraphs import ByColor, ByPartition, Exact, Method
+from trisketch.operators.graph.triangles import EDGE_SPLITS
+from trisketch.session import default_settings
 from trisketch.workspace import store
 
 _COSTS = "method STRING, num_edges BIGINT, colors INT, runs INT, triangles DOUBLE, rel_error DOUBLE, mean_ms DOUBLE"
@@ -33,7 +35,8 @@ def compare_triangle_costs(
     error is relative to the exact count, and null if that is 0.
     """
     pairs = coloring_of(colors, runs, hash_pairs, seed, prime).hashes.pairs
-    loaded = store(edges.select("src", "dst"))
+    with default_settings(edges.sparkSession, EDGE_SPLITS):
+        loaded = store(edges.select("src", "dst"))
     outcomes = {"exact": [], "coloring": []}
     for pair in pairs:
         outcomes["exact"].append(_timed(loaded.rows, Exact()))
